@@ -47,8 +47,8 @@ def matrix_column(rows: np.ndarray) -> pa.ListArray:
 
 def encode(column: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     """A column's distinct values in rising order, and each row's position among them."""
-    distinct = pc.unique(column).sort()
-    return distinct, pc.index_in(column, distinct).to_numpy(zero_copy_only=False).astype(np.int64)
+    known = pc.unique(column).sort()
+    return known, pc.index_in(column, known).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -56,10 +56,25 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
 
 
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """The positions at which a new run of equal values, in all the columns, begins."""
+    begins = np.zeros(len(columns[0]), bool)
+    begins[:1] = True
+    for column in columns:
+        begins[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(begins)
+
+
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """The distinct values in rising order; on short arrays much quicker than `np.unique`."""
+    ordered = np.sort(numbers)
+    return ordered[run_starts(ordered)]
+
+
 def chunks(costs: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices that each cost about `budget`, which bounds temporary arrays."""
     chunk_of = (np.cumsum(costs) - costs) // budget
-    edges = np.append(np.flatnonzero(np.diff(chunk_of, prepend=-1)), len(costs))
+    edges = np.append(run_starts(chunk_of), len(costs))
     return map(slice, edges[:-1], edges[1:])
 
 
@@ -69,9 +84,10 @@ def even_chunks(count: int, cost_each: int, budget: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, count, step))
 
 
-def places(sorted_groups: np.ndarray) -> np.ndarray:
+def places(groups: np.ndarray) -> np.ndarray:
     """Each element's place within its run of equal values, from 0."""
-    return np.arange(len(sorted_groups)) - np.searchsorted(sorted_groups, sorted_groups)
+    starts = run_starts(groups)
+    return np.arange(len(groups)) - np.repeat(starts, np.diff(starts, append=len(groups)))
 
 
 def round_scores(scores: np.ndarray) -> np.ndarray:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,3 +48,8 @@ def hash_block(key: Column | str, blocks: Column | int) -> Column:
 def each_block(blocks: Column | int) -> Column:
     """A generator of one row per block number, from 0 to `blocks` - 1."""
     return F.explode(F.sequence(F.lit(0), F.lit(blocks) - 1))
+
+
+def look_up(numbers: Iterable[int], index: Column | str) -> Column:
+    """The element of a short, fixed list of whole numbers at `index`; null beyond its end."""
+    return F.get(F.expr(f"array({', '.join(map(str, numbers))})").cast("array<bigint>"), index)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tastemill.functions.keys import look_up
 from tastemill.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -63,11 +63,11 @@ def _in_slices(df: DataFrame, keys: Sequence[str], order: Order, weight: Column)
     )
     summary = [F.min("_serial").alias("_first"), F.sum(weight).alias("_weight")]
     if not keys:
-        runs = slices.groupBy("_slice").agg(*summary).toArrow().sort_by("_slice")
-        before = list(accumulate(runs["_weight"].to_pylist(), initial=0))[:-1]
-        runs = runs.append_column("_before", pa.array(before, pa.int64()))
         # One row per task of the sort.
-        return slices.join(F.broadcast(df.sparkSession.createDataFrame(runs)), "_slice")
+        runs = {number: run for number, *run in slices.groupBy("_slice").agg(*summary).collect()}
+        firsts, weights = zip(*(runs.get(n, (0, 0)) for n in range(max(runs, default=0) + 1)))
+        before = look_up(accumulate(weights, initial=0), "_slice")
+        return slices.withColumns({"_first": look_up(firsts, "_slice"), "_before": before})
     # Inside a struct, null keys are equal to each other.
     slices = slices.withColumn("_group", F.struct(*keys))
     so_far = F.sum("_weight").over(Window.partitionBy("_group").orderBy("_slice"))

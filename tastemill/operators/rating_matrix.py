@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.stats import nan_to_null
 from tastemill.operators.ranking import rank_rows
-from tastemill.operators.rating_log import pair_totals, rows_per_movie, usable
+from tastemill.operators.rating_log import rows_per_movie, usable
 from tastemill.sources.scratch import materialize, materialize_measured
 
 # A title with at most this many rows is rare, and stays out of the matrix.
@@ -106,22 +106,16 @@ class RatingMatrix:
             "user_id", "title", "rating", "rating_count"
         )
 
-    @cached_property
-    def pair_totals(self) -> DataFrame:
-        """`rating_log.pair_totals` of all movies, rare ones included."""
-        return materialize(pair_totals(self.ratings))
-
     @cached_property
     def profiles(self) -> DataFrame:
         """One row per user: their `title_ids`, the matching `ratings`, and how many they `watched`.
 
         A row holds at most one entry per popular title, however many ratings the user gave.
         """
-        totals = self.pair_totals.join(self.popular_movies.drop("title"), "movie_id")
         return materialize(
-            mean_cells(totals.repartition("user_id"), "title_id")
+            self.cells.repartition("user_id")
             .groupBy("user_id")
-            .agg(F.sort_array(F.collect_list(F.struct("title_id", "rating"))).alias("cells"))
+            .agg(F.collect_list(F.struct("title_id", "rating")).alias("cells"))
             .select(
                 "user_id",
                 F.col("cells.title_id").alias("title_ids"),

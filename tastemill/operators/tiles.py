@@ -10,19 +10,20 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.functions.keys import each_block, hash_block
+from tastemill.functions.keys import each_block, hash_block, look_up
 from tastemill.session import task_slots
 
 # Array elements that one task takes from each side.
 BLOCK_ENTRIES = 2_000_000
 
-# The plan of tiles has one row per bucket and is broadcast, so buckets are limited in number.
-MAX_BUCKETS = 65_536
+# Every task is told the block counts of all buckets, so buckets are limited in number.
+MAX_BUCKETS = 16_384
 
 Kernel = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -49,8 +50,13 @@ def blocks_for(entries: float) -> int:
     return max(1, math.ceil(entries / BLOCK_ENTRIES))
 
 
-def _plan_tiles(left: Side, right: Side, slots: int) -> list[dict[str, int]]:
-    """For each bucket with rows on both sides: its block counts and its first tile's number."""
+def whole_waves(tasks: int, slots: int) -> int:
+    """The task count rounded up so that the last wave of tasks leaves no slot idle."""
+    return math.ceil(tasks / slots) * slots
+
+
+def _block_counts(left: Side, right: Side, slots: int) -> list[tuple[int, int]]:
+    """For each bucket, the number of blocks on either side; none if one side has no rows."""
     sizes = (
         left.bucketed()
         .select("bucket", left.entries.alias("left"))
@@ -60,36 +66,37 @@ def _plan_tiles(left: Side, right: Side, slots: int) -> list[dict[str, int]]:
         .dropna()
         .collect()
     )
-    plan, tiles = [], 0
-    for bucket, left_size, right_size in sorted(sizes):
+    counts = {}
+    for bucket, left_size, right_size in sizes:
         across, down = blocks_for(left_size), blocks_for(right_size)
         # Idle slots are filled by cutting the larger side finer, which copies only the smaller.
-        while across * down * len(sizes) < slots:
+        while across * down * len(sizes) < slots or (
+            len(sizes) == 1 and across * down % slots and across * down < 4 * slots
+        ):
             if left_size / across >= right_size / down:
                 across += 1
             else:
                 down += 1
-        plan.append({"bucket": bucket, "_left": across, "_right": down, "_first": tiles})
-        tiles += across * down
-    return plan
+        counts[bucket] = across, down
+    return [counts.get(bucket, (0, 0)) for bucket in range(max(counts, default=-1) + 1)]
 
 
 def map_tiles(left: Side, right: Side, kernel: Kernel, schema: str) -> DataFrame:
     """The rows that `kernel` returns for all tiles. Rows of one bucket meet in exactly one."""
     spark = left.rows.sparkSession
-    plan = _plan_tiles(left, right, task_slots(spark))
-    if not plan:
+    counts = _block_counts(left, right, task_slots(spark))
+    if not counts:
         return spark.createDataFrame([], schema).limit(0)
-    grid = F.broadcast(spark.createDataFrame(pa.Table.from_pylist(plan)))
-    tile_count = sum(bucket["_left"] * bucket["_right"] for bucket in plan)
-    tile = F.col("_first") + F.col("_left_block") * F.col("_right") + F.col("_right_block")
+    *first_tiles, tile_count = accumulate((across * down for across, down in counts), initial=0)
+    across, down = (look_up(side, "bucket") for side in zip(*counts))
+    tile = look_up(first_tiles, "bucket") + F.col("_left") * down + F.col("_right")
 
-    def spread(side: Side, own: str, other: str):
+    def spread(side: Side, own: tuple[str, Column], other: tuple[str, Column]):
         return (
             side.bucketed()
-            .join(grid, "bucket")
-            .withColumn(f"{own}_block", hash_block(side.key, F.col(own)))
-            .withColumn(f"{other}_block", each_block(F.col(other)))
+            .where(across > 0)
+            .withColumn(own[0], hash_block(side.key, own[1]))
+            .withColumn(other[0], each_block(other[1]))
             # Fresh aliases keep the sides apart when both come from the same table.
             .select(tile.cast("int").alias("_tile"), *(F.col(c).alias(c) for c in side.rows.columns))
             .repartitionById(tile_count, "_tile")
@@ -101,7 +108,8 @@ def map_tiles(left: Side, right: Side, kernel: Kernel, schema: str) -> DataFrame
             return pa.table({})
         return kernel(left_rows, right_rows)
 
-    pairs = spread(left, "_left", "_right").cogroup(spread(right, "_right", "_left"))
+    left_blocks, right_blocks = ("_left", across), ("_right", down)
+    pairs = spread(left, left_blocks, right_blocks).cogroup(spread(right, right_blocks, left_blocks))
     return pairs.applyInArrow(run, schema)
 
 

@@ -15,11 +15,11 @@ WITH train AS (
     WHERE year(rated_at) >= 2024
 ), estimates AS (
     SELECT predictor, rating,
-           (SELECT avg(rating) FROM train) + with_movie * coalesce(movie_bias, 0)
-                                           + with_user * coalesce(user_bias, 0) AS raw,
+           mean + with_movie * coalesce(movie_bias, 0) + with_user * coalesce(user_bias, 0) AS raw,
            rating - CASE WHEN raw < 1 THEN 1 WHEN raw > 5 THEN 5 ELSE raw END AS miss
     FROM (VALUES ('mean', 0, 0), ('movie', 1, 0), ('movie_user', 1, 1))
          predictors(predictor, with_movie, with_user)
+    CROSS JOIN (SELECT avg(rating) AS mean FROM train)
     LEFT JOIN test ON true
 )
 SELECT predictor, count(rating) AS test_rows, sqrt(avg(miss * miss)) AS rmse, avg(abs(miss)) AS mae

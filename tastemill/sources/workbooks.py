@@ -10,11 +10,11 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
 from itertools import islice
-from typing import IO
+from typing import IO, Any
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -43,16 +43,22 @@ _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
 
 def _elements(stream: IO[bytes], tag: str) -> Iterator[ElementTree.Element]:
+    ending = "}" + tag
     for _, element in ElementTree.iterparse(stream):
-        if element.tag.rpartition("}")[2] == tag:
+        if element.tag.endswith(ending):
             yield element
             element.clear()
 
 
 def _text_of(element: ElementTree.Element) -> str:
-    runs = element.findall("{*}t") or element.findall("{*}r/{*}t")
-    text = "".join(run.text or "" for run in runs)
-    return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text)
+    """Plain or formatted text, without phonetic guides."""
+    text = ""
+    for part in element:
+        if part.tag.endswith("}t"):
+            text += _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), part.text or "")
+        elif part.tag.endswith("}r"):
+            text += _text_of(part)
+    return text
 
 
 def _column_of(cell_name: str) -> int:
@@ -65,31 +71,38 @@ def _column_of(cell_name: str) -> int:
 def _row_texts(row: ElementTree.Element, shared: list[str]) -> dict[int, str]:
     """The texts of a row's filled cells by column number."""
     texts, column = {}, -1
-    for cell in row.iterfind("{*}c"):
-        column = _column_of(cell.get("r")) if cell.get("r") else column + 1
-        kind = cell.get("t")
-        if kind == "inlineStr" and len(cell):
-            texts[column] = _text_of(cell.find("{*}is"))
-        elif kind != "e" and (text := cell.findtext("{*}v")):
-            texts[column] = shared[int(text)] if kind == "s" else text
+    for cell in row:
+        name, kind = cell.get("r"), cell.get("t")
+        column = _column_of(name) if name else column + 1
+        for part in cell:
+            if part.tag.endswith("}is"):
+                texts[column] = _text_of(part)
+            elif part.tag.endswith("}v") and part.text and kind != "e":
+                texts[column] = shared[int(part.text)] if kind == "s" else part.text
     return texts
 
 
-def _typed(text: str | None, data_type: pa.DataType, epoch: datetime):
-    """A cell's value under the declared type, or None if it has no such value."""
-    if text is None or pa.types.is_string(data_type):
-        return text
-    try:
-        if pa.types.is_floating(data_type):
-            return float(text)
-        if pa.types.is_integer(data_type):
-            number, limit = Decimal(text), 1 << (data_type.bit_width - 1)
-            return int(number) if -limit <= number < limit and number == int(number) else None
-        if ":" in text:
-            return datetime.fromisoformat(text).replace(tzinfo=None)
-        return epoch + timedelta(seconds=round(float(text) * 86_400))
-    except (ValueError, ArithmeticError):
-        return None
+def _converter(data_type: pa.DataType, epoch: datetime) -> Callable[[str], Any]:
+    """From a cell's text to its value under the declared type, or None if it has no such value."""
+    if pa.types.is_string(data_type):
+        return str
+    limit = 1 << (data_type.bit_width - 1)
+    is_whole, is_float = pa.types.is_integer(data_type), pa.types.is_floating(data_type)
+
+    def convert(text: str) -> Any:
+        try:
+            if is_float:
+                return float(text)
+            if is_whole:
+                number = Decimal(text)
+                return int(number) if -limit <= number < limit and number % 1 == 0 else None
+            if ":" in text:
+                return datetime.fromisoformat(text).replace(tzinfo=None)
+            return epoch + timedelta(seconds=round(float(text) * 86_400))
+        except (ValueError, ArithmeticError):
+            return None
+
+    return convert
 
 
 def _sheet_rows(book: zipfile.ZipFile, sheet: str, columns: pa.Schema) -> Iterator[dict]:
@@ -108,11 +121,11 @@ def _sheet_rows(book: zipfile.ZipFile, sheet: str, columns: pa.Schema) -> Iterat
     if "xl/sharedStrings.xml" in book.namelist():
         shared = [_text_of(item) for item in _elements(book.open("xl/sharedStrings.xml"), "si")]
 
-    fields = list(enumerate(zip(columns.names, columns.types)))
+    names, converters = columns.names, [_converter(data_type, epoch) for data_type in columns.types]
     below_header = islice(_elements(book.open(sheet_file), "row"), 1, None)
     for line_no, row in enumerate(below_header, start=1):
-        texts = _row_texts(row, shared)
-        line = {name: _typed(texts.get(at), data_type, epoch) for at, (name, data_type) in fields}
+        texts = _row_texts(row, shared).items()
+        line = {names[at]: converters[at](text) for at, text in texts if at < len(names)}
         yield {"line_no": line_no, **line}
 
 
