@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,9 @@ from tastemill.functions.stats import CONSTANT_TOLERANCE, DECIMALS
 
 Batch = pa.Table | pa.RecordBatch
 
+# Some rows, as one array per column.
+Rows = tuple[np.ndarray, ...]
+
 
 def values(batch: Batch, name: str) -> np.ndarray:
     """A plain column."""
@@ -84,6 +87,23 @@ def even_chunks(count: int, cost_each: int, budget: int) -> Iterator[slice]:
     return (slice(start, start + step) for start in range(0, count, step))
 
 
+def gathered(parts: Iterable[Rows], size: int) -> Iterator[Rows]:
+    """Small sets of rows joined into ones of about `size` rows; empty ones are left out."""
+    waiting, count = [], 0
+    for part in parts:
+        waiting.append(part)
+        count += len(part[0])
+        if count >= size:
+            yield tuple(map(_joined, zip(*waiting)))
+            waiting, count = [], 0
+    if count:
+        yield tuple(map(_joined, zip(*waiting)))
+
+
+def _joined(pieces):
+    return pa.concat_arrays(pieces) if isinstance(pieces[0], pa.Array) else np.concatenate(pieces)
+
+
 def places(groups: np.ndarray) -> np.ndarray:
     """Each element's place within its run of equal values, from 0."""
     starts = run_starts(groups)

@@ -13,7 +13,7 @@ from tastemill.jobs.output import Output
 from tastemill.operators.cooccurrence import VALUE_SUMS, pair_sums
 from tastemill.operators.item_based import correlations_of
 from tastemill.operators.rating_log import pair_totals, rows_per_movie
-from tastemill.operators.rating_matrix import RARE_UP_TO, mean_cells, title_totals
+from tastemill.operators.rating_matrix import RARE_UP_TO, with_title_totals
 from tastemill.sources.scratch import materialize, materialize_counted
 from tastemill.sources.stored import StoredTable
 from tastemill.sources.tables import InputFormat, read_movies, read_ratings
@@ -34,7 +34,7 @@ class CorrelationStore:
 
         self.rare_up_to = rare_up_to
         self.movie_rows = table("movie_rows", "movie_id bigint, row_count bigint")
-        self.popular = table("popular_movies", "movie_id bigint, title string")
+        self.popular = table("popular_movies", "movie_id bigint, title_id bigint, title string")
         self.totals = table(
             "pair_totals", "user_id bigint, movie_id bigint, rating_sum double, rating_count bigint"
         )
@@ -92,20 +92,20 @@ class CorrelationStore:
         movie_rows = self.movie_rows.replace(
             all_rows.groupBy("movie_id").agg(F.sum("row_count").alias("row_count")), batch
         )
-        titles = title_totals(movies, movie_rows).where(F.col("row_count") > self.rare_up_to)
-        popular = movies.join(titles, "title", "left_semi").select("movie_id", "title")
-        return self.popular.replace(popular, batch)
+        popular = with_title_totals(movies, movie_rows).where(F.col("row_count") > self.rare_up_to)
+        return self.popular.replace(popular.select("movie_id", "title_id", "title"), batch)
 
     @staticmethod
     def _contributions(totals: DataFrame, row_count: int, popular: DataFrame) -> DataFrame:
         """The sums, by pairs of titles in code-point order, over the users in `totals`."""
-        titles, title_count = materialize_counted(
-            popular.groupBy("title").agg(F.min("movie_id").alias("title_id"))
+        titles = popular.where(F.col("movie_id") == F.col("title_id")).select("title", "title_id")
+        cells = (
+            totals.join(popular, "movie_id")
+            .groupBy("user_id", "title_id")
+            .agg(F.sum("rating_sum") / F.sum("rating_count"))
         )
-        title_ids = materialize(popular.join(titles, "title").drop("title"))
-        cells = mean_cells(totals.join(title_ids, "movie_id"), "title_id").drop("rating_count")
         return (
-            pair_sums(cells.toDF("row", "item", "value"), row_count, title_count)
+            pair_sums(cells.toDF("row", "item", "value"), row_count, titles.count())
             .join(titles.toDF("title_1", "item_1"), "item_1")
             .join(titles.toDF("title_2", "item_2"), "item_2")
             .where(F.col("title_1") < F.col("title_2"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.stats import clip, mae, rmse
 from tastemill.operators.rating_blocks import Block, RatingBlocks, rating_blocks
 from tastemill.operators.rating_log import SCALE, usable
+from tastemill.operators.skew import splittable
 from tastemill.sources.scratch import materialize, materialize_measured
 
 # Each id is treated as if it had this many more ratings at exactly the expected value.
@@ -48,7 +49,7 @@ def baseline_errors(
     return (
         usable(test)
         .join(movies, "movie_id", "left")
-        .join(users, "user_id", "left")
+        .join(splittable(users), "user_id", "left")
         .fillna(0.0, ["movie_bias", "user_bias"])
         .agg(F.array(*errors).alias("errors"))
         .select(F.inline("errors"))

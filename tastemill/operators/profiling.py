@@ -94,7 +94,8 @@ def summarize_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
     variance = F.try_divide(F.sum(F.pow(value - F.col("mean"), 2) * copies), F.sum(copies) - 1)
     summaries = (
         running_total(counts, keys, ["value"], "copies", "through")
-        .join(centres, keys)
+        # One row per summarized column.
+        .join(F.broadcast(centres), keys)
         .groupBy(*keys, "value_count", "mean")
         .agg(
             F.sqrt(variance).alias("std"),

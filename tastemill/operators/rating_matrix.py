@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.stats import nan_to_null
 from tastemill.operators.ranking import rank_rows
 from tastemill.operators.rating_log import rows_per_movie, usable
+from tastemill.operators.skew import splittable
 from tastemill.sources.scratch import materialize, materialize_measured
 
 # A title with at most this many rows is rare, and stays out of the matrix.
@@ -36,12 +37,9 @@ def title_totals(movies: DataFrame, movie_rows: DataFrame) -> DataFrame:
     )
 
 
-def mean_cells(totals: DataFrame, title: str) -> DataFrame:
-    """Fold rows of `rating_sum` and `rating_count` into one mean `rating` per user and title."""
-    count = F.sum("rating_count")
-    return totals.groupBy("user_id", title).agg(
-        (F.sum("rating_sum") / count).alias("rating"), count.alias("rating_count")
-    )
+def with_title_totals(movies: DataFrame, movie_rows: DataFrame) -> DataFrame:
+    """Each movie with the `title_totals` of its title."""
+    return movies.join(splittable(title_totals(movies, movie_rows)), "title")
 
 
 @dataclass(frozen=True)
@@ -58,11 +56,10 @@ class RatingMatrix:
 
     @cached_property
     def _popular(self) -> tuple[DataFrame, dict]:
-        totals = title_totals(self.movies, rows_per_movie(self.ratings))
-        popular = totals.where(F.col("row_count") > self.rare_up_to)
+        movies = with_title_totals(self.movies.select("movie_id", "title"), rows_per_movie(self.ratings))
         is_first = F.col("movie_id") == F.col("title_id")
         return materialize_measured(
-            self.movies.select("movie_id", "title").join(popular, "title"),
+            movies.where(F.col("row_count") > self.rare_up_to),
             titles=F.count_if(is_first),
             rows=F.sum(F.when(is_first, F.col("row_count"))),
         )
@@ -134,10 +131,8 @@ def movies_with_ratings(
     inner-joined and the unrated ones appended.
     """
     movie_rows = materialize(rows_per_movie(ratings))
-    rarity = title_totals(movies, movie_rows).select(
-        "title", (F.col("row_count") <= rare_up_to).alias("is_rare")
-    )
-    catalogue = materialize(movies.join(rarity, "title"))
+    is_rare = F.col("row_count") <= rare_up_to
+    catalogue = materialize(with_title_totals(movies, movie_rows).withColumn("is_rare", is_rare))
     rated = ratings.withColumn("rating", nan_to_null("rating")).join(catalogue, "movie_id")
     unrated = catalogue.join(movie_rows, "movie_id", "left_anti")
     return rated.unionByName(unrated, allowMissingColumns=True).select(
@@ -147,10 +142,10 @@ def movies_with_ratings(
 
 def rank_titles(movies: DataFrame, ratings: DataFrame, rare_up_to: int = RARE_UP_TO) -> DataFrame:
     """All titles ranked by their number of rows, with their exact number of `raters`."""
-    totals = materialize(title_totals(movies, rows_per_movie(ratings)))
-    title_ids = materialize(movies.join(totals, "title").select("movie_id", "title_id"))
+    catalogue = materialize(with_title_totals(movies.select("movie_id", "title"), rows_per_movie(ratings)))
+    totals = catalogue.where(F.col("movie_id") == F.col("title_id"))
     raters = (
-        ratings.join(title_ids, "movie_id")
+        ratings.join(catalogue.select("movie_id", "title_id"), "movie_id")
         .groupBy("title_id")
         .agg(F.count_distinct("user_id").alias("raters"))
     )
@@ -171,8 +166,10 @@ def stage_shapes(movies: DataFrame, ratings: DataFrame, rare_up_to: int = RARE_U
     The stages are nested, so each user and title is counted from the last stage it reaches.
     """
     movie_rows = materialize(rows_per_movie(ratings))
-    totals = title_totals(movies, movie_rows).withColumn("popular", F.col("row_count") > rare_up_to)
-    catalogue = materialize(movies.select("movie_id", "title").join(totals, "title").drop("title"))
+    is_popular = (F.col("row_count") > rare_up_to).alias("popular")
+    catalogue = materialize(
+        with_title_totals(movies, movie_rows).select("movie_id", "title_id", "row_count", is_popular)
+    )
     has_rating = F.isnotnull("user_id") & nan_to_null("rating").isNotNull()
     visits = materialize(
         ratings.join(catalogue, "movie_id", "left")
@@ -251,11 +248,11 @@ def look_up_ratings(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
     )
     cell = ["user_id", "title_id"]
     answers = (
-        matrix.popular_ratings.join(asked.select(cell).distinct(), cell, "left_semi")
+        matrix.popular_ratings.join(asked, cell, "left_semi")
         .groupBy(cell)
         .agg(F.avg("rating").alias("rating"))
     )
-    return asked.join(answers, cell, "left").select(*requests.columns, "title", "rating")
+    return asked.join(splittable(answers), cell, "left").select(*requests.columns, "title", "rating")
 
 
 def watch_lists(matrix: RatingMatrix, overlap_percent: float = 60) -> DataFrame:

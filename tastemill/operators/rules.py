@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tastemill.functions.stats import rounded
 from tastemill.operators.itemsets import MIN_SUPPORT, frequent_itemsets, join_contained, min_baskets
 from tastemill.operators.ranking import top_k
+from tastemill.operators.skew import splittable
 
 METRICS = (
     "antecedent_support",
@@ -137,7 +138,7 @@ def complete_baskets(
     applying = join_contained(baskets.select("items").distinct(), single_offers, "antecedent")
     missing = applying.where(~F.array_contains("items", F.col("recommended")))
     answers = _best_consequents(missing, "items", rank_by, count)
-    return baskets.select("basket_id", "items").join(answers, "items").drop("items")
+    return baskets.select("basket_id", "items").join(splittable(answers), "items").drop("items")
 
 
 def monthly_metrics(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
@@ -176,7 +177,7 @@ def hit_rates(baskets: DataFrame, recommendations: DataFrame) -> DataFrame:
     lists = recommendations.groupBy("seed").agg(F.collect_list("recommended").alias("offered"))
     trials = baskets.where(F.size("items") > 1).select("items", F.explode("items").alias("seed"))
     return (
-        trials.join(lists, "seed", "left")
+        trials.join(splittable(lists), "seed", "left")
         .groupBy("seed")
         .agg(F.count("*").alias("trials"), F.count_if(F.arrays_overlap("offered", "items")).alias("hits"))
         .withColumn("hit_rate", F.col("hits") / F.col("trials"))

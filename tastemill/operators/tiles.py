@@ -8,14 +8,17 @@ tasks instead of a bigger one, and only what the kernel keeps is ever turned int
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tastemill.functions import arrays
 from tastemill.functions.keys import each_block, hash_block, look_up
 from tastemill.session import task_slots
 
@@ -25,7 +28,10 @@ BLOCK_ENTRIES = 2_000_000
 # Every task is told the block counts of all buckets, so buckets are limited in number.
 MAX_BUCKETS = 16_384
 
-Kernel = Callable[[pa.Table, pa.Table], pa.Table]
+_OUTPUT_ROWS_AT_ONCE = 50_000
+
+# From the left and right rows of a tile to result rows, which may come a few at a time.
+Kernel = Callable[[pa.Table, pa.Table], Iterable[arrays.Rows]]
 
 
 @dataclass(frozen=True)
@@ -82,7 +88,7 @@ def _block_counts(left: Side, right: Side, slots: int) -> list[tuple[int, int]]:
 
 
 def map_tiles(left: Side, right: Side, kernel: Kernel, schema: str) -> DataFrame:
-    """The rows that `kernel` returns for all tiles. Rows of one bucket meet in exactly one."""
+    """The rows that `kernel` yields for all tiles, NaN as null. Rows of a bucket meet exactly once."""
     spark = left.rows.sparkSession
     counts = _block_counts(left, right, task_slots(spark))
     if not counts:
@@ -91,28 +97,35 @@ def map_tiles(left: Side, right: Side, kernel: Kernel, schema: str) -> DataFrame
     across, down = (look_up(side, "bucket") for side in zip(*counts))
     tile = look_up(first_tiles, "bucket") + F.col("_left") * down + F.col("_right")
 
-    def spread(side: Side, own: tuple[str, Column], other: tuple[str, Column]):
+    def spread(side: Side, own: tuple[str, Column], other: tuple[str, Column]) -> DataFrame:
         return (
             side.bucketed()
             .where(across > 0)
             .withColumn(own[0], hash_block(side.key, own[1]))
             .withColumn(other[0], each_block(other[1]))
-            # Fresh aliases keep the sides apart when both come from the same table.
-            .select(tile.cast("int").alias("_tile"), *(F.col(c).alias(c) for c in side.rows.columns))
-            .repartitionById(tile_count, "_tile")
-            .groupBy("_tile")
+            .select(tile.cast("int").alias("_tile"), *side.rows.columns)
         )
 
-    def run(left_rows, right_rows):
-        if not left_rows.num_rows or not right_rows.num_rows:
-            return pa.table({})
-        return kernel(left_rows, right_rows)
-
-    left_blocks, right_blocks = ("_left", across), ("_right", down)
-    pairs = spread(left, left_blocks, right_blocks).cogroup(spread(right, right_blocks, left_blocks))
-    return pairs.applyInArrow(run, schema)
+    left_columns, right_columns = left.rows.columns, right.rows.columns
+    output = to_arrow_schema(StructType.fromDDL(schema))
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        is_left = arrays.values(rows, "_is_left")
+        if is_left.all() or not is_left.any():
+            return
+        sides = rows.select(left_columns).filter(is_left), rows.select(right_columns).filter(~is_left)
+        del rows
+        for columns in arrays.gathered(kernel(*sides), _OUTPUT_ROWS_AT_ONCE):
+            typed = [pa.array(c, field.type, from_pandas=True) for c, field in zip(columns, output)]
+            yield pa.record_batch(typed, schema=output)
 
-def stack(parts: list[pa.Table]) -> pa.Table:
-    """A kernel's partial results as one table; Spark reads a table without columns as no rows."""
-    return pa.concat_tables(parts).combine_chunks() if parts else pa.table({})
+    left_blocks, right_blocks = ("_left", across), ("_right", down)
+    return (
+        spread(left, left_blocks, right_blocks)
+        .withColumn("_is_left", F.lit(True))
+        .unionByName(spread(right, right_blocks, left_blocks).withColumn("_is_left", F.lit(False)), True)
+        .repartitionById(tile_count, "_tile")
+        .groupBy("_tile")
+        .applyInArrow(run, schema)
+    )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemill.jobs import collaborative as jobs
 from tastemill.jobs.correlation_store import CorrelationStore
-from tastemill.operators import item_based, user_based, user_similarity
+from tastemill.operators import item_based, unseen_movies, user_based, user_similarity
 from tastemill.operators.rating_log import rated_before
 from tastemill.operators.rating_matrix import RatingMatrix
 from tastemill.plans import CUTOFF
@@ -117,7 +117,7 @@ def user_based_other_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_recommendations_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the whole user base, the five best movies of their neighbors that they have not rated."""
-    picks = user_based.recommend_unseen(_matrix(spark, data_dir))
+    picks = unseen_movies.recommend_unseen(_matrix(spark, data_dir))
     return picks.withColumn("movie_ids", F.array_join(F.col("movie_ids").cast("array<string>"), ","))
 
 

@@ -16,6 +16,11 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Ratings compress to about five bytes a row, so a megabyte is already worth a task.
     "spark.sql.files.openCostInBytes": "1m",
+    # Streaming state is never dropped, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,10 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tastemill.functions.parsing import (
     null_if_missing,
@@ -53,44 +52,66 @@ BAD_SHAPE = "bad_shape"
 BAD_VALUE = "bad_value"
 MISSING_VALUE = "missing_value"
 
+# Larger files are read by many tasks, unless one of their records spans several lines.
+SPLIT_ABOVE_BYTES = 64 << 20
+
 _MISSHAPEN = "_misshapen"
 
 # With line ends fixed to LF, the reader leaves line breaks inside quotes as they are and copes
 # with mixed endings. The CR of a CRLF then stays on an unquoted last field and is removed below.
-_DIALECT = {"multiLine": True, "escape": '"', "lineSep": "\n"}
+_DIALECT = {"escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": _MISSHAPEN}
 
 
 def header_of(spark: SparkSession, path: str) -> list[str]:
     """The column names in the header of one of the files."""
-    names = spark.read.options(header=True, **_DIALECT).csv(path).columns
+    names = spark.read.options(header=True, multiLine=True, **_DIALECT).csv(path).columns
     return [name.removesuffix("\r") for name in names]
 
 
-def scan_fields(reader: DataFrameReader | DataStreamReader, path: str, layout: Layout) -> DataFrame:
-    """The files' lines, headers included, as text fields. Works for batches and streams."""
-    schema = StructType([StructField(name, StringType()) for name in (*layout, _MISSHAPEN)])
-    return (
-        reader.schema(schema)
-        .options(mode="PERMISSIVE", columnNameOfCorruptRecord=_MISSHAPEN, **_DIALECT)
-        .csv(path)
-        .withColumn("_file", F.col("_metadata.file_path"))
-    )
+def _text_schema(layout: Layout) -> str:
+    return ", ".join(f"{name} string" for name in (*layout, _MISSHAPEN))
 
 
-def _numbered_records(fields: DataFrame, layout: Layout) -> DataFrame:
-    """Drop blank lines and headers, and number each file's records from 1."""
+def _with_origin(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _piece")
+
+
+def scan_fields(reader: DataFrameReader | DataStreamReader, path: str, layout: Layout) -> DataFrame:
+    """The files' records, headers included, as text fields. Works for batches and streams."""
+    fields = reader.schema(_text_schema(layout)).options(multiLine=True, **_DIALECT).csv(path)
     first, second, *_ = layout
     is_blank = F.col(first).eqNullSafe("\r") & F.isnull(second) & F.isnotnull(_MISSHAPEN)
-    # A file is read front to back by one task, so its records get consecutive serial numbers.
-    lines = materialize(fields.where(~is_blank).withColumn("_serial", F.monotonically_increasing_id()))
-    headers = (
-        lines.groupBy("_file")
-        .agg(F.min("_serial").alias("_header"))
+    return _with_origin(fields).where(~is_blank)
+
+
+def _scan_in_pieces(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """`scan_fields`, but a large file in which every line closes its quotes is cut at line ends."""
+    lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_size") > SPLIT_ABOVE_BYTES)
+    lines = _with_origin(lines).where(~F.col("value").isin("", "\r"))
+    is_closed = F.regexp_count("value", F.lit('"')) % 2 == 0
+    verdicts = lines.groupBy("_file").agg(F.bool_and(is_closed)).collect()
+    whole, cut = scan_fields(spark.read, path, layout), [file for file, closed in verdicts if closed]
+    if not cut:
+        return whole
+    fields = F.inline(F.array(F.from_csv("value", _text_schema(layout), _DIALECT)))
+    pieces = lines.where(F.col("_file").isin(cut)).select(fields, "_file", "_piece")
+    return whole.where(~F.col("_file").isin(cut)).unionByName(pieces)
+
+
+def _numbered_records(fields: DataFrame) -> DataFrame:
+    """Number each file's records from 1, and drop its header."""
+    # A piece of a file is read front to back by one task, so its serial numbers are consecutive.
+    records = materialize(fields.withColumn("_serial", F.monotonically_increasing_id()))
+    so_far = F.sum("_records").over(Window.partitionBy("_file").orderBy("_piece"))
+    pieces = (
+        records.groupBy("_file", "_piece")
+        .agg(F.min("_serial").alias("_first"), F.count("*").alias("_records"))
+        .withColumn("_shift", so_far - F.col("_records") - F.col("_first"))
         .withColumn("file_name", landed_name(F.col("_file")))
     )
     return (
-        lines.join(materialize(headers), "_file")
-        .withColumn("record_no", F.col("_serial") - F.col("_header"))
+        records.join(materialize(pieces), ["_file", "_piece"])
+        .withColumn("record_no", F.col("_serial") + F.col("_shift"))
         .where(F.col("record_no") > 0)
     )
 
@@ -115,7 +136,7 @@ def type_records(fields: DataFrame, layout: Layout, required: tuple[str, ...] =
         status = status.when(texts[name].isNull(), MISSING_VALUE)
     as_written = F.coalesce(_MISSHAPEN, F.to_csv(F.struct(*raw.values()), {"escape": '"'}))
 
-    return _numbered_records(fields, layout).select(
+    return _numbered_records(fields).select(
         "file_name",
         "record_no",
         *(value.alias(name) for name, value in typed.items()),
@@ -128,7 +149,7 @@ def read_records(
     spark: SparkSession, path: str, layout: Layout, required: tuple[str, ...] = ()
 ) -> DataFrame:
     """The typed records of a file, a folder or a pattern; see `type_records`."""
-    return type_records(scan_fields(spark.read, path, layout), layout, required)
+    return type_records(_scan_in_pieces(spark, path, layout), layout, required)
 
 
 def accepted(records: DataFrame) -> DataFrame:

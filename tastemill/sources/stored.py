@@ -82,6 +82,10 @@ class StoredTable:
         unchanged = self._scan(base).join(changes, list(self.key), "left_anti")
         return newest.drop("_commit", "_age").unionByName(unchanged)
 
+    def rows_of(self, keys: DataFrame, as_of: int) -> DataFrame:
+        """The rows with these keys after commit `as_of`. While they are few, nothing is shuffled."""
+        return self.read(as_of).join(keys.select(*self.key), list(self.key), "left_semi")
+
     def last_number(self) -> int | None:
         """The number of the newest commit, if there is one."""
         return max((commit.number for commit in self._commits()), default=None)

@@ -10,8 +10,10 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tastemill.sources.scratch import materialize
 from tastemill.sources.stored import StoredTable
 
 
@@ -42,3 +44,14 @@ class StreamJob(ABC):
 
     def _table(self, name: str, schema: str, *key: str) -> StoredTable:
         return StoredTable(self.spark, f"{self.folder}/{name}", schema, key)
+
+
+def add_to(table: StoredTable, increments: DataFrame, batch: int) -> None:
+    """Upsert the keys of `increments`, adding its other columns to what the table had before."""
+    if batch > 0:
+        increments = materialize(increments)
+        amounts = [name for name in increments.columns if name not in table.key]
+        before = table.rows_of(increments, batch - 1).select(*table.key, F.struct(*amounts).alias("before"))
+        sums = ((F.col(name) + F.coalesce(f"before.{name}", F.lit(0))).alias(name) for name in amounts)
+        increments = increments.join(before, list(table.key), "left").select(*table.key, *sums)
+    table.upsert(increments, batch)

@@ -11,7 +11,7 @@ from tastemill.operators.cooccurrence import pair_sums
 from tastemill.operators.itemsets import MIN_SUPPORT
 from tastemill.operators.rules import pair_rules, recommend_for_items
 from tastemill.sources.scratch import materialize_measured
-from tastemill.streaming.base import StreamJob
+from tastemill.streaming.base import StreamJob, add_to
 
 _PURCHASE = ["user_id", "service", "created_at"]
 
@@ -69,7 +69,7 @@ class PairRules(StreamJob):
             F.min("month"), F.approx_count_distinct("service")
         ).first()
         # Files that hold only earlier months are skipped by their statistics.
-        before = self.baskets.read(batch - 1).where(F.col("month") >= F.lit(first_month))
+        before = self.baskets.rows_of(now, batch - 1).where(F.col("month") >= F.lit(first_month))
         both, size = materialize_measured(
             now.join(before.withColumnRenamed("items", "before"), list(self.baskets.key), "left"),
             cells=F.coalesce(F.sum(F.size("items")), F.lit(0)),
@@ -80,16 +80,8 @@ class PairRules(StreamJob):
             row = F.concat_ws("_", *self.baskets.key).alias("row")
             return pair_sums(both.select(row, F.explode(items).alias("item")), size["cells"], services)
 
-        key = list(self.pairs.key)
         gains = counts("items").union(counts("before").withColumn("n", -F.col("n")))
-        updated = (
-            gains.groupBy(key)
-            .agg(F.sum("n").alias("gain"))
-            .where(F.col("gain") != 0)
-            .join(self.pairs.read(batch - 1), key, "left")
-            .select(*key, (F.col("gain") + F.coalesce("n", F.lit(0))).alias("n"))
-        )
-        self.pairs.upsert(updated, batch)
+        add_to(self.pairs, gains.groupBy(*self.pairs.key).agg(F.sum("n").alias("n")).where("n != 0"), batch)
         total = self._total(batch - 1) + size["new_baskets"]
         self.total.replace(self.spark.range(total, total + 1, 1, 1).toDF("baskets"), batch)
 

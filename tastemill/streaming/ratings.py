@@ -10,11 +10,12 @@ from tastemill.functions.stats import nan_to_null
 from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.rating_log import favorite_ratings, rows_per_movie, usable
 from tastemill.operators.rating_matrix import RARE_UP_TO, title_totals
+from tastemill.operators.skew import splittable
 from tastemill.sources import csv_files
 from tastemill.sources.scratch import materialize
 from tastemill.sources.stored import StoredTable
 from tastemill.sources.tables import SCHEMAS
-from tastemill.streaming.base import StreamJob
+from tastemill.streaming.base import StreamJob, add_to
 
 
 class RatingFiles(StreamJob):
@@ -89,7 +90,7 @@ class TitlePopularity(StreamJob):
         touched = self.movies.join(changed, "movie_id", "left_semi").select("title").distinct()
         with_unrated = F.sum(F.coalesce("row_count", F.lit(1)))
         titles = (
-            self.movies.join(touched, "title")
+            self.movies.join(splittable(touched), "title")
             .join(self.per_movie.read(batch), "movie_id", "left")
             .groupBy("title")
             .agg(
@@ -105,14 +106,6 @@ class TitlePopularity(StreamJob):
         return self.titles.read()
 
 
-def _add_to(table: StoredTable, increments: DataFrame, batch: int) -> None:
-    """Upsert the keys of `increments`, adding its other columns to what the table had before."""
-    amounts = [name for name in increments.columns if name not in table.key]
-    before = table.read(batch - 1).select(*table.key, F.struct(*amounts).alias("before"))
-    sums = ((F.col(c) + F.coalesce(f"before.{c}", F.lit(0))).alias(c) for c in amounts)
-    table.upsert(increments.join(before, list(table.key), "left").select(*table.key, *sums), batch)
-
-
 class RatingCells(StreamJob):
     """The user-by-title rating matrix.
 
@@ -140,8 +133,8 @@ class RatingCells(StreamJob):
             .groupBy("user_id", "title")
             .agg(F.sum("rating").alias("rating_sum"), F.count("*").alias("rating_count"))
         )
-        _add_to(self.cells, sums, batch)
-        _add_to(self.movie_rows, rows_per_movie(ratings), batch)
+        add_to(self.cells, sums, batch)
+        add_to(self.movie_rows, rows_per_movie(ratings), batch)
 
     def result(self) -> DataFrame:
         # The row counts are stored last, so they name the newest batch that both tables have.

@@ -4,7 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate, product
 
-import pyarrow as pa
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +12,7 @@ from tastemill.operators import tiles
 from tastemill.operators.components import connected_components
 from tastemill.operators.cooccurrence import pair_sums
 from tastemill.operators.ranking import _in_slices, rank_rows, running_total, top_k
+from tastemill.operators.skew import splittable
 from tests.brute_force import components
 from tests.support import assert_rows
 
@@ -61,7 +62,7 @@ def test_rows_of_a_bucket_meet_exactly_once_in_bounded_tiles(table, small_blocks
     def meet(first, second):
         pairs = list(product(first["id"].to_pylist(), second["id"].to_pylist()))
         size = max(first.num_rows, second.num_rows)
-        return pa.table([*map(list, zip(*pairs)), [size] * len(pairs)], ["a", "b", "size"])
+        yield *np.array(pairs).T, np.full(len(pairs), size)
 
     sides = (tiles.Side(table("id bigint, bucket int", rows), "id", F.lit(20)) for rows in (left, right))
     met = tiles.map_tiles(*sides, meet, "a bigint, b bigint, size bigint").collect()
@@ -95,3 +96,15 @@ def test_components_of_a_long_chain_a_star_and_a_loop(table, many_partitions):
     root = components({node for link in links for node in link}, links)
     found = connected_components(table("a bigint, b bigint", links).repartition(8))
     assert_rows(found, [(node, lowest) for node, lowest in root.items() if node != lowest])
+
+
+def test_a_hot_key_is_split_when_a_grouped_result_is_joined_back(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    rows = session.range(0, 90_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
+    joined = rows.join(splittable(rows.groupBy("key").count()), "key")
+    assert joined.toArrow().num_rows == 90_000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

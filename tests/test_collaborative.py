@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions import profile_products
 from tastemill.jobs.correlation_store import CorrelationStore
-from tastemill.operators import item_based, rating_matrix, tiles, user_based, user_similarity
+from tastemill.operators import item_based, rating_matrix, tiles, unseen_movies, user_based, user_similarity
 from tastemill.operators.rating_log import latest_favorites
 from tastemill.operators.rating_matrix import RatingMatrix
 from tastemill.operators.user_based import Setting
@@ -20,6 +20,12 @@ from tests.support import assert_rows
 
 RARE_UP_TO = 25
 MOVIES, RATINGS = rating_log()
+
+# Twenty users copy another one's ratings and differ only in which rare movie they have also seen.
+MOVIES += [(movie, f"Rare {movie}", None) for movie in range(100, 105)]
+RATINGS += [(user, *row[1:]) for user in range(1000, 1020) for row in RATINGS if row[0] == 5_000_000_000]
+RATINGS += [(user, 100 + user % 5, 5.0, None) for user in range(1000, 1020)]
+
 CELLS = brute_force.rating_cells(MOVIES, RATINGS, RARE_UP_TO)
 ASKING = sorted(CELLS)[::6]
 
@@ -170,9 +176,9 @@ def test_unseen_movies_for_everybody(matrix, monkeypatch, tiled_up_to):
         best = ranked({movie: score for movie, score in scores.items() if movie not in seen}, 3)
         expected.append((user, len(near), str([movie for _, movie, _ in best])))
     assert 100 < sum(row[1] > 0 for row in expected) < 250
-    monkeypatch.setattr(user_based, "TILED_UP_TO", tiled_up_to)
-    monkeypatch.setattr(user_based, "_WIDE_TILES", 1)
-    picks = user_based.recommend_unseen(matrix, 5, 0.6, 2.5, 3)
+    monkeypatch.setattr(unseen_movies, "TILED_UP_TO", tiled_up_to)
+    monkeypatch.setattr(unseen_movies, "_WIDE_TILES", 1)
+    picks = unseen_movies.recommend_unseen(matrix, 5, 0.6, 2.5, 3)
     assert_rows(picks.withColumn("movie_ids", F.col("movie_ids").cast("string")), expected)
 
 
@@ -184,7 +190,9 @@ def fresh_correlations(movies, ratings):
 
 def test_stored_correlations_follow_batches_retitling_stops_and_repeats(spark, table, tmp_path, monkeypatch):
     store = CorrelationStore(spark, str(tmp_path), RARE_UP_TO)
-    first, second = RATINGS[:500] + RATINGS[500::2], RATINGS[501::2]
+    # Title 9 is still rare after the first load, and the second batch retires Title 6.
+    rising, rest = ([row for row in RATINGS if (row[1] == 9) == wanted] for wanted in (True, False))
+    first, second = rest[::2] + rising[:20], rest[1::2] + rising[20:]
     retitled = [(m, "Title 0" if m == 6 else title, None) for m, title, _ in MOVIES]
     batch = table("movies", retitled), table("ratings", second)
     store.apply(0, table("movies", MOVIES), table("ratings", first))

@@ -6,6 +6,8 @@ import random
 import zipfile
 from datetime import date, datetime
 
+import pytest
+
 from tastemill.jobs import loading
 from tastemill.sources import csv_files
 from tastemill.sources.landing import land_files
@@ -46,6 +48,25 @@ def test_any_text_survives_landing_and_reading_under_any_file_name(spark, table,
     assert_rows(records.drop("record"), expected)
 
 
+@pytest.fixture
+def small_pieces(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 100)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_large_files_are_read_in_pieces_unless_a_record_spans_lines(spark, tmp_path, small_pieces):
+    odd = ['"a,""b""",\\,"c"\r\n', "\r\n", "\n", " \n", '""\n', "#,NA,\r\n", "1,2,3,4\n", " x , y , z \r\n"]
+    body = "a,b,c\n" + "".join(f"{n},,\n{odd[n % len(odd)]}" for n in range(300))
+    folder = folder_of(tmp_path, plain=body, spanning=body + '1,"two\nlines",3', small="a,b,c\n1,2,3")
+    layout = dict.fromkeys("abc")
+    pieces = csv_files._scan_in_pieces(spark, folder, layout).where("_piece > 0").select("_file").distinct()
+    assert [row[0].rpartition("/")[2] for row in pieces.collect()] == ["plain.csv"]
+    whole = csv_files.type_records(csv_files.scan_fields(spark.read, folder, layout), layout)
+    assert_rows(csv_files.read_records(spark, folder, layout).drop("record"), whole.drop("record").collect())
+
+
 def test_rating_records_are_loaded_or_quarantined_and_a_rerun_adds_nothing(spark, tmp_path):
     lines = ["userId,movieId,rating,timestamp", f"1,2,4.5,{TIME}", 'NA,2,"",', f'1,2,"4,5",{TIME}', "1,2"]
     folder = folder_of(tmp_path, a="\r\n".join(lines))
