@@ -89,7 +89,9 @@ def _add_arguments(parser: argparse.ArgumentParser, job: Callable) -> None:
         elif parameter.default is parameter.empty:
             parser.add_argument(flag, required=True, **accepts)
         else:
-            parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **accepts)
+            parser.add_argument(
+                flag, default=parameter.default, help="default: %(default)s", **accepts
+            )
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -98,7 +100,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     for name, job in {**JOBS, "query": query}.items():
         text = inspect.getdoc(job)
-        command = commands.add_parser(name.replace("_", "-"), help=text.splitlines()[0], description=text)
+        command = commands.add_parser(
+            name.replace("_", "-"), help=text.splitlines()[0], description=text
+        )
         command.set_defaults(job=job)
         _add_arguments(command, job)
     return parser

@@ -21,8 +21,8 @@ def service_key(service_id: Column, category_id: Column) -> Column:
 
 
 def month_of(time: Column) -> Column:
-    """The yyyy-MM of a zoneless time, untouched by the session's time zone."""
-    return F.substring(time.cast("date").cast("string"), 1, 7)
+    """The yyyy-MM of a zoneless time or of its text, untouched by the session's time zone."""
+    return F.substring(time.cast("string"), 1, 7)
 
 
 def basket_key(user_id: Column, month: Column) -> Column:

@@ -37,7 +37,8 @@ def pearson(n: Column, x: Column, y: Column, xx: Column, yy: Column, xy: Column)
     spread_x, spread_y = n * xx - x * x, n * yy - y * y
     noise = n * CONSTANT_TOLERANCE
     defined = (spread_x > noise * (xx + n)) & (spread_y > noise * (yy + n))
-    return clip(nan_to_null(F.when(defined, (n * xy - x * y) / F.sqrt(spread_x * spread_y))), (-1, 1))
+    correlation = F.when(defined, (n * xy - x * y) / F.sqrt(spread_x * spread_y))
+    return clip(nan_to_null(correlation), (-1, 1))
 
 
 def dot(left: Column, right: Column, size: int) -> Column:

@@ -14,7 +14,7 @@ from tastemill.operators.cooccurrence import VALUE_SUMS, pair_sums
 from tastemill.operators.item_based import correlations_of
 from tastemill.operators.rating_log import pair_totals, rows_per_movie
 from tastemill.operators.rating_matrix import RARE_UP_TO, with_title_totals
-from tastemill.sources.scratch import materialize, materialize_counted
+from tastemill.sources.scratch import materialize
 from tastemill.sources.stored import StoredTable
 from tastemill.sources.tables import InputFormat, read_movies, read_ratings
 
@@ -41,41 +41,24 @@ class CorrelationStore:
         value_sums = ", ".join(f"{name} double" for name in VALUE_SUMS)
         self.sums = table("title_sums", f"item_1 string, item_2 string, n bigint, {value_sums}")
         self.correlations = table(
-            "correlations", "title_1 string, title_2 string, shared_users bigint, correlation double"
+            "correlations",
+            "title_1 string, title_2 string, shared_users bigint, correlation double",
         )
 
     def apply(self, batch: int, movies: DataFrame, ratings: DataFrame) -> None:
         """Merge in a batch of ratings under the current catalogue, unless it is in already."""
-        last = self.correlations.last_number()
-        expected = 0 if last is None else last + 1
+        expected = self.correlations.last_number() + 1
         if batch < expected:
             return
         if batch > expected:
             raise ValueError(f"batch {expected} has to be applied before batch {batch}")
 
-        was_popular, popular = self.popular.read(batch - 1), self._update_popular(batch, movies, ratings)
-        earlier, added = self.totals.read(batch - 1), self.totals.append(pair_totals(ratings), batch)
-        if last is None:
-            sums = self._contributions(added, added.count(), popular)
+        popular = self._update_popular(batch, movies, ratings)
+        added = self.totals.append(pair_totals(ratings), batch)
+        if batch == 0:
+            sums = self._contributions(added, popular)
         else:
-            # A movie that became popular or changed its title touches everybody who ever rated it.
-            moved = popular.exceptAll(was_popular).union(was_popular.exceptAll(popular))
-            touched = materialize(
-                added.join(popular, "movie_id", "left_semi")
-                .unionByName(earlier.join(materialize(moved), "movie_id", "left_semi"))
-                .select("user_id")
-                .distinct()
-            )
-            theirs, count = materialize_counted(earlier.join(touched, "user_id", "left_semi"))
-            taken_back = self._contributions(theirs, count, was_popular)
-            sums = (
-                self.sums.read(batch - 1)
-                .unionByName(taken_back.withColumns({name: -F.col(name) for name in _SUMS}))
-                .unionByName(self._contributions(theirs.unionByName(added), count + added.count(), popular))
-                .groupBy("item_1", "item_2")
-                .agg(*(F.sum(name).alias(name) for name in _SUMS))
-                .where(F.col("n") > 0)
-            )
+            sums = self._updated_sums(batch, added, popular)
         current = correlations_of(self.sums.replace(sums, batch))
         names = {"item_1": "title_1", "item_2": "title_2"}
         self.correlations.replace(current.withColumnsRenamed(names), batch)
@@ -95,8 +78,29 @@ class CorrelationStore:
         popular = with_title_totals(movies, movie_rows).where(F.col("row_count") > self.rare_up_to)
         return self.popular.replace(popular.select("movie_id", "title_id", "title"), batch)
 
+    def _updated_sums(self, batch: int, added: DataFrame, popular: DataFrame) -> DataFrame:
+        earlier, was_popular = self.totals.read(batch - 1), self.popular.read(batch - 1)
+        # A movie that became popular or changed its title touches everybody who ever rated it.
+        moved = materialize(popular.exceptAll(was_popular).union(was_popular.exceptAll(popular)))
+        touched = materialize(
+            added.join(popular, "movie_id", "left_semi")
+            .unionByName(earlier.join(moved, "movie_id", "left_semi"))
+            .select("user_id")
+            .distinct()
+        )
+        theirs = materialize(earlier.join(touched, "user_id", "left_semi"))
+        taken_back = self._contributions(theirs, was_popular)
+        return (
+            self.sums.read(batch - 1)
+            .unionByName(taken_back.withColumns({name: -F.col(name) for name in _SUMS}))
+            .unionByName(self._contributions(theirs.unionByName(added), popular))
+            .groupBy("item_1", "item_2")
+            .agg(*(F.sum(name).alias(name) for name in _SUMS))
+            .where(F.col("n") > 0)
+        )
+
     @staticmethod
-    def _contributions(totals: DataFrame, row_count: int, popular: DataFrame) -> DataFrame:
+    def _contributions(totals: DataFrame, popular: DataFrame) -> DataFrame:
         """The sums, by pairs of titles in code-point order, over the users in `totals`."""
         titles = popular.where(F.col("movie_id") == F.col("title_id")).select("title", "title_id")
         cells = (
@@ -105,7 +109,7 @@ class CorrelationStore:
             .agg(F.sum("rating_sum") / F.sum("rating_count"))
         )
         return (
-            pair_sums(cells.toDF("row", "item", "value"), row_count, titles.count())
+            pair_sums(cells.toDF("row", "item", "value"), totals.count(), titles.count())
             .join(titles.toDF("title_1", "item_1"), "item_1")
             .join(titles.toDF("title_2", "item_2"), "item_2")
             .where(F.col("title_1") < F.col("title_2"))

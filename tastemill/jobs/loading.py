@@ -71,8 +71,8 @@ def merge_catalog(
     """
     out = Output(spark, output)
     records = read_records(spark, folder, csv_files.MOVIE_FIELDS, required=("movie_id", "title"))
-    is_new = out.table("catalog").last_number() is None
-    current = read_movies(spark, movies, input_format) if is_new else out["catalog"]
+    is_stored = out.table("catalog").exists()
+    current = out["catalog"] if is_stored else read_movies(spark, movies, input_format)
     out.write("quarantine", rejected(records))
     changes = out.write("changes", merge_entries(current, last_entries(accepted(records))))
     out.write("catalog", changes.drop("change"))

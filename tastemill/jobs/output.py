@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.session import one_row
 from tastemill.sources.stored import StoredTable
 
 logger = logging.getLogger("tastemill")
@@ -41,7 +42,7 @@ class Output:
             (F.lit(None).cast("double") if value is None else F.lit(value)).alias(name)
             for name, value in figures.items()
         )
-        self.write("report", self.spark.range(0, 1, 1, 1).select(*columns))
+        self.write("report", one_row(self.spark).select(*columns))
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.written[name] if name in self.written else self.table(name).read()

@@ -12,7 +12,7 @@ from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.itemsets import MIN_SUPPORT
 from tastemill.operators.rating_matrix import RARE_UP_TO
 from tastemill.sources.stored import StoredTable
-from tastemill.sources.tables import read_declared, read_stream
+from tastemill.sources.tables import read_movies, read_stream
 from tastemill.streaming.base import StreamJob
 from tastemill.streaming.purchases import MonthlyBaskets, PairRules, PurchaseAnswers
 from tastemill.streaming.ratings import (
@@ -99,7 +99,7 @@ def stream_popularity(
 
     Keeps `movies` and `titles`.
     """
-    job = TitlePopularity(spark, output, read_declared(spark, "movies", movies), rare_up_to)
+    job = TitlePopularity(spark, output, read_movies(spark, movies, "parquet"), rare_up_to)
     return _run(job, read_stream(spark, "ratings", ratings), every)
 
 
@@ -116,7 +116,7 @@ def stream_matrix(
 
     Keeps `cells` and `movie_rows`.
     """
-    job = RatingCells(spark, output, read_declared(spark, "movies", movies), rare_up_to)
+    job = RatingCells(spark, output, read_movies(spark, movies, "parquet"), rare_up_to)
     return _run(job, read_stream(spark, "ratings", ratings), every)
 
 

@@ -13,22 +13,24 @@ from tastemill.operators.ranking import first_per_group, rank_rows
 CANCELLED = "C"
 
 
-def with_keys(purchases: DataFrame) -> DataFrame:
-    """Replace a typed purchase's two service ids by `service`, and add `month` and `basket_id`."""
-    month = month_of(F.col("created_at"))
+def with_keys(purchases: DataFrame, time: str = "created_at") -> DataFrame:
+    """Add to each purchase its `service`, and the `month` and `basket_id` of its `time`."""
+    month = month_of(F.col(time))
     return purchases.withColumns(
         {
             "service": service_key(F.col("service_id"), F.col("category_id")),
             "month": month,
             "basket_id": basket_key(F.col("user_id"), month),
         }
-    ).drop("service_id", "category_id")
+    )
 
 
 def clean_purchases(raw: DataFrame) -> DataFrame:
     """The purchases that have all three ids and a real time, typed and `with_keys`."""
-    created_at = parse_time(F.col("create_date")).alias("created_at")
-    return with_keys(raw.select("user_id", "service_id", "category_id", created_at).dropna())
+    ids, written = ["user_id", "service_id", "category_id"], F.col("create_date")
+    whole = raw.select(*ids, written).dropna(subset=ids).where(parse_time(written).isNotNull())
+    typed = whole.withColumn("created_at", written.try_cast("timestamp_ntz"))
+    return with_keys(typed, "create_date").drop("service_id", "category_id", "create_date")
 
 
 def monthly_baskets(purchases: DataFrame) -> DataFrame:

@@ -122,7 +122,9 @@ def _solve_movie_biases(blocks: RatingBlocks, damping: float, tolerance: float)
         step = sums["error"] / sums["curvature"]
         error = sums["error"] - 2 * step * sums["overlap"] + step * step * sums["size"]
         state = (
-            stepped.withColumns({"bias": bias + step * direction, "residual": residual - step * image})
+            stepped.withColumns(
+                {"bias": bias + step * direction, "residual": residual - step * image}
+            )
             .withColumn("direction", residual / diagonal + error / sums["error"] * direction)
             .drop("image")
         )
@@ -149,7 +151,9 @@ def fit_biases(ratings: DataFrame, damping: float = DAMPING, tolerance: float =
             )
 
         solved = movies.withColumn("vector", F.array("bias"))
-        users = materialize(blocks.apply(solved, finish, "id bigint, rating_count bigint, bias double"))
+        users = materialize(
+            blocks.apply(solved, finish, "id bigint, rating_count bigint, bias double")
+        )
 
     def rows(kind: str, table: DataFrame) -> DataFrame:
         baseline = (F.col("bias") + mean).alias("baseline")

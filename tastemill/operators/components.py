@@ -45,7 +45,9 @@ def _lowest_roots(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link at the lowest node that its root links to."""
     above = _lowest_roots(links).withColumnRenamed("node", "root")
-    return links.join(above, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    return links.join(above, "root", "left").select(
+        "node", F.coalesce("lowest", "root").alias("root")
+    )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -69,7 +71,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     links = edges.toDF("node", "root")
     while True:
-        links = materialize(links.mapInArrow(_thin_out, "node bigint, root bigint").distinct())
+        # Thinning depends on row order, so it is stored at once: a shuffle after it could mix
+        # the outputs of a lost task and of its retry.
+        links = materialize(links.distinct().mapInArrow(_thin_out, "node bigint, root bigint"))
         if _is_settled(links):
             return links
         links = _small_star(_large_star(links))

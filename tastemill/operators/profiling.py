@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from tastemill.functions.keys import uniform
 from tastemill.functions.stats import nan_to_null
 from tastemill.operators.ranking import running_total
+from tastemill.session import one_row
 from tastemill.sources.scratch import materialize
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -31,7 +32,8 @@ def _kind(field: T.StructField) -> str:
 
 def _filled(field: T.StructField) -> Column:
     column = F.col("`" + field.name.replace("`", "``") + "`")
-    return nan_to_null(column) if isinstance(field.dataType, (T.DoubleType, T.FloatType)) else column
+    can_be_nan = isinstance(field.dataType, (T.DoubleType, T.FloatType))
+    return nan_to_null(column) if can_be_nan else column
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -87,7 +89,9 @@ def summarize_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
     keys = ["table_name", "column_name"]
     value, copies = F.col("value"), F.col("copies")
-    counts = materialize(reduce(DataFrame.union, (_value_counts(*named) for named in tables.items())))
+    counts = materialize(
+        reduce(DataFrame.union, (_value_counts(*named) for named in tables.items()))
+    )
     centres = counts.groupBy(keys).agg(
         F.sum(copies).alias("value_count"), (F.sum(value * copies) / F.sum(copies)).alias("mean")
     )
@@ -109,7 +113,7 @@ def summarize_numbers(tables: Mapping[str, DataFrame]) -> DataFrame:
         for name, table in tables.items()
         for column in table.columns
     ]
-    every_column = counts.sparkSession.range(0, 1, 1, 1).select(F.inline(F.array(*named)))
+    every_column = one_row(counts.sparkSession).select(F.inline(F.array(*named)))
     return every_column.join(summaries, keys, "left").fillna({"value_count": 0})
 
 

@@ -14,7 +14,9 @@ from tastemill.sources.scratch import materialize
 Order = Sequence[Column | str]
 
 
-def top_k(df: DataFrame, keys: Sequence[str], order: Order, k: int, name: str = "rank") -> DataFrame:
+def top_k(
+    df: DataFrame, keys: Sequence[str], order: Order, k: int, name: str = "rank"
+) -> DataFrame:
     """The first `k` rows of each group, numbered from 1.
 
     Spark trims every group to `k` rows per task before the shuffle, but only up to a configured

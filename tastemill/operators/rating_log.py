@@ -100,11 +100,13 @@ def quality_report(
 
 
 def activity_measures(ratings: DataFrame) -> DataFrame:
-    """`measure` and `value`: the usable ratings `per_user`, `per_movie`, and each `rating` itself."""
+    """`measure` and `value`: the usable ratings `per_user` and `per_movie`, and each `rating`."""
     rows = usable(ratings)
 
     def measure(name: str, values: DataFrame, column: str) -> DataFrame:
-        return values.select(F.lit(name).alias("measure"), F.col(column).cast("double").alias("value"))
+        return values.select(
+            F.lit(name).alias("measure"), F.col(column).cast("double").alias("value")
+        )
 
     return (
         measure("per_user", rows.groupBy("user_id").count(), "count")

@@ -12,6 +12,7 @@ from tastemill.functions.stats import nan_to_null
 from tastemill.operators.ranking import rank_rows
 from tastemill.operators.rating_log import rows_per_movie, usable
 from tastemill.operators.skew import splittable
+from tastemill.session import one_row
 from tastemill.sources.scratch import materialize, materialize_measured
 
 # A title with at most this many rows is rare, and stays out of the matrix.
@@ -47,16 +48,20 @@ class RatingMatrix:
     """Each user's mean rating of each popular title, kept in long form.
 
     Movies that share a title merge. Between the first join and the last, a title travels as its
-    `title_id`. Intermediate tables are computed on first use and then shared.
+    `title_id`. Intermediate tables are computed on first use and then shared. `stored_cells`, the
+    `titled_cells` of an earlier run on the same inputs, spares computing the cells again.
     """
 
     movies: DataFrame
     ratings: DataFrame
     rare_up_to: int = RARE_UP_TO
+    stored_cells: DataFrame | None = None
 
     @cached_property
     def _popular(self) -> tuple[DataFrame, dict]:
-        movies = with_title_totals(self.movies.select("movie_id", "title"), rows_per_movie(self.ratings))
+        movies = with_title_totals(
+            self.movies.select("movie_id", "title"), rows_per_movie(self.ratings)
+        )
         is_first = F.col("movie_id") == F.col("title_id")
         return materialize_measured(
             movies.where(F.col("row_count") > self.rare_up_to),
@@ -92,6 +97,8 @@ class RatingMatrix:
     @property
     def cells(self) -> DataFrame:
         """`user_id`, `title_id`, the mean `rating`, and the `rating_count` behind it."""
+        if self.stored_cells is not None:
+            return self.stored_cells.join(self.titles, "title").drop("title")
         return self.popular_ratings.groupBy("user_id", "title_id").agg(
             F.avg("rating").alias("rating"), F.count("*").alias("rating_count")
         )
@@ -142,7 +149,9 @@ def movies_with_ratings(
 
 def rank_titles(movies: DataFrame, ratings: DataFrame, rare_up_to: int = RARE_UP_TO) -> DataFrame:
     """All titles ranked by their number of rows, with their exact number of `raters`."""
-    catalogue = materialize(with_title_totals(movies.select("movie_id", "title"), rows_per_movie(ratings)))
+    catalogue = materialize(
+        with_title_totals(movies.select("movie_id", "title"), rows_per_movie(ratings))
+    )
     totals = catalogue.where(F.col("movie_id") == F.col("title_id"))
     raters = (
         ratings.join(catalogue.select("movie_id", "title_id"), "movie_id")
@@ -168,7 +177,9 @@ def stage_shapes(movies: DataFrame, ratings: DataFrame, rare_up_to: int = RARE_U
     movie_rows = materialize(rows_per_movie(ratings))
     is_popular = (F.col("row_count") > rare_up_to).alias("popular")
     catalogue = materialize(
-        with_title_totals(movies, movie_rows).select("movie_id", "title_id", "row_count", is_popular)
+        with_title_totals(movies, movie_rows).select(
+            "movie_id", "title_id", "row_count", is_popular
+        )
     )
     has_rating = F.isnotnull("user_id") & nan_to_null("rating").isNotNull()
     visits = materialize(
@@ -196,7 +207,9 @@ def stage_shapes(movies: DataFrame, ratings: DataFrame, rare_up_to: int = RARE_U
         adds("cells", users=F.col("is_cell")),
     )
     by_rated_title = shares(
-        visits.groupBy("title_id").agg(F.sum("rows").alias("rows"), F.count_if("is_cell").alias("cells")),
+        visits.groupBy("title_id").agg(
+            F.sum("rows").alias("rows"), F.count_if("is_cell").alias("cells")
+        ),
         adds("ratings", F.col("rows"), titles=F.isnotnull("title_id")),
         adds("cells", F.col("cells"), titles=F.col("cells") > 0),
     )
@@ -205,9 +218,8 @@ def stage_shapes(movies: DataFrame, ratings: DataFrame, rare_up_to: int = RARE_U
         adds("catalogued", F.col("row_count"), titles=True),
         adds("popular", F.when(popular, F.col("row_count")), titles=popular),
     )
-    every_stage = shares(
-        movies.sparkSession.range(0, 1, 1, 1), *map(adds, ("ratings", "catalogued", "popular", "cells"))
-    )
+    stages = ("ratings", "catalogued", "popular", "cells")
+    every_stage = shares(one_row(movies.sparkSession), *map(adds, stages))
     return (
         by_user.union(by_rated_title)
         .union(by_title)
@@ -223,10 +235,13 @@ def search_titles(matrix: RatingMatrix, keywords: DataFrame) -> DataFrame:
     A title is indexed under all its short substrings, which makes the search an equi-join.
     """
     title = F.col("title")
-    with_cells = matrix.titles.join(matrix.popular_ratings.select("title_id").distinct(), "title_id")
+    rated = matrix.popular_ratings.select("title_id").distinct()
+    with_cells = matrix.titles.join(rated, "title_id")
 
     def substrings(length: Column) -> Column:
-        return F.transform(F.sequence(F.lit(1), F.length(title) + 1), lambda at: title.substr(at, length))
+        return F.transform(
+            F.sequence(F.lit(1), F.length(title) + 1), lambda at: title.substr(at, length)
+        )
 
     keys = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(_SEARCH_KEY_LENGTH)), substrings))
     return (
@@ -252,7 +267,9 @@ def look_up_ratings(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
         .groupBy(cell)
         .agg(F.avg("rating").alias("rating"))
     )
-    return asked.join(splittable(answers), cell, "left").select(*requests.columns, "title", "rating")
+    return asked.join(splittable(answers), cell, "left").select(
+        *requests.columns, "title", "rating"
+    )
 
 
 def watch_lists(matrix: RatingMatrix, overlap_percent: float = 60) -> DataFrame:

@@ -91,14 +91,16 @@ def mine_rules(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> DataFram
 
 
 def pair_rules(pair_counts: DataFrame, total: int, min_support: float = MIN_SUPPORT) -> DataFrame:
-    """One-to-one rules from `pair_sums` counts, where an item paired with itself is its own count."""
+    """One-to-one rules from `pair_sums` counts, in which an item's own count is its self-pair."""
     frequent = pair_counts.select(
         F.col("item_1").alias("antecedent"),
         F.col("item_2").alias("consequent"),
         F.col("n").alias("baskets"),
     ).where(F.col("baskets") >= min_baskets(total, min_support))
     is_single = F.col("antecedent") == F.col("consequent")
-    pairs = _look_up_sides(frequent.where(~is_single), frequent.where(is_single), "antecedent", "baskets")
+    pairs = _look_up_sides(
+        frequent.where(~is_single), frequent.where(is_single), "antecedent", "baskets"
+    )
     return _with_metrics(pairs.withColumn("total", F.lit(total))).select(
         "antecedent", "consequent", "baskets", *CORE_METRICS
     )
@@ -106,7 +108,9 @@ def pair_rules(pair_counts: DataFrame, total: int, min_support: float = MIN_SUPP
 
 def sides_as_text(rules: DataFrame) -> DataFrame:
     """The rules with each side as a comma-separated list."""
-    return rules.withColumns({side: F.array_join(side, ",") for side in ("antecedent", "consequent")})
+    return rules.withColumns(
+        {side: F.array_join(side, ",") for side in ("antecedent", "consequent")}
+    )
 
 
 def _best_consequents(offers: DataFrame, key: str, metric: str, count: int) -> DataFrame:
@@ -115,7 +119,9 @@ def _best_consequents(offers: DataFrame, key: str, metric: str, count: int) -> D
     return ranked.select(key, "rank", "recommended", metric)
 
 
-def recommend_for_items(rules: DataFrame, count: int = LIST_LENGTH, rank_by: str = "lift") -> DataFrame:
+def recommend_for_items(
+    rules: DataFrame, count: int = LIST_LENGTH, rank_by: str = "lift"
+) -> DataFrame:
     """For each `seed`, the best consequent items of the rules whose antecedent contains it."""
     offers = rules.withColumn("seed", F.explode("antecedent")).withColumn(
         "recommended", F.explode("consequent")
@@ -169,16 +175,21 @@ def monthly_metrics(baskets: DataFrame, itemsets: DataFrame) -> DataFrame:
             }
         )
     )
-    return _with_metrics(monthly).select("antecedent", "consequent", "month", "baskets", *CORE_METRICS)
+    return _with_metrics(monthly).select(
+        "antecedent", "consequent", "month", "baskets", *CORE_METRICS
+    )
 
 
 def hit_rates(baskets: DataFrame, recommendations: DataFrame) -> DataFrame:
-    """Per seed, how often its list holds another item of a basket that has it and at least one more."""
+    """Per seed: in how many of its baskets of two or more items its list names another one."""
     lists = recommendations.groupBy("seed").agg(F.collect_list("recommended").alias("offered"))
     trials = baskets.where(F.size("items") > 1).select("items", F.explode("items").alias("seed"))
     return (
         trials.join(splittable(lists), "seed", "left")
         .groupBy("seed")
-        .agg(F.count("*").alias("trials"), F.count_if(F.arrays_overlap("offered", "items")).alias("hits"))
+        .agg(
+            F.count("*").alias("trials"),
+            F.count_if(F.arrays_overlap("offered", "items")).alias("hits"),
+        )
         .withColumn("hit_rate", F.col("hits") / F.col("trials"))
     )

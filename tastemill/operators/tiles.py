@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tastemill.functions import arrays
 from tastemill.functions.keys import each_block, hash_block, look_up
-from tastemill.session import task_slots
+from tastemill.session import no_rows, task_slots
 
 # Array elements that one task takes from each side.
 BLOCK_ENTRIES = 2_000_000
@@ -30,7 +30,7 @@ MAX_BUCKETS = 16_384
 
 _OUTPUT_ROWS_AT_ONCE = 50_000
 
-# From the left and right rows of a tile to result rows, which may come a few at a time.
+# From a tile's left and right rows, each sorted by its key, to result rows, a few at a time.
 Kernel = Callable[[pa.Table, pa.Table], Iterable[arrays.Rows]]
 
 
@@ -63,10 +63,10 @@ def whole_waves(tasks: int, slots: int) -> int:
 
 def _block_counts(left: Side, right: Side, slots: int) -> list[tuple[int, int]]:
     """For each bucket, the number of blocks on either side; none if one side has no rows."""
+    on_left = left.bucketed().select("bucket", left.entries.alias("left"))
+    on_right = right.bucketed().select("bucket", right.entries.alias("right"))
     sizes = (
-        left.bucketed()
-        .select("bucket", left.entries.alias("left"))
-        .unionByName(right.bucketed().select("bucket", right.entries.alias("right")), True)
+        on_left.unionByName(on_right, allowMissingColumns=True)
         .groupBy("bucket")
         .agg(F.sum("left"), F.sum("right"))
         .dropna()
@@ -88,25 +88,27 @@ def _block_counts(left: Side, right: Side, slots: int) -> list[tuple[int, int]]:
 
 
 def map_tiles(left: Side, right: Side, kernel: Kernel, schema: str) -> DataFrame:
-    """The rows that `kernel` yields for all tiles, NaN as null. Rows of a bucket meet exactly once."""
+    """What `kernel` yields for all tiles, NaN as null. Rows of one bucket meet exactly once."""
     spark = left.rows.sparkSession
     counts = _block_counts(left, right, task_slots(spark))
     if not counts:
-        return spark.createDataFrame([], schema).limit(0)
+        return no_rows(spark, schema)
     *first_tiles, tile_count = accumulate((across * down for across, down in counts), initial=0)
     across, down = (look_up(side, "bucket") for side in zip(*counts))
-    tile = look_up(first_tiles, "bucket") + F.col("_left") * down + F.col("_right")
 
-    def spread(side: Side, own: tuple[str, Column], other: tuple[str, Column]) -> DataFrame:
+    def spread(side: Side, is_left: bool) -> DataFrame:
+        """Each row once for every block of the other side."""
+        own_block, other_block = hash_block(side.key, across if is_left else down), F.col("_other")
+        row, column = (own_block, other_block) if is_left else (other_block, own_block)
+        tile = (look_up(first_tiles, "bucket") + row * down + column).cast("int")
         return (
             side.bucketed()
             .where(across > 0)
-            .withColumn(own[0], hash_block(side.key, own[1]))
-            .withColumn(other[0], each_block(other[1]))
-            .select(tile.cast("int").alias("_tile"), *side.rows.columns)
+            .withColumn("_other", each_block(down if is_left else across))
+            .select(tile.alias("_tile"), F.lit(is_left).alias("_is_left"), *side.rows.columns)
         )
 
-    left_columns, right_columns = left.rows.columns, right.rows.columns
+    layouts = [(side.rows.columns, side.key) for side in (left, right)]
     output = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,17 +116,19 @@ def map_tiles(left: Side, right: Side, kernel: Kernel, schema: str) -> DataFrame
         is_left = arrays.values(rows, "_is_left")
         if is_left.all() or not is_left.any():
             return
-        sides = rows.select(left_columns).filter(is_left), rows.select(right_columns).filter(~is_left)
+        # Sorted, a retried task sees its rows as the first attempt did.
+        sides = [
+            rows.select(columns).filter(chosen).sort_by(key)
+            for (columns, key), chosen in zip(layouts, (is_left, ~is_left))
+        ]
         del rows
         for columns in arrays.gathered(kernel(*sides), _OUTPUT_ROWS_AT_ONCE):
             typed = [pa.array(c, field.type, from_pandas=True) for c, field in zip(columns, output)]
             yield pa.record_batch(typed, schema=output)
 
-    left_blocks, right_blocks = ("_left", across), ("_right", down)
     return (
-        spread(left, left_blocks, right_blocks)
-        .withColumn("_is_left", F.lit(True))
-        .unionByName(spread(right, right_blocks, left_blocks).withColumn("_is_left", F.lit(False)), True)
+        spread(left, is_left=True)
+        .unionByName(spread(right, is_left=False), allowMissingColumns=True)
         .repartitionById(tile_count, "_tile")
         .groupBy("_tile")
         .applyInArrow(run, schema)

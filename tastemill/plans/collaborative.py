@@ -31,7 +31,8 @@ def _recommendations(job, spark: SparkSession, data_dir: str, **options) -> Data
 def title_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The title-to-title correlation matrix, each pair once."""
     pairs = item_based.title_correlations(_matrix(spark, data_dir))
-    return pairs.toDF("title_1", "title_2", "shared_users", "correlation").where("title_1 < title_2")
+    once = pairs.where(F.col("seed_title") < F.col("title"))
+    return once.toDF("title_1", "title_2", "shared_users", "correlation")
 
 
 def item_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +80,14 @@ def refresh_title_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested user, how many others watched none, some or all of the same titles."""
-    return user_similarity.overlap_histogram(_matrix(spark, data_dir).profiles, _users(spark, data_dir))
+    profiles = _matrix(spark, data_dir).profiles
+    return user_similarity.overlap_histogram(profiles, _users(spark, data_dir))
 
 
 def user_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """All users whose taste is close to that of each requested user, ranked."""
-    return user_similarity.ranked_neighbors(_matrix(spark, data_dir).profiles, _users(spark, data_dir))
+    profiles = _matrix(spark, data_dir).profiles
+    return user_similarity.ranked_neighbors(profiles, _users(spark, data_dir))
 
 
 def distinct_correlation_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +113,7 @@ def user_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_based_other_settings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user-based lists under a fixed overlap count, under strict thresholds, and as a top five."""
+    """The user-based lists under a fixed overlap count, strict thresholds, and as a top five."""
     settings = {name: user_based.SETTINGS[name] for name in ("shared_count", "strict", "top_five")}
     return user_based.recommend_under(_matrix(spark, data_dir), _users(spark, data_dir), settings)
 
@@ -118,9 +121,11 @@ def user_based_other_settings(spark: SparkSession, data_dir: str) -> DataFrame:
 def unseen_recommendations_all_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """For the whole user base, the five best movies of their neighbors that they have not rated."""
     picks = unseen_movies.recommend_unseen(_matrix(spark, data_dir))
-    return picks.withColumn("movie_ids", F.array_join(F.col("movie_ids").cast("array<string>"), ","))
+    return picks.withColumn(
+        "movie_ids", F.array_join(F.col("movie_ids").cast("array<string>"), ",")
+    )
 
 
 def hybrid_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each requested user, five movies from similar users and five like their latest favorite."""
+    """For each requested user, five movies from similar users and five like their favorite."""
     return _recommendations(jobs.recommend_hybrid, spark, data_dir, users=_users(spark, data_dir))

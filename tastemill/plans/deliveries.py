@@ -21,7 +21,8 @@ def _landed(spark: SparkSession, data_dir: str, dataset: str) -> str:
 
 def load_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered rating record, typed, with whether it was good or what was wrong with it."""
-    out = loading.load_ratings(spark, _landed(spark, data_dir, "ratings"), scratch_path(spark, "ratings"))
+    folder = _landed(spark, data_dir, "ratings")
+    out = loading.load_ratings(spark, folder, scratch_path(spark, "ratings"))
     columns = ["file_name", *csv_files.RATING_FIELDS]
     good = out["ratings"].select(*columns, F.lit(csv_files.OK).alias("status"))
     return good.union(out["quarantine"].select(*columns, "reason"))
@@ -31,13 +32,16 @@ def load_purchase_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complete delivered purchases, with the keys that rule mining needs."""
     folder = _landed(spark, data_dir, "purchases")
     out = loading.load_purchases(spark, folder, scratch_path(spark, "purchases"))
-    return out["purchases"].select("file_name", "user_id", "created_at", "service", "month", "basket_id")
+    return out["purchases"].select(
+        "file_name", "user_id", "created_at", "service", "month", "basket_id"
+    )
 
 
 def load_metadata_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered descriptions, each with its position in its file."""
     folder = _landed(spark, data_dir, "metadata")
-    return loading.load_descriptions(spark, folder, scratch_path(spark, "descriptions"))["descriptions"]
+    out = loading.load_descriptions(spark, folder, scratch_path(spark, "descriptions"))
+    return out["descriptions"]
 
 
 def merge_catalog_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The results of `deliveries`, stated in DuckDB SQL that splits the files by regular expressions."""
+"""The results of `deliveries`, stated in DuckDB SQL that splits files by regular expressions."""
 
 # Each record of a dataset's files, with its position and its list of fields `f`.
 _WITH_RECORDS = r"""
@@ -18,7 +18,9 @@ WITH files AS (
 
 def _typed(field: int, pattern: str, data_type: str) -> str:
     text = f"f[{field}]"
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {data_type}) END"
+    return (
+        f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN try_cast({text} AS {data_type}) END"
+    )
 
 
 def _id(field: int) -> str:

@@ -10,12 +10,16 @@ from tastemill.sources.tables import load
 
 def rating_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ratings lack a value, leave the scale, name an unknown movie or repeat."""
-    return rating_log.quality_report(load(spark, data_dir, "ratings"), load(spark, data_dir, "movies"))
+    return rating_log.quality_report(
+        load(spark, data_dir, "ratings"), load(spark, data_dir, "movies")
+    )
 
 
 def dataset_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, users and titles at each stage from the raw log to the matrix."""
-    return rating_matrix.stage_shapes(load(spark, data_dir, "movies"), load(spark, data_dir, "ratings"))
+    return rating_matrix.stage_shapes(
+        load(spark, data_dir, "movies"), load(spark, data_dir, "ratings")
+    )
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +44,9 @@ def metadata_head_and_tail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_title_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct raters of every title, per year and overall."""
-    return rating_log.estimate_audiences(load(spark, data_dir, "movies"), load(spark, data_dir, "ratings"))
+    return rating_log.estimate_audiences(
+        load(spark, data_dir, "movies"), load(spark, data_dir, "ratings")
+    )
 
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

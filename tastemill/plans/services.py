@@ -32,7 +32,12 @@ def _support() -> Column:
 def monthly_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The services each customer bought in each calendar month."""
     return _baskets(spark, data_dir).select(
-        "basket_id", "user_id", "month", _services(), F.size("items").alias("service_count"), "purchases"
+        "basket_id",
+        "user_id",
+        "month",
+        _services(),
+        F.size("items").alias("service_count"),
+        "purchases",
     )
 
 
@@ -67,7 +72,8 @@ def service_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four services to offer with each service, by lift."""
     source = table_path(data_dir, "service_purchases")
-    return jobs.recommend_services(spark, source, scratch_path(spark, "services"))["recommendations"]
+    out = jobs.recommend_services(spark, source, scratch_path(spark, "services"))
+    return out["recommendations"]
 
 
 def next_service_for_customers(spark: SparkSession, data_dir: str) -> DataFrame:

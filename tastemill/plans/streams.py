@@ -41,7 +41,9 @@ def stream_purchase_recommendations(spark: SparkSession, data_dir: str) -> DataF
 
 def stream_title_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running rating counts and means per title, showing which have passed the popularity cut."""
-    job = ratings.TitlePopularity(spark, scratch_path(spark, "popularity"), load(spark, data_dir, "movies"))
+    job = ratings.TitlePopularity(
+        spark, scratch_path(spark, "popularity"), load(spark, data_dir, "movies")
+    )
     return _catch_up(job, data_dir, "ratings")
 
 
@@ -53,7 +55,8 @@ def stream_rating_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_favorites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest five-star movie, from ratings that may arrive out of order."""
-    return _catch_up(ratings.LatestFavorites(spark, scratch_path(spark, "favorites")), data_dir, "ratings")
+    job = ratings.LatestFavorites(spark, scratch_path(spark, "favorites"))
+    return _catch_up(job, data_dir, "ratings")
 
 
 def stream_factor_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

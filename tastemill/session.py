@@ -1,10 +1,10 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs, and small things to ask of one."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -40,5 +40,15 @@ def task_slots(spark: SparkSession) -> int:
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
-    """A fixed task count for a shuffle whose rows are few but costly, so Spark must not merge it."""
+    """A fixed task count for a shuffle of few but costly rows, which Spark must not merge."""
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def one_row(spark: SparkSession) -> DataFrame:
+    """A table of one row, with `id` 0, to select constants from."""
+    return spark.range(0, 1, numPartitions=1)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """A table that the planner knows to be empty, so it drops the joins with it."""
+    return spark.createDataFrame([], schema).limit(0)

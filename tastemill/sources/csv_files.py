@@ -73,7 +73,9 @@ def _text_schema(layout: Layout) -> str:
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _piece")
+    return rows.selectExpr(
+        "*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _piece"
+    )
 
 
 def scan_fields(reader: DataFrameReader | DataStreamReader, path: str, layout: Layout) -> DataFrame:
@@ -86,11 +88,14 @@ def scan_fields(reader: DataFrameReader | DataStreamReader, path: str, layout: L
 
 def _scan_in_pieces(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """`scan_fields`, but a large file in which every line closes its quotes is cut at line ends."""
-    lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_size") > SPLIT_ABOVE_BYTES)
+    is_large = F.col("_metadata.file_size") > SPLIT_ABOVE_BYTES
+    lines = spark.read.text(path, lineSep="\n").where(is_large)
     lines = _with_origin(lines).where(~F.col("value").isin("", "\r"))
     is_closed = F.regexp_count("value", F.lit('"')) % 2 == 0
+    # One row per large file.
     verdicts = lines.groupBy("_file").agg(F.bool_and(is_closed)).collect()
-    whole, cut = scan_fields(spark.read, path, layout), [file for file, closed in verdicts if closed]
+    cut = [file for file, closed in verdicts if closed]
+    whole = scan_fields(spark.read, path, layout)
     if not cut:
         return whole
     fields = F.inline(F.array(F.from_csv("value", _text_schema(layout), _DIALECT)))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -17,13 +21,28 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that goes away when the application ends."""
+def _make_own_folder(spark: SparkSession, parent: str):
+    path = f"{parent}/tastemill-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        raise FileExistsError(path)
     file_system.mkdirs(location)
+    return path, file_system, location
+
+
+def application_folder(spark: SparkSession, parent: str) -> str:
+    """A new folder inside `parent` that goes away when the application ends."""
+    path, file_system, location = _make_own_folder(spark, parent)
     file_system.deleteOnExit(location)
+    return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder inside `parent` that goes away when the context ends."""
+    path, file_system, location = _make_own_folder(spark, parent)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
 
 
 def finished_outputs(spark: SparkSession, path: str) -> list[str]:

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +37,7 @@ def land_files(files: DataFrame, folder: str) -> None:
     """Write each (`file_name`, `content`) row as a file in a shared folder, from the executors.
 
     A file gets its name only when it is complete, so a stream watching the folder never reads
-    half of one, and a retried task just lands the same file again.
+    half of one. A file that is there already, from an earlier run or attempt, is left alone.
     """
     uri = re.sub(r"^s3[an]:", "s3:", make_folder(files.sparkSession, folder))
 
@@ -45,10 +45,13 @@ def land_files(files: DataFrame, folder: str) -> None:
         file_system, root = FileSystem.from_uri(uri)
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"]):
+                target = f"{root}/{_encode_name(name.as_py())}"
+                if file_system.get_file_info(target).type != FileType.NotFound:
+                    continue
                 unfinished = f"{root}/.{uuid.uuid4().hex}"
                 with file_system.open_output_stream(unfinished) as stream:
                     stream.write(content.as_buffer())
-                file_system.move(unfinished, f"{root}/{_encode_name(name.as_py())}")
+                file_system.move(unfinished, target)
             yield batch.select(["file_name"])
 
     written = files.select("file_name", "content").mapInArrow(write, "file_name string")

@@ -8,14 +8,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.sources.folders import make_temporary_folder
+from tastemill.sources.folders import application_folder, temporary_folder
 
 _application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -29,15 +33,28 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path nobody has used, in a folder of this application that is removed when it ends."""
+def _scratch_folder(spark: SparkSession) -> str:
     root = _shared_root(spark)
     owner = (spark.sparkContext.applicationId, root)
     if owner not in _application_folders:
-        folder = f"{root}/tastemill-{uuid.uuid4().hex}"
-        make_temporary_folder(spark, folder)
-        _application_folders[owner] = folder
-    return f"{_application_folders[owner]}/{label}-{uuid.uuid4().hex}"
+        _application_folders[owner] = application_folder(spark, root)
+    return _scope_folder.get() or _application_folders[owner]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A path nobody has used, in a folder of this application that is removed when it ends."""
+    return f"{_scratch_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes inside the context as soon as it ends."""
+    with temporary_folder(spark, _scratch_folder(spark)) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
 
 
 def materialize(df: DataFrame) -> DataFrame:

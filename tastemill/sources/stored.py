@@ -2,28 +2,28 @@
 
 A table is a folder of numbered Parquet outputs, its commits. A commit counts once Spark has
 marked it complete, so readers never see half a write, and of several attempts at one number only
-one is read, so repeating a write after a stop is harmless. A `full` commit holds the whole table
-and hides everything before it; a `part` commit holds added or changed rows.
+the last is read, so repeating a write after a stop is harmless. A `full` commit holds the whole
+table and hides everything before it; a `part` commit holds added or changed rows.
 """
 
 from __future__ import annotations
 
 import re
-import uuid
+import time
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tastemill.session import no_rows
 from tastemill.sources.folders import escape_glob, finished_outputs
 
 # Upserts are folded into a full commit once this many have piled up, which keeps reads cheap.
 COMPACT_AFTER = 16
 
-_COMMIT_NAME = re.compile(r"(\d+)-(full|part)-[0-9a-f]+")
+_COMMIT_NAME = re.compile(r"(\d+)-(full|part)-\d+")
 
 
 class Commit(NamedTuple):
@@ -42,15 +42,12 @@ class StoredTable:
 
     spark: SparkSession
     path: str
-    schema: StructType | str | None = None
+    schema: str | None = None
     key: tuple[str, ...] = ()
 
     def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        if number is None:
-            last = self.last_number()
-            number = 0 if last is None else last + 1
-        return self._write(rows, number, "full")
+        return self._write(rows, self.last_number() + 1 if number is None else number, "full")
 
     def append(self, rows: DataFrame, number: int) -> DataFrame:
         """Add `rows` as batch `number`, and return them as stored."""
@@ -69,7 +66,7 @@ class StoredTable:
         if not commits:
             if self.schema is None:
                 raise FileNotFoundError(f"no table is stored at {self.path}")
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(self.spark, self.schema)
         if not self.key or len(commits) == 1:
             return self._scan(*commits)
         base, *later = commits
@@ -83,12 +80,16 @@ class StoredTable:
         return newest.drop("_commit", "_age").unionByName(unchanged)
 
     def rows_of(self, keys: DataFrame, as_of: int) -> DataFrame:
-        """The rows with these keys after commit `as_of`. While they are few, nothing is shuffled."""
+        """The rows with these keys after commit `as_of`. Few keys need no shuffle of the table."""
         return self.read(as_of).join(keys.select(*self.key), list(self.key), "left_semi")
 
-    def last_number(self) -> int | None:
-        """The number of the newest commit, if there is one."""
-        return max((commit.number for commit in self._commits()), default=None)
+    def last_number(self) -> int:
+        """The number of the newest commit, or -1 before the first."""
+        return max((commit.number for commit in self._commits()), default=-1)
+
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return self.last_number() >= 0
 
     def superseded(self) -> list[str]:
         """Folders that the current table no longer needs, for a retention policy to clear."""
@@ -117,6 +118,6 @@ class StoredTable:
         return reader.parquet(*(escape_glob(commit.path) for commit in commits))
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> DataFrame:
-        path = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:12]}"
+        path = f"{self.path}/{number:08d}-{kind}-{time.time_ns()}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(escape_glob(path))

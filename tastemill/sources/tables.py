@@ -1,4 +1,8 @@
-"""The input tables: their declared schemas, and readers for Parquet, CSV and catalogue tables."""
+"""The input tables: their declared schemas and their readers.
+
+A source is Parquet files, headed CSV files, or a table that Spark knows by name. Where Parquet is
+expected, the folder of a table that a loading job stored will do too.
+"""
 
 from __future__ import annotations
 
@@ -15,6 +19,7 @@ from tastemill.operators.catalog import last_entries
 from tastemill.operators.ranking import rank_rows
 from tastemill.sources import csv_files
 from tastemill.sources.folders import escape_glob, is_file
+from tastemill.sources.stored import StoredTable
 
 InputFormat = Literal["parquet", "csv", "table"]
 
@@ -54,7 +59,7 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_declared(
     spark: SparkSession, name: str, source: str, input_format: InputFormat = "parquet"
 ) -> DataFrame:
-    """Parquet files, or a table of the session's catalogue, under the schema declared for `name`."""
+    """Parquet files, or a table that Spark knows by name, under the schema declared for `name`."""
     if input_format == "table":
         return spark.table(source).to(StructType.fromDDL(SCHEMAS[name]))
     if input_format != "parquet":
@@ -92,40 +97,57 @@ def text_list(spark: SparkSession, name: str, texts: Iterable[str] | DataFrame)
     return _one_column(spark, name, texts, pa.string())
 
 
+def _records(
+    spark: SparkSession, source: str, input_format: InputFormat, layout: csv_files.Layout
+) -> DataFrame | None:
+    """The typed records of CSV files or of a stored table; None for any other source."""
+    if input_format == "csv":
+        return csv_files.read_records(spark, source, layout)
+    stored = StoredTable(spark, source)
+    return stored.read() if input_format == "parquet" and stored.exists() else None
+
+
 def read_ratings(spark: SparkSession, source: str, input_format: InputFormat) -> DataFrame:
     """The rating log. CSV values that fail their type are null; a record must name a movie."""
-    if input_format != "csv":
+    records = _records(spark, source, input_format, csv_files.RATING_FIELDS)
+    if records is None:
         return read_declared(spark, "ratings", source, input_format)
-    records = csv_files.read_records(spark, source, csv_files.RATING_FIELDS)
-    return records.where(F.isnotnull("movie_id")).select(*csv_files.RATING_FIELDS)
+    return records.select(*csv_files.RATING_FIELDS).dropna(subset="movie_id")
 
 
 def read_pair_requests(spark: SparkSession, source: str, input_format: InputFormat) -> DataFrame:
     """The user-movie pairs to estimate. A CSV record must have a request id."""
-    if input_format != "csv":
+    records = _records(spark, source, input_format, csv_files.REQUEST_FIELDS)
+    if records is None:
         return read_declared(spark, "pair_requests", source, input_format)
-    records = csv_files.read_records(spark, source, csv_files.REQUEST_FIELDS)
-    return records.where(F.isnotnull("request_id")).select(*csv_files.REQUEST_FIELDS)
+    return records.select(*csv_files.REQUEST_FIELDS).dropna(subset="request_id")
 
 
 def read_movies(spark: SparkSession, source: str, input_format: InputFormat) -> DataFrame:
     """The catalogue. Of several CSV records for one movie, the last valid one counts."""
-    if input_format != "csv":
+    records = _records(spark, source, input_format, csv_files.MOVIE_FIELDS)
+    if records is None:
         return read_declared(spark, "movies", source, input_format)
-    records = csv_files.read_records(spark, source, csv_files.MOVIE_FIELDS, ("movie_id", "title"))
-    return last_entries(csv_files.accepted(records))
+    valid = records.dropna(subset=["movie_id", "title"])
+    return last_entries(valid) if input_format == "csv" else valid.select(*csv_files.MOVIE_FIELDS)
 
 
 def read_purchases(spark: SparkSession, source: str, input_format: InputFormat) -> DataFrame:
     """The raw purchase log. Every CSV record stays, with nulls for what could not be read."""
-    if input_format != "csv":
+    records = _records(spark, source, input_format, csv_files.PURCHASE_FIELDS)
+    if records is None:
         return read_declared(spark, "service_purchases", source, input_format)
-    return csv_files.read_records(spark, source, csv_files.PURCHASE_FIELDS).select(
-        "user_id",
-        "service_id",
-        "category_id",
-        F.col("created_at").cast("string").alias("create_date"),
-    )
+    create_date = F.col("created_at").cast("string").alias("create_date")
+    return records.select("user_id", "service_id", "category_id", create_date)
+
+
+def _description_layout(spark: SparkSession, source: str) -> csv_files.Layout:
+    names = {"id": "movie_id", "title": "title", "overview": "overview"}
+    header = csv_files.header_of(spark, source)
+    if absent := names.keys() - set(header):
+        raise ValueError(f"the header of {source} lacks {sorted(absent)}")
+    texts = {names.get(name, f"other_{at}"): None for at, name in enumerate(header)}
+    return texts | {"movie_id": parse_id}
 
 
 def read_descriptions(spark: SparkSession, source: str, input_format: InputFormat) -> DataFrame:
@@ -134,15 +156,14 @@ def read_descriptions(spark: SparkSession, source: str, input_format: InputForma
     CSV files may hold any columns besides `id`, `title` and `overview`, as long as they all share
     one header. Their records are numbered by file name, then by position in the file.
     """
-    columns = ["row_no", "movie_id", "title", "overview"]
-    if input_format != "csv":
-        return read_declared(spark, "movie_metadata", source, input_format).select(columns)
-    wanted = {"id": ("movie_id", parse_id), "title": ("title", None), "overview": ("overview", None)}
-    header = csv_files.header_of(spark, source)
-    if absent := wanted.keys() - set(header):
-        raise ValueError(f"the header of {source} lacks {sorted(absent)}")
-    layout = dict(wanted.get(name, (f"other_{at}", None)) for at, name in enumerate(header))
-    records = csv_files.read_records(spark, source, layout)
-    whole = records.where(F.col("status") != csv_files.BAD_SHAPE)
-    file_order = ["file_name", "record_no"]
-    return rank_rows(whole.select(*file_order, *columns[1:]), [], file_order, "row_no").select(columns)
+    columns, file_order = ["movie_id", "title", "overview"], ["file_name", "record_no"]
+    is_csv = input_format == "csv"
+    layout = _description_layout(spark, source) if is_csv else {}
+    records = _records(spark, source, input_format, layout)
+    if records is None:
+        metadata = read_declared(spark, "movie_metadata", source, input_format)
+        return metadata.select("row_no", *columns)
+    if is_csv:
+        records = records.where(F.col("status") != csv_files.BAD_SHAPE)
+    numbered = rank_rows(records.select(*file_order, *columns), [], file_order, "row_no")
+    return numbered.select("row_no", *columns)

@@ -11,9 +11,9 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import materialize, scratch_scope
 from tastemill.sources.stored import StoredTable
 
 
@@ -23,9 +23,13 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        """The stream of new or changed rows that the job stores. Called once per start."""
+        return stream
+
     @abstractmethod
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The job's transformation and sink."""
+    def _store(self, changes: DataFrame, batch: int) -> None:
+        """Store one batch of `_changes`."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -33,9 +37,19 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume: take what has arrived and stop, or look for more `every` interval."""
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+
+        def store(changes: DataFrame, batch: int) -> None:
+            with scratch_scope(self.spark):
+                self._store(changes, batch)
+
+        return (
+            self._changes(stream)
+            .writeStream.outputMode("update")
+            .foreachBatch(store)
+            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .trigger(**({"processingTime": every} if every else {"availableNow": True}))
+            .start()
+        )
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, and return the `result`."""
@@ -51,7 +65,11 @@ def add_to(table: StoredTable, increments: DataFrame, batch: int) -> None:
     if batch > 0:
         increments = materialize(increments)
         amounts = [name for name in increments.columns if name not in table.key]
-        before = table.rows_of(increments, batch - 1).select(*table.key, F.struct(*amounts).alias("before"))
-        sums = ((F.col(name) + F.coalesce(f"before.{name}", F.lit(0))).alias(name) for name in amounts)
+        before = table.rows_of(increments, batch - 1).select(
+            *table.key, F.struct(*amounts).alias("before")
+        )
+        sums = (
+            (F.col(name) + F.coalesce(f"before.{name}", F.lit(0))).alias(name) for name in amounts
+        )
         increments = increments.join(before, list(table.key), "left").select(*table.key, *sums)
     table.upsert(increments, batch)

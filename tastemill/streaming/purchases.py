@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tastemill.operators.baskets import clean_purchases
 from tastemill.operators.cooccurrence import pair_sums
 from tastemill.operators.itemsets import MIN_SUPPORT
 from tastemill.operators.rules import pair_rules, recommend_for_items
+from tastemill.session import one_row
 from tastemill.sources.scratch import materialize_measured
 from tastemill.streaming.base import StreamJob, add_to
 
@@ -21,11 +21,13 @@ class MonthlyBaskets(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "basket_id string, items array<string>, purchases bigint, last_purchase timestamp_ntz"
+        schema = (
+            "basket_id string, items array<string>, purchases bigint, last_purchase timestamp_ntz"
+        )
         self.baskets = self._table("baskets", schema, "basket_id")
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        changed = (
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        return (
             clean_purchases(stream)
             .dropDuplicates(_PURCHASE)
             .groupBy("basket_id")
@@ -35,7 +37,9 @@ class MonthlyBaskets(StreamJob):
                 F.max("created_at").alias("last_purchase"),
             )
         )
-        return changed.writeStream.outputMode("update").foreachBatch(self.baskets.upsert)
+
+    def _store(self, changes: DataFrame, batch: int) -> None:
+        self.baskets.upsert(changes, batch)
 
     def result(self) -> DataFrame:
         return self.baskets.read()
@@ -58,16 +62,15 @@ class PairRules(StreamJob):
         )
         self.total = self._table("basket_total", "baskets bigint")
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _changes(self, stream: DataFrame) -> DataFrame:
         baskets = clean_purchases(stream).groupBy("month", "user_id")
-        changed = baskets.agg(F.collect_set("service").alias("items"))
-        return changed.writeStream.outputMode("update").foreachBatch(self._store)
-
-    def _store(self, changed: DataFrame, batch: int) -> None:
-        now = self.baskets.upsert(changed, batch)
-        first_month, services = now.select("month", F.explode("items").alias("service")).agg(
-            F.min("month"), F.approx_count_distinct("service")
-        ).first()
+        return baskets.agg(F.collect_set("service").alias("items"))
+
+    def _store(self, changes: DataFrame, batch: int) -> None:
+        now = self.baskets.upsert(changes, batch)
+        members = now.select("month", F.explode("items").alias("service"))
+        extent = members.agg(F.min("month"), F.approx_count_distinct("service"))
+        first_month, services = extent.first()
         # Files that hold only earlier months are skipped by their statistics.
         before = self.baskets.rows_of(now, batch - 1).where(F.col("month") >= F.lit(first_month))
         both, size = materialize_measured(
@@ -78,20 +81,21 @@ class PairRules(StreamJob):
 
         def counts(items: str) -> DataFrame:
             row = F.concat_ws("_", *self.baskets.key).alias("row")
-            return pair_sums(both.select(row, F.explode(items).alias("item")), size["cells"], services)
+            cells = both.select(row, F.explode(items).alias("item"))
+            return pair_sums(cells, size["cells"], services)
 
         gains = counts("items").union(counts("before").withColumn("n", -F.col("n")))
-        add_to(self.pairs, gains.groupBy(*self.pairs.key).agg(F.sum("n").alias("n")).where("n != 0"), batch)
-        total = self._total(batch - 1) + size["new_baskets"]
-        self.total.replace(self.spark.range(total, total + 1, 1, 1).toDF("baskets"), batch)
+        net_gains = gains.groupBy(*self.pairs.key).agg(F.sum("n").alias("n")).where("n != 0")
+        add_to(self.pairs, net_gains, batch)
+        total = F.lit(self._total(batch - 1) + size["new_baskets"]).cast("bigint")
+        self.total.replace(one_row(self.spark).select(total.alias("baskets")), batch)
 
     def _total(self, batch: int) -> int:
         return sum(row.baskets for row in self.total.read(batch).take(1))
 
     def result(self) -> DataFrame:
         # The total is stored last, so it names the newest batch that all tables have.
-        last = self.total.last_number()
-        batch = -1 if last is None else last
+        batch = self.total.last_number()
         return pair_rules(self.pairs.read(batch), self._total(batch), self.min_support)
 
 
@@ -105,6 +109,7 @@ class PurchaseAnswers(StreamJob):
         self.answers = self._table(
             "answers", f"user_id bigint, service string, created_at timestamp_ntz, {offer}"
         )
+        self._offers_in_use: DataFrame | None = None
 
     def use_rules(self, rules: DataFrame) -> PurchaseAnswers:
         """Answer from these rules from the next start on; otherwise the stored ones stay in use."""
@@ -112,13 +117,12 @@ class PurchaseAnswers(StreamJob):
         self.offers.replace(best.select(F.col("seed").alias("service"), "recommended", "lift"))
         return self
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        offers = self.offers.read()
-
-        def store(purchases: DataFrame, batch: int) -> None:
-            self.answers.append(purchases.join(offers, "service", "left"), batch)
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        self._offers_in_use = self.offers.read()
+        return clean_purchases(stream).select(_PURCHASE).dropDuplicates()
 
-        return clean_purchases(stream).select(_PURCHASE).dropDuplicates().writeStream.foreachBatch(store)
+    def _store(self, changes: DataFrame, batch: int) -> None:
+        self.answers.append(changes.join(self._offers_in_use, "service", "left"), batch)
 
     def result(self) -> DataFrame:
         return self.answers.read()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tastemill.functions.stats import nan_to_null
 from tastemill.operators.factor_model import FactorModel
@@ -36,11 +35,8 @@ class RatingFiles(StreamJob):
         reader = self.spark.readStream.options(**options)
         return csv_files.scan_fields(reader, landing, csv_files.RATING_FIELDS)
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(self._store)
-
-    def _store(self, fields: DataFrame, batch: int) -> None:
-        records = csv_files.type_records(fields, csv_files.RATING_FIELDS)
+    def _store(self, changes: DataFrame, batch: int) -> None:
+        records = csv_files.type_records(changes, csv_files.RATING_FIELDS)
         self.ratings.append(csv_files.accepted(records), batch)
         self.quarantine.append(csv_files.rejected(records), batch)
         is_ok = F.col("status") == csv_files.OK
@@ -56,7 +52,7 @@ class RatingFiles(StreamJob):
 
 
 class TitlePopularity(StreamJob):
-    """Each rated title's running `row_count`, `mean_rating` and `last_rated_at`, and `is_popular`."""
+    """Each rated title's running `row_count`, `mean_rating`, `last_rated_at` and `is_popular`."""
 
     def __init__(
         self, spark: SparkSession, folder: str, movies: DataFrame, rare_up_to: int = RARE_UP_TO
@@ -76,17 +72,16 @@ class TitlePopularity(StreamJob):
             "title",
         )
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        changed = stream.groupBy("movie_id").agg(
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        return stream.groupBy("movie_id").agg(
             F.count("*").alias("row_count"),
             F.sum(nan_to_null("rating")).alias("rating_sum"),
             F.count(nan_to_null("rating")).alias("rating_count"),
             F.max("rated_at").alias("last_rated_at"),
         )
-        return changed.writeStream.outputMode("update").foreachBatch(self._store)
 
-    def _store(self, changed: DataFrame, batch: int) -> None:
-        changed = self.per_movie.upsert(changed, batch)
+    def _store(self, changes: DataFrame, batch: int) -> None:
+        changed = self.per_movie.upsert(changes, batch)
         touched = self.movies.join(changed, "movie_id", "left_semi").select("title").distinct()
         with_unrated = F.sum(F.coalesce("row_count", F.lit(1)))
         titles = (
@@ -123,23 +118,22 @@ class RatingCells(StreamJob):
         self.cells = self._table("cells", schema, "user_id", "title")
         self.movie_rows = self._table("movie_rows", "movie_id bigint, row_count bigint", "movie_id")
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.select("user_id", "movie_id", "rating").writeStream.foreachBatch(self._store)
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        return stream.select("user_id", "movie_id", "rating")
 
-    def _store(self, ratings: DataFrame, batch: int) -> None:
+    def _store(self, changes: DataFrame, batch: int) -> None:
         sums = (
-            usable(ratings)
+            usable(changes)
             .join(self.movies, "movie_id")
             .groupBy("user_id", "title")
             .agg(F.sum("rating").alias("rating_sum"), F.count("*").alias("rating_count"))
         )
         add_to(self.cells, sums, batch)
-        add_to(self.movie_rows, rows_per_movie(ratings), batch)
+        add_to(self.movie_rows, rows_per_movie(changes), batch)
 
     def result(self) -> DataFrame:
         # The row counts are stored last, so they name the newest batch that both tables have.
-        last = self.movie_rows.last_number()
-        batch = -1 if last is None else last
+        batch = self.movie_rows.last_number()
         totals = title_totals(self.movies, self.movie_rows.read(batch))
         popular = materialize(totals.where(F.col("row_count") > self.rare_up_to).select("title"))
         mean = (F.col("rating_sum") / F.col("rating_count")).alias("rating")
@@ -155,10 +149,10 @@ class LatestFavorites(StreamJob):
         schema = "user_id bigint, movie_id bigint, rated_at timestamp_ntz, top_ratings bigint"
         self.favorites = self._table("favorites", schema, "user_id")
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
+    def _changes(self, stream: DataFrame) -> DataFrame:
         # Null times compare lowest, and flipping the id's bits lets the lower id win a tie.
         standing = F.struct("rated_at", F.bitwise_not("movie_id").alias("flipped_id"))
-        changed = (
+        return (
             favorite_ratings(stream)
             .groupBy("user_id")
             .agg(F.max(standing).alias("latest"), F.count("*").alias("top_ratings"))
@@ -169,7 +163,9 @@ class LatestFavorites(StreamJob):
                 "top_ratings",
             )
         )
-        return changed.writeStream.outputMode("update").foreachBatch(self.favorites.upsert)
+
+    def _store(self, changes: DataFrame, batch: int) -> None:
+        self.favorites.upsert(changes, batch)
 
     def result(self) -> DataFrame:
         return self.favorites.read()
@@ -181,20 +177,22 @@ class FactorEstimates(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.model = StoredTable(spark, f"{folder}/model")
-        self.answers = self._table("answers", f"{SCHEMAS['pair_requests']}, known string, estimate double")
+        self.answers = self._table(
+            "answers", f"{SCHEMAS['pair_requests']}, known string, estimate double"
+        )
+        self._model_in_use: FactorModel | None = None
 
     def use_model(self, model: FactorModel) -> FactorEstimates:
         """Answer with this model from the next start on; otherwise the stored one stays in use."""
         model.save(self.model)
         return self
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        model = FactorModel.load(self.model)
-
-        def store(requests: DataFrame, batch: int) -> None:
-            self.answers.append(model.estimate(requests), batch)
+    def _changes(self, stream: DataFrame) -> DataFrame:
+        self._model_in_use = FactorModel.load(self.model)
+        return stream
 
-        return stream.writeStream.foreachBatch(store)
+    def _store(self, changes: DataFrame, batch: int) -> None:
+        self.answers.append(self._model_in_use.estimate(changes), batch)
 
     def result(self) -> DataFrame:
         return self.answers.read()

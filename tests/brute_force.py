@@ -38,7 +38,10 @@ def cosines(texts, stop_words=()):
         raw = {t: n * (math.log((1 + len(texts)) / (1 + holders[t])) + 1) for t, n in terms.items()}
         vectors[key] = {term: weight / math.hypot(*raw.values()) for term, weight in raw.items()}
     return {
-        a: {b: round(float(sum(w * y.get(t, 0) for t, w in x.items())), 9) for b, y in vectors.items()}
+        a: {
+            b: round(float(sum(w * y.get(t, 0) for t, w in x.items())), 9)
+            for b, y in vectors.items()
+        }
         for a, x in vectors.items()
     }
 

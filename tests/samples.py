@@ -39,7 +39,9 @@ def overviews(count=120, seed=2):
     rng = random.Random(seed)
     texts = [None, "", "The of", "x ?", "Café Ünï 東京 a_1", "café ünï"]
     texts += [" ".join(f"saga{n + at}" for at in range(6)) for n in range(12)]
-    texts += [rng.choice(["Hot topic w1_1 w2_2", "hot, TOPIC; the w2_2 w1_1"]) for _ in range(count // 3)]
+    texts += [
+        rng.choice(["Hot topic w1_1 w2_2", "hot, TOPIC; the w2_2 w1_1"]) for _ in range(count // 3)
+    ]
     while len(texts) < count:
         topic = rng.randrange(4)
         words = [f"w{topic}_{int(rng.paretovariate(0.6)) % 40}" for _ in range(rng.randint(1, 25))]

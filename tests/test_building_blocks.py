@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.operators import tiles
+from tastemill.operators import cooccurrence, tiles
 from tastemill.operators.components import connected_components
 from tastemill.operators.cooccurrence import pair_sums
 from tastemill.operators.ranking import _in_slices, rank_rows, running_total, top_k
@@ -64,14 +64,18 @@ def test_rows_of_a_bucket_meet_exactly_once_in_bounded_tiles(table, small_blocks
         size = max(first.num_rows, second.num_rows)
         yield *np.array(pairs).T, np.full(len(pairs), size)
 
-    sides = (tiles.Side(table("id bigint, bucket int", rows), "id", F.lit(20)) for rows in (left, right))
+    sides = (
+        tiles.Side(table("id bigint, bucket int", rows), "id", F.lit(20)) for rows in (left, right)
+    )
     met = tiles.map_tiles(*sides, meet, "a bigint, b bigint, size bigint").collect()
     assert sorted(row[:2] for row in met) == [(a, b) for a, x in left for b, y in right if x == y]
     assert max(row.size for row in met) < 30
 
 
 @pytest.mark.parametrize("seeds", [None, {"i0", "i3", "i11"}])
-def test_pair_sums_equal_a_self_join(table, small_blocks, seeds):
+@pytest.mark.parametrize("few_blocks", [1, 9])
+def test_pair_sums_equal_a_self_join(table, small_blocks, monkeypatch, seeds, few_blocks):
+    monkeypatch.setattr(cooccurrence, "FEW_BLOCKS", few_blocks)
     rng = random.Random(2)
     cells = [
         (row, f"i{item}", float(rng.randrange(9)))
@@ -92,7 +96,12 @@ def test_pair_sums_equal_a_self_join(table, small_blocks, seeds):
 
 def test_components_of_a_long_chain_a_star_and_a_loop(table, many_partitions):
     chain = random.Random(3).sample(range(-150, 150), 300)
-    links = [*zip(chain, chain[1:]), *((1200, n) for n in range(1000, 1200)), (7000, 7000), (801, 800)]
+    links = [
+        *zip(chain, chain[1:]),
+        *((1200, n) for n in range(1000, 1200)),
+        (7000, 7000),
+        (801, 800),
+    ]
     root = components({node for link in links for node in link}, links)
     found = connected_components(table("a bigint, b bigint", links).repartition(8))
     assert_rows(found, [(node, lowest) for node, lowest in root.items() if node != lowest])

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from tastemill.functions import profile_products
 from tastemill.jobs.correlation_store import CorrelationStore
-from tastemill.operators import item_based, rating_matrix, tiles, unseen_movies, user_based, user_similarity
+from tastemill.operators import (
+    item_based,
+    rating_matrix,
+    tiles,
+    unseen_movies,
+    user_based,
+    user_similarity,
+)
 from tastemill.operators.rating_log import latest_favorites
 from tastemill.operators.rating_matrix import RatingMatrix
 from tastemill.operators.user_based import Setting
@@ -23,7 +30,9 @@ MOVIES, RATINGS = rating_log()
 
 # Twenty users copy another one's ratings and differ only in which rare movie they have also seen.
 MOVIES += [(movie, f"Rare {movie}", None) for movie in range(100, 105)]
-RATINGS += [(user, *row[1:]) for user in range(1000, 1020) for row in RATINGS if row[0] == 5_000_000_000]
+RATINGS += [
+    (user, *row[1:]) for user in range(1000, 1020) for row in RATINGS if row[0] == 5_000_000_000
+]
 RATINGS += [(user, 100 + user % 5, 5.0, None) for user in range(1000, 1020)]
 
 CELLS = brute_force.rating_cells(MOVIES, RATINGS, RARE_UP_TO)
@@ -50,8 +59,17 @@ def users(table):
 @pytest.fixture(scope="module")
 def tiny(table):
     """Titles A to F. E has exactly one row, F none, and user 5 rates everything alike."""
-    grid = {1: [5, 3, 1], 2: [5, 4, 3, 5], 3: [4, 5, 3, 4, 2], 4: [1, 3, 5, 1], 5: [3, 3, 3], 6: [4]}
-    ratings = [(u, m, r, datetime(2020, 1, m)) for u, row in grid.items() for m, r in enumerate(row, 1)]
+    grid = {
+        1: [5, 3, 1],
+        2: [5, 4, 3, 5],
+        3: [4, 5, 3, 4, 2],
+        4: [1, 3, 5, 1],
+        5: [3, 3, 3],
+        6: [4],
+    }
+    ratings = [
+        (u, m, r, datetime(2020, 1, m)) for u, row in grid.items() for m, r in enumerate(row, 1)
+    ]
     return RatingMatrix(table("movies", enumerate("ABCDEF", 1)), table("ratings", ratings), 1)
 
 
@@ -64,24 +82,38 @@ def test_a_title_exactly_on_the_cut_is_rare(tiny):
     assert_rows(tiny.titles.select("title"), zip("ABCD"))
     assert_rows(
         rating_matrix.stage_shapes(tiny.movies, tiny.ratings, 1),
-        [("ratings", 20, 6, 5), ("catalogued", 21, 6, 6), ("popular", 19, 6, 4), ("cells", 19, 6, 4)],
+        [
+            ("ratings", 20, 6, 5),
+            ("catalogued", 21, 6, 6),
+            ("popular", 19, 6, 4),
+            ("cells", 19, 6, 4),
+        ],
     )
 
 
 def test_keywords_match_literally(table):
     titles = ["100% Up", "a_b", "Café 😀!", "", "no cells"]
-    ratings = table("ratings", [(1, n, None if title == "no cells" else 3.0) for n, title in enumerate(titles)])
+    ratings = table(
+        "ratings", [(1, n, None if title == "no cells" else 3.0) for n, title in enumerate(titles)]
+    )
     keywords = ["", "%", "_", ".", "up", "0% U", "0% X", "é 😀!", "a_b ", "no", "%"]
     found = rating_matrix.search_titles(
         RatingMatrix(table("movies", enumerate(titles)), ratings, 0),
         table("keyword string", zip([*keywords, None])),
     )
-    assert_rows(found, {(word, title) for word in keywords for title in titles[:-1] if word in title})
+    assert_rows(
+        found, {(word, title) for word in keywords for title in titles[:-1] if word in title}
+    )
 
 
 def test_latest_favorite_prefers_dated_ratings_and_lower_ids(table):
     day = datetime(2020, 1, 1)
-    rows = [(1, 9, 5.0, day), (1, 8, 5.0, day), (1, 1, 5.0, None), (1, 8, 1.0, datetime(2021, 1, 1))]
+    rows = [
+        (1, 9, 5.0, day),
+        (1, 8, 5.0, day),
+        (1, 1, 5.0, None),
+        (1, 8, 1.0, datetime(2021, 1, 1)),
+    ]
     rows += [(2, 4, 5.0, None), (2, 3, 5.5, day), (None, 1, 5.0, day)]
     assert_rows(latest_favorites(table("ratings", rows)), [(1, 8, day), (2, 4, None)])
 
@@ -95,7 +127,13 @@ def test_worked_example_keeps_thresholds_strict_where_they_are(table, tiny):
     picks = user_based.recommend_under(tiny, table("user_id bigint", [(1,)]), settings)
     assert_rows(
         picks.select("setting", "rank", "title", "score"),
-        [("default", 1, "A", 5), ("default", 2, "D", 5), ("default", 3, "B", 4), ("looser", 1, "A", 3.5), ("looser", 2, "D", 3.5)],
+        [
+            ("default", 1, "A", 5),
+            ("default", 2, "D", 5),
+            ("default", 3, "B", 4),
+            ("looser", 1, "A", 3.5),
+            ("looser", 2, "D", 3.5),
+        ],
     )
 
 
@@ -129,7 +167,9 @@ def test_overlap_histogram_counts_everybody_else(matrix, users):
     expected = [
         (user, shared, len(CELLS[user]), count, shared == len(CELLS[user]))
         for user in ASKING
-        for shared, count in Counter(len(CELLS[user].keys() & CELLS[o]) for o in CELLS if o != user).items()
+        for shared, count in Counter(
+            len(CELLS[user].keys() & CELLS[o]) for o in CELLS if o != user
+        ).items()
     ]
     assert_rows(user_similarity.overlap_histogram(matrix.profiles, users), expected)
 
@@ -138,8 +178,13 @@ def test_candidates_are_correlated_over_the_titles_of_their_target(table, matrix
     monkeypatch.setattr(tiles, "BLOCK_ENTRIES", 1500)
     targets, expected = ASKING[:6], []
     for target in targets:
-        seen = {user: {t: r for t, r in cells.items() if t in CELLS[target]} for user, cells in CELLS.items()}
-        group = sorted(u for u in CELLS if u == target or len(seen[u]) > max(4, 0.7 * len(CELLS[target])))
+        seen = {
+            user: {t: r for t, r in cells.items() if t in CELLS[target]}
+            for user, cells in CELLS.items()
+        }
+        group = sorted(
+            u for u in CELLS if u == target or len(seen[u]) > max(4, 0.7 * len(CELLS[target]))
+        )
         pairs = combinations_with_replacement(group, 2)
         expected += [(target, a, b, *overlap_and_pearson(seen[a], seen[b])) for a, b in pairs]
     asking = table("user_id bigint", zip(targets))
@@ -151,7 +196,9 @@ def test_some_neighbors_reach_the_recall_asked_for(matrix, recall):
     true = {user: brute_force.neighbors(CELLS, user, Closeness()) for user in CELLS}
     found = user_similarity.some_neighbors(matrix.profiles, count=3, recall=recall).collect()
     assert all(row[2:] == pytest.approx(true[row.user_id][row.neighbor_id]) for row in found)
-    assert len(set(found)) == len(found) >= recall * sum(min(3, len(near)) for near in true.values())
+    assert (
+        len(set(found)) == len(found) >= recall * sum(min(3, len(near)) for near in true.values())
+    )
     assert max(Counter(row.user_id for row in found).values()) == 3
 
 
@@ -184,11 +231,16 @@ def test_unseen_movies_for_everybody(matrix, monkeypatch, tiled_up_to):
 
 def fresh_correlations(movies, ratings):
     columns = brute_force.transposed(brute_force.rating_cells(movies, ratings, RARE_UP_TO))
-    pairs = {(a, b): overlap_and_pearson(columns[a], columns[b]) for a, b in combinations(sorted(columns), 2)}
+    pairs = {
+        (a, b): overlap_and_pearson(columns[a], columns[b])
+        for a, b in combinations(sorted(columns), 2)
+    }
     return {pair: figures for pair, figures in pairs.items() if figures[0]}
 
 
-def test_stored_correlations_follow_batches_retitling_stops_and_repeats(spark, table, tmp_path, monkeypatch):
+def test_stored_correlations_follow_batches_retitling_stops_and_repeats(
+    spark, table, tmp_path, monkeypatch
+):
     store = CorrelationStore(spark, str(tmp_path), RARE_UP_TO)
     # Title 9 is still rare after the first load, and the second batch retires Title 6.
     rising, rest = ([row for row in RATINGS if (row[1] == 9) == wanted] for wanted in (True, False))
@@ -212,7 +264,9 @@ def test_stored_correlations_follow_batches_retitling_stops_and_repeats(spark, t
 
     before, after = fresh_correlations(MOVIES, first), fresh_correlations(retitled, RATINGS)
     assert before.keys() - after.keys() and after.keys() - before.keys()
-    expected = [(*pair, *figures, before.get(pair, (0, None))[1]) for pair, figures in after.items()]
+    expected = [
+        (*pair, *figures, before.get(pair, (0, None))[1]) for pair, figures in after.items()
+    ]
     assert_rows(store.changes(1), expected)
     with pytest.raises(ValueError, match="batch 2"):
         store.apply(3, *batch)

@@ -53,25 +53,55 @@ def test_mined_rules_report_skipped_purchases_and_feed_the_stream(table, csv_fil
 
 
 def test_content_recommendations_default_to_english_stop_words(csv_file, out):
-    rows = [(1, "A", "The whale and\nthe sea"), (2, "B", "The and the"), (3, "C", 'A "whale", at sea')]
+    rows = [
+        (1, "A", "The whale and\nthe sea"),
+        (2, "B", "The and the"),
+        (3, "C", 'A "whale", at sea'),
+    ]
     source = csv_file("descriptions.csv", "id,title,overview", rows)
-    main(["recommend-by-content", source, out.folder, "--input-format", "csv", "--titles", "A", "Z"])
+    main(
+        ["recommend-by-content", source, out.folder, "--input-format", "csv", "--titles", "A", "Z"]
+    )
     assert_rows(out["recommendations"], [("A", 1, 3, "C", 1), ("A", 2, 2, "B", 0)])
 
 
 def test_user_based_recommendations_from_csv_files(csv_file, out):
     movies = csv_file("movies.csv", "movieId,title,genres", MOVIES)
     ratings = csv_file("ratings.csv", "userId,movieId,rating,timestamp", RATINGS)
-    options = "--input-format csv --users 2 3 --rare-up-to 9 --min-correlation 0.3 --score-above 2 --limit 4"
+    options = (
+        "--input-format csv --users 2 3 --rare-up-to 9"
+        " --min-correlation 0.3 --score-above 2 --limit 4"
+    )
     main(["recommend-by-user", movies, ratings, out.folder, *options.split()])
     cells, expected = brute_force.rating_cells(MOVIES, RATINGS, 9), []
     for user in (2, 3):
         near = brute_force.neighbors(cells, user, Closeness(min_correlation=0.3))
-        expected += [(user, *entry) for entry in ranked(brute_force.movie_scores(MOVIES, RATINGS, near, 2), 4)]
+        expected += [
+            (user, *entry)
+            for entry in ranked(brute_force.movie_scores(MOVIES, RATINGS, near, 2), 4)
+        ]
     assert expected
     assert_rows(out["recommendations"].select("user_id", "rank", "movie_id", "score"), expected)
 
 
+def test_jobs_read_the_tables_that_earlier_jobs_stored(table, csv_file, out, tmp_path):
+    no_movies = str(tmp_path / "no-movies")
+    table("movies", []).write.parquet(no_movies)
+    movies = csv_file("movies.csv", "movieId,title,genres", MOVIES)
+    ratings = csv_file("ratings.csv", "userId,movieId,rating,timestamp", RATINGS)
+    main(["merge-catalog", movies, no_movies, out.folder])
+    main(["load-ratings", ratings, out.folder])
+    paths = [out.table("catalog").path, out.table("ratings").path, out.folder, "--rare-up-to", "9"]
+    main(["build-rating-matrix", *paths])
+    reuse = ["--stored-matrix", out.table("matrix").path]
+    main(["recommend-by-item", *paths, *reuse, "--titles", "Title 0", "--count", "3"])
+
+    columns = brute_force.transposed(brute_force.rating_cells(MOVIES, RATINGS, 9))
+    compare = brute_force.overlap_and_pearson
+    scores = {title: compare(columns["Title 0"], column)[1] for title, column in columns.items()}
+    assert_rows(out["recommendations"].select("rank", "title", "correlation"), ranked(scores, 3))
+
+
 def test_holdout_of_a_catalogue_table_reports_its_test_error(table, out):
     table("ratings", RATINGS).createOrReplaceTempView("rating_log")
     options = "--input-format table --test-share 0.5 --scale 2 4 --seed 7 --passes 1"

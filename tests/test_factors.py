@@ -39,7 +39,11 @@ def model(ratings):
 
 def errors_of(model, rows):
     actual, estimate = F.col("rating"), F.col("estimate")
-    return model.estimate(rows).agg(F.count("*"), rmse(actual, estimate), mae(actual, estimate)).first()
+    return (
+        model.estimate(rows)
+        .agg(F.count("*"), rmse(actual, estimate), mae(actual, estimate))
+        .first()
+    )
 
 
 def terms_of(rows):
@@ -74,7 +78,9 @@ def test_factors_beat_biases_alone_on_planted_tastes(ratings, held_out, model):
 def test_models_trained_side_by_side_equal_one_trained_alone(ratings, held_out, model):
     grid = cross_validate(ratings.repartition(5), TRAINING, passes=[1, 4], regularizations=[1, 20])
     assert grid.count() == 12
-    same = grid.where("passes = 4 AND regularization = 1 AND fold = 0").select("test_rows", "rmse", "mae")
+    same = grid.where("passes = 4 AND regularization = 1 AND fold = 0").select(
+        "test_rows", "rmse", "mae"
+    )
     assert tuple(same.first()) == pytest.approx(tuple(errors_of(model, held_out)), rel=1e-5)
 
 
@@ -108,7 +114,10 @@ def test_folding_in_solves_a_ridge_regression_against_frozen_movies(table, model
     x = np.column_stack((np.ones(len(given)), terms[:, 1:]))
     y = np.array([rating for _, rating in given]) - model.mean - terms[:, 0]
     users = terms_of(extended.users)
-    assert users.pop(8888) == pytest.approx(np.linalg.solve(x.T @ x + 2 * np.eye(3), x.T @ y), abs=1e-5)
+    assert (
+        users.pop(8888)
+        == pytest.approx(np.linalg.solve(x.T @ x + 2 * np.eye(3), x.T @ y), abs=1e-5)
+    )
     assert users.keys() == terms_of(model.users).keys()
 
 
@@ -127,7 +136,9 @@ def test_top_inner_products_are_exact_with_ties_zeros_and_skips(table, small_blo
         candidates /= np.linalg.norm(candidates, axis=1)[:, None]
     candidates[200:290], candidates[290:] = candidates[7], 0
     vectors = np.vstack((rng.normal(size=(80, 3)), candidates[7], np.zeros(3)))
-    skips = [rng.permutation(300)[: {0: 300, 1: 297}.get(n, n)].tolist() for n in range(len(vectors))]
+    skips = [
+        rng.permutation(300)[: {0: 300, 1: 297}.get(n, n)].tolist() for n in range(len(vectors))
+    ]
     queries, expected = [], []
     for n, (vector, skip) in enumerate(zip(vectors, skips)):
         queries.append((n, vector.tolist(), 2.0, skip))

@@ -13,9 +13,17 @@ from tests.brute_force import overlap_and_pearson
 from tests.support import assert_rows
 
 CONVERSIONS = [
-    (parsing.parse_id, {"007": 7, str(2**63 - 1): 2**63 - 1}, ["-1", " 1", "1\n", "1.0", str(2**63), "٣"]),
+    (
+        parsing.parse_id,
+        {"007": 7, str(2**63 - 1): 2**63 - 1},
+        ["-1", " 1", "1\n", "1.0", str(2**63), "٣"],
+    ),
     (parsing.parse_integer, {"-5": -5, "+0": 0}, ["1,200", "2.5M", "1e3", "--1"]),
-    (parsing.parse_decimal, {"4": 4.0, "-.5": -0.5, "1e-06": 1e-6}, ["4,5", "NaN", "1e999", "1d", "."]),
+    (
+        parsing.parse_decimal,
+        {"4": 4.0, "-.5": -0.5, "1e-06": 1e-6},
+        ["4,5", "NaN", "1e999", "1d", "."],
+    ),
     (parsing.parse_date, {"2024-02-29": date(2024, 2, 29)}, ["2023-02-29", "2018", "2018-1-1"]),
     (
         parsing.parse_time,
@@ -33,13 +41,17 @@ def test_conversions_accept_only_their_written_form(table, parse, good, bad):
 
 
 def test_keys_ignore_the_time_zone_and_are_null_if_a_part_is(table):
-    rows = table("a bigint, b bigint, t timestamp_ntz", [(2, 0, datetime(2017, 8, 31, 23, 59, 59)), (2,)])
+    rows = table(
+        "a bigint, b bigint, t timestamp_ntz", [(2, 0, datetime(2017, 8, 31, 23, 59, 59)), (2,)]
+    )
     keys = rows.select(service_key(rows.a, rows.b), basket_key(rows.a, month_of(rows.t)))
     assert_rows(keys.toDF("service", "basket"), [("2_0", "2_2017-08"), (None, None)])
 
 
 def test_uniform_numbers_are_even_and_independent_across_purposes_and_seeds(spark):
-    draws = spark.range(20_000).select(uniform(1, "a", "id"), uniform(1, "b", "id"), uniform(2, "a", "id"))
+    draws = spark.range(20_000).select(
+        uniform(1, "a", "id"), uniform(1, "b", "id"), uniform(2, "a", "id")
+    )
     numbers = np.array(draws.collect()).T
     assert 0 <= numbers.min() and numbers.max() < 1
     assert np.allclose(numbers.mean(axis=1), 0.5, atol=0.01)
@@ -57,7 +69,9 @@ def test_error_measures_and_clipping(table):
 def test_rounding_agrees_between_spark_and_tasks(table):
     values = [667 / 1024, -667 / 1024, -1e-12, 0.1234567894, 1.0]
     in_spark = [row[0] for row in table("x double", zip(values)).select(rounded("x")).collect()]
-    assert list(map(repr, in_spark)) == list(map(repr, arrays.round_scores(np.array(values)).tolist()))
+    assert (
+        list(map(repr, in_spark)) == list(map(repr, arrays.round_scores(np.array(values)).tolist()))
+    )
 
 
 def sums_of(pairs):

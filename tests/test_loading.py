@@ -28,18 +28,39 @@ def folder_of(tmp_path, **files):
 
 def test_any_text_survives_landing_and_reading_under_any_file_name(spark, table, tmp_path):
     rng = random.Random(1)
-    pieces = ["a", " ", ",", '"', "\n", "\r\n", "\n\n", "\\", "#", "é東", "NA", "\t", "'", "long " * 900]
+    pieces = [
+        "a",
+        " ",
+        ",",
+        '"',
+        "\n",
+        "\r\n",
+        "\n\n",
+        "\\",
+        "#",
+        "é東",
+        "NA",
+        "\t",
+        "'",
+        "long " * 900,
+    ]
     names = ["plain.csv", "_hidden", ".dot.csv", "a b+c%41.csv", "x/../y:z.gz", "[é]*.csv"]
     files, expected = [], []
     for name in names:
         text = io.StringIO(newline="")
         text.write(rng.choice(["", "\n", "\r\n"]) + "a,b,c\n")
         for record_no in range(1, 120):
-            fields = ["".join(rng.choices(pieces, k=rng.randrange(4))) for _ in range(rng.choice([1, 2, 3, 3, 3, 4]))]
-            ending, quoting = rng.choice(["\n", "\r\n"]), rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+            fields = [
+                "".join(rng.choices(pieces, k=rng.randrange(4)))
+                for _ in range(rng.choice([1, 2, 3, 3, 3, 4]))
+            ]
+            ending = rng.choice(["\n", "\r\n"])
+            quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
             csv.writer(text, lineterminator=ending, quoting=quoting).writerow(fields)
             text.write(ending * (rng.random() < 0.1))
-            values = [None if f in ("", "NA") else f for f in fields] if len(fields) == 3 else [None] * 3
+            values = (
+                [None if f in ("", "NA") else f for f in fields] if len(fields) == 3 else [None] * 3
+            )
             expected.append((name, record_no, *values, "ok" if len(fields) == 3 else "bad_shape"))
         files.append((name, text.getvalue().removesuffix("\n").removesuffix("\r")))
     files += [("header-only.csv", "a,b,c\r\n"), ("empty.csv", "")]
@@ -57,22 +78,49 @@ def small_pieces(spark, monkeypatch):
 
 
 def test_large_files_are_read_in_pieces_unless_a_record_spans_lines(spark, tmp_path, small_pieces):
-    odd = ['"a,""b""",\\,"c"\r\n', "\r\n", "\n", " \n", '""\n', "#,NA,\r\n", "1,2,3,4\n", " x , y , z \r\n"]
+    odd = [
+        '"a,""b""",\\,"c"\r\n',
+        "\r\n",
+        "\n",
+        " \n",
+        '""\n',
+        "#,NA,\r\n",
+        "1,2,3,4\n",
+        " x , y , z \r\n",
+    ]
     body = "a,b,c\n" + "".join(f"{n},,\n{odd[n % len(odd)]}" for n in range(300))
-    folder = folder_of(tmp_path, plain=body, spanning=body + '1,"two\nlines",3', small="a,b,c\n1,2,3")
+    folder = folder_of(
+        tmp_path, plain=body, spanning=body + '1,"two\nlines",3', small="a,b,c\n1,2,3"
+    )
     layout = dict.fromkeys("abc")
-    pieces = csv_files._scan_in_pieces(spark, folder, layout).where("_piece > 0").select("_file").distinct()
+    pieces = (
+        csv_files._scan_in_pieces(spark, folder, layout)
+        .where("_piece > 0")
+        .select("_file")
+        .distinct()
+    )
     assert [row[0].rpartition("/")[2] for row in pieces.collect()] == ["plain.csv"]
     whole = csv_files.type_records(csv_files.scan_fields(spark.read, folder, layout), layout)
-    assert_rows(csv_files.read_records(spark, folder, layout).drop("record"), whole.drop("record").collect())
+    assert_rows(
+        csv_files.read_records(spark, folder, layout).drop("record"), whole.drop("record").collect()
+    )
 
 
 def test_rating_records_are_loaded_or_quarantined_and_a_rerun_adds_nothing(spark, tmp_path):
-    lines = ["userId,movieId,rating,timestamp", f"1,2,4.5,{TIME}", 'NA,2,"",', f'1,2,"4,5",{TIME}', "1,2"]
+    lines = [
+        "userId,movieId,rating,timestamp",
+        f"1,2,4.5,{TIME}",
+        'NA,2,"",',
+        f'1,2,"4,5",{TIME}',
+        "1,2",
+    ]
     folder = folder_of(tmp_path, a="\r\n".join(lines))
     loading.load_ratings(spark, folder, str(tmp_path / "out"))
     out = loading.load_ratings(spark, folder, str(tmp_path / "out"))
-    assert_rows(out.table("ratings").read(), [("a.csv", 1, 1, 2, 4.5, AT), ("a.csv", 2, None, 2, None, None)])
+    assert_rows(
+        out.table("ratings").read(),
+        [("a.csv", 1, 1, 2, 4.5, AT), ("a.csv", 2, None, 2, None, None)],
+    )
     assert_rows(
         out.table("quarantine").read(),
         [
@@ -85,20 +133,26 @@ def test_rating_records_are_loaded_or_quarantined_and_a_rerun_adds_nothing(spark
 def test_purchases_need_all_values_and_get_their_keys(spark, tmp_path):
     folder = folder_of(tmp_path, a=f"u,s,c,t\n07,002,0,{TIME}\n7,NA,0,{TIME}\n7,2,0,soon\n")
     out = loading.load_purchases(spark, folder, str(tmp_path / "out"))
-    assert_rows(out["purchases"], [("a.csv", 1, 7, AT, "2_0", "2023-03", "7_2023-03")])
-    assert_rows(out["quarantine"].select("record_no", "reason"), [(2, "missing_value"), (3, "bad_value")])
+    assert_rows(out["purchases"], [("a.csv", 1, 7, 2, 0, AT, "2_0", "2023-03", "7_2023-03")])
+    assert_rows(
+        out["quarantine"].select("record_no", "reason"), [(2, "missing_value"), (3, "bad_value")]
+    )
 
 
 def test_descriptions_keep_records_with_bad_values_and_their_positions(spark, tmp_path):
     folder = folder_of(tmp_path, a='h,h,h,h,h\n1,short\nx,T,"one\n\ntwo\\",1999-01-02,"1,5"\n')
     out = loading.load_descriptions(spark, folder, str(tmp_path / "out"))
-    assert_rows(out["descriptions"], [("a.csv", 2, None, "T", "one\n\ntwo\\", date(1999, 1, 2), None)])
+    assert_rows(
+        out["descriptions"], [("a.csv", 2, None, "T", "one\n\ntwo\\", date(1999, 1, 2), None)]
+    )
     assert_rows(out["quarantine"].select("record_no", "record"), [(1, "1,short")])
 
 
 def test_descriptions_are_found_by_header_among_other_columns(spark, tmp_path):
     header = "adult,overview,id,budget,title\r\n"
-    folder = folder_of(tmp_path, b=header + "no,third,x,0,C\r\n", a=header + 'no,"a\nb",5,0,A\r\nno,,6,0,B')
+    folder = folder_of(
+        tmp_path, b=header + "no,third,x,0,C\r\n", a=header + 'no,"a\nb",5,0,A\r\nno,,6,0,B'
+    )
     expected = [(1, 5, "A", "a\nb"), (2, 6, "B", None), (3, None, "C", "third")]
     assert_rows(read_descriptions(spark, folder, "csv"), expected)
 
@@ -106,7 +160,9 @@ def test_descriptions_are_found_by_header_among_other_columns(spark, tmp_path):
 def test_catalog_takes_the_last_valid_record_and_a_rerun_changes_nothing(spark, table, tmp_path):
     movies, output = str(tmp_path / "movies"), str(tmp_path / "out")
     table("movies", [(1, "A", None), (2, "B", "Drama"), (3, "C", "")]).write.parquet(movies)
-    folder = folder_of(tmp_path, a="h,h,h\n2,First,X\n4,Early,X\n1,A,\n", b="h,h,h\n2,B2,X\n2,B,NA\n4,,X\n")
+    folder = folder_of(
+        tmp_path, a="h,h,h\n2,First,X\n4,Early,X\n1,A,\n", b="h,h,h\n2,B2,X\n2,B,NA\n4,,X\n"
+    )
     catalog = [(1, "A", None), (2, "B", None), (3, "C", ""), (4, "Early", "X")]
     changes = ["unchanged", "updated", "unchanged", "inserted"]
     first = loading.merge_catalog(spark, folder, movies, output)
@@ -120,16 +176,25 @@ def test_catalog_takes_the_last_valid_record_and_a_rerun_changes_nothing(spark,
 def write_workbook(path, sheets, shared=(), properties=""):
     """A workbook with only the parts that the reader looks at."""
     spaces = 'xmlns="urn:main" xmlns:r="urn:links"'
-    entries = "".join(f'<sheet name="{name}" sheetId="9" r:id="r{n}"/>' for n, name in enumerate(sheets))
+    entries = "".join(
+        f'<sheet name="{name}" sheetId="9" r:id="r{n}"/>' for n, name in enumerate(sheets)
+    )
     targets = (f"/xl/s{n}.xml" if n % 2 else f"s{n}.xml" for n in range(len(sheets)))
-    links = "".join(f'<Relationship Id="r{n}" Target="{target}"/>' for n, target in enumerate(targets))
+    links = "".join(
+        f'<Relationship Id="r{n}" Target="{target}"/>' for n, target in enumerate(targets)
+    )
     with zipfile.ZipFile(path, "w") as book:
-        book.writestr("xl/workbook.xml", f"<workbook {spaces}>{properties}<sheets>{entries}</sheets></workbook>")
+        book.writestr(
+            "xl/workbook.xml",
+            f"<workbook {spaces}>{properties}<sheets>{entries}</sheets></workbook>",
+        )
         book.writestr("xl/_rels/workbook.xml.rels", f"<Relationships>{links}</Relationships>")
         book.writestr("xl/sharedStrings.xml", f"<sst {spaces}>{''.join(shared)}</sst>")
         for n, rows in enumerate(sheets.values()):
             data = "".join(f"<row>{row}</row>" for row in ["<c><v>0</v></c>", *rows])
-            book.writestr(f"xl/s{n}.xml", f"<worksheet {spaces}><sheetData>{data}</sheetData></worksheet>")
+            book.writestr(
+                f"xl/s{n}.xml", f"<worksheet {spaces}><sheetData>{data}</sheetData></worksheet>"
+            )
 
 
 def test_one_sheet_is_loaded_from_all_workbooks_and_the_others_are_reported(spark, tmp_path):
@@ -137,7 +202,8 @@ def test_one_sheet_is_loaded_from_all_workbooks_and_the_others_are_reported(spar
     folder.mkdir()
     rows = [
         '<c r="A2" t="s"><v>0</v></c><c r="B2"><v>3.0</v></c><c r="C2"><v>40148.5</v></c>',
-        '<c r="A3"><v>85048</v></c><c r="C3" t="d"><v>2010-01-02T03:04:05</v></c><c r="AA3"><v>1</v></c>',
+        '<c r="A3"><v>85048</v></c><c r="C3" t="d"><v>2010-01-02T03:04:05</v></c>'
+        '<c r="AA3"><v>1</v></c>',
         '<c t="inlineStr"><is><t>a_x000D_b</t></is></c><c><v>2.5</v></c><c t="e"><v>#N/A</v></c>',
     ]
     formatted = "<si><r><t>Tea &amp; </t></r><r><t>Café </t></r><rPh><t>guide</t></rPh></si>"
@@ -148,7 +214,9 @@ def test_one_sheet_is_loaded_from_all_workbooks_and_the_others_are_reported(spar
     (folder / "d.xlsx").write_text("not a workbook")
 
     columns = "code string, quantity bigint, at timestamp_ntz"
-    out = loading.load_workbooks(spark, str(folder), str(tmp_path / "out"), sheet="Wanted", columns=columns)
+    out = loading.load_workbooks(
+        spark, str(folder), str(tmp_path / "out"), sheet="Wanted", columns=columns
+    )
     assert_rows(
         out["lines"],
         [

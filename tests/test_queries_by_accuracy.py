@@ -83,7 +83,11 @@ def test_activity_quantiles_keep_their_rank_error(run, log):
     for measure, percent, count, quantile in result.itertuples(index=False):
         values, wanted, allowed = lists[measure], percent / 100 * count, 0.001 * count + 1
         assert count == len(values) and (values == quantile).any()
-        assert (values < quantile).sum() + 1 - allowed <= wanted <= (values <= quantile).sum() + allowed
+        assert (
+            (values < quantile).sum() + 1 - allowed
+            <= wanted
+            <= (values <= quantile).sum() + allowed
+        )
 
 
 def test_sampled_sets_are_exact_while_the_log_is_smaller_than_the_sample(spark, data_dir):
@@ -95,7 +99,9 @@ def test_close_overview_neighbors_have_true_scores_and_fill_all_quotas(run, sql)
     exact = sql(f"{WITH_SCORES} FROM scores WHERE seed <> row_no")
     exact.columns = ["row_no", "similar_row_no", "true_score"]
     found = run(content.approx_overview_neighbors).merge(exact, how="left", validate="1:1")
-    assert np.allclose(found.score, found.true_score, atol=2e-9, rtol=0) and found["rank"].max() == 10
+    assert (
+        np.allclose(found.score, found.true_score, atol=2e-9, rtol=0) and found["rank"].max() == 10
+    )
     assert_ranked(found, "row_no", "score", "similar_row_no")
     quotas = exact[exact.true_score >= 0.3].groupby("row_no").size().clip(upper=10)
     assert (found.score >= 0.3).sum() == quotas.sum()
@@ -112,7 +118,9 @@ def test_approximate_user_neighbors_are_true_ones_and_fill_most_quotas(run, sql)
     for rows in np.array_split(np.arange(len(x)), 60):
         n, sum_x, sum_y = seen[rows] @ seen.T, x[rows] @ seen.T, seen[rows] @ x.T
         spreads = (n * (x[rows] ** 2 @ seen.T) - sum_x**2) * (n * (seen[rows] @ x.T**2) - sum_y**2)
-        r = (n * (x[rows] @ x.T) - sum_x * sum_y) / np.sqrt(np.where(spreads > 1e-7, spreads, np.inf))
+        r = (n * (x[rows] @ x.T) - sum_x * sum_y) / np.sqrt(
+            np.where(spreads > 1e-7, spreads, np.inf)
+        )
         is_true = (n * 100 > watched[rows, None] * 60) & (r >= 0.65 - 5e-10)
         is_true[np.arange(len(rows)), rows] = False
         quotas.extend(np.minimum(is_true.sum(axis=1), 10))
@@ -126,8 +134,13 @@ def test_approximate_user_neighbors_are_true_ones_and_fill_most_quotas(run, sql)
 
 def test_spot_check_draws_members_of_the_matrix(run, sql):
     cells, drawn = sql(USER_TITLE_MATRIX), run(ratings.draw_user_and_title).set_index("kind")
-    assert drawn.population.to_dict() == {"user": cells.user_id.nunique(), "title": cells.title.nunique()}
-    assert int(drawn.drawn["user"]) in set(cells.user_id) and drawn.drawn["title"] in set(cells.title)
+    assert (
+        drawn.population.to_dict()
+        == {"user": cells.user_id.nunique(), "title": cells.title.nunique()}
+    )
+    assert (
+        int(drawn.drawn["user"]) in set(cells.user_id) and drawn.drawn["title"] in set(cells.title)
+    )
 
 
 def test_split_and_folds_are_balanced_independent_and_keep_pairs_together(run, log):
@@ -141,7 +154,9 @@ def test_split_and_folds_are_balanced_independent_and_keep_pairs_together(run, l
 def test_biases_make_the_gradient_vanish(run, log):
     fitted = run(factors.rating_biases).set_index(["kind", "id"])
     biases = fitted.baseline - log.rating.mean()
-    expected = log.rating.mean() + log.user_id.map(biases["user"]) + log.movie_id.map(biases["movie"])
+    expected = (
+        log.rating.mean() + log.user_id.map(biases["user"]) + log.movie_id.map(biases["movie"])
+    )
     for kind in ("user", "movie"):
         residuals = (log.rating - expected).groupby(log[f"{kind}_id"])
         assert residuals.size().to_dict() == fitted.rating_count[kind].to_dict()
@@ -168,12 +183,16 @@ def test_cross_validation_beats_the_mean_on_every_fold(run, log):
     folds = run(factors.factor_cross_validation)
     assert sorted(folds.fold) == [0, 1, 2]
     assert (folds.total_rows == len(log)).all() and folds.test_rows.sum() == len(log)
-    assert (folds.mae <= folds.rmse).all() and (folds.rmse / folds.mean_rmse).between(0.4, 0.85).all()
+    assert (
+        (folds.mae <= folds.rmse).all() and (folds.rmse / folds.mean_rmse).between(0.4, 0.85).all()
+    )
 
 
 def test_grid_search_marks_the_lowest_error(run, log):
     grid = run(factors.factor_grid_search)
-    assert set(zip(grid.passes, grid.setting_no)) == {(p, s) for p in (5, 10, 20) for s in (1, 2, 3)}
+    assert (
+        set(zip(grid.passes, grid.setting_no)) == {(p, s) for p in (5, 10, 20) for s in (1, 2, 3)}
+    )
     assert (grid.rows_scored == len(log)).all()
     assert grid.rmse[grid.is_best].item() == grid.rmse.min() < 0.95 * log.rating.std()
 
@@ -217,7 +236,9 @@ def test_top_picks_are_unseen_and_later_liked(run, sql, log):
 
 def test_movies_with_similar_factors_are_rated_alike(run, log):
     nearest, counts = run(factors.factor_similar_movies), log.movie_id.value_counts()
-    assert nearest.groupby("movie_id").size().to_dict() == dict.fromkeys(counts.index[counts > 20], 10)
+    assert (
+        nearest.groupby("movie_id").size().to_dict() == dict.fromkeys(counts.index[counts > 20], 10)
+    )
     assert (nearest.movie_id != nearest.similar_id).all()
     assert_ranked(nearest, "movie_id", "similarity", "similar_id")
     correlations = log.pivot_table("rating", "user_id", "movie_id").corr(min_periods=21)
@@ -230,8 +251,12 @@ def test_movies_with_similar_factors_are_rated_alike(run, log):
 def test_new_users_are_estimated_without_retraining(run, log):
     new = later(log)[~later(log).user_id.isin(earlier(log).user_id)]
     new = new[new.groupby("user_id").movie_id.transform("nunique") >= 5]
-    last = new.sort_values(["rated_at", "movie_id"], ascending=[False, True]).drop_duplicates("user_id")
+    last = new.sort_values(
+        ["rated_at", "movie_id"], ascending=[False, True]
+    ).drop_duplicates("user_id")
     hidden = new.merge(last[PAIR]).groupby(PAIR).rating.mean()
     rows = run(factors.factor_new_user_estimates)
     assert rows.set_index(PAIR).rating.to_dict() == pytest.approx(hidden.to_dict())
-    assert rmse(rows.rating - rows.estimate) <= 0.85 * rmse(rows.rating - earlier(log).rating.mean())
+    assert (
+        rmse(rows.rating - rows.estimate) <= 0.85 * rmse(rows.rating - earlier(log).rating.mean())
+    )

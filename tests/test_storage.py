@@ -5,7 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill.sources import stored
-from tastemill.sources.scratch import materialize_measured, scratch_path
+from tastemill.sources.folders import is_file
+from tastemill.sources.scratch import materialize, materialize_measured, scratch_path, scratch_scope
 from tastemill.sources.stored import StoredTable
 from tests.support import assert_rows
 
@@ -49,13 +50,25 @@ def test_a_missing_table_is_empty_only_if_its_schema_is_known(spark, tmp_path):
 
 
 def test_figures_of_an_empty_table(spark):
-    rows, figures = materialize_measured(spark.range(5).where("id < 0"), n=F.count("*"), top=F.max("id"))
+    rows, figures = materialize_measured(
+        spark.range(5).where("id < 0"), n=F.count("*"), top=F.max("id")
+    )
     assert rows.count() == 0 and figures == {"n": 0, "top": None}
 
 
 def test_scratch_tables_go_to_the_configured_checkpoint_folder(spark):
     path = scratch_path(spark, "x")
-    assert path.startswith(spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir()))
+    assert path.startswith(
+        spark.conf.get("spark.checkpoint.dir", spark.sparkContext.getCheckpointDir())
+    )
+
+
+def test_a_scope_removes_its_own_tables_and_no_others(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        [inside, *_] = materialize(spark.range(3)).inputFiles()
+        assert is_file(spark, inside)
+    assert not is_file(spark, inside) and kept.count() == 3
 
 
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
