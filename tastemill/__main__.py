@@ -1,4 +1,4 @@
-"""Runs the command line, under `python -m tastemill` or `spark-submit`."""
+"""The command line, for `python -m tastemill`."""
 
 from tastemill.cli import main
 

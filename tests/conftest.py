@@ -15,6 +15,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         # A zone with daylight saving, which no zoneless time may be shifted by.
         "spark.sql.session.timeZone": "America/New_York",
     }
