@@ -1,4 +1,4 @@
-"""Composite keys and repeatable random numbers."""
+"""Column names, composite keys, hash blocks and repeatable random numbers."""
 
 from __future__ import annotations
 
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 _FRACTION_BITS = 53
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this name, whatever dots or backticks it holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def _joined(first: Column, second: Column) -> Column:
     # Unlike concat_ws, concat gives null for a null part, so incomplete keys cannot collide.
     return F.concat(first.cast("string"), F.lit("_"), second.cast("string"))

@@ -36,15 +36,13 @@ def clean_purchases(raw: DataFrame) -> DataFrame:
 def monthly_baskets(purchases: DataFrame) -> DataFrame:
     """Each user's sorted, distinct services (`items`) per month, and the number of `purchases`.
 
-    Counting per service first shrinks a heavy buyer to one row per service before any shuffle.
+    Each task shrinks a heavy buyer's purchases to one set of services before the shuffle.
     """
     return (
-        purchases.groupBy("user_id", "month", "service")
-        .count()
-        .groupBy("user_id", "month")
+        purchases.groupBy("user_id", "month")
         .agg(
-            F.sort_array(F.collect_list("service")).alias("items"),
-            F.sum("count").alias("purchases"),
+            F.sort_array(F.collect_set("service")).alias("items"),
+            F.count("*").alias("purchases"),
         )
         .withColumn("basket_id", basket_key(F.col("user_id"), F.col("month")))
     )

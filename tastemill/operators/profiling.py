@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tastemill.functions.keys import uniform
+from tastemill.functions.keys import column_named, uniform
 from tastemill.functions.stats import nan_to_null
 from tastemill.operators.ranking import running_total
 from tastemill.session import one_row
@@ -31,7 +31,7 @@ def _kind(field: T.StructField) -> str:
 
 
 def _filled(field: T.StructField) -> Column:
-    column = F.col("`" + field.name.replace("`", "``") + "`")
+    column = column_named(field.name)
     can_be_nan = isinstance(field.dataType, (T.DoubleType, T.FloatType))
     return nan_to_null(column) if can_be_nan else column
 

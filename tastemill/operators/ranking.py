@@ -9,10 +9,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions.keys import look_up
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import materialize, materialize_counted
 
 Order = Sequence[Column | str]
 
+# The largest group that one task may rank on its own.
+GROUP_ROWS = 500_000
+
 
 def top_k(
     df: DataFrame, keys: Sequence[str], order: Order, k: int, name: str = "rank"
@@ -35,28 +38,45 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Order) -> DataFra
 
 
 def rank_rows(df: DataFrame, keys: Sequence[str], order: Order, name: str = "rank") -> DataFrame:
-    """Number all rows of each group from 1; without keys, of the whole table."""
-    rank = F.col("_before") + F.col("_serial") - F.col("_first") + 1
-    return _in_slices(df, keys, order, F.lit(1)).select(*df.columns, rank.alias(name))
+    """Number all rows of each group from 1; without keys, of the whole table.
+
+    A plain window serves once it is known that no group is larger than `GROUP_ROWS`.
+    """
+    rows, count = _with_serials(df)
+    if keys and (count <= GROUP_ROWS or not _has_large_group(rows, keys)):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order, "_serial"))
+    else:
+        rows = _in_slices(rows, keys, order, F.lit(1))
+        rank = F.col("_before") + F.col("_serial") - F.col("_first") + 1
+    return rows.select(*df.columns, rank.cast("bigint").alias(name))
 
 
 def running_total(
     df: DataFrame, keys: Sequence[str], order: Order, weight: str, name: str
 ) -> DataFrame:
     """Add each group's running sum of the whole-number column `weight`, the row's own included."""
+    rows, _ = _with_serials(df)
     so_far = Window.partitionBy("_slice", *keys).orderBy("_serial")
     total = F.col("_before") + F.sum(weight).over(so_far)
-    return _in_slices(df, keys, order, F.col(weight)).select(*df.columns, total.alias(name))
+    return _in_slices(rows, keys, order, F.col(weight)).select(*df.columns, total.alias(name))
+
+
+def _with_serials(df: DataFrame) -> tuple[DataFrame, int]:
+    """The rows, stored with a `_serial` that tells identical ones apart, and their number."""
+    return materialize_counted(df.withColumn("_serial", F.monotonically_increasing_id()))
+
+
+def _has_large_group(rows: DataFrame, keys: Sequence[str]) -> bool:
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
+    return not sizes.where(F.col("_size") > GROUP_ROWS).isEmpty()
 
 
-def _in_slices(df: DataFrame, keys: Sequence[str], order: Order, weight: Column) -> DataFrame:
-    """Sort the rows into even slices, so that a large group spans many tasks.
+def _in_slices(rows: DataFrame, keys: Sequence[str], order: Order, weight: Column) -> DataFrame:
+    """Sort rows `_with_serials` into even slices, so that a large group spans many tasks.
 
     Each row gets its `_slice`, a `_serial` that is consecutive within the slice, the `_first`
     serial of its group in that slice, and the group's weight in the slices `_before`.
     """
-    # The stored tie-break lets even a mass of identical rows be cut into several slices.
-    rows = materialize(df.withColumn("_serial", F.monotonically_increasing_id()))
     by = [*keys, *order, "_serial"]
     slices = materialize(
         rows.repartitionByRange(*by)

@@ -103,6 +103,14 @@ class RatingMatrix:
             F.avg("rating").alias("rating"), F.count("*").alias("rating_count")
         )
 
+    @property
+    def values(self) -> DataFrame:
+        """`cells` without their counts, unpacked from the `profiles` if those are stored by now."""
+        if "profiles" not in vars(self):
+            return self.cells.select("user_id", "title_id", "rating")
+        unpacked = self.profiles.select("user_id", F.inline(F.arrays_zip("title_ids", "ratings")))
+        return unpacked.toDF("user_id", "title_id", "rating")
+
     @property
     def titled_cells(self) -> DataFrame:
         """`cells` with the `title` in place of its id."""

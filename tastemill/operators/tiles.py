@@ -10,10 +10,10 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -61,75 +61,123 @@ def whole_waves(tasks: int, slots: int) -> int:
     return math.ceil(tasks / slots) * slots
 
 
-def _block_counts(left: Side, right: Side, slots: int) -> list[tuple[int, int]]:
-    """For each bucket, the number of blocks on either side; none if one side has no rows."""
-    on_left = left.bucketed().select("bucket", left.entries.alias("left"))
-    on_right = right.bucketed().select("bucket", right.entries.alias("right"))
-    sizes = (
-        on_left.unionByName(on_right, allowMissingColumns=True)
-        .groupBy("bucket")
-        .agg(F.sum("left"), F.sum("right"))
-        .dropna()
-        .collect()
+def _bucket_sizes(*sides: Side) -> dict[int, list[float]]:
+    """The entries of each side, for the buckets in which all sides have rows."""
+    rows, *others = (
+        side.bucketed().select("bucket", side.entries.alias(f"side_{number}"))
+        for number, side in enumerate(sides)
     )
-    counts = {}
-    for bucket, left_size, right_size in sizes:
-        across, down = blocks_for(left_size), blocks_for(right_size)
-        # Idle slots are filled by cutting the larger side finer, which copies only the smaller.
-        while across * down * len(sizes) < slots or (
-            len(sizes) == 1 and across * down % slots and across * down < 4 * slots
-        ):
-            if left_size / across >= right_size / down:
-                across += 1
-            else:
-                down += 1
-        counts[bucket] = across, down
-    return [counts.get(bucket, (0, 0)) for bucket in range(max(counts, default=-1) + 1)]
+    for other in others:
+        rows = rows.unionByName(other, allowMissingColumns=True)
+    # At most `MAX_BUCKETS` rows.
+    totals = rows.groupBy("bucket").sum(*rows.columns[1:]).dropna().collect()
+    return {bucket: sizes for bucket, *sizes in totals}
+
+
+def _grid(left_size: float, right_size: float, buckets: int, slots: int) -> tuple[int, int]:
+    """The number of blocks on either side of one of so many `buckets`."""
+
+    def leaves_slots_idle(tiles: int) -> bool:
+        has_ragged_wave = buckets == 1 and tiles % slots != 0 and tiles < 4 * slots
+        return tiles * buckets < slots or has_ragged_wave
+
+    across, down = blocks_for(left_size), blocks_for(right_size)
+    # Idle slots are filled by cutting the larger side finer, which copies only the smaller.
+    while leaves_slots_idle(across * down):
+        if left_size / across >= right_size / down:
+            across += 1
+        else:
+            down += 1
+    return across, down
+
+
+def _of_bucket(numbers: dict[int, int]) -> Column:
+    """The number that belongs to a row's bucket, or 0."""
+    listed = (numbers.get(bucket, 0) for bucket in range(max(numbers) + 1))
+    return F.coalesce(look_up(listed, "bucket"), F.lit(0))
 
 
 def map_tiles(left: Side, right: Side, kernel: Kernel, schema: str) -> DataFrame:
     """What `kernel` yields for all tiles, NaN as null. Rows of one bucket meet exactly once."""
-    spark = left.rows.sparkSession
-    counts = _block_counts(left, right, task_slots(spark))
-    if not counts:
+    spark, sizes = left.rows.sparkSession, _bucket_sizes(left, right)
+    if not sizes:
         return no_rows(spark, schema)
-    *first_tiles, tile_count = accumulate((across * down for across, down in counts), initial=0)
-    across, down = (look_up(side, "bucket") for side in zip(*counts))
+    slots = task_slots(spark)
+    grids = {bucket: _grid(*size, len(sizes), slots) for bucket, size in sizes.items()}
+    across = _of_bucket({bucket: grid[0] for bucket, grid in grids.items()})
+    down = _of_bucket({bucket: grid[1] for bucket, grid in grids.items()})
 
     def spread(side: Side, is_left: bool) -> DataFrame:
         """Each row once for every block of the other side."""
-        own_block, other_block = hash_block(side.key, across if is_left else down), F.col("_other")
-        row, column = (own_block, other_block) if is_left else (other_block, own_block)
-        tile = (look_up(first_tiles, "bucket") + row * down + column).cast("int")
+        own, other = hash_block(side.key, across if is_left else down), F.col("_other")
+        row, column = (own, other) if is_left else (other, own)
         return (
             side.bucketed()
             .where(across > 0)
             .withColumn("_other", each_block(down if is_left else across))
-            .select(tile.alias("_tile"), F.lit(is_left).alias("_is_left"), *side.rows.columns)
+            .withColumn("_tile", row * down + column)
+            .withColumns({"_on_left": F.lit(is_left), "_on_right": F.lit(not is_left)})
         )
 
+    copies = spread(left, True).unionByName(spread(right, False), allowMissingColumns=True)
+    tile_counts = {bucket: math.prod(grid) for bucket, grid in grids.items()}
+    return _by_tile(copies, tile_counts).applyInArrow(_task(left, right, kernel, schema), schema)
+
+
+def map_self_tiles(side: Side, kernel: Kernel, schema: str) -> DataFrame:
+    """`map_tiles` of a table with itself, at half the shuffle.
+
+    Two blocks travel to one task, which runs the kernel in both directions.
+    """
+    spark, sizes = side.rows.sparkSession, _bucket_sizes(side)
+    if not sizes:
+        return no_rows(spark, schema)
+    # So many blocks make enough pairs to fill the task slots.
+    fewest = math.isqrt(2 * task_slots(spark) // len(sizes))
+    block_counts = {bucket: max(blocks_for(size), fewest) for bucket, (size,) in sizes.items()}
+    blocks = _of_bucket(block_counts)
+    own, other = hash_block(side.key, blocks), F.col("_other")
+    low, high = F.least(own, other), F.greatest(own, other)
+    copies = (
+        side.bucketed()
+        .withColumn("_other", each_block(blocks))
+        .withColumn("_tile", F.floor(high * (high + 1) / 2) + low)
+        .withColumns({"_on_left": own == low, "_on_right": own == high})
+    )
+    tile_counts = {bucket: n * (n + 1) // 2 for bucket, n in block_counts.items()}
+    task = _task(side, side, kernel, schema, both_ways=True)
+    return _by_tile(copies, tile_counts).applyInArrow(task, schema)
+
+
+def _by_tile(copies: DataFrame, tile_counts: dict[int, int]) -> GroupedData:
+    """Number the tiles of all buckets through, and give each a partition of its own."""
+    *firsts, total = accumulate(tile_counts.values(), initial=0)
+    number = _of_bucket(dict(zip(tile_counts, firsts))) + F.col("_tile")
+    numbered = copies.withColumn("_tile", number.cast("int")).drop("_other")
+    return numbered.repartitionById(total, "_tile").groupBy("_tile")
+
+
+def _task(left: Side, right: Side, kernel: Kernel, schema: str, both_ways: bool = False):
+    """The function that splits one tile's rows into its two sides and streams out the results."""
     layouts = [(side.rows.columns, side.key) for side in (left, right)]
     output = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches)
-        is_left = arrays.values(rows, "_is_left")
-        if is_left.all() or not is_left.any():
+        on_left, on_right = arrays.values(rows, "_on_left"), arrays.values(rows, "_on_right")
+        if not (on_left.any() and on_right.any()):
             return
         # Sorted, a retried task sees its rows as the first attempt did.
-        sides = [
+        first, second = (
             rows.select(columns).filter(chosen).sort_by(key)
-            for (columns, key), chosen in zip(layouts, (is_left, ~is_left))
-        ]
-        del rows
-        for columns in arrays.gathered(kernel(*sides), _OUTPUT_ROWS_AT_ONCE):
+            for (columns, key), chosen in zip(layouts, (on_left, on_right))
+        )
+        meetings = [(first, second)]
+        if both_ways and not on_left.all():
+            meetings.append((second, first))
+        results = chain.from_iterable(kernel(*sides) for sides in meetings)
+        for columns in arrays.gathered(results, _OUTPUT_ROWS_AT_ONCE):
             typed = [pa.array(c, field.type, from_pandas=True) for c, field in zip(columns, output)]
             yield pa.record_batch(typed, schema=output)
 
-    return (
-        spread(left, is_left=True)
-        .unionByName(spread(right, is_left=False), allowMissingColumns=True)
-        .repartitionById(tile_count, "_tile")
-        .groupBy("_tile")
-        .applyInArrow(run, schema)
-    )
+    return run

@@ -6,16 +6,23 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+# What the plans of these jobs count on. A running session accepts all of them.
+PLAN_SETTINGS = {
+    # Split a hot join key even when the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ratings compress to about five bytes a row, so few bytes are already worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Below this maximum, Spark measures an Arrow batch anew after every row, which costs more
+    # than converting the row. Batches stay bounded by their number of rows.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+}
+
 DEFAULTS = {
+    **PLAN_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even when the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Ratings compress to about five bytes a row, so a megabyte is already worth a task.
-    "spark.sql.files.openCostInBytes": "1m",
     # Streaming state is never dropped, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,6 +44,14 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def tuned(spark: SparkSession) -> SparkSession:
+    """The session, with those `PLAN_SETTINGS` filled in that its owner has left unset."""
+    for name, value in PLAN_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
+
+
 def task_slots(spark: SparkSession) -> int:
     """How many tasks the cluster runs at once: the least a compute-heavy step is split into."""
     return spark.sparkContext.defaultParallelism

@@ -73,9 +73,9 @@ def _text_schema(layout: Layout) -> str:
 
 
 def _with_origin(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr(
-        "*", "_metadata.file_path AS _file", "_metadata.file_block_start AS _piece"
-    )
+    """Add the `_file` a row is from, its `_file_size`, and the offset of the `_piece` read."""
+    origin = {"_file": "file_path", "_file_size": "file_size", "_piece": "file_block_start"}
+    return rows.withColumns({name: F.col("_metadata")[field] for name, field in origin.items()})
 
 
 def scan_fields(reader: DataFrameReader | DataStreamReader, path: str, layout: Layout) -> DataFrame:
@@ -88,19 +88,19 @@ def scan_fields(reader: DataFrameReader | DataStreamReader, path: str, layout: L
 
 def _scan_in_pieces(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """`scan_fields`, but a large file in which every line closes its quotes is cut at line ends."""
-    is_large = F.col("_metadata.file_size") > SPLIT_ABOVE_BYTES
-    lines = spark.read.text(path, lineSep="\n").where(is_large)
-    lines = _with_origin(lines).where(~F.col("value").isin("", "\r"))
-    is_closed = F.regexp_count("value", F.lit('"')) % 2 == 0
-    # One row per large file.
-    verdicts = lines.groupBy("_file").agg(F.bool_and(is_closed)).collect()
-    cut = [file for file, closed in verdicts if closed]
     whole = scan_fields(spark.read, path, layout)
-    if not cut:
+    is_large = F.col("_file_size") > SPLIT_ABOVE_BYTES
+    lines = _with_origin(spark.read.text(path, lineSep="\n"))
+    lines = lines.where(is_large & ~F.col("value").isin("", "\r"))
+    if lines.isEmpty():
         return whole
+    # Only the exceptions are named: a part of the file list that Spark has drawn up already.
+    open_lines = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    uncut = [file for (file,) in open_lines.select("_file").distinct().collect()]
+    is_cut = is_large & ~F.col("_file").isin(uncut)
     fields = F.inline(F.array(F.from_csv("value", _text_schema(layout), _DIALECT)))
-    pieces = lines.where(F.col("_file").isin(cut)).select(fields, "_file", "_piece")
-    return whole.where(~F.col("_file").isin(cut)).unionByName(pieces)
+    pieces = lines.where(is_cut).select(fields, "_file", "_file_size", "_piece")
+    return whole.where(~is_cut).unionByName(pieces)
 
 
 def _numbered_records(fields: DataFrame) -> DataFrame:

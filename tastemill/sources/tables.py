@@ -1,7 +1,8 @@
 """The input tables: their declared schemas and their readers.
 
 A source is Parquet files, headed CSV files, or a table that Spark knows by name. Where Parquet is
-expected, the folder of a table that a loading job stored will do too.
+expected, the folder of a table that a loading job stored will do too. All work starts at one of
+these readers, so they are where a session that was built elsewhere gets `tuned`.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from tastemill.functions.parsing import parse_id
 from tastemill.operators.catalog import last_entries
 from tastemill.operators.ranking import rank_rows
+from tastemill.session import tuned
 from tastemill.sources import csv_files
 from tastemill.sources.folders import escape_glob, is_file
 from tastemill.sources.stored import StoredTable
@@ -61,10 +63,10 @@ def read_declared(
 ) -> DataFrame:
     """Parquet files, or a table that Spark knows by name, under the schema declared for `name`."""
     if input_format == "table":
-        return spark.table(source).to(StructType.fromDDL(SCHEMAS[name]))
+        return tuned(spark).table(source).to(StructType.fromDDL(SCHEMAS[name]))
     if input_format != "parquet":
         raise ValueError(f"{name} cannot be read as {input_format!r}")
-    return spark.read.schema(SCHEMAS[name]).parquet(source)
+    return tuned(spark).read.schema(SCHEMAS[name]).parquet(source)
 
 
 def read_stream(
@@ -76,7 +78,7 @@ def read_stream(
         folder, slash, file_name = escape_glob(path).rpartition("/")
         path = f"{folder}{slash}{{{file_name}}}"
     options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
+    return tuned(spark).readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
 
 
 def _one_column(
@@ -102,7 +104,7 @@ def _records(
 ) -> DataFrame | None:
     """The typed records of CSV files or of a stored table; None for any other source."""
     if input_format == "csv":
-        return csv_files.read_records(spark, source, layout)
+        return csv_files.read_records(tuned(spark), source, layout)
     stored = StoredTable(spark, source)
     return stored.read() if input_format == "parquet" and stored.exists() else None
 

@@ -5,7 +5,15 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tastemill.operators import content, cooccurrence, tiles, user_similarity, vector_search
+from tastemill.operators import (
+    content,
+    cooccurrence,
+    cosine_search,
+    ranking,
+    tiles,
+    user_similarity,
+    vector_search,
+)
 from tastemill.session import build_session
 from tastemill.sources.tables import SCHEMAS
 
@@ -47,6 +55,8 @@ def small_blocks(monkeypatch):
     monkeypatch.setattr(tiles, "BLOCK_ENTRIES", 400)
     monkeypatch.setattr(cooccurrence, "BLOCK_ITEMS", 8)
     monkeypatch.setattr(content, "COPIES_PER_KEY", 7)
+    monkeypatch.setattr(cosine_search, "SMALL_CORPUS", 10)
+    monkeypatch.setattr(ranking, "GROUP_ROWS", 10)
     monkeypatch.setattr(user_similarity, "FIRST_CANDIDATES", 12)
     monkeypatch.setattr(vector_search, "LEADERS", 40)
     monkeypatch.setattr(vector_search, "CONE_SIZE", 30)

@@ -8,10 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.operators import cooccurrence, tiles
+from tastemill.operators import cooccurrence, ranking, tiles
 from tastemill.operators.components import connected_components
 from tastemill.operators.cooccurrence import pair_sums
-from tastemill.operators.ranking import _in_slices, rank_rows, running_total, top_k
+from tastemill.operators.ranking import rank_rows, running_total, top_k
 from tastemill.operators.skew import splittable
 from tests.brute_force import components
 from tests.support import assert_rows
@@ -31,13 +31,18 @@ def numbered(rows):
         yield key, value, seen[key]
 
 
-def test_ranks_continue_across_slices_also_for_null_keys(table, skewed, many_partitions):
+@pytest.mark.parametrize("group_rows", [100, 1200, 5000], ids=["slices", "small groups", "small"])
+def test_ranks_continue_across_slices_also_for_null_keys(
+    table, skewed, many_partitions, monkeypatch, group_rows
+):
+    monkeypatch.setattr(ranking, "GROUP_ROWS", group_rows)
     rows = table("key string, value bigint", skewed)
     assert_rows(rank_rows(rows, ["key"], [F.desc("value")]), numbered(skewed))
 
 
 def test_identical_rows_are_spread_over_slices(table, skewed, many_partitions):
-    slices = _in_slices(table("key string, value bigint", skewed), ["key"], ["value"], F.lit(1))
+    rows, _ = ranking._with_serials(table("key string, value bigint", skewed))
+    slices = ranking._in_slices(rows, ["key"], ["value"], F.lit(1))
     assert slices.groupBy("_slice").count().agg(F.max("count")).first()[0] < len(skewed) / 4
 
 
@@ -55,20 +60,37 @@ def test_whole_table_ranks_and_running_totals(table, many_partitions):
     assert_rows(totals, zip(range(500), weights, accumulate(weights)))
 
 
-def test_rows_of_a_bucket_meet_exactly_once_in_bounded_tiles(table, small_blocks):
-    left = [(n, 0 if n < 60 else n % 4) for n in range(90)]
-    right = [(n, 0 if n < 50 else 2 + n % 4) for n in range(70)]
+MEETINGS = "a bigint, b bigint, size bigint"
+LEFT = [(n, 0 if n < 60 else n % 4) for n in range(90)]
+RIGHT = [(n, 0 if n < 50 else 2 + n % 4) for n in range(70)]
 
-    def meet(first, second):
+
+@pytest.fixture
+def meet():
+    """A kernel that lists every pair of its tile, with the size of the tile's larger side."""
+
+    def kernel(first, second):
         pairs = list(product(first["id"].to_pylist(), second["id"].to_pylist()))
         size = max(first.num_rows, second.num_rows)
         yield *np.array(pairs).T, np.full(len(pairs), size)
 
-    sides = (
-        tiles.Side(table("id bigint, bucket int", rows), "id", F.lit(20)) for rows in (left, right)
-    )
-    met = tiles.map_tiles(*sides, meet, "a bigint, b bigint, size bigint").collect()
-    assert sorted(row[:2] for row in met) == [(a, b) for a, x in left for b, y in right if x == y]
+    return kernel
+
+
+@pytest.fixture
+def side(table):
+    return lambda rows: tiles.Side(table("id bigint, bucket int", rows), "id", F.lit(20))
+
+
+def test_rows_of_a_bucket_meet_exactly_once_in_bounded_tiles(side, meet, small_blocks):
+    met = tiles.map_tiles(side(LEFT), side(RIGHT), meet, MEETINGS).collect()
+    assert sorted(row[:2] for row in met) == [(a, b) for a, x in LEFT for b, y in RIGHT if x == y]
+    assert max(row.size for row in met) < 30
+
+
+def test_a_table_meets_itself_once_in_each_direction(side, meet, small_blocks):
+    met = tiles.map_self_tiles(side(LEFT), meet, MEETINGS).collect()
+    assert sorted(row[:2] for row in met) == [(a, b) for a, x in LEFT for b, y in LEFT if x == y]
     assert max(row.size for row in met) < 30
 
 
