@@ -6,34 +6,25 @@ A job's path parameters are its positional arguments, and its keyword parameters
 from __future__ import annotations
 
 import argparse
+import importlib
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from types import ModuleType, UnionType
 from typing import Any, Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import SparkSession
 
-from tastemill.jobs import (
-    collaborative,
-    content,
-    correlation_store,
-    factors,
-    loading,
-    services,
-    streams,
-)
+from tastemill import jobs, plans
 from tastemill.jobs.output import Output
-from tastemill.plans import collaborative as collaborative_queries
-from tastemill.plans import content as content_queries
-from tastemill.plans import deliveries, profiles, ratings
-from tastemill.plans import factors as factor_queries
-from tastemill.plans import services as service_queries
-from tastemill.plans import streams as stream_queries
 from tastemill.session import build_session
 
 
-def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
+def _public_functions(package: ModuleType) -> dict[str, Callable]:
+    """The functions that the modules of a package define for others to call, by name."""
+    listing = pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    modules = [importlib.import_module(entry.name) for entry in listing]
     return {
         name: member
         for module in modules
@@ -42,19 +33,8 @@ def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
     }
 
 
-JOBS = _public_functions(
-    loading, services, content, collaborative, correlation_store, factors, streams
-)
-QUERIES = _public_functions(
-    deliveries,
-    profiles,
-    ratings,
-    service_queries,
-    content_queries,
-    collaborative_queries,
-    factor_queries,
-    stream_queries,
-)
+JOBS = _public_functions(jobs)
+QUERIES = _public_functions(plans)
 
 
 def query(spark: SparkSession, name: str, data_dir: str, *, output: str | None = None) -> None:
@@ -70,6 +50,8 @@ def _accepts(annotation: Any) -> dict[str, Any]:
     """What argparse has to know about a parameter of this type."""
     if isinstance(annotation, UnionType):
         return _accepts(get_args(annotation)[0])
+    if annotation is bool:
+        return {"action": argparse.BooleanOptionalAction}
     if get_origin(annotation) is Literal:
         return {"choices": get_args(annotation)}
     if get_origin(annotation) is Sequence:

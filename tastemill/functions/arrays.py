@@ -54,6 +54,12 @@ def encode(column: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
     return known, pc.index_in(column, known).to_numpy(zero_copy_only=False).astype(np.int64)
 
 
+def compacted(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """`encode` for small non-negative numbers, without hashing or sorting."""
+    occurs = np.bincount(numbers) > 0
+    return np.flatnonzero(occurs), (np.cumsum(occurs) - 1).take(numbers)
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The index ranges [start, start + length), concatenated."""
     return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())

@@ -1,19 +1,42 @@
-"""Jobs that train, check and apply the latent-factor model."""
+"""Jobs that train, check and apply the latent-factor model.
+
+With `movie_ids`, a model learns only from the ratings of those movies.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.functions.stats import mae, rmse
 from tastemill.jobs.output import Output
 from tastemill.operators import tuning
+from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.factor_training import Training, fit
 from tastemill.operators.rating_log import SCALE, usable
 from tastemill.operators.splits import FOLDS, TEST_SHARE, split_of
-from tastemill.sources.tables import InputFormat, read_pair_requests, read_ratings
+from tastemill.sources.stored import StoredTable
+from tastemill.sources.tables import (
+    InputFormat,
+    id_list,
+    read_movies,
+    read_pair_requests,
+    read_ratings,
+)
+
+
+def _training_log(
+    spark: SparkSession,
+    ratings: str,
+    input_format: InputFormat,
+    movie_ids: Sequence[int] | DataFrame | None,
+) -> DataFrame:
+    log = read_ratings(spark, ratings, input_format)
+    if movie_ids is None:
+        return log
+    return log.join(id_list(spark, "movie_id", movie_ids), "movie_id", "left_semi")
 
 
 def evaluate_holdout(
@@ -22,6 +45,7 @@ def evaluate_holdout(
     output: str,
     *,
     input_format: InputFormat = "parquet",
+    movie_ids: Sequence[int] | DataFrame | None = None,
     test_share: float = TEST_SHARE,
     scale: Sequence[float] = SCALE,
     seed: int = Training.seed,
@@ -35,7 +59,7 @@ def evaluate_holdout(
     the rows whose user or movie the training did not see.
     """
     out = Output(spark, output)
-    rows = usable(read_ratings(spark, ratings, input_format)).select(
+    rows = usable(_training_log(spark, ratings, input_format, movie_ids)).select(
         "user_id", "movie_id", "rating", split_of(seed, test_share).alias("split")
     )
     is_test = F.col("split") == "test"
@@ -58,6 +82,7 @@ def train_model(
     output: str,
     *,
     input_format: InputFormat = "parquet",
+    movie_ids: Sequence[int] | DataFrame | None = None,
     scale: Sequence[float] = SCALE,
     seed: int = Training.seed,
     rank: int = Training.rank,
@@ -70,7 +95,7 @@ def train_model(
     """
     out = Output(spark, output)
     training = Training(rank, passes, regularization, seed, tuple(scale))
-    fit(read_ratings(spark, ratings, input_format), training).save(out.table("model"))
+    fit(_training_log(spark, ratings, input_format, movie_ids), training).save(out.table("model"))
     return out
 
 
@@ -81,9 +106,11 @@ def tune_and_estimate(
     output: str,
     *,
     input_format: InputFormat = "parquet",
+    movie_ids: Sequence[int] | DataFrame | None = None,
     passes: Sequence[int] = tuning.PASSES_GRID,
     regularizations: Sequence[float] = tuning.REGULARIZATION_GRID,
     folds: int = FOLDS,
+    choose_by: tuning.Measure = "rmse",
     scale: Sequence[float] = SCALE,
     seed: int = Training.seed,
     rank: int = Training.rank,
@@ -93,10 +120,10 @@ def tune_and_estimate(
     Writes `grid` with the errors of every combination, the refitted `model`, and `estimates`.
     """
     out = Output(spark, output)
-    log = read_ratings(spark, ratings, input_format)
+    log = _training_log(spark, ratings, input_format, movie_ids)
     base = Training(rank=rank, seed=seed, scale=tuple(scale))
-    grid = out.write("grid", tuning.grid_search(log, passes, regularizations, base, folds))
-    best, error = tuning.best_training(grid, base)
+    grid = tuning.grid_search(log, passes, regularizations, base, folds, choose_by)
+    best, error = tuning.best_training(out.write("grid", grid), base)
     model = fit(log, best)
     model.save(out.table("model"))
     choice = {
@@ -107,3 +134,43 @@ def tune_and_estimate(
     pairs = read_pair_requests(spark, requests, input_format)
     out.write("estimates", model.estimate(pairs).withColumns(choice))
     return out
+
+
+def estimate_ratings(
+    spark: SparkSession,
+    model: str,
+    requests: str,
+    output: str,
+    *,
+    input_format: InputFormat = "parquet",
+) -> Output:
+    """Answer user-movie requests with the estimates of a stored model.
+
+    Writes `estimates`.
+    """
+    out = Output(spark, output)
+    pairs = read_pair_requests(spark, requests, input_format)
+    out.write("estimates", FactorModel.load(StoredTable(spark, model)).estimate(pairs))
+    return out
+
+
+def recommend_by_factors(
+    spark: SparkSession,
+    model: str,
+    movies: str,
+    ratings: str,
+    output: str,
+    *,
+    input_format: InputFormat = "parquet",
+    count: int = 10,
+) -> Output:
+    """List, for every user of a stored model, the unrated movies that it scores highest.
+
+    Writes `recommendations`.
+    """
+    out = Output(spark, output)
+    catalogue = read_movies(spark, movies, input_format)
+    log = read_ratings(spark, ratings, input_format)
+    picks = FactorModel.load(StoredTable(spark, model)).top_picks(catalogue, log, count)
+    out.write("recommendations", picks)
+    return out

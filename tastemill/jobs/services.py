@@ -21,12 +21,15 @@ def recommend_services(
     *,
     input_format: InputFormat = "parquet",
     min_support: float = MIN_SUPPORT,
+    keep_by: str = "support",
+    keep_from: float = 0.0,
     count: int = LIST_LENGTH,
     rank_by: str = "lift",
 ) -> Output:
     """Mine rules from monthly baskets and list the best services to offer with each service.
 
-    Writes `rules`, `recommendations`, and a `report` with the number of skipped purchases.
+    Writes `rules`, `recommendations`, and a `report` with the number of skipped purchases. Only
+    rules whose metric `keep_by` is at least `keep_from` are kept.
     """
     out = Output(spark, output)
     raw = read_purchases(spark, purchases, input_format)
@@ -35,7 +38,8 @@ def recommend_services(
         baskets=F.count("*"),
         purchases=F.coalesce(F.sum("purchases"), F.lit(0)),
     )
-    rules = out.write("rules", association_rules(frequent_itemsets(baskets, min_support)))
+    itemsets = frequent_itemsets(baskets, min_support)
+    rules = out.write("rules", association_rules(itemsets, keep_by, keep_from))
     out.write("recommendations", recommend_for_items(rules, count, rank_by))
     out.report(**kept, skipped_purchases=raw.count() - kept["purchases"])
     return out

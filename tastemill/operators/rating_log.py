@@ -16,9 +16,14 @@ FAVORITE_RATING = 5.0
 _SKETCH_BITS = 14
 
 
+def is_usable() -> Column:
+    """Whether a row has a user and a rating."""
+    return F.isnotnull("user_id") & F.isnotnull("rating") & ~F.isnan("rating")
+
+
 def usable(ratings: DataFrame) -> DataFrame:
     """The rows that have a user and a rating."""
-    return ratings.where(F.isnotnull("user_id") & F.isnotnull("rating") & ~F.isnan("rating"))
+    return ratings.where(is_usable())
 
 
 def rated_before(time: str) -> Column:

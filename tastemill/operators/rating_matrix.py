@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.stats import nan_to_null
 from tastemill.operators.ranking import rank_rows
-from tastemill.operators.rating_log import rows_per_movie, usable
-from tastemill.operators.skew import splittable
-from tastemill.session import one_row
+from tastemill.operators.rating_log import is_usable, rows_per_movie, usable
+from tastemill.operators.skew import grouped_for_lists, splittable
 from tastemill.sources.scratch import materialize, materialize_measured
 
 # A title with at most this many rows is rare, and stays out of the matrix.
 RARE_UP_TO = 1000
 
+# From the raw log to the matrix. Each stage keeps a part of the one before.
+STAGES = ("ratings", "catalogued", "popular", "cells")
+
 # Keywords are looked up by this many of their characters, and then checked in full.
 _SEARCH_KEY_LENGTH = 3
 
@@ -79,6 +81,11 @@ class RatingMatrix:
         """`title_id` and `title` of every popular title."""
         return self.popular_movies.where(F.col("movie_id") == F.col("title_id")).drop("movie_id")
 
+    @property
+    def rated_titles(self) -> DataFrame:
+        """The `titles` that have at least one cell."""
+        return self.titles.join(self.popular_ratings.select("title_id").distinct(), "title_id")
+
     @property
     def title_count(self) -> int:
         """The number of popular titles."""
@@ -125,8 +132,7 @@ class RatingMatrix:
         A row holds at most one entry per popular title, however many ratings the user gave.
         """
         return materialize(
-            self.cells.repartition("user_id")
-            .groupBy("user_id")
+            grouped_for_lists(self.cells, "user_id")
             .agg(F.collect_list(F.struct("title_id", "rating")).alias("cells"))
             .select(
                 "user_id",
@@ -178,64 +184,52 @@ def rank_titles(movies: DataFrame, ratings: DataFrame, rare_up_to: int = RARE_UP
 
 
 def stage_shapes(movies: DataFrame, ratings: DataFrame, rare_up_to: int = RARE_UP_TO) -> DataFrame:
-    """Rows, users and titles at each stage from the raw log to the matrix.
+    """The `row_count` and the distinct `users` and `titles` at each of the `STAGES`.
 
-    The stages are nested, so each user and title is counted from the last stage it reaches.
+    Every row, user and title is counted once, with the `first` and `last` stage that it is in.
     """
+    raw, catalogued, popular, cells = map(F.lit, range(len(STAGES)))
+    last = (
+        F.when(F.isnull("title_id"), raw)
+        .when(F.col("row_count") <= rare_up_to, catalogued)
+        .when(~is_usable(), popular)
+        .otherwise(cells)
+    )
     movie_rows = materialize(rows_per_movie(ratings))
-    is_popular = (F.col("row_count") > rare_up_to).alias("popular")
     catalogue = materialize(
-        with_title_totals(movies, movie_rows).select(
-            "movie_id", "title_id", "row_count", is_popular
-        )
+        with_title_totals(movies, movie_rows).select("movie_id", "title_id", "row_count")
     )
-    has_rating = F.isnotnull("user_id") & nan_to_null("rating").isNotNull()
-    visits = materialize(
-        ratings.join(catalogue, "movie_id", "left")
-        .groupBy("user_id", "title_id", "popular")
-        .agg(F.count("*").alias("rows"), F.bool_or(has_rating & F.col("popular")).alias("is_cell"))
-    )
-    is_first, popular = F.col("movie_id") == F.col("title_id"), F.col("popular")
-
-    def adds(stage: str, rows: Column | int = 0, users=False, titles=False) -> Column:
-        amounts = {"row_count": rows, "users": users, "titles": titles}
-        named = (F.lit(amount).cast("bigint").alias(name) for name, amount in amounts.items())
-        return F.struct(F.lit(stage).alias("stage"), *named)
-
-    def shares(table: DataFrame, *parts: Column) -> DataFrame:
-        return table.select(F.inline(F.array(*parts)))
-
-    by_user = shares(
-        visits.where(F.isnotnull("user_id"))
-        .groupBy("user_id")
-        .agg(*(F.max(name).alias(name) for name in ("title_id", "popular", "is_cell"))),
-        adds("ratings", users=True),
-        adds("catalogued", users=F.isnotnull("title_id")),
-        adds("popular", users=popular),
-        adds("cells", users=F.col("is_cell")),
-    )
-    by_rated_title = shares(
-        visits.groupBy("title_id").agg(
-            F.sum("rows").alias("rows"), F.count_if("is_cell").alias("cells")
-        ),
-        adds("ratings", F.col("rows"), titles=F.isnotnull("title_id")),
-        adds("cells", F.col("cells"), titles=F.col("cells") > 0),
-    )
-    by_title = shares(
-        catalogue.where(is_first),
-        adds("catalogued", F.col("row_count"), titles=True),
-        adds("popular", F.when(popular, F.col("row_count")), titles=popular),
-    )
-    stages = ("ratings", "catalogued", "popular", "cells")
-    every_stage = shares(one_row(movies.sparkSession), *map(adds, stages))
-    return (
-        by_user.union(by_rated_title)
-        .union(by_title)
-        .union(every_stage)
-        .groupBy("stage")
-        .agg(*(F.sum(name).alias(name) for name in ("row_count", "users", "titles")))
+    logged = ratings.join(catalogue, "movie_id", "left").withColumn("first", raw)
+    unrated = catalogue.join(movie_rows, "movie_id", "left_anti").withColumn("first", catalogued)
+    rows = logged.unionByName(unrated, allowMissingColumns=True).withColumn("last", last)
+
+    def distinct(key: str, measure: str) -> DataFrame:
+        spans = rows.dropna(subset=key).groupBy(key).agg(F.min("first"), F.max("last"))
+        return spans.withColumn(key, F.lit(measure))
+
+    # The rows that reach the last stage merge there, into one cell per user and title.
+    merged = rows.where(F.col("last") == cells).select("user_id", "title_id").distinct()
+    tallies = (
+        rows.select(F.lit("row_count"), "first", F.least("last", popular))
+        .union(merged.select(F.lit("row_count"), cells, cells))
+        .union(distinct("user_id", "users"))
+        .union(distinct("title_id", "titles"))
+        .toDF("measure", "first", "last")
+        .groupBy("measure", "first", "last")
+        .count()
     )
 
+    def shape(number: int, stage: str) -> Column:
+        present = F.lit(number).between(F.col("first"), F.col("last"))
+        sums = (
+            F.sum(F.when(present & (F.col("measure") == name), F.col("count"))).alias(name)
+            for name in ("row_count", "users", "titles")
+        )
+        return F.struct(F.lit(stage).alias("stage"), *sums)
+
+    shapes = F.array(*(shape(number, stage) for number, stage in enumerate(STAGES)))
+    return tallies.agg(shapes.alias("shapes")).select(F.inline("shapes")).fillna(0)
+
 
 def search_titles(matrix: RatingMatrix, keywords: DataFrame) -> DataFrame:
     """Each distinct `keyword` with the matrix titles that contain it literally.
@@ -243,8 +237,6 @@ def search_titles(matrix: RatingMatrix, keywords: DataFrame) -> DataFrame:
     A title is indexed under all its short substrings, which makes the search an equi-join.
     """
     title = F.col("title")
-    rated = matrix.popular_ratings.select("title_id").distinct()
-    with_cells = matrix.titles.join(rated, "title_id")
 
     def substrings(length: Column) -> Column:
         return F.transform(
@@ -252,11 +244,12 @@ def search_titles(matrix: RatingMatrix, keywords: DataFrame) -> DataFrame:
         )
 
     keys = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(_SEARCH_KEY_LENGTH)), substrings))
+    index = matrix.rated_titles.select(title, F.explode(F.array_distinct(keys)).alias("key"))
     return (
         keywords.select("keyword")
         .distinct()
         .withColumn("key", F.substring("keyword", 1, _SEARCH_KEY_LENGTH))
-        .join(with_cells.select(title, F.explode(F.array_distinct(keys)).alias("key")), "key")
+        .join(index, "key")
         .where(title.contains(F.col("keyword")))
         .select("keyword", title)
     )
@@ -280,9 +273,25 @@ def look_up_ratings(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
     )
 
 
+def rating_vectors(matrix: RatingMatrix, titles: DataFrame) -> DataFrame:
+    """`title`, `user_id` and `rating` of some titles' cells, without computing the other ones."""
+    theirs = matrix.popular_ratings.join(titles.select("title"), "title", "left_semi")
+    return theirs.groupBy("title", "user_id").agg(F.avg("rating").alias("rating"))
+
+
+def axis_labels(matrix: RatingMatrix) -> DataFrame:
+    """Each user and title that has a cell, as a `kind` and the text of that `member`."""
+    users = matrix.popular_ratings.select("user_id").distinct()
+    return (
+        users.select(F.lit("user"), F.col("user_id").cast("string"))
+        .union(matrix.rated_titles.select(F.lit("title"), "title"))
+        .toDF("kind", "member")
+    )
+
+
 def watch_lists(matrix: RatingMatrix, overlap_percent: float = 60) -> DataFrame:
     """Each user's sorted `titles`, their number, and the overlap a candidate has to exceed."""
-    return matrix.titled_cells.groupBy("user_id").agg(
+    return grouped_for_lists(matrix.titled_cells, "user_id").agg(
         F.count("*").alias("watched"),
         F.sort_array(F.collect_list("title")).alias("titles"),
         (F.count("*") * overlap_percent / 100).alias("overlap_threshold"),

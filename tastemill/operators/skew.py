@@ -1,8 +1,8 @@
-"""Help for Spark's own handling of hot join keys."""
+"""Row layouts for joins and aggregations in which keys differ widely in size."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 
 def splittable(grouped: DataFrame) -> DataFrame:
@@ -13,3 +13,11 @@ def splittable(grouped: DataFrame) -> DataFrame:
     given up here. A stored table needs no such help.
     """
     return grouped.hint("rebalance")
+
+
+def grouped_for_lists(rows: DataFrame, *keys: str) -> GroupedData:
+    """`groupBy` for collecting lists, from rows in which a hot key's repeats are folded already.
+
+    Partial lists are no smaller than their rows, so the rows are shuffled as they are.
+    """
+    return rows.repartition(*keys).sortWithinPartitions(*keys).groupBy(*keys)

@@ -1,7 +1,7 @@
 """Block matrix products: run a NumPy kernel on bounded pieces of two tables.
 
 Rows meet only within their bucket. A bucket that outgrows the budget is hashed into blocks on
-either side, and every pair of blocks, a tile, becomes a task of its own. So a hot bucket gets more
+either side, and every pair of blocks, a tile, is worked on by itself. So a hot bucket gets more
 tasks instead of a bigger one, and only what the kernel keeps is ever turned into rows.
 """
 
@@ -10,7 +10,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate, chain
+from itertools import chain
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -19,14 +20,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tastemill.functions import arrays
-from tastemill.functions.keys import each_block, hash_block, look_up
+from tastemill.functions.keys import each_block, hash_block
 from tastemill.session import no_rows, task_slots
+from tastemill.sources.scratch import materialize_measured
 
-# Array elements that one task takes from each side.
+# Array elements that one tile takes from each side.
 BLOCK_ENTRIES = 2_000_000
 
-# Every task is told the block counts of all buckets, so buckets are limited in number.
-MAX_BUCKETS = 16_384
+# Beyond this many tiles, a task works through several, one after the other.
+_MOST_TASKS = 100_000
 
 _OUTPUT_ROWS_AT_ONCE = 50_000
 
@@ -39,7 +41,7 @@ class Side:
     """One input of `map_tiles`. It is read twice, so it should come from a stored table.
 
     Rows with equal `key` stay in one block, `entries` is a row's size in array elements, and an
-    integer column `bucket` below `MAX_BUCKETS`, if there is one, says which rows it must meet.
+    integer column `bucket`, if there is one, says which rows it must meet.
     """
 
     rows: DataFrame
@@ -47,9 +49,14 @@ class Side:
     entries: Column
 
     def bucketed(self) -> DataFrame:
+        """The rows, all in one bucket if they name none."""
         has_buckets = "bucket" in self.rows.columns
         return self.rows if has_buckets else self.rows.withColumn("bucket", F.lit(0))
 
+    def sizes(self, name: str) -> DataFrame:
+        """Each row's `bucket`, and its entries under `name`."""
+        return self.bucketed().select("bucket", self.entries.alias(name))
+
 
 def blocks_for(entries: float) -> int:
     """The number of blocks that keeps each within the budget."""
@@ -61,103 +68,117 @@ def whole_waves(tasks: int, slots: int) -> int:
     return math.ceil(tasks / slots) * slots
 
 
-def _bucket_sizes(*sides: Side) -> dict[int, list[float]]:
-    """The entries of each side, for the buckets in which all sides have rows."""
-    rows, *others = (
-        side.bucketed().select("bucket", side.entries.alias(f"side_{number}"))
-        for number, side in enumerate(sides)
-    )
-    for other in others:
-        rows = rows.unionByName(other, allowMissingColumns=True)
-    # At most `MAX_BUCKETS` rows.
-    totals = rows.groupBy("bucket").sum(*rows.columns[1:]).dropna().collect()
-    return {bucket: sizes for bucket, *sizes in totals}
+def _blocks(entries: str) -> Column:
+    """`blocks_for` as a column."""
+    return F.greatest(F.lit(1), F.ceil(F.col(entries) / BLOCK_ENTRIES))
 
 
-def _grid(left_size: float, right_size: float, buckets: int, slots: int) -> tuple[int, int]:
-    """The number of blocks on either side of one of so many `buckets`."""
+@dataclass(frozen=True)
+class _Buckets:
+    """The stored entry totals of the buckets that have rows on all sides, and figures on them."""
+
+    totals: DataFrame
+    figures: dict[str, Any]
+
+    @classmethod
+    def measure(cls, sizes: DataFrame, fewest_tiles: Column) -> _Buckets:
+        """Add up `Side.sizes`; `fewest_tiles` tells from its totals what a bucket needs."""
+        sums = (F.sum(name).alias(name) for name in sizes.columns if name != "bucket")
+        totals, figures = materialize_measured(
+            sizes.groupBy("bucket").agg(*sums).dropna(),
+            count=F.count("*"),
+            mean_tiles=F.avg(fewest_tiles),
+            **{name: F.max(name) for name in sizes.columns},
+        )
+        return cls(totals, figures)
 
-    def leaves_slots_idle(tiles: int) -> bool:
-        has_ragged_wave = buckets == 1 and tiles % slots != 0 and tiles < 4 * slots
-        return tiles * buckets < slots or has_ragged_wave
+    @property
+    def count(self) -> int:
+        return self.figures["count"]
 
-    across, down = blocks_for(left_size), blocks_for(right_size)
-    # Idle slots are filled by cutting the larger side finer, which copies only the smaller.
-    while leaves_slots_idle(across * down):
-        if left_size / across >= right_size / down:
-            across += 1
-        else:
-            down += 1
-    return across, down
+    @property
+    def slots_each(self) -> int:
+        """A bucket's share of the cluster's task slots."""
+        return math.ceil(task_slots(self.totals.sparkSession) / self.count)
 
+    def rows_of(self, side: Side) -> DataFrame:
+        """The side's rows in these buckets, with their bucket's totals. One needs no join."""
+        if self.count > 1:
+            return side.bucketed().join(self.totals, "bucket")
+        only = {name: F.lit(self.figures[name]) for name in self.totals.columns}
+        return side.bucketed().where(F.col("bucket") == only.pop("bucket")).withColumns(only)
 
-def _of_bucket(numbers: dict[int, int]) -> Column:
-    """The number that belongs to a row's bucket, or 0."""
-    listed = (numbers.get(bucket, 0) for bucket in range(max(numbers) + 1))
-    return F.coalesce(look_up(listed, "bucket"), F.lit(0))
+    def by_tile(self, copies: DataFrame) -> GroupedData:
+        """Deal each bucket's tiles out to consecutive tasks, by the whole part of their `_tile`."""
+        each = whole_waves(round(self.figures["mean_tiles"]), self.slots_each)
+        tasks = min(self.count * each, _MOST_TASKS)
+        task = (F.col("bucket").cast("bigint") * each + F.col("_tile")) % tasks
+        dealt = copies.withColumn("_task", task.cast("int")).repartitionById(tasks, "_task")
+        return dealt.groupBy("_task", "_tile", "bucket")
 
 
 def map_tiles(left: Side, right: Side, kernel: Kernel, schema: str) -> DataFrame:
     """What `kernel` yields for all tiles, NaN as null. Rows of one bucket meet exactly once."""
-    spark, sizes = left.rows.sparkSession, _bucket_sizes(left, right)
-    if not sizes:
-        return no_rows(spark, schema)
-    slots = task_slots(spark)
-    grids = {bucket: _grid(*size, len(sizes), slots) for bucket, size in sizes.items()}
-    across = _of_bucket({bucket: grid[0] for bucket, grid in grids.items()})
-    down = _of_bucket({bucket: grid[1] for bucket, grid in grids.items()})
+    across, down = _blocks("_left"), _blocks("_right")
+    sizes = left.sizes("_left").unionByName(right.sizes("_right"), allowMissingColumns=True)
+    buckets = _Buckets.measure(sizes, across * down)
+    if not buckets.count:
+        return no_rows(left.rows.sparkSession, schema)
+
+    # Idle slots are filled by cutting the side with larger blocks finer, which copies the other.
+    wanted = F.ceil(across * down / buckets.slots_each) * buckets.slots_each
+    cut_left = F.col("_left") / across >= F.col("_right") / down
+    grid = {
+        "_across": F.when(cut_left, F.floor(wanted / down)).otherwise(across),
+        "_down": F.when(cut_left, down).otherwise(F.floor(wanted / across)),
+    }
 
     def spread(side: Side, is_left: bool) -> DataFrame:
         """Each row once for every block of the other side."""
-        own, other = hash_block(side.key, across if is_left else down), F.col("_other")
+        own_blocks, other_blocks = ("_across", "_down") if is_left else ("_down", "_across")
+        own, other = hash_block(side.key, F.col(own_blocks)), F.col("_other")
         row, column = (own, other) if is_left else (other, own)
         return (
-            side.bucketed()
-            .where(across > 0)
-            .withColumn("_other", each_block(down if is_left else across))
-            .withColumn("_tile", row * down + column)
+            buckets.rows_of(side)
+            .withColumns(grid)
+            .withColumn("_other", each_block(F.col(other_blocks)))
+            .select(*side.bucketed().columns, (row * F.col("_down") + column).alias("_tile"))
             .withColumns({"_on_left": F.lit(is_left), "_on_right": F.lit(not is_left)})
         )
 
     copies = spread(left, True).unionByName(spread(right, False), allowMissingColumns=True)
-    tile_counts = {bucket: math.prod(grid) for bucket, grid in grids.items()}
-    return _by_tile(copies, tile_counts).applyInArrow(_task(left, right, kernel, schema), schema)
+    return buckets.by_tile(copies).applyInArrow(_tile_work(left, right, kernel, schema), schema)
 
 
 def map_self_tiles(side: Side, kernel: Kernel, schema: str) -> DataFrame:
     """`map_tiles` of a table with itself, at half the shuffle.
 
-    Two blocks travel to one task, which runs the kernel in both directions.
+    Two blocks travel to one tile, where the kernel runs in both directions.
     """
-    spark, sizes = side.rows.sparkSession, _bucket_sizes(side)
-    if not sizes:
-        return no_rows(spark, schema)
-    # So many blocks make enough pairs to fill the task slots.
-    fewest = math.isqrt(2 * task_slots(spark) // len(sizes))
-    block_counts = {bucket: max(blocks_for(size), fewest) for bucket, (size,) in sizes.items()}
-    blocks = _of_bucket(block_counts)
+
+    def pairs_of(blocks: Column) -> Column:
+        return F.floor(blocks.cast("bigint") * (blocks - 1) / 2)
+
+    buckets = _Buckets.measure(side.sizes("_size"), pairs_of(_blocks("_size") + 1))
+    if not buckets.count:
+        return no_rows(side.rows.sparkSession, schema)
+
+    blocks = F.greatest(_blocks("_size"), F.lit(math.isqrt(2 * buckets.slots_each)))
     own, other = hash_block(side.key, blocks), F.col("_other")
     low, high = F.least(own, other), F.greatest(own, other)
+    # A block that meets itself is half the work, so two such tiles share a task.
+    tile = F.when(own == other, pairs_of(blocks) + own / 2).otherwise(pairs_of(high) + low)
     copies = (
-        side.bucketed()
+        buckets.rows_of(side)
         .withColumn("_other", each_block(blocks))
-        .withColumn("_tile", F.floor(high * (high + 1) / 2) + low)
-        .withColumns({"_on_left": own == low, "_on_right": own == high})
+        .withColumns({"_tile": tile, "_on_left": own == low, "_on_right": own == high})
+        .drop("_size", "_other")
     )
-    tile_counts = {bucket: n * (n + 1) // 2 for bucket, n in block_counts.items()}
-    task = _task(side, side, kernel, schema, both_ways=True)
-    return _by_tile(copies, tile_counts).applyInArrow(task, schema)
-
-
-def _by_tile(copies: DataFrame, tile_counts: dict[int, int]) -> GroupedData:
-    """Number the tiles of all buckets through, and give each a partition of its own."""
-    *firsts, total = accumulate(tile_counts.values(), initial=0)
-    number = _of_bucket(dict(zip(tile_counts, firsts))) + F.col("_tile")
-    numbered = copies.withColumn("_tile", number.cast("int")).drop("_other")
-    return numbered.repartitionById(total, "_tile").groupBy("_tile")
+    work = _tile_work(side, side, kernel, schema, both_ways=True)
+    return buckets.by_tile(copies).applyInArrow(work, schema)
 
 
-def _task(left: Side, right: Side, kernel: Kernel, schema: str, both_ways: bool = False):
+def _tile_work(left: Side, right: Side, kernel: Kernel, schema: str, both_ways: bool = False):
     """The function that splits one tile's rows into its two sides and streams out the results."""
     layouts = [(side.rows.columns, side.key) for side in (left, right)]
     output = to_arrow_schema(StructType.fromDDL(schema))

@@ -35,6 +35,12 @@ def title_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     return once.toDF("title_1", "title_2", "shared_users", "correlation")
 
 
+def requested_title_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested title's row of that matrix, undefined correlations included."""
+    titles = load(spark, data_dir, "title_requests")
+    return item_based.title_correlations(_matrix(spark, data_dir), titles)
+
+
 def item_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten titles rated most like each popular title, itself included."""
     return _recommendations(jobs.recommend_by_item, spark, data_dir)
@@ -84,6 +90,12 @@ def overlap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return user_similarity.overlap_histogram(profiles, _users(spark, data_dir))
 
 
+def overlap_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users who watched over 60% of each requested user's titles: the pool of neighbors."""
+    profiles = _matrix(spark, data_dir).profiles
+    return user_similarity.overlap_candidates(profiles, _users(spark, data_dir))
+
+
 def user_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """All users whose taste is close to that of each requested user, ranked."""
     profiles = _matrix(spark, data_dir).profiles
@@ -112,6 +124,12 @@ def user_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _recommendations(jobs.recommend_by_user, spark, data_dir, users=_users(spark, data_dir))
 
 
+def user_based_unseen_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lists without the movies that each requested user has already rated."""
+    users = _users(spark, data_dir)
+    return _recommendations(jobs.recommend_by_user, spark, data_dir, users=users, exclude_seen=True)
+
+
 def user_based_other_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user-based lists under a fixed overlap count, strict thresholds, and as a top five."""
     settings = {name: user_based.SETTINGS[name] for name in ("shared_count", "strict", "top_five")}

@@ -58,6 +58,10 @@ FROM title_pairs WHERE seed_title < title
 
 TITLE_CORRELATIONS = f"{WITH_MATRIX}{_TITLE_SIDE}{_PAIRS_ONCE}"
 
+REQUESTED_TITLE_CORRELATIONS = f"""{WITH_MATRIX}{_TITLE_SIDE}
+FROM title_pairs WHERE seed_title IN (SELECT title FROM title_requests)
+"""
+
 ITEM_BASED_RECOMMENDATIONS = f"""{WITH_MATRIX}{_TITLE_SIDE}
 SELECT seed_title,
        (row_number() OVER (PARTITION BY seed_title ORDER BY correlation DESC, title))::INT AS rank,
@@ -125,6 +129,11 @@ OVERLAP_HISTOGRAM = f"""{WITH_MATRIX}{_USER_SIDE}
 SELECT *, count(*) AS users, shared_titles = watched AS is_full FROM overlap GROUP BY 1, 2, 3
 """
 
+OVERLAP_CANDIDATES = f"""{WITH_MATRIX}{_USER_SIDE}
+SELECT user_id, neighbor_id AS candidate_id, watched, shared_titles
+FROM user_pairs WHERE shared_titles * 100 > watched * 60
+"""
+
 USER_NEIGHBORS = f"""{WITH_MATRIX}{_USER_SIDE}
 SELECT user_id, neighbor_id,
        row_number() OVER (PARTITION BY user_id ORDER BY correlation DESC, neighbor_id) AS rank,
@@ -161,6 +170,12 @@ USER_BASED_RECOMMENDATIONS = f"""{WITH_MATRIX}{_USER_SIDE}
 SELECT user_id, movie_id, rank, title, score FROM picks WHERE setting = 'default'
 """
 
+USER_BASED_UNSEEN_RECOMMENDATIONS = f"""{WITH_MATRIX}{_USER_SIDE}
+SELECT user_id, movie_id, (row_number() OVER (PARTITION BY user_id ORDER BY rank))::INT AS rank,
+       title, score
+FROM picks ANTI JOIN ratings USING (user_id, movie_id) WHERE setting = 'default'
+"""
+
 USER_BASED_OTHER_SETTINGS = f"""{WITH_MATRIX}{_USER_SIDE}
 FROM picks WHERE setting IN ('shared_count', 'strict', 'top_five')
 """

@@ -76,6 +76,12 @@ def service_rule_recommendations(spark: SparkSession, data_dir: str) -> DataFram
     return out["recommendations"]
 
 
+def service_recommendations_by_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same lists by confidence, which favors likely services over surprising ones."""
+    source, output = table_path(data_dir, "service_purchases"), scratch_path(spark, "services")
+    return jobs.recommend_services(spark, source, output, rank_by="confidence")["recommendations"]
+
+
 def next_service_for_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to four services for every customer, going by the one they bought last."""
     lists = materialize(rules.recommend_for_items(rules.mine_rules(_baskets(spark, data_dir))))

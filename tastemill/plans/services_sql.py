@@ -98,6 +98,17 @@ FROM rules
 
 SERVICE_RULE_RECOMMENDATIONS = f"{WITH_RULES} SELECT seed, rank, recommended, lift FROM lists"
 
+SERVICE_RECOMMENDATIONS_BY_CONFIDENCE = f"""{WITH_RULES}
+, best AS (
+    SELECT seed, recommended, round(max(confidence), 9) AS confidence
+    FROM rules, unnest(antecedent) a(seed), unnest(consequent) c(recommended) GROUP BY ALL
+)
+SELECT seed,
+       (row_number() OVER (PARTITION BY seed ORDER BY confidence DESC, recommended))::INT AS rank,
+       recommended, confidence
+FROM best QUALIFY rank <= 4
+"""
+
 NEXT_SERVICE_FOR_CUSTOMERS = f"""{WITH_RULES}
 SELECT user_id, rank, seed AS last_service, recommended, lift
 FROM (SELECT user_id, first(service ORDER BY created_at DESC, service) AS seed

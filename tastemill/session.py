@@ -5,11 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # What the plans of these jobs count on. A running session accepts all of them.
 PLAN_SETTINGS = {
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Build lists in a single pass wherever the rows are sorted by their key already.
+    "spark.sql.execution.replaceHashWithSortAgg": "true",
     # Ratings compress to about five bytes a row, so few bytes are already worth a task.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
@@ -67,6 +70,6 @@ def one_row(spark: SparkSession) -> DataFrame:
     return spark.range(0, 1, numPartitions=1)
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """A table that the planner knows to be empty, so it drops the joins with it."""
     return spark.createDataFrame([], schema).limit(0)

@@ -13,18 +13,22 @@ from typing import Literal
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tastemill.functions.parsing import parse_id
 from tastemill.operators.catalog import last_entries
 from tastemill.operators.ranking import rank_rows
-from tastemill.session import tuned
+from tastemill.session import shuffle_tasks, tuned
 from tastemill.sources import csv_files
 from tastemill.sources.folders import escape_glob, is_file
 from tastemill.sources.stored import StoredTable
 
 InputFormat = Literal["parquet", "csv", "table"]
 
+# A batch of a stream takes about this much input for each task of a shuffle.
+BATCH_BYTES_PER_TASK = 128 << 20
+
 SCHEMAS = {
     "ratings": "user_id bigint, movie_id bigint, rating double, rated_at timestamp_ntz",
     "movies": "movie_id bigint, title string, genres string",
@@ -69,6 +73,14 @@ def read_declared(
     return tuned(spark).read.schema(SCHEMAS[name]).parquet(source)
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A file reader that works off a backlog in bounded batches, so a stop loses little work."""
+    reader = tuned(spark).readStream
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * shuffle_tasks(spark))
+
+
 def read_stream(
     spark: SparkSession, name: str, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -77,8 +89,7 @@ def read_stream(
         # The file source takes folders and patterns, so a lone file is written as a pattern.
         folder, slash, file_name = escape_glob(path).rpartition("/")
         path = f"{folder}{slash}{{{file_name}}}"
-    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return tuned(spark).readStream.schema(SCHEMAS[name]).options(**options).parquet(path)
+    return stream_reader(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path)
 
 
 def _one_column(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tastemill.session import no_rows
 from tastemill.sources.scratch import materialize, scratch_scope
 from tastemill.sources.stored import StoredTable
 
@@ -39,8 +40,10 @@ class StreamJob(ABC):
         """Start or resume: take what has arrived and stop, or look for more `every` interval."""
 
         def store(changes: DataFrame, batch: int) -> None:
+            # A stateful stream's own session never splits a hot join key. Appended to an empty
+            # table of the job's session, the batch is planned there, like any other table.
             with scratch_scope(self.spark):
-                self._store(changes, batch)
+                self._store(no_rows(self.spark, changes.schema).union(changes), batch)
 
         return (
             self._changes(stream)

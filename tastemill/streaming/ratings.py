@@ -13,7 +13,7 @@ from tastemill.operators.skew import splittable
 from tastemill.sources import csv_files
 from tastemill.sources.scratch import materialize
 from tastemill.sources.stored import StoredTable
-from tastemill.sources.tables import SCHEMAS
+from tastemill.sources.tables import SCHEMAS, stream_reader
 from tastemill.streaming.base import StreamJob, add_to
 
 
@@ -31,8 +31,7 @@ class RatingFiles(StreamJob):
 
     def watch(self, landing: str, files_per_batch: int | None = None) -> DataFrame:
         """The stream of files that land in a folder, in the form this job takes."""
-        options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-        reader = self.spark.readStream.options(**options)
+        reader = stream_reader(self.spark, files_per_batch)
         return csv_files.scan_fields(reader, landing, csv_files.RATING_FIELDS)
 
     def _store(self, changes: DataFrame, batch: int) -> None:

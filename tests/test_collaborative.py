@@ -1,6 +1,6 @@
 from collections import Counter
 from datetime import datetime
-from itertools import combinations, combinations_with_replacement
+from itertools import combinations, combinations_with_replacement, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +39,11 @@ CELLS = brute_force.rating_cells(MOVIES, RATINGS, RARE_UP_TO)
 ASKING = sorted(CELLS)[::6]
 
 
+def without_rated(user, scores):
+    rated = {movie for rater, movie, *_ in RATINGS if rater == user}
+    return {movie: score for movie, score in scores.items() if movie not in rated}
+
+
 @pytest.fixture(autouse=True)
 def narrow_products(monkeypatch, small_blocks):
     monkeypatch.setattr(profile_products, "DENSE_TITLES", 6)
@@ -163,6 +168,16 @@ def test_neighbors_are_complete_and_ranked(matrix, users):
     assert_rows(user_similarity.ranked_neighbors(matrix.profiles, users), expected)
 
 
+def test_candidates_need_overlap_but_no_correlation(matrix, users):
+    expected = [
+        (user, other, len(CELLS[user]), shared)
+        for user, other in product(ASKING, CELLS)
+        if other != user
+        and (shared := len(CELLS[user].keys() & CELLS[other])) * 100 > len(CELLS[user]) * 60
+    ]
+    assert_rows(user_similarity.overlap_candidates(matrix.profiles, users), expected)
+
+
 def test_overlap_histogram_counts_everybody_else(matrix, users):
     expected = [
         (user, shared, len(CELLS[user]), count, shared == len(CELLS[user]))
@@ -196,20 +211,25 @@ def test_some_neighbors_reach_the_recall_asked_for(matrix, recall):
     true = {user: brute_force.neighbors(CELLS, user, Closeness()) for user in CELLS}
     found = user_similarity.some_neighbors(matrix.profiles, count=3, recall=recall).collect()
     assert all(row[2:] == pytest.approx(true[row.user_id][row.neighbor_id]) for row in found)
-    assert (
-        len(set(found)) == len(found) >= recall * sum(min(3, len(near)) for near in true.values())
-    )
+    assert len(set(found)) == len(found)
+    assert len(found) >= recall * sum(min(3, len(near)) for near in true.values())
     assert max(Counter(row.user_id for row in found).values()) == 3
 
 
 def test_several_settings_give_what_each_would_alone(matrix, users):
-    settings = {"all": Setting(), "few": Setting(Closeness(5, 0, 0.3), score_above=2, limit=3)}
+    settings = {
+        "all": Setting(),
+        "few": Setting(Closeness(5, 0, 0.3), score_above=2, limit=3),
+        "unseen": Setting(score_above=2, exclude_seen=True),
+    }
     expected = []
-    for name, setting in settings.items():
-        for user in ASKING:
-            near = brute_force.neighbors(CELLS, user, setting.closeness)
-            scores = brute_force.movie_scores(MOVIES, RATINGS, near, setting.score_above)
-            expected += [(name, user, *entry) for entry in ranked(scores, setting.limit)]
+    for (name, setting), user in product(settings.items(), ASKING):
+        near = brute_force.neighbors(CELLS, user, setting.closeness)
+        scores = brute_force.movie_scores(MOVIES, RATINGS, near, setting.score_above)
+        if setting.exclude_seen:
+            scores = without_rated(user, scores)
+        expected += [(name, user, *entry) for entry in ranked(scores, setting.limit)]
+    assert {row[0] for row in expected} == settings.keys()
     assert_rows(user_based.recommend_under(matrix, users, settings).drop("title"), expected)
 
 
@@ -219,8 +239,7 @@ def test_unseen_movies_for_everybody(matrix, monkeypatch, tiled_up_to):
     for user in CELLS:
         near = brute_force.neighbors(CELLS, user, closeness)
         scores = brute_force.movie_scores(MOVIES, RATINGS, near, 2.5)
-        seen = {movie for rater, movie, *_ in RATINGS if rater == user}
-        best = ranked({movie: score for movie, score in scores.items() if movie not in seen}, 3)
+        best = ranked(without_rated(user, scores), 3)
         expected.append((user, len(near), str([movie for _, movie, _ in best])))
     assert 100 < sum(row[1] > 0 for row in expected) < 250
     monkeypatch.setattr(unseen_movies, "TILED_UP_TO", tiled_up_to)

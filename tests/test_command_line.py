@@ -25,6 +25,16 @@ def csv_file(tmp_path):
     return write
 
 
+@pytest.fixture
+def movies(csv_file):
+    return csv_file("movies.csv", "movieId,title,genres", MOVIES)
+
+
+@pytest.fixture
+def ratings(csv_file):
+    return csv_file("ratings.csv", "userId,movieId,rating,timestamp", RATINGS)
+
+
 @pytest.fixture
 def out(spark, tmp_path):
     return Output(spark, str(tmp_path / "out"))
@@ -41,8 +51,10 @@ def test_mined_rules_report_skipped_purchases_and_feed_the_stream(table, csv_fil
     rows = purchase_log()
     source = csv_file("purchases.csv", "UserId,ServiceId,CategoryId,CreateDate", [*rows, (1, 2)])
     options = "--input-format csv --min-support 0.1 --count 1 --rank-by confidence"
+    options += " --keep-by confidence --keep-from 0.3"
     main(["recommend-services", source, out.folder, *options.split()])
     assert_rows(out["report"].select("purchases", "skipped_purchases"), [(420, 4)])
+    assert out["rules"].where("confidence < 0.3").isEmpty()
     assert out["recommendations"].columns == ["seed", "rank", "recommended", "confidence"]
     assert_rows(out["recommendations"].select("rank").distinct(), [(1,)])
 
@@ -65,9 +77,7 @@ def test_content_recommendations_default_to_english_stop_words(csv_file, out):
     assert_rows(out["recommendations"], [("A", 1, 3, "C", 1), ("A", 2, 2, "B", 0)])
 
 
-def test_user_based_recommendations_from_csv_files(csv_file, out):
-    movies = csv_file("movies.csv", "movieId,title,genres", MOVIES)
-    ratings = csv_file("ratings.csv", "userId,movieId,rating,timestamp", RATINGS)
+def test_user_based_recommendations_from_csv_files(movies, ratings, out):
     options = (
         "--input-format csv --users 2 3 --rare-up-to 9"
         " --min-correlation 0.3 --score-above 2 --limit 4"
@@ -84,11 +94,9 @@ def test_user_based_recommendations_from_csv_files(csv_file, out):
     assert_rows(out["recommendations"].select("user_id", "rank", "movie_id", "score"), expected)
 
 
-def test_jobs_read_the_tables_that_earlier_jobs_stored(table, csv_file, out, tmp_path):
+def test_jobs_read_the_tables_that_earlier_jobs_stored(table, movies, ratings, out, tmp_path):
     no_movies = str(tmp_path / "no-movies")
     table("movies", []).write.parquet(no_movies)
-    movies = csv_file("movies.csv", "movieId,title,genres", MOVIES)
-    ratings = csv_file("ratings.csv", "userId,movieId,rating,timestamp", RATINGS)
     main(["merge-catalog", movies, no_movies, out.folder])
     main(["load-ratings", ratings, out.folder])
     paths = [out.table("catalog").path, out.table("ratings").path, out.folder, "--rare-up-to", "9"]
@@ -102,6 +110,50 @@ def test_jobs_read_the_tables_that_earlier_jobs_stored(table, csv_file, out, tmp
     assert_rows(out["recommendations"].select("rank", "title", "correlation"), ranked(scores, 3))
 
 
+def test_a_title_found_by_keyword_gets_only_well_supported_other_titles(movies, ratings, out):
+    common = [movies, ratings, out.folder, "--input-format", "csv", "--rare-up-to", "9"]
+    main(["search-titles", *common, "--keywords", "e 0", "title"])
+    assert_rows(out["titles"], [("e 0", "Title 0")])
+
+    options = "--no-include-seed --min-shared-users 25 --count 99"
+    main(["recommend-by-item", *common, "--titles", "Title 0", *options.split()])
+    columns = brute_force.transposed(brute_force.rating_cells(MOVIES, RATINGS, 9))
+    seed = columns.pop("Title 0")
+    expected = [title for title, column in columns.items() if len(column.keys() & seed) >= 25]
+    assert 0 < len(expected) < len(columns)
+    assert_rows(out["recommendations"].select("title"), zip(expected))
+
+
+def test_a_profiled_log_gets_a_list_for_every_user_of_its_matrix(movies, ratings, out):
+    common = [movies, ratings, out.folder, "--input-format", "csv", "--rare-up-to", "9"]
+    main(["profile-ratings", *common, "--scale", "0.5", "5"])
+    main(["recommend-unseen", *common, "--shared-above", "3", "--score-above", "1", "--count", "2"])
+    # Ids in CSV files are unsigned, so user -1 is read as no user.
+    users = brute_force.rating_cells(MOVIES, RATINGS, 9).keys() - {-1}
+    assert out["quality"].where("check_name = 'off_scale'").first().failing == 2
+    assert out["shapes"].where("stage = 'cells'").first().users == len(users)
+    assert out["columns"].count() == 7
+    lists = dict(out["recommendations"].select("user_id", "movie_ids").collect())
+    assert lists.keys() == users
+    assert max(map(len, lists.values())) == 2
+
+
+def test_a_stored_model_of_chosen_movies_estimates_and_recommends(csv_file, movies, ratings, out):
+    as_csv, chosen = ["--input-format", "csv"], {3, 4, 5}
+    main(["train-model", ratings, out.folder, *as_csv, "--movie-ids", *map(str, chosen)])
+    model = out.table("model").path
+    rated = {(u, m) for u, m, rating, _ in RATINGS if m in chosen and is_value(rating)}
+    user = max(rated)[0]
+
+    requests = csv_file("requests.csv", "request,user,movie", [(1, user, 3), (2, user, 0)])
+    main(["estimate-ratings", model, requests, out.folder, *as_csv])
+    assert_rows(out["estimates"].select("request_id", "known"), [(1, "both"), (2, "user")])
+
+    main(["recommend-by-factors", model, movies, ratings, out.folder, *as_csv])
+    unrated = {(user, movie) for user, _ in rated for movie in chosen} - rated
+    assert_rows(out["recommendations"].select("user_id", "movie_id"), unrated)
+
+
 def test_holdout_of_a_catalogue_table_reports_its_test_error(table, out):
     table("ratings", RATINGS).createOrReplaceTempView("rating_log")
     options = "--input-format table --test-share 0.5 --scale 2 4 --seed 7 --passes 1"
@@ -113,8 +165,7 @@ def test_holdout_of_a_catalogue_table_reports_its_test_error(table, out):
     assert report.rmse == pytest.approx((sum(miss**2 for miss in misses) / len(misses)) ** 0.5)
 
 
-def test_tuning_records_a_custom_grid_and_saves_the_model(csv_file, out):
-    ratings = csv_file("ratings.csv", "userId,movieId,rating,timestamp", RATINGS)
+def test_tuning_records_a_custom_grid_and_saves_the_model(csv_file, ratings, out):
     requests = csv_file("requests.csv", "request,user,movie", [(1, 2, 0), (2, None, None)])
     options = "--input-format csv --passes 1 2 --regularizations 500 2 --folds 2 --rank 2"
     main(["tune-and-estimate", ratings, requests, out.folder, *options.split()])

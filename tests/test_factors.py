@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill.functions.stats import mae, rmse
+from tastemill.operators import factor_training, tuning
 from tastemill.operators.biases import baseline_errors, fit_biases
 from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.factor_training import Training, cross_validate, fit, fold_in
@@ -75,13 +76,39 @@ def test_factors_beat_biases_alone_on_planted_tastes(ratings, held_out, model):
     assert errors_of(model, held_out)[1] < 0.8 * baselines.agg(F.min("rmse")).first()[0]
 
 
+def test_training_gives_the_same_model_when_its_cached_blocks_are_lost(
+    spark, ratings, held_out, model, monkeypatch
+):
+    store, lost = factor_training.materialize, []
+
+    def lose_the_cache_and_store(rows):
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            lost.append(cached.unpersist(True))
+        return store(rows)
+
+    monkeypatch.setattr(factor_training, "materialize", lose_the_cache_and_store)
+    again = fit(ratings.where(fold_of() != 0), TRAINING)
+    assert lost
+    assert_same_table(again.estimate(held_out).toArrow(), model.estimate(held_out).toArrow())
+
+
 def test_models_trained_side_by_side_equal_one_trained_alone(ratings, held_out, model):
     grid = cross_validate(ratings.repartition(5), TRAINING, passes=[1, 4], regularizations=[1, 20])
     assert grid.count() == 12
-    same = grid.where("passes = 4 AND regularization = 1 AND fold = 0").select(
-        "test_rows", "rmse", "mae"
+    same = grid.where("passes = 4 AND regularization = 1 AND fold = 0").first()
+    alone = tuple(errors_of(model, held_out))
+    assert (same.test_rows, same.rmse, same.mae) == pytest.approx(alone, rel=1e-5)
+
+
+@pytest.mark.parametrize("measure, passes", [("rmse", 5), ("mae", 10)])
+def test_the_best_setting_follows_the_chosen_measure(table, ratings, monkeypatch, measure, passes):
+    errors = table(
+        "passes int, regularization double, test_rows bigint, rmse double, mae double",
+        [(5, 3.0, 9, 0.8, 0.7), (10, 3.0, 9, 0.9, 0.6), (20, 3.0, 9, 0.8, 0.6)],
     )
-    assert tuple(same.first()) == pytest.approx(tuple(errors_of(model, held_out)), rel=1e-5)
+    monkeypatch.setattr(tuning, "cross_validate", lambda *_: errors)
+    best, _ = tuning.best_training(tuning.grid_search(ratings, choose_by=measure))
+    assert best.passes == passes
 
 
 def test_the_terms_of_unseen_ids_are_zero(table, model):
@@ -114,10 +141,8 @@ def test_folding_in_solves_a_ridge_regression_against_frozen_movies(table, model
     x = np.column_stack((np.ones(len(given)), terms[:, 1:]))
     y = np.array([rating for _, rating in given]) - model.mean - terms[:, 0]
     users = terms_of(extended.users)
-    assert (
-        users.pop(8888)
-        == pytest.approx(np.linalg.solve(x.T @ x + 2 * np.eye(3), x.T @ y), abs=1e-5)
-    )
+    solution = np.linalg.solve(x.T @ x + 2 * np.eye(3), x.T @ y)
+    assert users.pop(8888) == pytest.approx(solution, abs=1e-5)
     assert users.keys() == terms_of(model.users).keys()
 
 

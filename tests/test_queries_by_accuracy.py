@@ -1,5 +1,7 @@
 """The ready-made queries that estimate, learn or draw, against exact answers and held-out rows."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -83,11 +85,8 @@ def test_activity_quantiles_keep_their_rank_error(run, log):
     for measure, percent, count, quantile in result.itertuples(index=False):
         values, wanted, allowed = lists[measure], percent / 100 * count, 0.001 * count + 1
         assert count == len(values) and (values == quantile).any()
-        assert (
-            (values < quantile).sum() + 1 - allowed
-            <= wanted
-            <= (values <= quantile).sum() + allowed
-        )
+        first, last = (values < quantile).sum() + 1, (values <= quantile).sum()
+        assert first - allowed <= wanted <= last + allowed
 
 
 def test_sampled_sets_are_exact_while_the_log_is_smaller_than_the_sample(spark, data_dir):
@@ -99,9 +98,8 @@ def test_close_overview_neighbors_have_true_scores_and_fill_all_quotas(run, sql)
     exact = sql(f"{WITH_SCORES} FROM scores WHERE seed <> row_no")
     exact.columns = ["row_no", "similar_row_no", "true_score"]
     found = run(content.approx_overview_neighbors).merge(exact, how="left", validate="1:1")
-    assert (
-        np.allclose(found.score, found.true_score, atol=2e-9, rtol=0) and found["rank"].max() == 10
-    )
+    assert np.allclose(found.score, found.true_score, atol=2e-9, rtol=0)
+    assert found["rank"].max() == 10
     assert_ranked(found, "row_no", "score", "similar_row_no")
     quotas = exact[exact.true_score >= 0.3].groupby("row_no").size().clip(upper=10)
     assert (found.score >= 0.3).sum() == quotas.sum()
@@ -134,13 +132,10 @@ def test_approximate_user_neighbors_are_true_ones_and_fill_most_quotas(run, sql)
 
 def test_spot_check_draws_members_of_the_matrix(run, sql):
     cells, drawn = sql(USER_TITLE_MATRIX), run(ratings.draw_user_and_title).set_index("kind")
-    assert (
-        drawn.population.to_dict()
-        == {"user": cells.user_id.nunique(), "title": cells.title.nunique()}
-    )
-    assert (
-        int(drawn.drawn["user"]) in set(cells.user_id) and drawn.drawn["title"] in set(cells.title)
-    )
+    users, titles = set(cells.user_id), set(cells.title)
+    assert drawn.population.to_dict() == {"user": len(users), "title": len(titles)}
+    assert int(drawn.drawn["user"]) in users
+    assert drawn.drawn["title"] in titles
 
 
 def test_split_and_folds_are_balanced_independent_and_keep_pairs_together(run, log):
@@ -183,16 +178,13 @@ def test_cross_validation_beats_the_mean_on_every_fold(run, log):
     folds = run(factors.factor_cross_validation)
     assert sorted(folds.fold) == [0, 1, 2]
     assert (folds.total_rows == len(log)).all() and folds.test_rows.sum() == len(log)
-    assert (
-        (folds.mae <= folds.rmse).all() and (folds.rmse / folds.mean_rmse).between(0.4, 0.85).all()
-    )
+    assert (folds.mae <= folds.rmse).all()
+    assert (folds.rmse / folds.mean_rmse).between(0.4, 0.85).all()
 
 
 def test_grid_search_marks_the_lowest_error(run, log):
     grid = run(factors.factor_grid_search)
-    assert (
-        set(zip(grid.passes, grid.setting_no)) == {(p, s) for p in (5, 10, 20) for s in (1, 2, 3)}
-    )
+    assert set(zip(grid.passes, grid.setting_no)) == set(product((5, 10, 20), (1, 2, 3)))
     assert (grid.rows_scored == len(log)).all()
     assert grid.rmse[grid.is_best].item() == grid.rmse.min() < 0.95 * log.rating.std()
 
@@ -236,9 +228,8 @@ def test_top_picks_are_unseen_and_later_liked(run, sql, log):
 
 def test_movies_with_similar_factors_are_rated_alike(run, log):
     nearest, counts = run(factors.factor_similar_movies), log.movie_id.value_counts()
-    assert (
-        nearest.groupby("movie_id").size().to_dict() == dict.fromkeys(counts.index[counts > 20], 10)
-    )
+    eligible = counts.index[counts > 20]
+    assert nearest.groupby("movie_id").size().to_dict() == dict.fromkeys(eligible, 10)
     assert (nearest.movie_id != nearest.similar_id).all()
     assert_ranked(nearest, "movie_id", "similarity", "similar_id")
     correlations = log.pivot_table("rating", "user_id", "movie_id").corr(min_periods=21)
@@ -251,12 +242,10 @@ def test_movies_with_similar_factors_are_rated_alike(run, log):
 def test_new_users_are_estimated_without_retraining(run, log):
     new = later(log)[~later(log).user_id.isin(earlier(log).user_id)]
     new = new[new.groupby("user_id").movie_id.transform("nunique") >= 5]
-    last = new.sort_values(
-        ["rated_at", "movie_id"], ascending=[False, True]
-    ).drop_duplicates("user_id")
+    newest_first = new.sort_values(["rated_at", "movie_id"], ascending=[False, True])
+    last = newest_first.drop_duplicates("user_id")
     hidden = new.merge(last[PAIR]).groupby(PAIR).rating.mean()
     rows = run(factors.factor_new_user_estimates)
     assert rows.set_index(PAIR).rating.to_dict() == pytest.approx(hidden.to_dict())
-    assert (
-        rmse(rows.rating - rows.estimate) <= 0.85 * rmse(rows.rating - earlier(log).rating.mean())
-    )
+    by_mean = rmse(rows.rating - earlier(log).rating.mean())
+    assert rmse(rows.rating - rows.estimate) <= 0.85 * by_mean

@@ -4,6 +4,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from tastemill.session import PLAN_SETTINGS, tuned
 from tastemill.sources import stored
 from tastemill.sources.folders import is_file
 from tastemill.sources.scratch import materialize, materialize_measured, scratch_path, scratch_scope
@@ -75,3 +76,11 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_path(SimpleNamespace(conf={}, sparkContext=context), "x")
+
+
+def test_tuning_fills_in_only_the_settings_that_are_unset(spark):
+    session, (unset, chosen, *_) = spark.newSession(), reversed(PLAN_SETTINGS)
+    session.conf.unset(unset)
+    session.conf.set(chosen, "3m")
+    tuned(session)
+    assert (session.conf.get(unset), session.conf.get(chosen)) == (PLAN_SETTINGS[unset], "3m")
