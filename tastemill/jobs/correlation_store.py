@@ -14,7 +14,7 @@ from tastemill.operators.cooccurrence import VALUE_SUMS, pair_sums
 from tastemill.operators.item_based import correlations_of
 from tastemill.operators.rating_log import pair_totals, rows_per_movie
 from tastemill.operators.rating_matrix import RARE_UP_TO, with_title_totals
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import clears_scratch, materialize
 from tastemill.sources.stored import StoredTable
 from tastemill.sources.tables import InputFormat, read_movies, read_ratings
 
@@ -117,6 +117,7 @@ class CorrelationStore:
         )
 
 
+@clears_scratch
 def refresh_correlations(
     spark: SparkSession,
     movies: str,

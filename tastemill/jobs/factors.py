@@ -17,6 +17,7 @@ from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.factor_training import Training, fit
 from tastemill.operators.rating_log import SCALE, usable
 from tastemill.operators.splits import FOLDS, TEST_SHARE, split_of
+from tastemill.sources.scratch import clears_scratch
 from tastemill.sources.stored import StoredTable
 from tastemill.sources.tables import (
     InputFormat,
@@ -39,6 +40,7 @@ def _training_log(
     return log.join(id_list(spark, "movie_id", movie_ids), "movie_id", "left_semi")
 
 
+@clears_scratch
 def evaluate_holdout(
     spark: SparkSession,
     ratings: str,
@@ -76,6 +78,7 @@ def evaluate_holdout(
     return out
 
 
+@clears_scratch
 def train_model(
     spark: SparkSession,
     ratings: str,
@@ -99,6 +102,7 @@ def train_model(
     return out
 
 
+@clears_scratch
 def tune_and_estimate(
     spark: SparkSession,
     ratings: str,
@@ -136,6 +140,7 @@ def tune_and_estimate(
     return out
 
 
+@clears_scratch
 def estimate_ratings(
     spark: SparkSession,
     model: str,
@@ -154,6 +159,7 @@ def estimate_ratings(
     return out
 
 
+@clears_scratch
 def recommend_by_factors(
     spark: SparkSession,
     model: str,

@@ -14,10 +14,11 @@ from tastemill.operators.baskets import with_keys
 from tastemill.operators.catalog import last_entries, merge_entries
 from tastemill.sources import csv_files, workbooks
 from tastemill.sources.csv_files import accepted, read_records, rejected
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import clears_scratch, materialize
 from tastemill.sources.tables import InputFormat, read_movies
 
 
+@clears_scratch
 def load_ratings(spark: SparkSession, folder: str, output: str) -> Output:
     """Load rating CSV files.
 
@@ -30,6 +31,7 @@ def load_ratings(spark: SparkSession, folder: str, output: str) -> Output:
     return out
 
 
+@clears_scratch
 def load_purchases(spark: SparkSession, folder: str, output: str) -> Output:
     """Load purchase CSV files, adding the keys that rule mining needs.
 
@@ -43,6 +45,7 @@ def load_purchases(spark: SparkSession, folder: str, output: str) -> Output:
     return out
 
 
+@clears_scratch
 def load_descriptions(spark: SparkSession, folder: str, output: str) -> Output:
     """Load description CSV files with multi-line text.
 
@@ -57,6 +60,7 @@ def load_descriptions(spark: SparkSession, folder: str, output: str) -> Output:
     return out
 
 
+@clears_scratch
 def merge_catalog(
     spark: SparkSession,
     folder: str,
@@ -79,6 +83,7 @@ def merge_catalog(
     return out
 
 
+@clears_scratch
 def load_workbooks(
     spark: SparkSession,
     folder: str,

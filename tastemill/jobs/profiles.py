@@ -10,9 +10,11 @@ from tastemill.jobs.output import Output
 from tastemill.operators.profiling import profile_columns
 from tastemill.operators.rating_log import SCALE, quality_report
 from tastemill.operators.rating_matrix import RARE_UP_TO, stage_shapes
+from tastemill.sources.scratch import clears_scratch
 from tastemill.sources.tables import InputFormat, read_movies, read_ratings
 
 
+@clears_scratch
 def profile_ratings(
     spark: SparkSession,
     movies: str,

@@ -10,10 +10,11 @@ from tastemill.operators import reshape
 from tastemill.operators.baskets import basket_cells, clean_purchases, monthly_baskets
 from tastemill.operators.itemsets import MIN_SUPPORT, frequent_itemsets
 from tastemill.operators.rules import LIST_LENGTH, association_rules, recommend_for_items
-from tastemill.sources.scratch import materialize_measured
+from tastemill.sources.scratch import clears_scratch, materialize_measured
 from tastemill.sources.tables import InputFormat, read_purchases
 
 
+@clears_scratch
 def recommend_services(
     spark: SparkSession,
     purchases: str,
@@ -45,6 +46,7 @@ def recommend_services(
     return out
 
 
+@clears_scratch
 def export_basket_matrix(
     spark: SparkSession, purchases: str, output: str, *, input_format: InputFormat = "parquet"
 ) -> Output:

@@ -8,16 +8,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from typing import Any
+from functools import wraps
+from typing import Any, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.sources.folders import application_folder, temporary_folder
 
+Job = TypeVar("Job", bound=Callable)
+
 _application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -57,10 +60,21 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(outer)
 
 
+def clears_scratch(job: Job) -> Job:
+    """Run a job that stores all its results, and takes the session first, in a `scratch_scope`."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: Any, **options: Any) -> Any:
+        with scratch_scope(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute `df` once and continue from its stored rows."""
     path = scratch_path(df.sparkSession, "table")
-    df.write.parquet(path)
+    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

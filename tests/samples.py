@@ -35,10 +35,15 @@ def rating_log(users=150, movies=24, seed=1):
 
 
 def overviews(count=120, seed=2):
-    """{row_no: text}: topics, a chain of sequels, a word in most texts, and a third of copies."""
+    """{row_no: text}: topics, a chain of sequels, a word in most texts, and a third of copies.
+
+    Two templates are filled in with words of their own, and one of them also occurs bare.
+    """
     rng = random.Random(seed)
     texts = [None, "", "The of", "x ?", "Café Ünï 東京 a_1", "café ünï"]
     texts += [" ".join(f"saga{n + at}" for at in range(6)) for n in range(12)]
+    texts += ["Pending plot", *(f"Pending plot code{n}" for n in range(4))]
+    texts += ["Lost reel" + f" tag{n}" * (1 + n % 2) for n in range(4)] + ["solitary words"]
     texts += [
         rng.choice(["Hot topic w1_1 w2_2", "hot, TOPIC; the w2_2 w1_1"]) for _ in range(count // 3)
     ]

@@ -190,7 +190,8 @@ def test_overlap_histogram_counts_everybody_else(matrix, users):
 
 
 def test_candidates_are_correlated_over_the_titles_of_their_target(table, matrix, monkeypatch):
-    monkeypatch.setattr(tiles, "BLOCK_ENTRIES", 1500)
+    # About three members to a block, so that even small groups span several tiles.
+    monkeypatch.setattr(tiles, "BLOCK_ENTRIES", 3 * user_similarity._PAIRS_PER_MEMBER)
     targets, expected = ASKING[:6], []
     for target in targets:
         seen = {

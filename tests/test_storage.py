@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from tastemill.session import PLAN_SETTINGS, tuned
 from tastemill.sources import stored
 from tastemill.sources.folders import is_file
-from tastemill.sources.scratch import materialize, materialize_measured, scratch_path, scratch_scope
+from tastemill.sources.scratch import (
+    clears_scratch,
+    materialize,
+    materialize_measured,
+    scratch_path,
+    scratch_scope,
+)
 from tastemill.sources.stored import StoredTable
 from tests.support import assert_rows
 
@@ -72,6 +78,17 @@ def test_a_scope_removes_its_own_tables_and_no_others(spark):
     assert not is_file(spark, inside) and kept.count() == 3
 
 
+def test_a_job_leaves_its_output_but_no_scratch_tables(spark):
+    @clears_scratch
+    def job(session, output):
+        between = materialize(session.range(3))
+        return between.inputFiles(), StoredTable(session, output).replace(between)
+
+    scratch_files, result = job(spark, scratch_path(spark, "out"))
+    assert scratch_files and not any(is_file(spark, file) for file in scratch_files)
+    assert result.count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
