@@ -21,16 +21,20 @@ PLAN_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
 }
 
-DEFAULTS = {
-    **PLAN_SETTINGS,
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
+# What a session that is built here gets as well.
+SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Streaming state is never dropped, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# What can only be chosen before a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     # Iterative and streaming jobs repeat their plans; these two let them reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -42,14 +46,19 @@ DEFAULTS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or return the running one. `settings` win over the defaults."""
-    builder = SparkSession.builder.appName("tastemill").config(map={**DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session, or return the running one.
+
+    `settings` win over all the defaults, and those of `spark-submit` over all but the startup ones.
+    """
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("tastemill").config(map=chosen)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    return tuned(spark, PLAN_SETTINGS | SESSION_SETTINGS)
 
 
-def tuned(spark: SparkSession) -> SparkSession:
-    """The session, with those `PLAN_SETTINGS` filled in that its owner has left unset."""
-    for name, value in PLAN_SETTINGS.items():
+def tuned(spark: SparkSession, defaults: Mapping[str, str] = PLAN_SETTINGS) -> SparkSession:
+    """The session, with those of the `defaults` filled in that its owner has left unset."""
+    for name, value in defaults.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

@@ -19,6 +19,7 @@ from tastemill.functions.parsing import (
     parse_id,
     parse_time,
 )
+from tastemill.operators.ranking import running_total
 from tastemill.sources.landing import landed_name
 from tastemill.sources.scratch import materialize
 
@@ -52,11 +53,14 @@ BAD_SHAPE = "bad_shape"
 BAD_VALUE = "bad_value"
 MISSING_VALUE = "missing_value"
 
-# Larger files are read by many tasks, unless one of their records spans several lines.
+# Larger files are cut at line ends and read by many tasks.
 SPLIT_ABOVE_BYTES = 64 << 20
 
 _MISSHAPEN = "_misshapen"
 
+# A whole field in quotes, within which quotes are doubled.
+_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"(?=,|\r?\z)'
+
 # With line ends fixed to LF, the reader leaves line breaks inside quotes as they are and copes
 # with mixed endings. The CR of a CRLF then stays on an unquoted last field and is removed below.
 _DIALECT = {"escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": _MISSHAPEN}
@@ -86,21 +90,48 @@ def scan_fields(reader: DataFrameReader | DataStreamReader, path: str, layout: L
     return _with_origin(fields).where(~is_blank)
 
 
+def _join_spanning_lines(lines: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The lines joined into records, in file order, and the files for which that went wrong.
+
+    The lines that `_flip` alternately begin and end a record of several lines, so counting them
+    tells every line where it belongs. A stray quote in such a line makes the count meaningless.
+    """
+    numbered = lines.withColumn("_line", F.monotonically_increasing_id())
+    counted = running_total(numbered, ["_file"], ["_piece", "_line"], "_flip", "_flips")
+    starts_inside, ends_inside = F.expr("(_flips - _flip) % 2 = 1"), F.expr("_flips % 2 = 1")
+    spanning = materialize(counted.where(starts_inside | ends_inside))
+
+    closed = F.concat_ws("", F.when(starts_inside, '"'), "value", F.when(ends_inside, '"'))
+    strays = spanning.where(F.regexp_replace(closed, _QUOTED_FIELD, "").contains('"'))
+    # Only the exceptions are named: a part of the file list that Spark has drawn up already.
+    failed = [file for (file,) in strays.select("_file").distinct().collect()]
+
+    parts = F.sort_array(F.collect_list(F.struct("_piece", "_line", "value")))
+    joined = spanning.groupBy("_file", "_file_size", F.ceil(F.col("_flips") / 2)).agg(
+        parts[0]["_piece"].alias("_piece"),
+        parts[0]["_line"].alias("_line"),
+        F.array_join(parts["value"], "\n").alias("value"),
+    )
+    columns = ["_file", "_file_size", "_piece", "_line", "value"]
+    single = counted.where(~starts_inside & ~ends_inside)
+    records = single.select(columns).union(joined.select(columns)).repartition("_file", "_piece")
+    return records.sortWithinPartitions("_file", "_piece", "_line"), failed
+
+
 def _scan_in_pieces(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """`scan_fields`, but a large file in which every line closes its quotes is cut at line ends."""
+    """`scan_fields`, but a large file is cut at line ends unless stray quotes hide its records."""
     whole = scan_fields(spark.read, path, layout)
     is_large = F.col("_file_size") > SPLIT_ABOVE_BYTES
-    lines = _with_origin(spark.read.text(path, lineSep="\n"))
-    lines = lines.where(is_large & ~F.col("value").isin("", "\r"))
+    lines = _with_origin(spark.read.text(path, lineSep="\n")).where(is_large)
     if lines.isEmpty():
         return whole
-    # Only the exceptions are named: a part of the file list that Spark has drawn up already.
-    open_lines = lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1)
-    uncut = [file for (file,) in open_lines.select("_file").distinct().collect()]
+    records, uncut = lines.withColumn("_flip", F.regexp_count("value", F.lit('"')) % 2), []
+    if not records.where("_flip = 1").isEmpty():
+        records, uncut = _join_spanning_lines(records)
     is_cut = is_large & ~F.col("_file").isin(uncut)
     fields = F.inline(F.array(F.from_csv("value", _text_schema(layout), _DIALECT)))
-    pieces = lines.where(is_cut).select(fields, "_file", "_file_size", "_piece")
-    return whole.where(~is_cut).unionByName(pieces)
+    pieces = records.where(is_cut & ~F.col("value").isin("", "\r"))
+    return whole.where(~is_cut).unionByName(pieces.select(fields, "_file", "_file_size", "_piece"))
 
 
 def _numbered_records(fields: DataFrame) -> DataFrame:

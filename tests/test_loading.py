@@ -5,6 +5,7 @@ import io
 import random
 import zipfile
 from datetime import date, datetime
+from itertools import cycle
 
 import pytest
 
@@ -28,22 +29,7 @@ def folder_of(tmp_path, **files):
 
 def test_any_text_survives_landing_and_reading_under_any_file_name(spark, table, tmp_path):
     rng = random.Random(1)
-    pieces = [
-        "a",
-        " ",
-        ",",
-        '"',
-        "\n",
-        "\r\n",
-        "\n\n",
-        "\\",
-        "#",
-        "é東",
-        "NA",
-        "\t",
-        "'",
-        "long " * 900,
-    ]
+    pieces = [*"a ,\"\n\\#\t'", "\r\n", "\n\n", "é東", "NA", "long " * 900]
     names = ["plain.csv", "_hidden", ".dot.csv", "a b+c%41.csv", "x/../y:z.gz", "[é]*.csv"]
     files, expected = [], []
     for name in names:
@@ -77,33 +63,54 @@ def small_pieces(spark, monkeypatch):
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_large_files_are_read_in_pieces_unless_a_record_spans_lines(spark, tmp_path, small_pieces):
-    odd = [
-        '"a,""b""",\\,"c"\r\n',
-        "\r\n",
-        "\n",
-        " \n",
-        '""\n',
-        "#,NA,\r\n",
-        "1,2,3,4\n",
-        " x , y , z \r\n",
-    ]
-    body = "a,b,c\n" + "".join(f"{n},,\n{odd[n % len(odd)]}" for n in range(300))
-    folder = folder_of(
-        tmp_path, plain=body, spanning=body + '1,"two\nlines",3', small="a,b,c\n1,2,3"
-    )
+ODD_LINES = [
+    '"a,""b""",\\,"c"\r\n',
+    "\r\n",
+    "\n",
+    " \n",
+    '""\n',
+    "#,NA,\r\n",
+    "1,2,3,4\n",
+    " x , y , z \r\n",
+]
+SPANNING_RECORDS = [
+    '1,"two\nlines",3\n',
+    '"a\r\n\r\n""b""\n","c\n\nd","e\n"\r\n',
+    '"' + "longer than a piece\n" * 50 + '",,\n',
+    '"too\nshort"\n',
+]
+
+
+def long_file(odd_records):
+    numbered = (f"{n},,\n{odd}" for n, odd in zip(range(100), cycle(odd_records)))
+    return "a,b,c\n" + "".join(numbered) * 3
+
+
+def files_read_in_pieces(spark, folder):
+    """Their names, after checking that the records equal those of reading each file whole."""
     layout = dict.fromkeys("abc")
-    pieces = (
-        csv_files._scan_in_pieces(spark, folder, layout)
-        .where("_piece > 0")
-        .select("_file")
-        .distinct()
-    )
-    assert [row[0].rpartition("/")[2] for row in pieces.collect()] == ["plain.csv"]
     whole = csv_files.type_records(csv_files.scan_fields(spark.read, folder, layout), layout)
-    assert_rows(
-        csv_files.read_records(spark, folder, layout).drop("record"), whole.drop("record").collect()
+    fields = csv_files._scan_in_pieces(spark, folder, layout)
+    records = csv_files.type_records(fields, layout)
+    assert_rows(records.drop("record"), whole.drop("record").collect())
+    return {row["_file"].rpartition("/")[2] for row in fields.where("_piece > 0").collect()}
+
+
+def test_large_files_are_read_in_pieces(spark, tmp_path, small_pieces):
+    folder = folder_of(tmp_path, plain=long_file(ODD_LINES), small="a,b,c\n1,2,3")
+    assert files_read_in_pieces(spark, folder) == {"plain.csv"}
+
+
+def test_records_may_span_lines_and_pieces_but_stray_quotes_keep_a_file_whole(
+    spark, tmp_path, small_pieces, many_partitions
+):
+    folder = folder_of(
+        tmp_path,
+        plain=long_file(ODD_LINES),
+        spanning=long_file(ODD_LINES + SPANNING_RECORDS) + '1,"no final\nline end",3',
+        stray=long_file([*ODD_LINES, '1,a 5" disk,3\n']),
     )
+    assert files_read_in_pieces(spark, folder) == {"plain.csv", "spanning.csv"}
 
 
 def test_rating_records_are_loaded_or_quarantined_and_a_rerun_adds_nothing(spark, tmp_path):
