@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import importlib
 from pathlib import Path
 
 import duckdb
@@ -11,9 +12,15 @@ import pyarrow.compute as pc
 import pytest
 from pyspark.sql import DataFrame
 
+from tastemill.cli import QUERIES
 from tastemill.sources.tables import SCHEMAS, table_path
 
 
+def sql_of(name: str) -> str | None:
+    """The SQL that states the result of a ready-made query, if there is one."""
+    return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as connection:

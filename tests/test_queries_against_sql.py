@@ -1,21 +1,16 @@
 """Every ready-made query whose result is fixed, against its SQL."""
 
-import importlib
 import re
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from tastemill.cli import QUERIES
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, run_sql, sql_of
 
 UNSCALABLE = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
-def sql_of(name):
-    return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
-
-
 def plan_of(df):
     return df._jdf.queryExecution().sparkPlan().toString()
 
