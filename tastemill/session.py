@@ -16,9 +16,6 @@ PLAN_SETTINGS = {
     # Ratings compress to about five bytes a row, so few bytes are already worth a task.
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Below this maximum, Spark measures an Arrow batch anew after every row, which costs more
-    # than converting the row. Batches stay bounded by their number of rows.
-    "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
 }
 
 # What a session that is built here gets as well.
