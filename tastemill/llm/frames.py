@@ -66,11 +66,6 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Ta
         yield pa.Table.from_batches([rows for _, rows in group])
 
 
-def uniform(*columns: Column | str) -> Column:
-    """A repeatable number in [0, 1) that looks random but depends only on the columns."""
-    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
-
-
 def free_name(rows: DataFrame) -> str:
     """A column name that the rows do not use."""
     taken = {name.lower() for name in rows.columns}

@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions import arrays
+from tastemill.functions.keys import uniform
 from tastemill.llm import words
-from tastemill.llm.frames import per_text, text_chunks, uniform, with_fields
+from tastemill.llm.frames import per_text, text_chunks, with_fields
 from tastemill.operators.ranking import top_k
 
 UNDETERMINED = "und"
@@ -163,8 +164,9 @@ def _cluster_languages(
         return pa.table({"lang": sample["lang"][: len(centroids)], "centroid": centroids})
 
     size_of = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
-    drawn = examples.where(uniform("text") * size_of[F.col("lang")] < 2 * sample_size).distinct()
-    sample = top_k(drawn, ["lang"], [uniform("text")], sample_size)
+    draw = uniform(0, "clustering", "text")
+    drawn = examples.where(draw * size_of[F.col("lang")] < 2 * sample_size).distinct()
+    sample = top_k(drawn, ["lang"], [draw], sample_size)
     found = sample.groupBy("lang").applyInArrow(cluster, "lang string, centroid array<float>")
     return found.toArrow().sort_by("lang")
 

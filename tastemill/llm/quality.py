@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions import arrays
+from tastemill.functions.keys import uniform
 from tastemill.llm import words
-from tastemill.llm.frames import join_side, per_text, text_chunks, uniform
+from tastemill.llm.frames import join_side, per_text, text_chunks
 from tastemill.sources.scratch import materialize_measured
 
 FEATURE_BITS = 18
@@ -224,7 +225,8 @@ def fit_quality(
         size=F.sum(F.octet_length("text")),
     )
     share = min(sample_rows / (figures["rows"] or 1), sample_bytes / (figures["size"] or 1))
-    drawn = examples.withColumn("draw", uniform("id", "label")).where(F.col("draw") < share)
+    draw = uniform(0, "example", "id", "label")
+    drawn = examples.withColumn("draw", draw).where(F.col("draw") < share)
     features = per_text(_feature_lists, "array<int>")("text").alias("features")
     sample = drawn.select("draw", "label", features).distinct().orderBy("draw").limit(sample_rows)
     return _fit(sample.toArrow(), _class_counts(examples), cost, smoothing)

@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions import arrays
-from tastemill.llm.frames import free_name, uniform
+from tastemill.functions.keys import uniform
+from tastemill.llm.frames import free_name
 from tastemill.sources.scratch import materialize
 
 # What a record takes up besides its text.
@@ -88,7 +89,7 @@ def _draw_splitters(
     chance = F.least(F.col("size") / F.col("range.size") * F.col("range.samples"), F.lit(1.0))
     sample = (
         records.withColumn("range", wanted)
-        .where(uniform("position", F.lit(attempt)) < chance)
+        .where(uniform(attempt, "splitter", "position") < chance)
         .groupBy("position")
         .agg(F.sum(F.ceil(F.col("size") / chance)).alias("weight"))
         .toArrow()

@@ -27,13 +27,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.functions import arrays
+from tastemill.functions.keys import uniform
 from tastemill.llm import words
 from tastemill.llm.frames import (
     chunks_of,
     one_row_per_id,
     sorted_groups,
     text_chunks,
-    uniform,
     with_findings,
 )
 from tastemill.session import shuffle_tasks
@@ -166,7 +166,7 @@ def _partitioning(texts: DataFrame, window: int) -> _Partitioning:
         for _, chunk in text_chunks(batches):
             yield pa.record_batch({"minimizer": find_runs(words.split(chunk), window)[-1]})
 
-    is_scouted = uniform("doc_id") < SCOUTED_SHARE
+    is_scouted = uniform(0, "scouting", "doc_id") < SCOUTED_SHARE
     sized = texts.select(F.octet_length("text").alias("size"), F.when(is_scouted, F.col("text")))
     scouted, corpus = materialize_measured(sized.toDF("size", "text"), size=F.sum("size"))
     least = MIN_BUCKETS_PER_TASK * shuffle_tasks(texts.sparkSession)
