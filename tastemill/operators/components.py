@@ -1,7 +1,7 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
+"""Connected components by repeated hooking and pointer jumping (Liu and Tarjan, 2019).
 
 The number of steps grows with the logarithm of a chain's length. Each step is a minimum per node
-and a join, so a node with very many links is never gathered in one task.
+and two joins, so a node with very many links is never gathered in one task.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions import arrays
-from tastemill.operators.skew import splittable
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import materialize, materialize_counted, materialize_measured
 
 
 def spanning_links(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,42 +37,38 @@ def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(links), names=["node", "root"])
 
 
-def _lowest_roots(links: DataFrame) -> DataFrame:
-    return splittable(links.groupBy("node").agg(F.min("root").alias("lowest")))
+def _step(links: DataFrame) -> DataFrame:
+    """The links after one step, and whether each `has_moved`. All links point to the lower node.
 
-
-def _large_star(links: DataFrame) -> DataFrame:
-    """Point every link at the lowest node that its root links to."""
-    above = _lowest_roots(links).withColumnRenamed("node", "root")
-    return links.join(above, "root", "left").select(
-        "node", F.coalesce("lowest", "root").alias("root")
-    )
-
-
-def _small_star(links: DataFrame) -> DataFrame:
-    """Link a node, and all the roots it has, to the lowest of those roots."""
-    moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(_lowest_roots(links), "node").select(
-        moved.alias("node"), F.col("lowest").alias("root")
+    A node's link to its lowest root jumps on to that root's own. Any other link of the node hooks
+    the two roots together instead.
+    """
+    parents = materialize(links.groupBy("node").agg(F.min("root")))
+    own, above = F.col("own"), F.coalesce("above", "root")
+    start = F.when(F.col("root") == own, F.col("node")).otherwise(own)
+    return (
+        links.join(parents.toDF("node", "own"), "node")
+        .join(parents.toDF("root", "above"), "root", "left")
+        .select(
+            start.alias("node"),
+            above.alias("root"),
+            ((F.col("root") != own) | (above != own)).alias("has_moved"),
+        )
     )
 
 
-def _is_settled(links: DataFrame) -> bool:
-    """Whether every node has one root, and no root has a root of its own."""
-    roles = links.select("node").union(links.select("root").distinct())
-    return roles.groupBy("node").count().where(F.col("count") > 1).isEmpty()
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node` and `root`, the lowest node of its component, for the two id columns of `edges`.
 
     A node that is its own root gets no row.
     """
-    links = edges.toDF("node", "root")
-    while True:
+    ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
+    links, moves = materialize_counted(edges.toDF("a", "b").where("a <> b").select(*ends))
+    while moves:
+        stepped, step = materialize_measured(_step(links), moves=F.count_if("has_moved"))
+        if not (moves := step["moves"]):
+            return materialize(links.distinct())
         # Thinning depends on row order, so it is stored at once: a shuffle after it could mix
         # the outputs of a lost task and of its retry.
-        links = materialize(links.distinct().mapInArrow(_thin_out, "node bigint, root bigint"))
-        if _is_settled(links):
-            return links
-        links = _small_star(_large_star(links))
+        links = materialize(stepped.mapInArrow(_thin_out, "node bigint, root bigint"))
+    return links
