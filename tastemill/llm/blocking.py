@@ -49,14 +49,17 @@ def cut_into_blocks(candidates: DataFrame, block_weight: int) -> DataFrame:
 
 
 def tile_seat(family: Column, block: Column) -> list[Column]:
-    """The `tile` in which an item meets the given block, and whether it is on the `left` there."""
+    """The `tile` in which an item meets the given block, and whether it is `left` or `right` there.
+
+    A block that meets itself is on both sides.
+    """
     own, other = F.concat_ws(".", "family", "block"), F.concat_ws(".", family, block)
     tile = F.concat_ws(" ", F.least(own, other), F.greatest(own, other))
-    return [tile.alias("tile"), (own <= other).alias("left")]
+    return [tile.alias("tile"), (own <= other).alias("left"), (own >= other).alias("right")]
 
 
 def seat_candidates(blocked: DataFrame, is_settled: Column | None = None) -> DataFrame:
-    """`node`, `tile` and `left`, such that any two items that share a bucket meet in just one tile.
+    """`node` and its `tile_seat`s, such that two items that share a bucket meet in just one tile.
 
     Items for which `is_settled` holds do not meet their own family.
     """

@@ -76,12 +76,13 @@ def _scaled(rows: arrays.Batch) -> np.ndarray:
 
 def _link_tile(tile: pa.Table, min_cosine: float) -> arrays.Rows:
     """For each linked vector of a tile: the lowest it reaches there, and how many it links to."""
-    nodes, copies, left = (arrays.values(tile, name) for name in ("node", "copies", "left"))
+    nodes, copies = arrays.values(tile, "node"), arrays.values(tile, "copies")
+    ours, theirs = (np.flatnonzero(arrays.values(tile, side)) for side in ("left", "right"))
     vectors = _scaled(tile)
     norms = np.linalg.norm(vectors, axis=1)
-    ours, theirs = np.flatnonzero(left), np.flatnonzero(left if left.all() else ~left)
     cosines = vectors[ours] @ vectors[theirs].T / np.outer(norms[ours], norms[theirs])
-    first, second = np.nonzero((np.triu(cosines, 1) if left.all() else cosines) >= min_cosine)
+    is_one_block = np.array_equal(ours, theirs)
+    first, second = np.nonzero((np.triu(cosines, 1) if is_one_block else cosines) >= min_cosine)
     first, second = ours[first], theirs[second]
     links = np.bincount(np.append(first, second), copies[np.append(second, first)], len(nodes))
     by_node, roots = np.argsort(nodes), nodes.copy()
