@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastemill.functions.keys import column_named
 from tastemill.llm import bpe
 from tastemill.llm.decontamination import drop_contaminated
 from tastemill.llm.inputs import WORD_BPE, benchmark_items, load, tokenizer_path
@@ -16,14 +17,13 @@ from tastemill.sources.scratch import materialize
 
 def _with_row(docs: DataFrame) -> DataFrame:
     """`doc_id` and `text`, and the other columns as `row`, where no result can replace them."""
-    others = [docs[at] for at, name in enumerate(docs.columns) if name not in ("doc_id", "text")]
+    others = [column_named(name) for name in docs.columns if name not in ("doc_id", "text")]
     return docs.select("doc_id", "text", F.struct(*others).alias("row"))
 
 
 def _as_documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """The inverse of `_with_row`."""
-    names = (f"`{name.replace('`', '``')}`" for name in docs.columns)
-    return rows.select("doc_id", "text", "row.*").select(*names)
+    return rows.select("doc_id", "text", "row.*").select(*map(column_named, docs.columns))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
