@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.llm.frames import one_row_per_id, with_findings
+from tastemill.llm.frames import broadcast_if_few, one_row_per_id, with_findings
 from tastemill.operators.skew import splittable
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import materialize, materialize_measured
 
 # A line of one sequence and the equal line of the other, by their places.
 Match = tuple[int, int]
@@ -170,6 +170,9 @@ def remove_common_blocks(
     pairs = _overlapping_pairs(outlines, rare_up_to, min_copied_bytes)
     pairs = pairs.join(sources, "earlier").join(outlines, "doc_id")
     numbers = F.arrow_udf(aligned, "array<int>")("numbers", "sizes", "hashes", "theirs")
-    removed = pairs.select("doc_id", F.explode(numbers).alias("number")).groupBy("doc_id")
-    removed = materialize(removed.agg(F.sort_array(F.collect_set("number")).alias("numbers")))
-    return with_findings(docs, F.col("doc_id"), removed, shortened)
+    by_document = pairs.select("doc_id", F.explode(numbers).alias("number")).groupBy("doc_id")
+    removed, size = materialize_measured(
+        by_document.agg(F.sort_array(F.collect_set("number")).alias("numbers")),
+        lines=F.coalesce(F.sum(F.size("numbers")), F.lit(0)),
+    )
+    return with_findings(docs, F.col("doc_id"), broadcast_if_few(removed, size["lines"]), shortened)
