@@ -81,7 +81,7 @@ def _lines(text: Column) -> Column:
 
 
 def _outlines(docs: DataFrame) -> DataFrame:
-    """Per document, the `numbers`, `hashes` and `sizes` of its lines that are not blank."""
+    """Per document, the `numbers`, `hashes` and `sizes` of its `n_lines` that are not blank."""
     trimmed = F.transform(_lines(F.col("text")), lambda line: F.btrim(line, F.lit(" \t\r")))
     described = F.transform(
         trimmed,
@@ -93,24 +93,22 @@ def _outlines(docs: DataFrame) -> DataFrame:
     )
     filled = F.filter(described, lambda line: line["sizes"] > 0).alias("lines")
     outlines = docs.select("doc_id", "text").dropna().select("doc_id", filled)
-    return materialize(outlines.select("doc_id", "lines.numbers", "lines.hashes", "lines.sizes"))
+    columns = "lines.numbers", "lines.hashes", "lines.sizes", F.size("lines").alias("n_lines")
+    return materialize(outlines.select("doc_id", *columns))
 
 
 def _overlapping_pairs(outlines: DataFrame, rare_up_to: int, min_copied_bytes: int) -> DataFrame:
     """`doc_id` and an `earlier` document to align it with."""
-    lines = outlines.select(
-        "doc_id",
-        F.size(F.array_distinct("hashes")).alias("distinct_lines"),
-        F.inline(F.array_distinct(F.arrays_zip("hashes", "sizes"))),
-    )
+    each_line = F.inline(F.arrays_zip("hashes", "sizes"))
+    lines = outlines.select("doc_id", "n_lines", each_line)
     holders = lines.groupBy("hashes", "sizes").agg(
-        F.min("doc_id").alias("earlier"), F.count("*").alias("holders")
+        F.min("doc_id").alias("earlier"), F.count("*").alias("occurrences")
     )
-    shared = lines.join(splittable(holders.where(F.col("holders") > 1)), ["hashes", "sizes"])
+    shared = lines.join(splittable(holders.where("occurrences > 1")), ["hashes", "sizes"])
     overlaps = (
-        (F.min("holders") <= rare_up_to)
+        (F.min("occurrences") <= rare_up_to)
         | (F.sum("sizes") >= min_copied_bytes)
-        | (F.count("*") == F.max("distinct_lines"))
+        | (F.count("*") == F.max("n_lines"))
     )
     by_pair = shared.where(F.col("earlier") < F.col("doc_id")).groupBy("doc_id", "earlier")
     return by_pair.agg(overlaps.alias("overlaps")).where("overlaps").drop("overlaps")
@@ -138,7 +136,7 @@ def remove_common_blocks(
     without their outer blanks. Blank lines neither break a block nor are deleted. All documents are
     aligned as they came in, so the earliest holder of a line always keeps it.
 
-    One rare line, held by at most `rare_up_to` documents, is reason enough to align a pair. More
+    One rare line, which occurs at most `rare_up_to` times, is reason enough to align a pair. More
     frequent lines, such as menus and licenses, are not, unless those from one earlier document come
     to `min_copied_bytes` or are all there is. So nothing escapes by being copied very often. Blocks
     of less than `min_block_bytes` are put down to chance, unless they are the whole document.
