@@ -58,16 +58,18 @@ def tile_seat(family: Column, block: Column) -> list[Column]:
     return [tile.alias("tile"), (own <= other).alias("left"), (own >= other).alias("right")]
 
 
-def seat_candidates(blocked: DataFrame, is_settled: Column | None = None) -> DataFrame:
+def seat_candidates(candidates: DataFrame, block_weight: int) -> DataFrame:
     """`node` and its `tile_seat`s, such that two items that share a bucket meet in just one tile.
 
-    Items for which `is_settled` holds do not meet their own family.
+    Items with the same non-null `settled` need not meet, and become a family of their own.
     """
+    is_settled = F.isnotnull("settled")
+    family = F.concat_ws(" ", F.when(is_settled, "settled"), F.coalesce("settled", "family"))
+    blocked = cut_into_blocks(materialize(candidates.withColumn("family", family)), block_weight)
     members = blocked.withColumn("bucket", F.explode("buckets")).drop("buckets")
     others = F.struct("family", "blocks").alias("other")
     met = members.join(splittable(members.select("bucket", others).distinct()), "bucket")
-    if is_settled is not None:
-        met = met.where(~is_settled | (F.col("family") != F.col("other.family")))
+    met = met.where(~is_settled | (F.col("family") != F.col("other.family")))
     met = met.select("node", "family", "block", "other").distinct()
     met = met.withColumn("their_block", F.explode(F.sequence(F.lit(0), F.col("other.blocks") - 1)))
     return met.select("node", *tile_seat(F.col("other.family"), F.col("their_block")))

@@ -2,9 +2,11 @@
 
 In each of several tables, a vector's bucket is the side it takes of some random hyperplanes. The
 number of hyperplanes grows with the logarithm of the input, so that chance meetings stay rare, and
-the number of tables follows, so that recall is the same at every size. Equal vectors are folded
-into one first. The links are counted in the tiles that find them, and only a spanning subset goes
-on to the connected components.
+the number of tables follows, so that recall is the same at every size. The links are counted in
+the tiles that find them, and only a spanning subset goes on to the connected components.
+
+Groups of copies cost no pairs. Equal vectors are folded into one first. In a large family, the
+vectors within half the linking angle of its center form a *core*, in which all link to each other.
 """
 
 from __future__ import annotations
@@ -23,9 +25,10 @@ from tastemill.functions import arrays
 from tastemill.llm import blocking, words
 from tastemill.llm.frames import one_row_per_id, with_findings
 from tastemill.operators.components import connected_components, spanning_links
+from tastemill.session import no_rows
 from tastemill.sources.scratch import materialize, materialize_counted
 
-BLOCK_VECTORS = 256
+BLOCK_VECTORS = 128
 
 # A table has this many hyperplanes more than it takes to give every vector a bucket of its own.
 SPARE_BITS = 8
@@ -33,6 +36,9 @@ SPARE_BITS = 8
 # How many products of a vector and a hyperplane are held at once.
 _PROJECTIONS = 1 << 21
 
+# More than rounding can move a cosine.
+_ROUNDING = 1e-12
+
 
 @dataclass(frozen=True)
 class SignHash:
@@ -91,6 +97,49 @@ def _link_tile(tile: pa.Table, min_cosine: float) -> arrays.Rows:
     return nodes[links > 0], roots[links > 0], links[links > 0]
 
 
+def _dot(left: Column | str, right: Column | str) -> Column:
+    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda a, b: a + b)
+
+
+def _with_unit_length(rows: DataFrame, name: str) -> DataFrame:
+    for scale in (F.array_max(F.transform(name, lambda x: F.abs(x))), F.sqrt(_dot(name, name))):
+        scaled = F.zip_with(name, F.array_repeat(scale, F.size(name)), F.try_divide)
+        rows = rows.withColumn(name, scaled)
+    return rows
+
+
+def _cores(candidates: DataFrame, originals: DataFrame, min_cosine: float) -> DataFrame:
+    """Each `node` in a core, the core's lowest node as `root`, and the node's `links` within it."""
+    sizes = candidates.groupBy("family").count()
+    large, count = materialize_counted(sizes.where(F.col("count") > BLOCK_VECTORS))
+    if not count:
+        return no_rows(originals.sparkSession, "node bigint, root bigint, links bigint")
+    group = ["family", "scope"]
+    members = candidates.select("node", "family").join(large, "family", "left_semi")
+    members = materialize(_with_unit_length(members.join(originals, "node"), "vector"))
+    parts = members.select(*group, F.posexplode("vector")).groupBy(*group, "pos")
+    center = F.sort_array(F.collect_list(F.struct("pos", "total")))["total"].alias("center")
+    centers = parts.agg(F.sum("col").alias("total")).groupBy(*group).agg(center)
+    is_near = _dot("vector", "center") >= math.sqrt((1 + min_cosine) / 2) + _ROUNDING
+    inside = members.join(materialize(_with_unit_length(centers, "center")), group).where(is_near)
+    totals = inside.groupBy(group).agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
+    links = (F.col("total") - F.col("copies")).alias("links")
+    return materialize(inside.join(materialize(totals), group).select("node", "root", links))
+
+
+def _links(originals: DataFrame, hashing: SignHash, min_cosine: float) -> DataFrame:
+    """Rows of a `node`, a `root` that it is connected to, and some of its `links`, each once."""
+    hashed = originals.select("node", F.xxhash64("scope").alias("scope"), "vector")
+    hashed = materialize(hashed.mapInArrow(hashing.buckets, "node bigint, buckets array<bigint>"))
+    candidates = blocking.find_candidates(hashed.withColumn("weight", F.lit(1)))
+    cores = _cores(candidates, originals, min_cosine)
+    candidates = candidates.join(cores.drop("links").toDF("node", "settled"), "node", "left")
+    seated = blocking.seat_candidates(candidates, BLOCK_VECTORS).join(originals, "node")
+    seated = seated.withColumn("tile", F.concat_ws(" ", "tile", "scope"))
+    compare = partial(_link_tile, min_cosine=min_cosine)
+    return materialize(blocking.in_tiles(seated, compare, cores.columns)).union(cores)
+
+
 def find_similar_vectors(
     rows: DataFrame,
     min_cosine: float,
@@ -125,15 +174,7 @@ def find_similar_vectors(
         by_value.agg(F.min("node").alias("node"), F.count("*").alias("copies"))
     )
 
-    hashing = SignHash.sized_for(count, min_cosine, miss_rate, seed)
-    hashed = originals.select("node", F.xxhash64("scope").alias("scope"), "vector")
-    hashed = materialize(hashed.mapInArrow(hashing.buckets, "node bigint, buckets array<bigint>"))
-    candidates = blocking.find_candidates(hashed.withColumn("weight", F.lit(1)))
-    seats = blocking.seat_candidates(blocking.cut_into_blocks(candidates, BLOCK_VECTORS))
-    seated = seats.join(originals, "node").withColumn("tile", F.concat_ws(" ", "tile", "scope"))
-    compare = partial(_link_tile, min_cosine=min_cosine)
-    found = materialize(blocking.in_tiles(seated, compare, ["node", "root", "links"]))
-
+    found = _links(originals, SignHash.sized_for(count, min_cosine, miss_rate, seed), min_cosine)
     components = connected_components(found.select("node", "root"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = blocking.with_component(originals, "node", components).join(degrees, "node", "left")

@@ -188,13 +188,9 @@ def _able_to_link(candidates: DataFrame, sets: DataFrame, minhash: MinHash) -> D
 
 def _second_seats(candidates: DataFrame) -> DataFrame:
     """Seats for all pairs that share a bucket, but for the pairs within a large component."""
-    is_large = (F.sum("weight") > SECOND_BLOCK_SHINGLES).alias("is_large")
-    sizes = splittable(candidates.groupBy("component").agg(is_large))
-    family = F.when(F.col("is_large"), F.format_string("component %d", "component"))
-    family = family.otherwise(F.col("family").cast("string"))
-    regrouped = materialize(candidates.join(sizes, "component").withColumn("family", family))
-    blocked = blocking.cut_into_blocks(regrouped, SECOND_BLOCK_SHINGLES)
-    return blocking.seat_candidates(blocked, is_settled=F.col("is_large"))
+    settled = F.when(F.sum("weight") > SECOND_BLOCK_SHINGLES, F.col("component")).alias("settled")
+    components = splittable(candidates.groupBy("component").agg(settled))
+    return blocking.seat_candidates(candidates.join(components, "component"), SECOND_BLOCK_SHINGLES)
 
 
 def _components(texts: DataFrame, originals: DataFrame, minhash: MinHash) -> DataFrame:
