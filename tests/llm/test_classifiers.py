@@ -67,7 +67,9 @@ def test_quality_is_learned_from_a_bounded_sample_and_holds_on_new_texts(table,
     assert all(0 <= row.score <= 1 for row in held_out)
 
 
-@pytest.mark.parametrize("labels, low, high", [([], 0.5, 0.5), ([1] * 9, 0.6, 1), ([0] * 9, 0, 0.4)])
+@pytest.mark.parametrize(
+    "labels, low, high", [([], 0.5, 0.5), ([1] * 9, 0.6, 1), ([0] * 9, 0, 0.4)]
+)
 def test_quality_without_one_or_both_classes(table, documents, labels, low, high):
     docs = documents(ODD_TEXTS)
     model = quality.fit_quality(docs, table("doc_id bigint, quality int", enumerate(labels)))

@@ -32,7 +32,8 @@ def test_leaks_are_found_anywhere_and_in_any_case_but_chance_overlap_is_not(tabl
     passages = [question + answer, question, answer, edited, question[5:18], question[:7], ["42"]]
     texts = [f"{prose(rng, 5000)}\n“{', '.join(own).upper()}” {prose(rng, 9)}" for own in passages]
     item = (7, " ".join(question), " ".join(answer))
-    items = table(ITEMS, [item, item, (8, prose(rng, 12), "42"), (9, None, ""), (None, "a b", None)])
+    others = [(8, prose(rng, 12), "42"), (9, None, ""), (None, "a b", None)]
+    items = table(ITEMS, [item, item, *others])
     docs = documents([*texts, None, ""])
 
     flagged = decontamination.flag_contaminated(docs, items).orderBy("doc_id").collect()
