@@ -59,8 +59,8 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema: str, *key: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key)
+    def _table(self, name: str, schema: str, *key: str, parts: int = 0) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, parts)
 
 
 def add_to(table: StoredTable, increments: DataFrame, batch: int) -> None:

@@ -15,6 +15,7 @@ from tastemill.sources.scratch import (
     scratch_scope,
 )
 from tastemill.sources.stored import StoredTable
+from tastemill.streaming.base import add_to
 from tests.support import assert_rows
 
 SCHEMA = "id bigint, text string"
@@ -50,6 +51,20 @@ def test_upserts_keep_the_newest_row_across_compaction(spark, table, tmp_path, m
     assert len(target.superseded()) == 4
 
 
+def test_a_small_batch_reads_and_compacts_only_its_own_part(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "COMPACT_AFTER", 2)
+    schema = "id bigint, amount bigint"
+    target, one = StoredTable(spark, str(tmp_path), schema, ("id",), 8), table(schema, [(7, 1)])
+    add_to(target, table(schema, [(n, n) for n in range(100)]), 0)
+    for batch in (1, 2, 2, 3):
+        add_to(target, one, batch)
+    assert_rows(target.read(), [(n, n + 3 * (n == 7)) for n in range(100)])
+    [part] = {Path(file).parent.name for file in target.rows_of(one, 3).inputFiles()}
+    assert {folder.name for folder in tmp_path.glob("*-full-*/part=*")} == {part}
+    with pytest.raises(ValueError, match="4 parts"):
+        StoredTable(spark, str(tmp_path), schema, ("id",), 4).read()
+
+
 def test_a_missing_table_is_empty_only_if_its_schema_is_known(spark, tmp_path):
     assert StoredTable(spark, str(tmp_path / "none"), SCHEMA).read().count() == 0
     with pytest.raises(FileNotFoundError):
