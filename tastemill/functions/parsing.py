@@ -53,3 +53,12 @@ def parse_date(text: Column) -> Column:
 def parse_time(text: Column) -> Column:
     """A real time written yyyy-MM-dd HH:mm:ss, without a zone."""
     return _cast_if_written(text, _TIME, "timestamp_ntz")
+
+
+# The conversion to each Spark type that a text column can be given.
+PARSERS = {
+    "bigint": parse_integer,
+    "double": parse_decimal,
+    "date": parse_date,
+    "timestamp_ntz": parse_time,
+}

@@ -14,8 +14,8 @@ from tastemill.operators.cooccurrence import VALUE_SUMS, pair_sums
 from tastemill.operators.item_based import correlations_of
 from tastemill.operators.rating_log import pair_totals, rows_per_movie
 from tastemill.operators.rating_matrix import RARE_UP_TO, with_title_totals
-from tastemill.sources.scratch import clears_scratch, materialize
-from tastemill.sources.stored import StoredTable
+from tastemill.sources.scratch import clears_scratch, materialize, materialize_counted
+from tastemill.sources.stored import PARTS, StoredTable
 from tastemill.sources.tables import InputFormat, read_movies, read_ratings
 
 _SUMS = ("n", *VALUE_SUMS)
@@ -28,16 +28,17 @@ class CorrelationStore:
     state as of the batch before, so an interrupted batch can simply be applied again.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rare_up_to: int = RARE_UP_TO):
-        def table(name: str, schema: str) -> StoredTable:
-            return StoredTable(spark, f"{folder}/{name}", schema)
+    def __init__(
+        self, spark: SparkSession, folder: str, rare_up_to: int = RARE_UP_TO, parts: int = PARTS
+    ):
+        def table(name: str, schema: str, parts: int = 0) -> StoredTable:
+            return StoredTable(spark, f"{folder}/{name}", schema, parts=parts)
 
         self.rare_up_to = rare_up_to
         self.movie_rows = table("movie_rows", "movie_id bigint, row_count bigint")
         self.popular = table("popular_movies", "movie_id bigint, title_id bigint, title string")
-        self.totals = table(
-            "pair_totals", "user_id bigint, movie_id bigint, rating_sum double, rating_count bigint"
-        )
+        totals = "user_id bigint, movie_id bigint, rating_sum double, rating_count bigint"
+        self.totals = table("pair_totals", totals, parts)
         value_sums = ", ".join(f"{name} double" for name in VALUE_SUMS)
         self.sums = table("title_sums", f"item_1 string, item_2 string, n bigint, {value_sums}")
         self.correlations = table(
@@ -47,12 +48,8 @@ class CorrelationStore:
 
     def apply(self, batch: int, movies: DataFrame, ratings: DataFrame) -> None:
         """Merge in a batch of ratings under the current catalogue, unless it is in already."""
-        expected = self.correlations.last_number() + 1
-        if batch < expected:
+        if not self.correlations.awaits(batch):
             return
-        if batch > expected:
-            raise ValueError(f"batch {expected} has to be applied before batch {batch}")
-
         popular = self._update_popular(batch, movies, ratings)
         added = self.totals.append(pair_totals(ratings), batch)
         if batch == 0:
@@ -79,16 +76,18 @@ class CorrelationStore:
         return self.popular.replace(popular.select("movie_id", "title_id", "title"), batch)
 
     def _updated_sums(self, batch: int, added: DataFrame, popular: DataFrame) -> DataFrame:
-        earlier, was_popular = self.totals.read(batch - 1), self.popular.read(batch - 1)
-        # A movie that became popular or changed its title touches everybody who ever rated it.
-        moved = materialize(popular.exceptAll(was_popular).union(was_popular.exceptAll(popular)))
-        touched = materialize(
-            added.join(popular, "movie_id", "left_semi")
-            .unionByName(earlier.join(moved, "movie_id", "left_semi"))
-            .select("user_id")
-            .distinct()
+        was_popular = self.popular.read(batch - 1)
+        moved, moves = materialize_counted(
+            popular.exceptAll(was_popular).union(was_popular.exceptAll(popular))
         )
-        theirs = materialize(earlier.join(touched, "user_id", "left_semi"))
+        changed = added.join(popular, "movie_id", "left_semi")
+        if moves:
+            # A movie that became popular or changed its title touches all who ever rated it.
+            earlier = self.totals.read(batch - 1)
+            changed = changed.unionByName(earlier.join(moved, "movie_id", "left_semi"))
+        touched = materialize(changed.select("user_id").distinct())
+        nearby = self.totals.read(batch - 1, near=touched)
+        theirs = materialize(nearby.join(touched, "user_id", "left_semi"))
         taken_back = self._contributions(theirs, was_popular)
         return (
             self.sums.read(batch - 1)
@@ -127,13 +126,15 @@ def refresh_correlations(
     batch: int,
     input_format: InputFormat = "parquet",
     rare_up_to: int = RARE_UP_TO,
+    parts: int = PARTS,
 ) -> Output:
     """Merge a numbered batch of ratings into the stored title correlations; 0 is the first load.
 
-    Keeps `correlations` and the state behind it, and writes `changes` for this batch.
+    Keeps `correlations` and the state behind it, and writes `changes` for this batch. The
+    ratings so far are kept in `parts` parts by user, and a batch reads those of its own users.
     """
-    out, store = Output(spark, output), CorrelationStore(spark, output, rare_up_to)
-    catalogue = read_movies(spark, movies, input_format)
-    store.apply(batch, catalogue, read_ratings(spark, ratings, input_format))
+    out, store = Output(spark, output), CorrelationStore(spark, output, rare_up_to, parts)
+    catalogue = read_movies(spark, movies, input_format, out.quarantine)
+    store.apply(batch, catalogue, read_ratings(spark, ratings, input_format, out.quarantine))
     out.write("changes", store.changes(batch))
     return out

@@ -29,15 +29,15 @@ from tastemill.sources.tables import (
 
 
 def _training_log(
-    spark: SparkSession,
+    out: Output,
     ratings: str,
     input_format: InputFormat,
     movie_ids: Sequence[int] | DataFrame | None,
 ) -> DataFrame:
-    log = read_ratings(spark, ratings, input_format)
+    log = read_ratings(out.spark, ratings, input_format, out.quarantine)
     if movie_ids is None:
         return log
-    return log.join(id_list(spark, "movie_id", movie_ids), "movie_id", "left_semi")
+    return log.join(id_list(out.spark, "movie_id", movie_ids), "movie_id", "left_semi")
 
 
 @clears_scratch
@@ -61,7 +61,7 @@ def evaluate_holdout(
     the rows whose user or movie the training did not see.
     """
     out = Output(spark, output)
-    rows = usable(_training_log(spark, ratings, input_format, movie_ids)).select(
+    rows = usable(_training_log(out, ratings, input_format, movie_ids)).select(
         "user_id", "movie_id", "rating", split_of(seed, test_share).alias("split")
     )
     is_test = F.col("split") == "test"
@@ -98,7 +98,7 @@ def train_model(
     """
     out = Output(spark, output)
     training = Training(rank, passes, regularization, seed, tuple(scale))
-    fit(_training_log(spark, ratings, input_format, movie_ids), training).save(out.table("model"))
+    fit(_training_log(out, ratings, input_format, movie_ids), training).save(out.table("model"))
     return out
 
 
@@ -124,7 +124,7 @@ def tune_and_estimate(
     Writes `grid` with the errors of every combination, the refitted `model`, and `estimates`.
     """
     out = Output(spark, output)
-    log = _training_log(spark, ratings, input_format, movie_ids)
+    log = _training_log(out, ratings, input_format, movie_ids)
     base = Training(rank=rank, seed=seed, scale=tuple(scale))
     grid = tuning.grid_search(log, passes, regularizations, base, folds, choose_by)
     best, error = tuning.best_training(out.write("grid", grid), base)
@@ -135,7 +135,7 @@ def tune_and_estimate(
         "setting": F.lit(best.regularization),
         "cv_rmse": F.lit(error).cast("double"),
     }
-    pairs = read_pair_requests(spark, requests, input_format)
+    pairs = read_pair_requests(spark, requests, input_format, out.quarantine)
     out.write("estimates", model.estimate(pairs).withColumns(choice))
     return out
 
@@ -154,7 +154,7 @@ def estimate_ratings(
     Writes `estimates`.
     """
     out = Output(spark, output)
-    pairs = read_pair_requests(spark, requests, input_format)
+    pairs = read_pair_requests(spark, requests, input_format, out.quarantine)
     out.write("estimates", FactorModel.load(StoredTable(spark, model)).estimate(pairs))
     return out
 
@@ -175,8 +175,8 @@ def recommend_by_factors(
     Writes `recommendations`.
     """
     out = Output(spark, output)
-    catalogue = read_movies(spark, movies, input_format)
-    log = read_ratings(spark, ratings, input_format)
+    catalogue = read_movies(spark, movies, input_format, out.quarantine)
+    log = read_ratings(spark, ratings, input_format, out.quarantine)
     picks = FactorModel.load(StoredTable(spark, model)).top_picks(catalogue, log, count)
     out.write("recommendations", picks)
     return out

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tastemill.jobs.output import Output
 from tastemill.operators.baskets import with_keys
 from tastemill.operators.catalog import last_entries, merge_entries
+from tastemill.operators.descriptions import MIXED_TYPES, convert_columns, link_to_catalog
 from tastemill.sources import csv_files, workbooks
 from tastemill.sources.csv_files import accepted, read_records, rejected
 from tastemill.sources.scratch import clears_scratch, materialize
-from tastemill.sources.tables import InputFormat, read_movies
+from tastemill.sources.tables import InputFormat, read_declared, read_movies
 
 
 @clears_scratch
@@ -60,6 +61,40 @@ def load_descriptions(spark: SparkSession, folder: str, output: str) -> Output:
     return out
 
 
+@clears_scratch
+def load_by_header(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    *,
+    types: str = f"row_no bigint, movie_id bigint, {MIXED_TYPES}",
+) -> Output:
+    """Load CSV files with any number and order of columns, each by its own header.
+
+    Writes `records`, `quarantine` and a `report`. The columns listed in `types` are converted, and
+    all others stay text. A value that fails becomes null and is named in `failed_columns`; only a
+    field count that differs from the header's costs a record.
+    """
+    out = Output(spark, output)
+    records = csv_files.read_by_header(spark, folder)
+    loaded = out.write("records", convert_columns(accepted(records), types))
+    misshapen = out.write("quarantine", rejected(records.select(*csv_files.BOOKKEEPING)))
+    out.report(records=loaded.count(), quarantined=misshapen.count())
+    return out
+
+
+@clears_scratch
+def link_descriptions(spark: SparkSession, movies: str, descriptions: str, output: str) -> Output:
+    """Link each catalogue movie to its description by name and year, without trusting any id.
+
+    Writes `links`, one row per movie. Both inputs are Parquet.
+    """
+    out = Output(spark, output)
+    metadata = read_declared(spark, "movie_metadata", descriptions)
+    out.write("links", link_to_catalog(read_movies(spark, movies, "parquet"), metadata))
+    return out
+
+
 @clears_scratch
 def merge_catalog(
     spark: SparkSession,
@@ -75,8 +110,10 @@ def merge_catalog(
     """
     out = Output(spark, output)
     records = read_records(spark, folder, csv_files.MOVIE_FIELDS, required=("movie_id", "title"))
-    is_stored = out.table("catalog").exists()
-    current = out["catalog"] if is_stored else read_movies(spark, movies, input_format)
+    if out.table("catalog").exists():
+        current = out["catalog"]
+    else:
+        current = read_movies(spark, movies, input_format, out.quarantine)
     out.write("quarantine", rejected(records))
     changes = out.write("changes", merge_entries(current, last_entries(accepted(records))))
     out.write("catalog", changes.drop("change"))

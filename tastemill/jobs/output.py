@@ -17,11 +17,17 @@ logger = logging.getLogger("tastemill")
 
 @dataclass
 class Output:
-    """A folder of named `StoredTable`s. `output["name"]` reads one."""
+    """A folder of named `StoredTable`s. `output["name"]` reads one.
+
+    `paths` names the plain Parquet folder of each table written, for any other reader, and
+    `quarantined` counts the faulty records of each CSV input.
+    """
 
     spark: SparkSession
     folder: str
     written: dict[str, DataFrame] = field(default_factory=dict)
+    paths: dict[str, str] = field(default_factory=dict)
+    quarantined: dict[str, int] = field(default_factory=dict)
     figures: dict[str, Any] = field(default_factory=dict)
 
     def table(self, name: str) -> StoredTable:
@@ -31,9 +37,16 @@ class Output:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table with `rows`, and return them as stored."""
         self.written[name] = self.table(name).replace(rows)
-        logger.info("wrote %s", self.table(name).path)
+        [self.paths[name]] = self.table(name).folders()
+        logger.info("wrote %s to %s", name, self.paths[name])
         return self.written[name]
 
+    def quarantine(self, name: str, records: DataFrame) -> None:
+        """Keep the faulty records of the input called `name` as the table `quarantine_<name>`."""
+        self.quarantined[name] = self.write(f"quarantine_{name}", records).count()
+        if self.quarantined[name]:
+            logger.warning("%d records of %s are faulty", self.quarantined[name], name)
+
     def report(self, **figures: Any) -> None:
         """Log the figures of this run, and keep them as the one-row table `report`."""
         self.figures = figures

@@ -31,8 +31,8 @@ def profile_ratings(
     and `shapes` with the rows, users and titles at each stage up to the matrix.
     """
     out = Output(spark, output)
-    catalogue = read_movies(spark, movies, input_format)
-    log = read_ratings(spark, ratings, input_format)
+    catalogue = read_movies(spark, movies, input_format, out.quarantine)
+    log = read_ratings(spark, ratings, input_format, out.quarantine)
     out.write("quality", quality_report(log, catalogue, tuple(scale)))
     out.write("columns", profile_columns({"ratings": log, "movies": catalogue}))
     out.write("shapes", stage_shapes(catalogue, log, rare_up_to))

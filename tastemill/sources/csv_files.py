@@ -1,16 +1,15 @@
 """Headed CSV files as typed records, each with its position and what is wrong with it.
 
-Spark's reader splits the files into text fields; typing happens afterwards, so that one bad value
-does not cost its whole record and a wrong field count can be told from a wrong value.
+Typing happens after the records are split into text fields, so that one bad value does not cost its
+whole record and a wrong field count can be told from a wrong value.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tastemill.functions.parsing import (
     null_if_missing,
@@ -19,8 +18,7 @@ from tastemill.functions.parsing import (
     parse_id,
     parse_time,
 )
-from tastemill.operators.ranking import running_total
-from tastemill.sources.landing import landed_name
+from tastemill.sources.csv_records import scan_lines, split_records
 from tastemill.sources.scratch import materialize
 
 # A file's fields in order, each with its conversion; None keeps the text.
@@ -53,139 +51,89 @@ BAD_SHAPE = "bad_shape"
 BAD_VALUE = "bad_value"
 MISSING_VALUE = "missing_value"
 
-# Larger files are cut at line ends and read by many tasks.
-SPLIT_ABOVE_BYTES = 64 << 20
+# The most column names that the headers of one load may hold between them.
+MAX_COLUMNS = 2000
 
-_MISSHAPEN = "_misshapen"
+# Where a record is from, and what is wrong with it.
+BOOKKEEPING = ("file_name", "record_no", "status", "record")
 
-# A whole field in quotes, within which quotes are doubled.
-_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"(?=,|\r?\z)'
 
-# With line ends fixed to LF, the reader leaves line breaks inside quotes as they are and copes
-# with mixed endings. The CR of a CRLF then stays on an unquoted last field and is removed below.
-_DIALECT = {"escape": '"', "lineSep": "\n", "columnNameOfCorruptRecord": _MISSHAPEN}
-
-
-def header_of(spark: SparkSession, path: str) -> list[str]:
-    """The column names in the header of one of the files."""
-    names = spark.read.options(header=True, multiLine=True, **_DIALECT).csv(path).columns
-    return [name.removesuffix("\r") for name in names]
-
-
-def _text_schema(layout: Layout) -> str:
-    return ", ".join(f"{name} string" for name in (*layout, _MISSHAPEN))
-
-
-def _with_origin(rows: DataFrame) -> DataFrame:
-    """Add the `_file` a row is from, its `_file_size`, and the offset of the `_piece` read."""
-    origin = {"_file": "file_path", "_file_size": "file_size", "_piece": "file_block_start"}
-    return rows.withColumns({name: F.col("_metadata")[field] for name, field in origin.items()})
-
-
-def scan_fields(reader: DataFrameReader | DataStreamReader, path: str, layout: Layout) -> DataFrame:
-    """The files' records, headers included, as text fields. Works for batches and streams."""
-    fields = reader.schema(_text_schema(layout)).options(multiLine=True, **_DIALECT).csv(path)
-    first, second, *_ = layout
-    is_blank = F.col(first).eqNullSafe("\r") & F.isnull(second) & F.isnotnull(_MISSHAPEN)
-    return _with_origin(fields).where(~is_blank)
-
-
-def _join_spanning_lines(lines: DataFrame) -> tuple[DataFrame, list[str]]:
-    """The lines joined into records, in file order, and the files for which that went wrong.
-
-    The lines that `_flip` alternately begin and end a record of several lines, so counting them
-    tells every line where it belongs. A stray quote in such a line makes the count meaningless.
-    """
-    numbered = lines.withColumn("_line", F.monotonically_increasing_id())
-    counted = running_total(numbered, ["_file"], ["_piece", "_line"], "_flip", "_flips")
-    starts_inside, ends_inside = F.expr("(_flips - _flip) % 2 = 1"), F.expr("_flips % 2 = 1")
-    spanning = materialize(counted.where(starts_inside | ends_inside))
-
-    closed = F.concat_ws("", F.when(starts_inside, '"'), "value", F.when(ends_inside, '"'))
-    strays = spanning.where(F.regexp_replace(closed, _QUOTED_FIELD, "").contains('"'))
-    # Only the exceptions are named: a part of the file list that Spark has drawn up already.
-    failed = [file for (file,) in strays.select("_file").distinct().collect()]
-
-    parts = F.sort_array(F.collect_list(F.struct("_piece", "_line", "value")))
-    joined = spanning.groupBy("_file", "_file_size", F.ceil(F.col("_flips") / 2)).agg(
-        parts[0]["_piece"].alias("_piece"),
-        parts[0]["_line"].alias("_line"),
-        F.array_join(parts["value"], "\n").alias("value"),
-    )
-    columns = ["_file", "_file_size", "_piece", "_line", "value"]
-    single = counted.where(~starts_inside & ~ends_inside)
-    records = single.select(columns).union(joined.select(columns)).repartition("_file", "_piece")
-    return records.sortWithinPartitions("_file", "_piece", "_line"), failed
-
-
-def _scan_in_pieces(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """`scan_fields`, but a large file is cut at line ends unless stray quotes hide its records."""
-    whole = scan_fields(spark.read, path, layout)
-    is_large = F.col("_file_size") > SPLIT_ABOVE_BYTES
-    lines = _with_origin(spark.read.text(path, lineSep="\n")).where(is_large)
-    if lines.isEmpty():
-        return whole
-    records, uncut = lines.withColumn("_flip", F.regexp_count("value", F.lit('"')) % 2), []
-    if not records.where("_flip = 1").isEmpty():
-        records, uncut = _join_spanning_lines(records)
-    is_cut = is_large & ~F.col("_file").isin(uncut)
-    fields = F.inline(F.array(F.from_csv("value", _text_schema(layout), _DIALECT)))
-    pieces = records.where(is_cut & ~F.col("value").isin("", "\r"))
-    return whole.where(~is_cut).unionByName(pieces.select(fields, "_file", "_file_size", "_piece"))
-
-
-def _numbered_records(fields: DataFrame) -> DataFrame:
-    """Number each file's records from 1, and drop its header."""
-    # A piece of a file is read front to back by one task, so its serial numbers are consecutive.
-    records = materialize(fields.withColumn("_serial", F.monotonically_increasing_id()))
-    so_far = F.sum("_records").over(Window.partitionBy("_file").orderBy("_piece"))
-    pieces = (
-        records.groupBy("_file", "_piece")
-        .agg(F.min("_serial").alias("_first"), F.count("*").alias("_records"))
-        .withColumn("_shift", so_far - F.col("_records") - F.col("_first"))
-        .withColumn("file_name", landed_name(F.col("_file")))
-    )
-    return (
-        records.join(materialize(pieces), ["_file", "_piece"])
-        .withColumn("record_no", F.col("_serial") + F.col("_shift"))
-        .where(F.col("record_no") > 0)
+def _as_loaded(records: DataFrame, values: Mapping[str, Column], problem: Column) -> DataFrame:
+    return records.select(
+        "file_name",
+        "record_no",
+        *(value.alias(name) for name, value in values.items()),
+        problem.otherwise(OK).alias("status"),
+        F.when(problem.isNotNull(), F.col("record")).alias("record"),
     )
 
 
-def type_records(fields: DataFrame, layout: Layout, required: tuple[str, ...] = ()) -> DataFrame:
-    """Turn `scan_fields` rows into `file_name`, `record_no`, the values, `status` and `record`.
+def type_records(lines: DataFrame, layout: Layout, required: tuple[str, ...] = ()) -> DataFrame:
+    """Turn `scan_lines` rows into `file_name`, `record_no`, the values, `status` and `record`.
 
     `status` is `bad_shape` for a wrong field count (all values are then null), `bad_value` if a
     field fails its type (only that value is null), `missing_value` if a required field is empty,
     and otherwise `ok`. `record` shows the text of a record that is not ok.
     """
-    *_, last = layout
-    well_shaped = F.isnull(_MISSHAPEN)
-    raw = {name: F.col(name) for name in layout} | {last: F.regexp_replace(last, r"\r\z", "")}
-    texts = {name: F.when(well_shaped, null_if_missing(text)) for name, text in raw.items()}
+    well_shaped = F.array_size("fields").eqNullSafe(len(layout))
+    texts = {
+        name: F.when(well_shaped, null_if_missing(F.get("fields", at)))
+        for at, name in enumerate(layout)
+    }
     typed = {name: parse(texts[name]) if parse else texts[name] for name, parse in layout.items()}
-
-    status = F.when(~well_shaped, BAD_SHAPE)
+    problem = F.when(~well_shaped, BAD_SHAPE)
     for name in filter(layout.get, layout):
-        status = status.when(texts[name].isNotNull() & typed[name].isNull(), BAD_VALUE)
+        problem = problem.when(texts[name].isNotNull() & typed[name].isNull(), BAD_VALUE)
     for name in required:
-        status = status.when(texts[name].isNull(), MISSING_VALUE)
-    as_written = F.coalesce(_MISSHAPEN, F.to_csv(F.struct(*raw.values()), {"escape": '"'}))
-
-    return _numbered_records(fields).select(
-        "file_name",
-        "record_no",
-        *(value.alias(name) for name, value in typed.items()),
-        status.otherwise(OK).alias("status"),
-        F.when(status.isNotNull(), as_written).alias("record"),
-    )
+        problem = problem.when(texts[name].isNull(), MISSING_VALUE)
+    return _as_loaded(split_records(lines).where(F.col("record_no") > 0), typed, problem)
 
 
 def read_records(
     spark: SparkSession, path: str, layout: Layout, required: tuple[str, ...] = ()
 ) -> DataFrame:
     """The typed records of a file, a folder or a pattern; see `type_records`."""
-    return type_records(_scan_in_pieces(spark, path, layout), layout, required)
+    return type_records(scan_lines(spark.read, path), layout, required)
+
+
+def _all_names(headers: DataFrame) -> list[str]:
+    """The names in any header, in the order in which the files bring them up."""
+    named = headers.select("file", F.posexplode("header").alias("place", "name"))
+    firsts = named.groupBy("name").agg(F.min(F.struct("file", "place")).alias("first"))
+    names = [row["name"] for row in firsts.orderBy("first").take(MAX_COLUMNS + 1)]
+    if len(names) > MAX_COLUMNS:
+        raise ValueError(f"the headers name more than {MAX_COLUMNS} columns")
+    if len({name.lower() for name in (*names, *BOOKKEEPING)}) < len(names) + len(BOOKKEEPING):
+        raise ValueError(f"in any case, column names must differ, also from {BOOKKEEPING}")
+    return names
+
+
+def read_by_header(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
+    """Like `read_records`, but as text, and with each file's fields placed by its own header.
+
+    Every file must have the columns `names`. Without them, all columns of all files are read, and
+    are null where a file lacks them. Of a name that a header repeats, the first counts.
+    """
+    records = split_records(scan_lines(spark.read, path))
+    headers = materialize(
+        records.where(F.col("record_no") == 0)
+        .groupBy("file")
+        .agg(F.any_value("fields").alias("header"))
+    )
+    lacking = F.array_except(F.lit(list(names or ())), "header")
+    if unfit := headers.where(F.isnull("header") | (F.size(lacking) > 0)).first():
+        raise ValueError(f"the header of {unfit.file} is unreadable or lacks one of {names or []}")
+
+    well_shaped = F.array_size("fields").eqNullSafe(F.size("header"))
+    names = names or _all_names(headers)
+    places = F.transform(F.lit(list(names)), lambda name: F.array_position("header", name) - 1)
+    headers = headers.withColumn("places", places.cast("array<int>"))
+    texts = {
+        name: F.when(well_shaped, null_if_missing(F.get("fields", F.col("places")[at])))
+        for at, name in enumerate(names)
+    }
+    body = records.where(F.col("record_no") > 0).join(headers, "file")
+    return _as_loaded(body, texts, F.when(~well_shaped, BAD_SHAPE))
 
 
 def accepted(records: DataFrame) -> DataFrame:

@@ -3,11 +3,16 @@
 A source is Parquet files, headed CSV files, or a table that Spark knows by name. Where Parquet is
 expected, the folder of a table that a loading job stored will do too. All work starts at one of
 these readers, so they are where a session that was built elsewhere gets `tuned`.
+
+No faulty CSV record goes unnoticed: whether a reader drops it or keeps what could be read, it hands
+the record to a `quarantine`. A job stores them with its output; by default they are counted in the
+log.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Callable, Iterable
 from typing import Literal
 
 import pyarrow as pa
@@ -26,6 +31,9 @@ from tastemill.sources.stored import StoredTable
 
 InputFormat = Literal["parquet", "csv", "table"]
 
+# Takes the name of an input and its `csv_files.rejected` records.
+Quarantine = Callable[[str, DataFrame], None]
+
 # A batch of a stream takes about this much input for each task of a shuffle.
 BATCH_BYTES_PER_TASK = 128 << 20
 
@@ -51,6 +59,14 @@ SCHEMAS = {
     "stop_words": "word string",
 }
 
+# The fields of a table's CSV files, and those without which a record is of no use.
+_CSV_LAYOUTS = {
+    "ratings": (csv_files.RATING_FIELDS, ("movie_id",)),
+    "movies": (csv_files.MOVIE_FIELDS, ("movie_id", "title")),
+    "service_purchases": (csv_files.PURCHASE_FIELDS, ()),
+    "pair_requests": (csv_files.REQUEST_FIELDS, ("request_id",)),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table called `name`."""
@@ -110,73 +126,114 @@ def text_list(spark: SparkSession, name: str, texts: Iterable[str] | DataFrame)
     return _one_column(spark, name, texts, pa.string())
 
 
+def _log_faults(name: str, records: DataFrame) -> None:
+    if count := records.count():
+        logging.getLogger("tastemill").warning("%d records of %s are faulty", count, name)
+
+
+def _stored(spark: SparkSession, source: str, input_format: InputFormat) -> DataFrame | None:
+    """The table that a loading job has stored at `source`, if that is what it is."""
+    table = StoredTable(tuned(spark), source)
+    return table.read() if input_format == "parquet" and table.exists() else None
+
+
 def _records(
-    spark: SparkSession, source: str, input_format: InputFormat, layout: csv_files.Layout
+    spark: SparkSession, name: str, source: str, input_format: InputFormat, quarantine: Quarantine
 ) -> DataFrame | None:
     """The typed records of CSV files or of a stored table; None for any other source."""
+    layout, required = _CSV_LAYOUTS[name]
     if input_format == "csv":
-        return csv_files.read_records(tuned(spark), source, layout)
-    stored = StoredTable(spark, source)
-    return stored.read() if input_format == "parquet" and stored.exists() else None
-
-
-def read_ratings(spark: SparkSession, source: str, input_format: InputFormat) -> DataFrame:
+        records = csv_files.read_records(tuned(spark), source, layout, required)
+        quarantine(name, csv_files.rejected(records))
+    elif (records := _stored(spark, source, input_format)) is None:
+        return None
+    return records.dropna(subset=required) if required else records
+
+
+def read_ratings(
+    spark: SparkSession,
+    source: str,
+    input_format: InputFormat,
+    quarantine: Quarantine = _log_faults,
+) -> DataFrame:
     """The rating log. CSV values that fail their type are null; a record must name a movie."""
-    records = _records(spark, source, input_format, csv_files.RATING_FIELDS)
+    records = _records(spark, "ratings", source, input_format, quarantine)
     if records is None:
         return read_declared(spark, "ratings", source, input_format)
-    return records.select(*csv_files.RATING_FIELDS).dropna(subset="movie_id")
+    return records.select(*csv_files.RATING_FIELDS)
 
 
-def read_pair_requests(spark: SparkSession, source: str, input_format: InputFormat) -> DataFrame:
+def read_pair_requests(
+    spark: SparkSession,
+    source: str,
+    input_format: InputFormat,
+    quarantine: Quarantine = _log_faults,
+) -> DataFrame:
     """The user-movie pairs to estimate. A CSV record must have a request id."""
-    records = _records(spark, source, input_format, csv_files.REQUEST_FIELDS)
+    records = _records(spark, "pair_requests", source, input_format, quarantine)
     if records is None:
         return read_declared(spark, "pair_requests", source, input_format)
-    return records.select(*csv_files.REQUEST_FIELDS).dropna(subset="request_id")
+    return records.select(*csv_files.REQUEST_FIELDS)
 
 
-def read_movies(spark: SparkSession, source: str, input_format: InputFormat) -> DataFrame:
+def read_movies(
+    spark: SparkSession,
+    source: str,
+    input_format: InputFormat,
+    quarantine: Quarantine = _log_faults,
+) -> DataFrame:
     """The catalogue. Of several CSV records for one movie, the last valid one counts."""
-    records = _records(spark, source, input_format, csv_files.MOVIE_FIELDS)
+    records = _records(spark, "movies", source, input_format, quarantine)
     if records is None:
         return read_declared(spark, "movies", source, input_format)
-    valid = records.dropna(subset=["movie_id", "title"])
-    return last_entries(valid) if input_format == "csv" else valid.select(*csv_files.MOVIE_FIELDS)
+    latest = last_entries(records) if input_format == "csv" else records
+    return latest.select(*csv_files.MOVIE_FIELDS)
 
 
-def read_purchases(spark: SparkSession, source: str, input_format: InputFormat) -> DataFrame:
+def read_purchases(
+    spark: SparkSession,
+    source: str,
+    input_format: InputFormat,
+    quarantine: Quarantine = _log_faults,
+) -> DataFrame:
     """The raw purchase log. Every CSV record stays, with nulls for what could not be read."""
-    records = _records(spark, source, input_format, csv_files.PURCHASE_FIELDS)
+    records = _records(spark, "service_purchases", source, input_format, quarantine)
     if records is None:
         return read_declared(spark, "service_purchases", source, input_format)
     create_date = F.col("created_at").cast("string").alias("create_date")
     return records.select("user_id", "service_id", "category_id", create_date)
 
 
-def _description_layout(spark: SparkSession, source: str) -> csv_files.Layout:
-    names = {"id": "movie_id", "title": "title", "overview": "overview"}
-    header = csv_files.header_of(spark, source)
-    if absent := names.keys() - set(header):
-        raise ValueError(f"the header of {source} lacks {sorted(absent)}")
-    texts = {names.get(name, f"other_{at}"): None for at, name in enumerate(header)}
-    return texts | {"movie_id": parse_id}
-
+def read_description_files(
+    spark: SparkSession, source: str, quarantine: Quarantine = _log_faults
+) -> DataFrame:
+    """`file_name`, `record_no`, `movie_id`, `title` and `overview` of the well-shaped records.
 
-def read_descriptions(spark: SparkSession, source: str, input_format: InputFormat) -> DataFrame:
+    Each file is read by its own header, which may hold any columns besides `id`, `title` and
+    `overview`, in any order.
+    """
+    records = csv_files.read_by_header(tuned(spark), source, ["id", "title", "overview"])
+    quarantine("movie_metadata", csv_files.rejected(records))
+    return csv_files.accepted(records).select(
+        "file_name", "record_no", parse_id(F.col("id")).alias("movie_id"), "title", "overview"
+    )
+
+
+def read_descriptions(
+    spark: SparkSession,
+    source: str,
+    input_format: InputFormat,
+    quarantine: Quarantine = _log_faults,
+) -> DataFrame:
     """Descriptions as `row_no`, `movie_id`, `title` and `overview`.
 
-    CSV files may hold any columns besides `id`, `title` and `overview`, as long as they all share
-    one header. Their records are numbered by file name, then by position in the file.
+    Records of files that bring no `row_no` are numbered by file name, then by position in the file.
     """
     columns, file_order = ["movie_id", "title", "overview"], ["file_name", "record_no"]
-    is_csv = input_format == "csv"
-    layout = _description_layout(spark, source) if is_csv else {}
-    records = _records(spark, source, input_format, layout)
-    if records is None:
-        metadata = read_declared(spark, "movie_metadata", source, input_format)
-        return metadata.select("row_no", *columns)
-    if is_csv:
-        records = records.where(F.col("status") != csv_files.BAD_SHAPE)
-    numbered = rank_rows(records.select(*file_order, *columns), [], file_order, "row_no")
-    return numbered.select("row_no", *columns)
+    if input_format == "csv":
+        records = read_description_files(spark, source, quarantine)
+    elif (records := _stored(spark, source, input_format)) is None:
+        records = read_declared(spark, "movie_metadata", source, input_format)
+    if "row_no" not in records.columns:
+        records = rank_rows(records.select(*file_order, *columns), [], file_order, "row_no")
+    return records.select("row_no", *columns)

@@ -10,6 +10,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -38,6 +39,17 @@ UNREADABLE = "unreadable"
 EPOCH_1900 = datetime(1899, 12, 30)
 EPOCH_1904 = datetime(1904, 1, 1)
 
+# What a broken, cut-off, encrypted or oddly compressed archive raises, or bad XML inside it.
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    EOFError,
+    RuntimeError,
+    ElementTree.ParseError,
+    LookupError,
+    ValueError,
+)
+
 _BATCH_ROWS = 10_000
 _ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 
@@ -134,7 +146,7 @@ def _workbook_rows(name: str, content: bytes, sheet: str, columns: pa.Schema) ->
         with zipfile.ZipFile(io.BytesIO(content)) as book:
             for row in _sheet_rows(book, sheet, columns):
                 yield {"workbook": name, **row}
-    except (zipfile.BadZipFile, ElementTree.ParseError, LookupError):
+    except _DAMAGE:
         yield {"workbook": name, "problem": UNREADABLE}
 
 

@@ -11,8 +11,9 @@ from tastemill.operators.rating_log import favorite_ratings, rows_per_movie, usa
 from tastemill.operators.rating_matrix import RARE_UP_TO, title_totals
 from tastemill.operators.skew import splittable
 from tastemill.sources import csv_files
+from tastemill.sources.csv_records import scan_lines
 from tastemill.sources.scratch import materialize
-from tastemill.sources.stored import StoredTable
+from tastemill.sources.stored import PARTS, StoredTable
 from tastemill.sources.tables import SCHEMAS, stream_reader
 from tastemill.streaming.base import StreamJob, add_to
 
@@ -31,8 +32,7 @@ class RatingFiles(StreamJob):
 
     def watch(self, landing: str, files_per_batch: int | None = None) -> DataFrame:
         """The stream of files that land in a folder, in the form this job takes."""
-        reader = stream_reader(self.spark, files_per_batch)
-        return csv_files.scan_fields(reader, landing, csv_files.RATING_FIELDS)
+        return scan_lines(stream_reader(self.spark, files_per_batch), landing)
 
     def _store(self, changes: DataFrame, batch: int) -> None:
         records = csv_files.type_records(changes, csv_files.RATING_FIELDS)
@@ -105,22 +105,29 @@ class RatingCells(StreamJob):
 
     Sums are kept for rare titles too, so a title that passes the cut brings all its earlier
     ratings along. There are nearly as many cells as ratings, so they live in the stored table
-    alone rather than a second time in Spark's state store.
+    alone rather than a second time in Spark's state store. That table is kept in `parts` parts by
+    user, and a batch reads and compacts only those of its own users.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, movies: DataFrame, rare_up_to: int = RARE_UP_TO
+        self,
+        spark: SparkSession,
+        folder: str,
+        movies: DataFrame,
+        rare_up_to: int = RARE_UP_TO,
+        parts: int = PARTS,
     ):
         super().__init__(spark, folder)
         self.movies, self.rare_up_to = movies.select("movie_id", "title"), rare_up_to
         schema = "user_id bigint, title string, rating_sum double, rating_count bigint"
-        self.cells = self._table("cells", schema, "user_id", "title")
+        self.cells = self._table("cells", schema, "user_id", "title", parts=parts)
         self.movie_rows = self._table("movie_rows", "movie_id bigint, row_count bigint", "movie_id")
 
     def _changes(self, stream: DataFrame) -> DataFrame:
         return stream.select("user_id", "movie_id", "rating")
 
     def _store(self, changes: DataFrame, batch: int) -> None:
+        changes = materialize(changes)
         sums = (
             usable(changes)
             .join(self.movies, "movie_id")

@@ -10,9 +10,11 @@ from itertools import cycle
 import pytest
 
 from tastemill.jobs import loading
+from tastemill.jobs.output import Output
 from tastemill.sources import csv_files
+from tastemill.sources.csv_records import scan_lines
 from tastemill.sources.landing import land_files
-from tastemill.sources.tables import read_descriptions
+from tastemill.sources.tables import read_descriptions, read_ratings
 from tests.support import assert_rows
 
 TIME = "2023-03-12 02:30:00"
@@ -29,7 +31,7 @@ def folder_of(tmp_path, **files):
 
 def test_any_text_survives_landing_and_reading_under_any_file_name(spark, table, tmp_path):
     rng = random.Random(1)
-    pieces = [*"a ,\"\n\\#\t'", "\r\n", "\n\n", "é東", "NA", "long " * 900]
+    pieces = [*"a ,\"\n\r\\#\t'", "\r\n", "\n\n", "é東", "NA", "long " * 900]
     names = ["plain.csv", "_hidden", ".dot.csv", "a b+c%41.csv", "x/../y:z.gz", "[é]*.csv"]
     files, expected = [], []
     for name in names:
@@ -56,8 +58,7 @@ def test_any_text_survives_landing_and_reading_under_any_file_name(spark, table,
 
 
 @pytest.fixture
-def small_pieces(spark, monkeypatch):
-    monkeypatch.setattr(csv_files, "SPLIT_ABOVE_BYTES", 100)
+def small_pieces(spark):
     spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
     yield
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
@@ -79,6 +80,7 @@ SPANNING_RECORDS = [
     '"' + "longer than a piece\n" * 50 + '",,\n',
     '"too\nshort"\n',
 ]
+STRAY_QUOTES = ['1,a 5" disk,3\n', '12" x,"first\nsecond",7" y\n', '"a"b"",c"d","\r"\n']
 
 
 def long_file(odd_records):
@@ -86,31 +88,42 @@ def long_file(odd_records):
     return "a,b,c\n" + "".join(numbered) * 3
 
 
-def files_read_in_pieces(spark, folder):
-    """Their names, after checking that the records equal those of reading each file whole."""
-    layout = dict.fromkeys("abc")
-    whole = csv_files.type_records(csv_files.scan_fields(spark.read, folder, layout), layout)
-    fields = csv_files._scan_in_pieces(spark, folder, layout)
-    records = csv_files.type_records(fields, layout)
-    assert_rows(records.drop("record"), whole.drop("record").collect())
-    return {row["_file"].rpartition("/")[2] for row in fields.where("_piece > 0").collect()}
+def garbled_file(seed):
+    """Quotes and line ends anywhere. The ending closes a quote if one is open."""
+    pieces = random.Random(seed).choices([*'aa,,,"\n', '""', "\r\n"], k=3000)
+    return "a,b,c\n" + "".join(pieces) + 'x"\n'
 
 
-def test_large_files_are_read_in_pieces(spark, tmp_path, small_pieces):
-    folder = folder_of(tmp_path, plain=long_file(ODD_LINES), small="a,b,c\n1,2,3")
-    assert files_read_in_pieces(spark, folder) == {"plain.csv"}
+@pytest.mark.parametrize("in_pieces", [False, True])
+def test_records_equal_those_of_a_plain_reader_however_files_are_cut(
+    spark, tmp_path, request, many_partitions, in_pieces
+):
+    if in_pieces:
+        request.getfixturevalue("small_pieces")
+    files = {
+        "plain": long_file(ODD_LINES),
+        "spanning": long_file(ODD_LINES + SPANNING_RECORDS) + '1,"no final\nline end",3',
+        "stray": long_file(ODD_LINES + STRAY_QUOTES),
+        **{f"garbled{seed}": garbled_file(seed) for seed in range(3)},
+    }
+    expected = []
+    for name, content in files.items():
+        _, *rows = filter(None, csv.reader(io.StringIO(content, newline="")))
+        for record_no, fields in enumerate(rows, 1):
+            values = [None if field in ("", "NA") else field for field in fields]
+            loaded = (*values, "ok") if len(fields) == 3 else (None, None, None, "bad_shape")
+            expected.append((f"{name}.csv", record_no, *loaded))
+    folder = folder_of(tmp_path, **files)
+    assert scan_lines(spark.read, folder).where("piece > 0").isEmpty() != in_pieces
+    records = csv_files.read_records(spark, folder, dict.fromkeys("abc"))
+    assert_rows(records.drop("record"), expected)
 
 
-def test_records_may_span_lines_and_pieces_but_stray_quotes_keep_a_file_whole(
-    spark, tmp_path, small_pieces, many_partitions
-):
-    folder = folder_of(
-        tmp_path,
-        plain=long_file(ODD_LINES),
-        spanning=long_file(ODD_LINES + SPANNING_RECORDS) + '1,"no final\nline end",3',
-        stray=long_file([*ODD_LINES, '1,a 5" disk,3\n']),
-    )
-    assert files_read_in_pieces(spark, folder) == {"plain.csv", "spanning.csv"}
+def test_the_lines_after_an_unclosed_quote_are_quarantined_one_by_one(spark, tmp_path):
+    folder = folder_of(tmp_path, a='a,b\n1,"x\r"\r\n2,"open\n3,y\n', b="a,b\n4,z\n")
+    records = csv_files.read_records(spark, folder, dict.fromkeys("ab")).drop("file_name", "a")
+    faulty = [(2, None, "bad_shape", line) for line in ('2,"open', "3,y")]
+    assert_rows(records, [(1, "x\r", "ok", None), *faulty, (1, "z", "ok", None)])
 
 
 def test_rating_records_are_loaded_or_quarantined_and_a_rerun_adds_nothing(spark, tmp_path):
@@ -155,13 +168,36 @@ def test_descriptions_keep_records_with_bad_values_and_their_positions(spark, tm
     assert_rows(out["quarantine"].select("record_no", "record"), [(1, "1,short")])
 
 
-def test_descriptions_are_found_by_header_among_other_columns(spark, tmp_path):
-    header = "adult,overview,id,budget,title\r\n"
-    folder = folder_of(
-        tmp_path, b=header + "no,third,x,0,C\r\n", a=header + 'no,"a\nb",5,0,A\r\nno,,6,0,B'
-    )
+def test_descriptions_are_found_by_the_header_of_their_own_file(spark, tmp_path):
+    first = 'adult,overview,id,budget,title\r\nno,"a\nb",5,0,A\r\nno,,6,0,B\r\ncut,short'
+    folder, out = folder_of(tmp_path, a=first, b="id,title,overview\nx,C,third\n"), tmp_path / "out"
+    output = Output(spark, str(out))
     expected = [(1, 5, "A", "a\nb"), (2, 6, "B", None), (3, None, "C", "third")]
-    assert_rows(read_descriptions(spark, folder, "csv"), expected)
+    assert_rows(read_descriptions(spark, folder, "csv", output.quarantine), expected)
+    assert output.quarantined == {"movie_metadata": 1}
+    assert_rows(output["quarantine_movie_metadata"].select("record"), [("cut,short",)])
+    with pytest.raises(ValueError, match="c.csv"):
+        read_descriptions(spark, folder_of(tmp_path, c="id,title\n1,D\n"), "csv")
+
+
+def test_a_reader_hands_over_every_faulty_record(spark, tmp_path):
+    folder = folder_of(tmp_path, a=f"u,m,r,t\n1,2,4,{TIME}\n1,,4,\n1,3,good,\n1\n")
+    output = Output(spark, str(tmp_path / "out"))
+    log = read_ratings(spark, folder, "csv", output.quarantine)
+    assert_rows(log, [(1, 2, 4, AT), (1, 3, None, None)])
+    faults = spark.read.parquet(output.paths["quarantine_ratings"]).select("record_no", "reason")
+    assert_rows(faults, [(2, "missing_value"), (3, "bad_value"), (4, "bad_shape")])
+
+
+def test_files_with_any_columns_load_into_one_typed_table(spark, tmp_path):
+    folder = folder_of(tmp_path, a="n,a.b,day\n 7 ,x,soon\n1,2\n", b="more,n\nNA,1.5\ny,NA\n")
+    for _ in range(2):
+        out = loading.load_by_header(spark, folder, str(tmp_path / "o"), types="n bigint, day date")
+    loaded = spark.read.parquet(out.paths["records"]).drop("file_name", "record_no")
+    assert loaded.columns == ["n", "a.b", "day", "more", "failed_columns"]
+    expected = [(7, "x", None, None, "day"), (*[None] * 4, "n"), (None, None, None, "y", "")]
+    assert_rows(loaded, expected)
+    assert out.figures == {"records": 3, "quarantined": 1}
 
 
 def test_catalog_takes_the_last_valid_record_and_a_rerun_changes_nothing(spark, table, tmp_path):
@@ -190,7 +226,7 @@ def write_workbook(path, sheets, shared=(), properties=""):
     links = "".join(
         f'<Relationship Id="r{n}" Target="{target}"/>' for n, target in enumerate(targets)
     )
-    with zipfile.ZipFile(path, "w") as book:
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as book:
         book.writestr(
             "xl/workbook.xml",
             f"<workbook {spaces}>{properties}<sheets>{entries}</sheets></workbook>",
@@ -219,6 +255,11 @@ def test_one_sheet_is_loaded_from_all_workbooks_and_the_others_are_reported(spar
     write_workbook(folder / "b.xlsx", {"Wanted": day_one}, properties='<workbookPr date1904="1"/>')
     write_workbook(folder / "c.xlsx", {"wanted": rows})
     (folder / "d.xlsx").write_text("not a workbook")
+    # An invalid first byte in the compressed stream of the first part, and a garbled string number.
+    damaged = bytearray((folder / "a.xlsx").read_bytes())
+    damaged[damaged.index(b"workbook.xml") + len("workbook.xml")] = 0xFF
+    (folder / "e.xlsx").write_bytes(damaged)
+    write_workbook(folder / "f.xlsx", {"Wanted": ['<c t="s"><v>x</v></c>']})
 
     columns = "code string, quantity bigint, at timestamp_ntz"
     out = loading.load_workbooks(
@@ -233,4 +274,5 @@ def test_one_sheet_is_loaded_from_all_workbooks_and_the_others_are_reported(spar
             ("b.xlsx", 1, None, None, datetime(1904, 1, 2)),
         ],
     )
-    assert_rows(out["skipped_workbooks"], [("c.xlsx", "missing_sheet"), ("d.xlsx", "unreadable")])
+    unreadable = [(f"{name}.xlsx", "unreadable") for name in "def"]
+    assert_rows(out["skipped_workbooks"], [("c.xlsx", "missing_sheet"), *unreadable])
