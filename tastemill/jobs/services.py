@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.jobs.output import Output
 from tastemill.operators import reshape
 from tastemill.operators.baskets import basket_cells, clean_purchases, monthly_baskets
 from tastemill.operators.itemsets import MIN_SUPPORT, frequent_itemsets
-from tastemill.operators.rules import LIST_LENGTH, association_rules, recommend_for_items
+from tastemill.operators.rules import (
+    LIST_LENGTH,
+    answer_requests,
+    association_rules,
+    recommend_for_items,
+)
 from tastemill.sources.scratch import clears_scratch, materialize_measured
-from tastemill.sources.tables import InputFormat, read_purchases
+from tastemill.sources.stored import StoredTable
+from tastemill.sources.tables import InputFormat, read_purchases, text_list
 
 
 @clears_scratch
-def recommend_services(
+def mine_service_rules(
     spark: SparkSession,
     purchases: str,
     output: str,
@@ -24,42 +32,91 @@ def recommend_services(
     min_support: float = MIN_SUPPORT,
     keep_by: str = "support",
     keep_from: float = 0.0,
-    count: int = LIST_LENGTH,
-    rank_by: str = "lift",
 ) -> Output:
-    """Mine rules from monthly baskets and list the best services to offer with each service.
+    """Mine association rules from monthly baskets, for `recommend-from-rules` to answer from.
 
-    Writes `rules`, `recommendations`, and a `report` with the number of skipped purchases. Only
-    rules whose metric `keep_by` is at least `keep_from` are kept.
+    Writes `rules`, and a `report` with the number of skipped purchases. Only rules whose metric
+    `keep_by` is at least `keep_from` are kept.
     """
     out = Output(spark, output)
-    raw = read_purchases(spark, purchases, input_format)
+    raw = read_purchases(spark, purchases, input_format, out.quarantine)
     baskets, kept = materialize_measured(
         monthly_baskets(clean_purchases(raw)).select("items", "purchases"),
         baskets=F.count("*"),
         purchases=F.coalesce(F.sum("purchases"), F.lit(0)),
     )
     itemsets = frequent_itemsets(baskets, min_support)
-    rules = out.write("rules", association_rules(itemsets, keep_by, keep_from))
-    out.write("recommendations", recommend_for_items(rules, count, rank_by))
+    out.write("rules", association_rules(itemsets, keep_by, keep_from))
     out.report(**kept, skipped_purchases=raw.count() - kept["purchases"])
     return out
 
 
+@clears_scratch
+def recommend_from_rules(
+    spark: SparkSession,
+    rules: str,
+    output: str,
+    *,
+    seeds: Sequence[str] | DataFrame,
+    count: int = LIST_LENGTH,
+    rank_by: str = "lift",
+) -> Output:
+    """List the best services to offer with each seed, such as 2_0, from stored rules alone.
+
+    Writes `recommendations`. A table of seeds may bring a `list_length` for each, in place of
+    `count`.
+    """
+    out = Output(spark, output)
+    has_lengths = isinstance(seeds, DataFrame) and "list_length" in seeds.columns
+    if not has_lengths:
+        seeds = text_list(spark, "seed", seeds).withColumn("list_length", F.lit(count))
+    out.write("recommendations", answer_requests(StoredTable(spark, rules).read(), seeds, rank_by))
+    return out
+
+
+@clears_scratch
+def recommend_services(
+    spark: SparkSession,
+    purchases: str,
+    output: str,
+    *,
+    input_format: InputFormat = "parquet",
+    min_support: float = MIN_SUPPORT,
+    keep_by: str = "support",
+    keep_from: float = 0.0,
+    count: int = LIST_LENGTH,
+    rank_by: str = "lift",
+) -> Output:
+    """Mine rules from monthly baskets and list the best services to offer with each service.
+
+    Writes what `mine-service-rules` does, and `recommendations`.
+    """
+    options = {"min_support": min_support, "keep_by": keep_by, "keep_from": keep_from}
+    out = mine_service_rules(spark, purchases, output, input_format=input_format, **options)
+    out.write("recommendations", recommend_for_items(out["rules"], count, rank_by))
+    return out
+
+
 @clears_scratch
 def export_basket_matrix(
-    spark: SparkSession, purchases: str, output: str, *, input_format: InputFormat = "parquet"
+    spark: SparkSession,
+    purchases: str,
+    output: str,
+    *,
+    input_format: InputFormat = "parquet",
+    page_columns: int | None = None,
 ) -> Output:
     """Export the basket-by-service matrix with one column per service.
 
-    Writes purchase counts as `counts/page_0` and 0/1 flags as `presence/page_0`, with further
-    pages if there are thousands of services, and `compact` with each row as two texts.
+    Writes purchase counts as `counts/page_0`, 0/1 flags as `presence/page_0`, and `compact` with
+    each row as two texts. With `page_columns`, a page holds only so many services, and more follow.
     """
     out = Output(spark, output)
-    cells = basket_cells(clean_purchases(read_purchases(spark, purchases, input_format)))
+    raw = read_purchases(spark, purchases, input_format, out.quarantine)
+    cells = basket_cells(clean_purchases(raw))
     counts = reshape.sparse_rows(cells, "basket_id", "service", "purchases")
     for name, matrix in (("counts", counts), ("presence", reshape.presence(counts))):
-        for number, page in enumerate(reshape.wide_pages(matrix, fill=0)):
+        for number, page in enumerate(reshape.wide_pages(matrix, 0, page_columns)):
             out.write(f"{name}/page_{number}", page)
     compact = counts.rows.select(
         "basket_id",

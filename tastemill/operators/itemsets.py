@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions.keys import uniform
-from tastemill.operators.baskets import monthly_baskets
 from tastemill.operators.cooccurrence import pair_sums
 from tastemill.session import task_slots
-from tastemill.sources.scratch import materialize, materialize_measured
+from tastemill.sources.scratch import materialize, materialize_counted, materialize_measured
 
 MIN_SUPPORT = 0.01
 
 # Standard errors that must fit into the margin of a sampled support.
-_SAMPLING_SIGMAS = 10
+_SAMPLING_SIGMAS = 7
 
 
 def min_baskets(total: int, min_support: float) -> int:
@@ -51,19 +50,25 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = MIN_SUPPORT) -> D
         items.unpersist()
 
 
-def sampled_itemsets(
-    purchases: DataFrame, min_support: float = MIN_SUPPORT, margin: float = 0.2, seed: int = 0
+def proposed_itemsets(
+    baskets: DataFrame, min_support: float = MIN_SUPPORT, margin: float = 0.4, seed: int = 0
 ) -> DataFrame:
-    """`frequent_itemsets` of a repeatable sample of whole monthly baskets.
+    """`frequent_itemsets` in which only a sample is mined (Toivonen, 1996).
 
-    The sample is large enough to place every set whose support is more than `margin` times
-    `min_support` away from the threshold on the right side of it. That size does not depend on
-    the log, and the other purchases are dropped before the first shuffle.
+    A repeatable sample of the baskets proposes the sets that reach a support lowered by the share
+    `margin`. Those are then counted over all baskets, so every support is exact and no set is too
+    many. The sample is so large that a frequent set is all but certain to be proposed.
     """
-    needed = (_SAMPLING_SIGMAS / margin) ** 2 * (1 - min_support) / min_support
-    baskets = purchases.agg(F.approx_count_distinct("basket_id")).first()[0]
-    drawn = uniform(seed, "basket", "user_id", "month") * baskets < max(needed, 1)
-    return frequent_itemsets(monthly_baskets(purchases.where(drawn)), min_support)
+    baskets, total = materialize_counted(baskets.select("basket_id", "items"))
+    needed = (_SAMPLING_SIGMAS / margin) ** 2 / min_support
+    sample = baskets.where(uniform(seed, "basket", "basket_id") * total < needed)
+    proposed = frequent_itemsets(sample, min_support * (1 - margin)).select("items").toDF("itemset")
+    return (
+        join_contained(baskets.groupBy("items").count(), proposed, "itemset")
+        .groupBy(F.col("itemset").alias("items"))
+        .agg(F.sum("count").alias("baskets"), F.lit(total).cast("bigint").alias("total"))
+        .where(F.col("baskets") >= min_baskets(total, min_support))
+    )
 
 
 def frequent_pair_counts(

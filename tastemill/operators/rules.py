@@ -9,6 +9,7 @@ from tastemill.functions.stats import rounded
 from tastemill.operators.itemsets import MIN_SUPPORT, frequent_itemsets, join_contained, min_baskets
 from tastemill.operators.ranking import top_k
 from tastemill.operators.skew import splittable
+from tastemill.sources.scratch import materialize_measured
 
 METRICS = (
     "antecedent_support",
@@ -119,14 +120,25 @@ def _best_consequents(offers: DataFrame, key: str, metric: str, count: int) -> D
     return ranked.select(key, "rank", "recommended", metric)
 
 
+def _offers(rules: DataFrame) -> DataFrame:
+    by_seed = rules.withColumn("seed", F.explode("antecedent"))
+    return by_seed.withColumn("recommended", F.explode("consequent"))
+
+
 def recommend_for_items(
     rules: DataFrame, count: int = LIST_LENGTH, rank_by: str = "lift"
 ) -> DataFrame:
     """For each `seed`, the best consequent items of the rules whose antecedent contains it."""
-    offers = rules.withColumn("seed", F.explode("antecedent")).withColumn(
-        "recommended", F.explode("consequent")
-    )
-    return _best_consequents(offers, "seed", rank_by, count)
+    return _best_consequents(_offers(rules), "seed", rank_by, count)
+
+
+def answer_requests(rules: DataFrame, requests: DataFrame, rank_by: str = "lift") -> DataFrame:
+    """`recommend_for_items` for each distinct request of a `seed` and a `list_length`."""
+    requests = requests.select("seed", F.col("list_length").cast("int")).distinct()
+    requests, asked = materialize_measured(requests, longest=F.max("list_length"))
+    offers = _offers(rules).join(requests, "seed", "left_semi")
+    lists = _best_consequents(offers, "seed", rank_by, asked["longest"] or 0)
+    return requests.join(lists, "seed").where(F.col("rank") <= F.col("list_length"))
 
 
 def complete_baskets(

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastemill.jobs import services as jobs
+from tastemill.jobs.rule_store import RuleStore
 from tastemill.operators import baskets, itemsets, rules
 from tastemill.plans import CUTOFF
+from tastemill.session import one_row
 from tastemill.sources.scratch import materialize, scratch_path
 from tastemill.sources.tables import load, table_path
 from tastemill.sources.workbooks import RETAIL_SHEET
@@ -60,8 +62,8 @@ def frequent_service_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_service_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequent sets as estimated from a fixed-size sample, for trying thresholds quickly."""
-    return itemsets.sampled_itemsets(_purchases(spark, data_dir)).select(_services(), _support())
+    """The frequent sets that a sample proposes, each with its support over all baskets."""
+    return itemsets.proposed_itemsets(_baskets(spark, data_dir)).select(_services(), _support())
 
 
 def service_association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +84,24 @@ def service_recommendations_by_confidence(spark: SparkSession, data_dir: str) ->
     return jobs.recommend_services(spark, source, output, rank_by="confidence")["recommendations"]
 
 
+def stored_rule_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From rules mined and stored once: four services to offer with 2_0, and one with each."""
+    source, folder = table_path(data_dir, "service_purchases"), scratch_path(spark, "rules")
+    stored = jobs.mine_service_rules(spark, source, folder).table("rules")
+    each = _purchases(spark, data_dir).select("service", F.lit(1)).distinct()
+    seeds = each.union(one_row(spark).select(F.lit("2_0"), F.lit(4))).toDF("seed", "list_length")
+    return jobs.recommend_from_rules(spark, stored.path, folder, seeds=seeds)["recommendations"]
+
+
+def refresh_service_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored rules of the purchases before 16 January 2024, and what the later ones did to them."""
+    purchases, is_first = load(spark, data_dir, "service_purchases"), "create_date < '2024-01-16'"
+    store = RuleStore(spark, scratch_path(spark, "rules"))
+    store.apply(0, purchases.where(is_first))
+    store.apply(1, purchases.where(f"NOT {is_first}"))
+    return rules.sides_as_text(store.changes(1))
+
+
 def next_service_for_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to four services for every customer, going by the one they bought last."""
     lists = materialize(rules.recommend_for_items(rules.mine_rules(_baskets(spark, data_dir))))

@@ -163,3 +163,26 @@ WITH held AS (
     WHERE sheet = 'Year 2009-2010' AND stock_code IS NOT NULL AND quantity > 0
       AND NOT starts_with(invoice, 'C')
 ){SELECT_PAIR_RULES}"""
+
+STORED_RULE_RECOMMENDATIONS = f"""{WITH_RULES}
+SELECT seed, list_length, rank, recommended, lift
+FROM lists JOIN (SELECT service AS seed, 1 AS list_length FROM members UNION SELECT '2_0', 4)
+USING (seed) WHERE rank <= list_length
+"""
+
+_SELECT_RULES = """
+SELECT array_to_string(antecedent, ',') AS antecedent,
+       array_to_string(consequent, ',') AS consequent, support, lift
+FROM rules"""
+
+_FIRST_LOAD = "SELECT DISTINCT basket_id, service FROM purchases WHERE created_at < '2024-01-16'"
+
+REFRESH_SERVICE_RULES = f"""
+SELECT antecedent, consequent,
+       CASE WHEN was.lift IS NULL THEN 'new' WHEN is_now.lift IS NULL THEN 'dropped' ELSE 'kept' END
+           AS change,
+       is_now.support, is_now.lift, was.support AS old_support, was.lift AS old_lift
+FROM ({WITH_RULES}{_SELECT_RULES}) is_now
+FULL JOIN ({WITH_BASKETS}, learned AS ({_FIRST_LOAD}){_MINING}{_SELECT_RULES}) was
+USING (antecedent, consequent)
+"""
