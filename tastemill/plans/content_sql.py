@@ -1,5 +1,6 @@
 """The results of `content`, stated in DuckDB SQL by comparing all pairs."""
 
+from tastemill.plans.deliveries_sql import LOAD_METADATA_FILES
 from tastemill.plans.ratings_sql import FAVORITES
 
 # TF-IDF weights, the score of every two rows that share a term, and the requested seeds.
@@ -70,6 +71,44 @@ SELECT seed_title,
 FROM seed_scores WHERE row_no <> seed QUALIFY rank <= 10
 """
 
+STORED_CONTENT_RECOMMENDATIONS = f"""
+SELECT request_id, lists.* FROM title_requests JOIN ({CONTENT_RECOMMENDATIONS}) lists
+ON seed_title = title_requests.title
+"""
+
+MATCH_DELIVERED_DESCRIPTIONS = rf"""{WITH_SCORES}
+, delivered AS (
+    SELECT file_name, record_no, term, count(*) * any_value(idf) AS weight
+    FROM (SELECT *, unnest(regexp_extract_all(lower(overview), '[\pL\pN_]{{2,}}')) AS term
+          FROM ({LOAD_METADATA_FILES}))
+    JOIN terms USING (term) GROUP BY ALL
+), scaled AS (
+    SELECT *, weight / sqrt(sum(weight * weight) OVER (PARTITION BY file_name, record_no)) AS unit
+    FROM delivered
+)
+SELECT file_name, record_no,
+       (row_number() OVER (PARTITION BY file_name, record_no ORDER BY score DESC, row_no))::INT
+           AS rank,
+       row_no, score
+FROM (SELECT file_name, record_no, row_no, round(sum(unit * unit_weight), 9) AS score
+      FROM scaled JOIN weights USING (term) GROUP BY ALL)
+WHERE score > 0 QUALIFY rank <= 10
+"""
+
+LINK_CATALOG_DESCRIPTIONS = r"""
+WITH named AS (
+    SELECT movie_id, title, lower(trim(title, ' ')) AS plain,
+           regexp_replace(plain[:-8], '(?s)^(.*), (the|a|an)$', '\2 \1') AS name,
+           CASE WHEN regexp_matches(plain, ' \(\d{4}\)$') THEN plain[-5:-2] END AS year
+    FROM movies
+)
+SELECT m.movie_id, m.title, count(row_no) AS matches, max(row_no) AS row_no,
+       arg_max(m.movie_id IS NOT DISTINCT FROM d.movie_id, row_no) AS id_agrees
+FROM named m
+LEFT JOIN movie_metadata d ON name = lower(trim(d.title, ' ')) AND year = left(release_date, 4)
+GROUP BY ALL
+"""
+
 OVERVIEW_SCORES_FOR_TITLES = f"{WITH_SCORES} SELECT seed_title, row_no, score FROM seed_scores"
 
 SIMILAR_OVERVIEW_PAIRS = f"""{WITH_SCORES}
