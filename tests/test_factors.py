@@ -2,9 +2,11 @@ from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from tastemill.functions.least_squares import Shares
 from tastemill.functions.stats import mae, rmse
 from tastemill.operators import factor_training, tuning
 from tastemill.operators.biases import baseline_errors, fit_biases
@@ -133,6 +135,26 @@ def test_a_reloaded_model_gives_the_same_clipped_estimates(spark, held_out, mode
     assert (np.min(reloaded["estimate"]), np.max(reloaded["estimate"])) == (3, 4)
 
 
+def test_merging_shares_in_several_levels_gives_the_same_model(ratings, model, monkeypatch):
+    monkeypatch.setattr(factor_training, "_FAN_IN", 2)
+    merged, direct = terms_of(fit(ratings.where(fold_of() != 0), TRAINING).movies), model.movies
+    for movie, terms in terms_of(direct).items():
+        np.testing.assert_allclose(merged[movie], terms, atol=1e-3)
+
+
+@pytest.mark.parametrize("heights", [[1], [2, 1], [3, 3, 3], [1, 30], [40, 50]])
+def test_short_and_long_shares_add_up_to_the_plain_regression(heights):
+    shares, rng = Shares(10, np.array([0.5, 4.0])), np.random.default_rng(0)
+    parts = [rng.normal(size=(1, 2, height, 11)) for height in heights]
+    each = pa.concat_arrays([shares.of(part) for part in parts])
+    assert [len(share) for share in each] == [min(22 * height, 130) for height in heights]
+    [solved] = shares.solve(shares.merged(each, np.array([0])))
+    for rows, strength, terms in zip(np.concatenate(parts, axis=2)[0], [0.5, 4.0], solved):
+        x, y = rows[:, :-1], rows[:, -1]
+        expected = np.linalg.solve(x.T @ x + strength * np.eye(10), x.T @ y)
+        np.testing.assert_allclose(terms, expected, atol=1e-4)
+
+
 def test_folding_in_solves_a_ridge_regression_against_frozen_movies(table, model):
     given = [(0, 5.0), (0, 5.0), (3, 1.0), (7, 4.0), (777, 2.0)]
     extended = fold_in(model, table("ratings", [(8888, *row) for row in given]), regularization=2)
