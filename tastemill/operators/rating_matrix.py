@@ -45,6 +45,31 @@ def with_title_totals(movies: DataFrame, movie_rows: DataFrame) -> DataFrame:
     return movies.join(splittable(title_totals(movies, movie_rows)), "title")
 
 
+def _averaged(entries: DataFrame, *carried: str) -> DataFrame:
+    return entries.groupBy("user_id", "title_id", *carried).agg(F.avg("rating").alias("rating"))
+
+
+def as_profiles(cells: DataFrame, **more: Column) -> DataFrame:
+    """One row per user: their `title_ids`, the matching `ratings`, and how many they `watched`.
+
+    A row holds at most one entry per popular title, however many ratings the user gave. `more`
+    names further aggregates.
+    """
+    entries = F.collect_list(F.struct("title_id", "rating")).alias("cells")
+    aggregates = (aggregate.alias(name) for name, aggregate in more.items())
+    return (
+        grouped_for_lists(cells, "user_id")
+        .agg(entries, *aggregates)
+        .select(
+            "user_id",
+            F.col("cells.title_id").alias("title_ids"),
+            F.col("cells.rating").alias("ratings"),
+            F.size("cells").cast("bigint").alias("watched"),
+            *more,
+        )
+    )
+
+
 @dataclass(frozen=True)
 class RatingMatrix:
     """Each user's mean rating of each popular title, kept in long form.
@@ -110,13 +135,22 @@ class RatingMatrix:
             F.avg("rating").alias("rating"), F.count("*").alias("rating_count")
         )
 
+    def cells_of(self, users: DataFrame) -> DataFrame:
+        """The `cells` of some users. Other ratings are dropped before they are averaged."""
+        theirs = self._entries.join(users.select("user_id"), "user_id", "left_semi")
+        return _averaged(theirs, "row_count")
+
+    def cells_in(self, titles: DataFrame) -> DataFrame:
+        """Likewise the cells of each `title_id` in `titles`, with that table's other columns."""
+        return _averaged(self._entries.join(titles, "title_id"), *titles.drop("title_id").columns)
+
     @property
-    def values(self) -> DataFrame:
-        """`cells` without their counts, unpacked from the `profiles` if those are stored by now."""
-        if "profiles" not in vars(self):
-            return self.cells.select("user_id", "title_id", "rating")
-        unpacked = self.profiles.select("user_id", F.inline(F.arrays_zip("title_ids", "ratings")))
-        return unpacked.toDF("user_id", "title_id", "rating")
+    def _entries(self) -> DataFrame:
+        """The values behind the cells, with the `row_count` of their title."""
+        popular = self._popular[0].select("movie_id", "title_id", "title", "row_count")
+        if self.stored_cells is None:
+            return usable(self.ratings).join(popular, "movie_id")
+        return self.stored_cells.join(popular.where("movie_id = title_id"), "title")
 
     @property
     def titled_cells(self) -> DataFrame:
@@ -127,20 +161,8 @@ class RatingMatrix:
 
     @cached_property
     def profiles(self) -> DataFrame:
-        """One row per user: their `title_ids`, the matching `ratings`, and how many they `watched`.
-
-        A row holds at most one entry per popular title, however many ratings the user gave.
-        """
-        return materialize(
-            grouped_for_lists(self.cells, "user_id")
-            .agg(F.collect_list(F.struct("title_id", "rating")).alias("cells"))
-            .select(
-                "user_id",
-                F.col("cells.title_id").alias("title_ids"),
-                F.col("cells.rating").alias("ratings"),
-                F.size("cells").cast("bigint").alias("watched"),
-            )
-        )
+        """All cells `as_profiles`."""
+        return materialize(as_profiles(self.cells))
 
 
 def movies_with_ratings(

@@ -178,6 +178,25 @@ def map_self_tiles(side: Side, kernel: Kernel, schema: str) -> DataFrame:
     return buckets.by_tile(copies).applyInArrow(work, schema)
 
 
+def map_against(left: pa.Table, right: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
+    """`map_tiles` for a left side of a single block, which goes to the rows of the other."""
+    if not left.num_rows:
+        return no_rows(right.sparkSession, schema)
+    output = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _as_batches(kernel(left, pa.table(batch)), output)
+
+    return right.mapInArrow(run, schema)
+
+
+def _as_batches(results: Iterable[arrays.Rows], output: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for columns in arrays.gathered(results, _OUTPUT_ROWS_AT_ONCE):
+        typed = [pa.array(c, field.type, from_pandas=True) for c, field in zip(columns, output)]
+        yield pa.record_batch(typed, schema=output)
+
+
 def _tile_work(left: Side, right: Side, kernel: Kernel, schema: str, both_ways: bool = False):
     """The function that splits one tile's rows into its two sides and streams out the results."""
     layouts = [(side.rows.columns, side.key) for side in (left, right)]
@@ -196,9 +215,6 @@ def _tile_work(left: Side, right: Side, kernel: Kernel, schema: str, both_ways:
         meetings = [(first, second)]
         if both_ways and not on_left.all():
             meetings.append((second, first))
-        results = chain.from_iterable(kernel(*sides) for sides in meetings)
-        for columns in arrays.gathered(results, _OUTPUT_ROWS_AT_ONCE):
-            typed = [pa.array(c, field.type, from_pandas=True) for c, field in zip(columns, output)]
-            yield pa.record_batch(typed, schema=output)
+        yield from _as_batches(chain.from_iterable(kernel(*sides) for sides in meetings), output)
 
     return run

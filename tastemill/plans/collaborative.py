@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastemill.jobs import collaborative as jobs
 from tastemill.jobs.correlation_store import CorrelationStore
-from tastemill.operators import item_based, unseen_movies, user_based, user_similarity
+from tastemill.operators import comparison, item_based, unseen_movies, user_based, user_similarity
 from tastemill.operators.rating_log import rated_before
 from tastemill.operators.rating_matrix import RatingMatrix
 from tastemill.plans import CUTOFF
@@ -92,26 +92,22 @@ def overlap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlap_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who watched over 60% of each requested user's titles: the pool of neighbors."""
-    profiles = _matrix(spark, data_dir).profiles
-    return user_similarity.overlap_candidates(profiles, _users(spark, data_dir))
+    return user_similarity.overlap_candidates(_matrix(spark, data_dir), _users(spark, data_dir))
 
 
 def user_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """All users whose taste is close to that of each requested user, ranked."""
-    profiles = _matrix(spark, data_dir).profiles
-    return user_similarity.ranked_neighbors(profiles, _users(spark, data_dir))
+    return user_similarity.ranked_neighbors(_matrix(spark, data_dir), _users(spark, data_dir))
 
 
 def distinct_correlation_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """One candidate per distinct correlation of a requested user, and how many it stands for."""
-    profiles = _matrix(spark, data_dir).profiles
-    return user_similarity.distinct_correlations(profiles, _users(spark, data_dir))
+    return user_similarity.distinct_correlations(_matrix(spark, data_dir), _users(spark, data_dir))
 
 
 def candidate_pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user-to-user correlation matrix among each requested user's closest candidates."""
-    profiles = _matrix(spark, data_dir).profiles
-    return user_similarity.candidate_correlations(profiles, _users(spark, data_dir))
+    return user_similarity.candidate_correlations(_matrix(spark, data_dir), _users(spark, data_dir))
 
 
 def approx_user_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,3 +143,11 @@ def unseen_recommendations_all_users(spark: SparkSession, data_dir: str) -> Data
 def hybrid_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each requested user, five movies from similar users and five like their favorite."""
     return _recommendations(jobs.recommend_hybrid, spark, data_dir, users=_users(spark, data_dir))
+
+
+def compare_recommenders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How five recommenders and a most-popular list, made from earlier ratings, fare later."""
+    ratings, is_later = load(spark, data_dir, "ratings"), rated_before(CUTOFF).eqNullSafe(False)
+    earlier = RatingMatrix(load(spark, data_dir, "movies"), ratings.where(~is_later))
+    texts = load(spark, data_dir, "movie_metadata"), load(spark, data_dir, "stop_words")
+    return comparison.compare_recommenders(earlier, ratings.where(is_later), *texts)

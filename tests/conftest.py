@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 from tastemill.operators import (
     content,
     cooccurrence,
-    cosine_search,
     ranking,
     tiles,
     user_similarity,
@@ -55,9 +54,8 @@ def small_blocks(monkeypatch):
     monkeypatch.setattr(tiles, "BLOCK_ENTRIES", 400)
     monkeypatch.setattr(cooccurrence, "BLOCK_ITEMS", 8)
     monkeypatch.setattr(content, "COPIES_PER_KEY", 7)
-    monkeypatch.setattr(cosine_search, "SMALL_CORPUS", 10)
     monkeypatch.setattr(ranking, "GROUP_ROWS", 10)
-    monkeypatch.setattr(user_similarity, "FIRST_CANDIDATES", 12)
+    monkeypatch.setattr(user_similarity, "ACTIVE_RATERS", 2)
     monkeypatch.setattr(vector_search, "LEADERS", 40)
     monkeypatch.setattr(vector_search, "CONE_SIZE", 30)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tastemill.functions import profile_products
 from tastemill.jobs.correlation_store import CorrelationStore
 from tastemill.operators import (
+    comparison,
     item_based,
     rating_matrix,
     tiles,
@@ -147,8 +148,11 @@ def test_hybrid_drops_the_favorite_itself_although_another_title_ties_with_it(ta
     assert_rows(picks.where("source = 'item'"), [(2, "item", 1, "A", 1)])
 
 
-@pytest.mark.parametrize("seeds", [None, ["Title 1", "Title 5", "Title 24", "unknown"]])
-def test_title_correlations(table, matrix, seeds):
+@pytest.mark.parametrize(
+    "seeds", [None, ["Title 5"], ["Title 1", "Title 5", "Title 24", "unknown"]]
+)
+def test_title_correlations(table, matrix, seeds, monkeypatch):
+    monkeypatch.setattr(item_based, "FEW_SEEDS", 1)
     columns = brute_force.transposed(CELLS)
     expected = [
         (a, b, *overlap_and_pearson(columns[a], columns[b]))
@@ -159,23 +163,39 @@ def test_title_correlations(table, matrix, seeds):
     assert_rows(item_based.title_correlations(matrix, chosen), expected)
 
 
-def test_neighbors_are_complete_and_ranked(matrix, users):
+@pytest.fixture(params=[400, 100_000], ids=["tiled", "one block"])
+def either_plan(request, monkeypatch, narrow_products):
+    monkeypatch.setattr(tiles, "BLOCK_ENTRIES", request.param)
+
+
+def test_irrelevant_users_and_titles_never_reach_the_comparison(table, tiny, monkeypatch):
+    compared = []
+    monkeypatch.setattr(tiles, "map_against", lambda _, others, *rest: compared.append(others))
+    # User 1 has A to C and user 2 has A to D, which user 5 lacks.
+    for target in (1, 2):
+        asking = table("user_id bigint", [(target,)])
+        user_similarity.match_users(tiny, asking, F.col("watched"), None)
+    assert_rows(compared[0].select("user_id", "watched"), [(user, 3) for user in range(1, 6)])
+    assert_rows(compared[1].select("user_id", "watched"), [(2, 4), (3, 4), (4, 4)])
+
+
+def test_neighbors_are_complete_and_ranked(matrix, users, either_plan):
     expected = []
     for user in ASKING:
         near = brute_force.neighbors(CELLS, user, Closeness())
         scores = {other: round(correlation, 9) for other, (_, correlation) in near.items()}
         expected += [(user, other, rank, near[other][0], r) for rank, other, r in ranked(scores)]
-    assert_rows(user_similarity.ranked_neighbors(matrix.profiles, users), expected)
+    assert_rows(user_similarity.ranked_neighbors(matrix, users), expected)
 
 
-def test_candidates_need_overlap_but_no_correlation(matrix, users):
+def test_candidates_need_overlap_but_no_correlation(matrix, users, either_plan):
     expected = [
         (user, other, len(CELLS[user]), shared)
         for user, other in product(ASKING, CELLS)
         if other != user
         and (shared := len(CELLS[user].keys() & CELLS[other])) * 100 > len(CELLS[user]) * 60
     ]
-    assert_rows(user_similarity.overlap_candidates(matrix.profiles, users), expected)
+    assert_rows(user_similarity.overlap_candidates(matrix, users), expected)
 
 
 def test_overlap_histogram_counts_everybody_else(matrix, users):
@@ -204,7 +224,7 @@ def test_candidates_are_correlated_over_the_titles_of_their_target(table, matrix
         pairs = combinations_with_replacement(group, 2)
         expected += [(target, a, b, *overlap_and_pearson(seen[a], seen[b])) for a, b in pairs]
     asking = table("user_id bigint", zip(targets))
-    assert_rows(user_similarity.candidate_correlations(matrix.profiles, asking, 4, 70), expected)
+    assert_rows(user_similarity.candidate_correlations(matrix, asking, 4, 70), expected)
 
 
 @pytest.mark.parametrize("recall", [0.5, 1.0])
@@ -217,6 +237,14 @@ def test_some_neighbors_reach_the_recall_asked_for(matrix, recall):
     assert max(Counter(row.user_id for row in found).values()) == 3
 
 
+def test_the_least_active_users_can_be_neighbors_in_the_first_sweep(table):
+    busy = [(user, [1, 2, 3, 4], [5.0, 1.0, 2.0, 3.0], 4) for user in range(20)]
+    quiet = [(user, [1, 2], [1.0, 5.0], 2) for user in (20, 21)]
+    schema = "user_id bigint, title_ids array<bigint>, ratings array<double>, watched bigint"
+    found = user_similarity.some_neighbors(table(schema, busy + quiet), recall=0.1)
+    assert_rows(found.where("user_id >= 20"), [(20, 21, 2, 1), (21, 20, 2, 1)])
+
+
 def test_several_settings_give_what_each_would_alone(matrix, users):
     settings = {
         "all": Setting(),
@@ -234,8 +262,8 @@ def test_several_settings_give_what_each_would_alone(matrix, users):
     assert_rows(user_based.recommend_under(matrix, users, settings).drop("title"), expected)
 
 
-@pytest.mark.parametrize("tiled_up_to", [250, 100], ids=["tiles", "join"])
-def test_unseen_movies_for_everybody(matrix, monkeypatch, tiled_up_to):
+@pytest.mark.parametrize("most_in_a_tile", [1000, 30], ids=["tiles", "hot keys apart"])
+def test_unseen_movies_for_everybody(matrix, monkeypatch, most_in_a_tile):
     closeness, expected = Closeness(5, 0, 0.6), []
     for user in CELLS:
         near = brute_force.neighbors(CELLS, user, closeness)
@@ -243,12 +271,22 @@ def test_unseen_movies_for_everybody(matrix, monkeypatch, tiled_up_to):
         best = ranked(without_rated(user, scores), 3)
         expected.append((user, len(near), str([movie for _, movie, _ in best])))
     assert 100 < sum(row[1] > 0 for row in expected) < 250
-    monkeypatch.setattr(unseen_movies, "TILED_UP_TO", tiled_up_to)
+    monkeypatch.setattr(unseen_movies, "MOST_IN_A_TILE", most_in_a_tile)
+    monkeypatch.setattr(user_similarity, "MOST_LOOKUPS", 4)
     monkeypatch.setattr(unseen_movies, "_WIDE_TILES", 1)
     picks = unseen_movies.recommend_unseen(matrix, 5, 0.6, 2.5, 3)
     assert_rows(picks.withColumn("movie_ids", F.col("movie_ids").cast("string")), expected)
 
 
+def test_lists_are_judged_by_the_new_titles_that_known_users_later_liked(table, tiny):
+    later = [(1, 4, 4.0), (1, 4, 5.0), (1, 1, 5.0), (1, 5, 3.5), (6, 2, 5.0), (99, 1, 5.0)]
+    liked = comparison.newly_liked(tiny, table("ratings", later))
+    assert_rows(liked, [(1, "D"), (6, "B")])
+    offers = table("user_id bigint, title string", [(1, "D"), (1, "E"), (1, "F")])
+    judged = comparison.judge_lists({"some": offers, "none": offers.limit(0)}, liked, tiny.movies)
+    assert_rows(judged, [("some", 2, 1, 3, 1, 1 / 3, 0.5, 0.5), ("none", 2, 0, 0, 0, None, 0, 0)])
+
+
 def fresh_correlations(movies, ratings):
     columns = brute_force.transposed(brute_force.rating_cells(movies, ratings, RARE_UP_TO))
     pairs = {

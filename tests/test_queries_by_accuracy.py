@@ -89,7 +89,7 @@ def test_activity_quantiles_keep_their_rank_error(run, log):
         assert first - allowed <= wanted <= last + allowed
 
 
-def test_sampled_sets_are_exact_while_the_log_is_smaller_than_the_sample(spark, data_dir):
+def test_proposed_sets_are_the_frequent_ones(spark, data_dir):
     exact = run_sql(data_dir, f"SELECT services, support FROM ({FREQUENT_SERVICE_SETS})")
     assert_same_table(services.approx_frequent_service_sets(spark, data_dir).toArrow(), exact)
 
@@ -130,6 +130,15 @@ def test_approximate_user_neighbors_are_true_ones_and_fill_most_quotas(run, sql)
     assert (watched[own] > 20).sum() >= 0.9 * np.array(quotas)[watched > 20].sum()
 
 
+def test_all_recommenders_are_compared_on_the_same_users(run):
+    report = run(collaborative.compare_recommenders).set_index("recommender")
+    assert len(report) == 6 and report.test_users.nunique() == 1
+    assert (report.hits > 0).all() and (report.offers <= 10 * report.users_served).all()
+    assert report.users_served["most_popular"] == report.test_users.max()
+    assert report.users_served["hybrid"] > report.users_served[["user_based", "item_based"]].max()
+    assert report.coverage["factors"] > report.coverage["most_popular"]
+
+
 def test_spot_check_draws_members_of_the_matrix(run, sql):
     cells, drawn = sql(USER_TITLE_MATRIX), run(ratings.draw_user_and_title).set_index("kind")
     users, titles = set(cells.user_id), set(cells.title)
