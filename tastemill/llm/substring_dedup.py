@@ -162,19 +162,24 @@ def _later_copies(
 def _partitioning(texts: DataFrame, window: int) -> _Partitioning:
     """Enough buckets for the corpus, and salts that hold a minimizer to a quarter of a bucket."""
 
-    def minimizers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, chunk in text_chunks(batches):
-            yield pa.record_batch({"minimizer": find_runs(words.split(chunk), window)[-1]})
+            *_, windows, minimizers = find_runs(words.split(chunk), window)
+            yield pa.record_batch({"minimizer": minimizers, "load": windows + window - 1})
 
-    is_scouted = uniform(0, "scouting", "doc_id") < SCOUTED_SHARE
-    sized = texts.select(F.octet_length("text").alias("size"), F.when(is_scouted, F.col("text")))
-    scouted, corpus = materialize_measured(sized.toDF("size", "text"), size=F.sum("size"))
+    if_scouted = F.when(uniform(0, "scouting", "doc_id") < SCOUTED_SHARE, F.col("text"))
+    sized = texts.select(F.octet_length("text").alias("size"), if_scouted.alias("text"))
+    scouted, corpus = materialize_measured(sized, size=F.sum("size"))
     least = MIN_BUCKETS_PER_TASK * shuffle_tasks(texts.sparkSession)
     buckets = max(least, math.ceil((corpus["size"] or 0) / BUCKET_BYTES))
-    seen, total = materialize_counted(scouted.dropna().mapInArrow(minimizers, "minimizer bigint"))
-    limit = max(MIN_SIGHTINGS, total / min(4 * buckets, MAX_COMMON_MINIMIZERS))
-    common = seen.groupBy("minimizer").count().where(F.col("count") > limit).toArrow()
-    salts = np.append(np.ceil(arrays.values(common, "count") / limit), 1).astype(np.uint64)
+
+    seen = scouted.dropna().mapInArrow(runs, "minimizer bigint, load bigint")
+    seen, total = materialize_measured(seen, load=F.sum("load"))
+    fair_load = (total["load"] or 0) / min(4 * buckets, MAX_COMMON_MINIMIZERS)
+    limit = max(MIN_SIGHTINGS * window, fair_load)
+    loads = seen.groupBy("minimizer").agg(F.ceil(F.sum("load") / limit).alias("salts"))
+    common = loads.where(F.col("salts") > 1).toArrow()
+    salts = np.append(arrays.values(common, "salts"), 1).astype(np.uint64)
     return _Partitioning(window, buckets, pd.Index(arrays.values(common, "minimizer")), salts)
 
 
