@@ -3,7 +3,7 @@
 Documents are paired through the hashes of their lines. A line pairs each of its holders with its
 earliest holder only, so the pairs are fewer than the lines, however many documents share one. Each
 pair is aligned by patience diff on the hashes, and the later document loses the aligned blocks.
-Texts are touched just twice: to hash their lines, and to cut them.
+Texts are touched just twice: to hash their lines to 64 bits, and to cut them.
 """
 
 from __future__ import annotations

@@ -216,7 +216,7 @@ def fit_quality(
     count once, and an id with both labels is an example of both. Without examples, all texts
     score 0.5.
     """
-    given = labels.where(F.col(label).cast("double").isin(0, 1))
+    given = labels.where(F.col(label).try_cast("double").isin(0, 1))
     given = given.select(F.col(key).alias("id"), F.col(label).cast("int").alias("label"))
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     examples, figures = materialize_measured(

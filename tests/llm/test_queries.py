@@ -9,6 +9,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tastemill.llm import queries, queries_sql
+from tastemill.llm.__main__ import main
 from tastemill.llm.inputs import PIECE_BPE, WORD_BPE, tokenizer_path
 from tastemill.sources.tables import table_path
 from tests.support import assert_rows, assert_same_table
@@ -62,9 +63,10 @@ def test_token_digests_and_counts_equal_the_libraries(spark, data_dir, column_of
     assert_rows(queries.token_counts(spark, data_dir), expected)
 
 
-def test_every_document_is_in_one_of_the_even_shards(spark, data_dir, column_of):
+def test_every_document_is_in_one_of_the_even_shards(spark, data_dir, column_of, tmp_path):
     texts = {n: text.encode() for n, text in column_of("documents", "text").items()}
-    shards = queries.balanced_shards(spark, data_dir)
+    main(["balanced_shards", data_dir, str(tmp_path / "shards")])
+    shards = spark.read.parquet(str(tmp_path / "shards"))
     expected = [(n, len(text) + 8, zlib.crc32(text)) for n, text in texts.items()]
     assert_rows(shards.select("doc_id", "size", "text_crc32"), expected)
     sizes = [size for _, size in shards.groupBy("shard").sum("size").collect()]
