@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tastemill.llm.inputs import WORD_BPE, benchmark_items, load, tokenizer_path
 from tastemill.llm.language_id import fit_languages, identify_languages
 from tastemill.llm.line_dedup import remove_common_blocks
 from tastemill.llm.minhash import drop_near_duplicates
+from tastemill.session import build_session
 from tastemill.sources.scratch import materialize
 
 
@@ -88,3 +91,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a folder that does not exist yet")
+    paths = parser.parse_args()
+    run(build_session(), paths.data_dir).write.parquet(paths.output)
