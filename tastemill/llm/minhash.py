@@ -38,12 +38,13 @@ from tastemill.llm.frames import (
 )
 from tastemill.operators.components import connected_components, spanning_links
 from tastemill.operators.skew import splittable
-from tastemill.sources.scratch import materialize, materialize_counted
+from tastemill.session import shuffle_tasks
+from tastemill.sources.scratch import materialize, materialize_counted, materialize_measured
 
 CIRCLE_BITS = 20
 
-# The shingles in a block of the first and of the second round. A document counts for at least
-# `MIN_WEIGHT`, which bounds a block's rows as well.
+# The shingles in a block of the first round, and at most of the second. A document counts for at
+# least `MIN_WEIGHT`, which bounds a block's rows as well.
 FIRST_BLOCK_SHINGLES = 16_000
 SECOND_BLOCK_SHINGLES = 128_000
 MIN_WEIGHT = 400
@@ -186,11 +187,16 @@ def _able_to_link(candidates: DataFrame, sets: DataFrame, minhash: MinHash) -> D
     return candidates.join(able, "node", "left_semi")
 
 
-def _second_seats(candidates: DataFrame) -> DataFrame:
-    """Seats for all pairs that share a bucket, but for the pairs within a large component."""
-    settled = F.when(F.sum("weight") > SECOND_BLOCK_SHINGLES, F.col("component")).alias("settled")
+def _second_seats(candidates: DataFrame, total_weight: int) -> DataFrame:
+    """Seats for all pairs that share a bucket, but for the pairs within a large component.
+
+    Few candidates get smaller blocks, so that there are still several tiles for every task.
+    """
+    even = total_weight // math.isqrt(8 * shuffle_tasks(candidates.sparkSession))
+    block_weight = min(max(even, FIRST_BLOCK_SHINGLES), SECOND_BLOCK_SHINGLES)
+    settled = F.when(F.sum("weight") > block_weight, F.col("component")).alias("settled")
     components = splittable(candidates.groupBy("component").agg(settled))
-    return blocking.seat_candidates(candidates.join(components, "component"), SECOND_BLOCK_SHINGLES)
+    return blocking.seat_candidates(candidates.join(components, "component"), block_weight)
 
 
 def _components(texts: DataFrame, originals: DataFrame, minhash: MinHash) -> DataFrame:
@@ -212,11 +218,13 @@ def _components(texts: DataFrame, originals: DataFrame, minhash: MinHash) -> Dat
 
     placed = blocking.with_component(blocked, "node", components)
     unsettled, count = materialize_counted(_open_candidates(placed))
-    if count:
-        unsettled, count = materialize_counted(_able_to_link(unsettled, sets, minhash))
-    if count:
-        components = connected_components(components.union(links(_second_seats(unsettled))))
-    return components
+    if not count:
+        return components
+    able = _able_to_link(unsettled, sets, minhash)
+    able, total = materialize_measured(able, weight=F.sum("weight"))
+    if not total["weight"]:
+        return components
+    return connected_components(components.union(links(_second_seats(able, total["weight"]))))
 
 
 def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
