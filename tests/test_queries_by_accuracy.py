@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tastemill.plans import collaborative, content, factors, profiles, ratings, services, streams
-from tastemill.plans.content_sql import WITH_SCORES
+from tastemill.plans.content_sql import OVERVIEW_NEIGHBORS_ALL
 from tastemill.plans.ratings_sql import USABLE, USER_TITLE_MATRIX
 from tastemill.plans.services_sql import FREQUENT_SERVICE_SETS
 from tests.support import assert_same_table, run_sql
@@ -94,15 +94,10 @@ def test_proposed_sets_are_the_frequent_ones(spark, data_dir):
     assert_same_table(services.approx_frequent_service_sets(spark, data_dir).toArrow(), exact)
 
 
-def test_close_overview_neighbors_have_true_scores_and_fill_all_quotas(run, sql):
-    exact = sql(f"{WITH_SCORES} FROM scores WHERE seed <> row_no")
-    exact.columns = ["row_no", "similar_row_no", "true_score"]
-    found = run(content.approx_overview_neighbors).merge(exact, how="left", validate="1:1")
-    assert np.allclose(found.score, found.true_score, atol=2e-9, rtol=0)
-    assert found["rank"].max() == 10
-    assert_ranked(found, "row_no", "score", "similar_row_no")
-    quotas = exact[exact.true_score >= 0.3].groupby("row_no").size().clip(upper=10)
-    assert (found.score >= 0.3).sum() == quotas.sum()
+def test_close_overview_neighbors_are_exactly_the_nearest_ones_that_are_close(spark, data_dir):
+    exact = run_sql(data_dir, f"FROM ({OVERVIEW_NEIGHBORS_ALL}) WHERE score >= 0.3")
+    assert exact.num_rows > 100
+    assert_same_table(content.approx_overview_neighbors(spark, data_dir).toArrow(), exact)
 
 
 def test_approximate_user_neighbors_are_true_ones_and_fill_most_quotas(run, sql):
