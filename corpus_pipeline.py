@@ -1,4 +1,8 @@
-"""From raw documents to token ids: five stages, each working on all that the one before kept."""
+"""From raw documents to token ids: five stages, each working on all that the one before kept.
+
+Every stage takes texts of any length whole, and gives an empty table for an empty one. All but the
+last return exactly the columns they were given, whatever further ones there are.
+"""
 
 from __future__ import annotations
 
