@@ -156,7 +156,8 @@ def _check_supported(spec: dict) -> None:
 class BytePairCodec:
     """The encoder and decoder of a byte-level BPE tokenizer file in the `tokenizers` format.
 
-    The file is read where the job starts, and its tables travel with the tasks.
+    The file is read where the job starts, and its tables travel with the tasks. An empty table
+    gives an empty one, and other columns pass through unless a result has their name.
     """
 
     def __init__(self, path: str) -> None:

@@ -197,22 +197,24 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
 def flag_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Add `contaminated`, the number of items leaked `n_items`, and the details of the worst leak.
 
-    Those are the `item_id`, `bm25`, `question_overlap` and `answer_overlap` of the best-scoring
-    row of `find_leaks`, with ties going to the lower item id. They are null for clean documents.
+    Those are the `item_id`, `bm25`, `question_overlap` and `answer_overlap` of the best-scoring row
+    of `find_leaks`, with ties going to the lower item id. They are null for clean documents. Texts
+    of any length are taken whole. An empty table gives an empty one, and other columns pass through
+    unless a result has their name.
     """
     details = ["item_id", "bm25", "question_overlap", "answer_overlap"]
     worst = F.min(F.struct(-F.col("bm25"), *details)).alias("worst")
     by_item = find_leaks(docs, items, rule).groupBy("row_hash", "item_id").agg(worst)
     by_row = by_item.groupBy("row_hash").agg(F.count("*").alias("n"), F.min("worst").alias("worst"))
 
-    def verdict(found: Column) -> Column:
+    def outcome(found: Column) -> Column:
         return F.struct(
             found.isNotNull().alias("contaminated"),
             F.coalesce(found["n"], F.lit(0)).alias("n_items"),
             *(found["worst"][name].alias(name) for name in details),
         )
 
-    return with_findings(docs, _row_hash(), join_side(by_row), verdict)
+    return with_findings(docs, _row_hash(), join_side(by_row), outcome)
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:

@@ -2,8 +2,8 @@
 
 In each of several tables, a vector's bucket is the side it takes of some random hyperplanes. The
 number of hyperplanes grows with the logarithm of the input, so that chance meetings stay rare, and
-the number of tables follows, so that recall is the same at every size. The links are counted in
-the tiles that find them, and only a spanning subset goes on to the connected components.
+the number of tables follows, so that recall is the same at every size. The links are counted in the
+tiles that find them, and only a spanning subset goes on to the connected components.
 
 Groups of copies cost no pairs. Equal vectors are folded into one first. In a large family, the
 vectors within half the linking angle of its center form a *core*, in which all link to each other.
@@ -156,7 +156,8 @@ def find_similar_vectors(
     names a column, it must also be equal and not null for both. Vectors of different lengths never
     link, and one that is null, empty, zero, or has a null or non-finite component links with
     nothing. Rows that share a whole-number id are one, for which the vector that sorts last stands.
-    A row without an id is kept, with no links and a null component.
+    A row without an id is kept, with no links and a null component. An empty table gives an empty
+    one, and other columns pass through unless a result has their name.
     """
     if not 0 < min_cosine < 1:
         raise ValueError("min_cosine must lie between 0 and 1")
@@ -182,7 +183,7 @@ def find_similar_vectors(
     groups = groups.select("scope", "vector", links.alias("links"), "component")
     results = usable.join(groups, ["scope", "vector"]).select("node", "links", "component")
 
-    def verdict(result: Column) -> Column:
+    def outcome(result: Column) -> Column:
         component = F.coalesce(result["component"], F.col(key).cast("bigint"))
         return F.struct(
             F.coalesce(result["links"], F.lit(0)).alias("n_links"),
@@ -190,4 +191,4 @@ def find_similar_vectors(
             component.eqNullSafe(F.col(key)).alias("kept"),
         )
 
-    return with_findings(rows, F.col(key), results, verdict)
+    return with_findings(rows, F.col(key), results, outcome)

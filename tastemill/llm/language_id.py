@@ -226,8 +226,10 @@ def identify_languages(
     A text is rejected if its cosine is below the share `min_closeness` of the usual one; it still
     gets the nearest language. A text that is null or has no letter is `und`, scores 0 and is
     rejected. A model that has learned nothing calls all other texts `und` too, but has no ground to
-    reject them. Ties go to the language that sorts first. Each row is judged on its own.
+    reject them. Ties go to the language that sorts first. Each row is judged on its own. Texts of
+    any length are taken whole. An empty table gives an empty one, and other columns pass through
+    unless a result has their name.
     """
     predict = partial(model.predict, min_closeness=min_closeness)
-    judge = per_text(predict, "lang_pred string, score double, rejected boolean")
-    return with_fields(docs, judge(F.make_valid_utf8(text)))
+    predictor = per_text(predict, "lang_pred string, score double, rejected boolean")
+    return with_fields(docs, predictor(F.make_valid_utf8(text)))

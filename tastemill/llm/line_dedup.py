@@ -143,6 +143,8 @@ def remove_common_blocks(
 
     Null and empty texts stay as they are. Rows that share an id are one document, for which the
     text that sorts last stands. A row without an id is neither earlier nor later, and stays whole.
+    Texts of any length are taken whole. An empty table gives an empty one, and other columns pass
+    through unless a result has their name.
     """
 
     def aligned(numbers: pa.Array, sizes: pa.Array, ours: pa.Array, theirs: pa.Array) -> pa.Array:

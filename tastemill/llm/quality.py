@@ -238,7 +238,8 @@ def score_quality(
     """Add `score`, the probability of label 1, and `predicted`: 1 from `threshold` on, else 0.
 
     Only the whole text counts, so equal texts score alike. Null and empty texts have no features,
-    and get the score of the bias alone.
+    and get the score of the bias alone. An empty table gives an empty one, and other columns pass
+    through unless a result has their name.
     """
     scored = docs.withColumn("score", per_text(model.scores, "double")(text))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

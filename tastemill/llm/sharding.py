@@ -139,7 +139,8 @@ def assign_shards(
 
     Every row gets a slot of its own. A null text has no bytes, and a null id is an id like any
     other. Rows equal in both id and text stay together, as if they were one record. With fewer
-    records than shards, some shards are empty.
+    records than shards, some shards are empty. A text is never cut, however long. An empty table
+    gives an empty one, and other columns pass through unless a result has their name.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")

@@ -37,7 +37,7 @@ from tastemill.llm.frames import (
     with_findings,
 )
 from tastemill.session import shuffle_tasks
-from tastemill.sources.scratch import materialize, materialize_counted, materialize_measured
+from tastemill.sources.scratch import materialize, materialize_measured
 
 MINIMIZER_WORDS = 4
 
@@ -239,7 +239,8 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
 
     A null text has no words and stays null. Rows that share a whole-number id are one document, for
     which the text that sorts last stands. A row without an id is neither earlier nor later than any
-    other, and stays whole.
+    other, and stays whole. Texts of any length are taken whole. An empty table gives an empty one,
+    and other columns pass through unless a result has their name.
     """
     if window < 1:
         raise ValueError("window must be at least 1")

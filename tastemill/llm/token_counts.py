@@ -138,7 +138,8 @@ def count_tokens(docs: DataFrame, model: PieceModel, *, text: str = "text") -> D
     """Add `n_tokens`, the length of each whole text's encoding, without a shuffle.
 
     No begin or end token is counted, and their strings inside a text are ordinary text. Null and
-    empty texts have no tokens. Each row is counted on its own, repeated or not.
+    empty texts have no tokens. Each row is counted on its own, repeated or not. An empty table
+    gives an empty one, and other columns pass through unless a result has their name.
     """
     counter = per_text(model.count, "bigint", BATCH_BYTES)
     return docs.withColumn("n_tokens", counter(F.make_valid_utf8(text)))
