@@ -43,11 +43,11 @@ from tastemill.sources.scratch import materialize, materialize_counted, material
 
 CIRCLE_BITS = 20
 
-# The shingles in a block of the first round, and at most of the second. A document counts for at
-# least `MIN_WEIGHT`, which bounds a block's rows as well.
+# The shingles in a block of the first round, and at most of the second. A document weighs
+# `ROW_WEIGHT` more than its shingles, which bounds a block's rows as well.
 FIRST_BLOCK_SHINGLES = 16_000
 SECOND_BLOCK_SHINGLES = 128_000
-MIN_WEIGHT = 400
+ROW_WEIGHT = 250
 
 # In the first round, a family's blocks form a tree with so many children to a parent.
 _FAN_OUT = 64
@@ -177,14 +177,18 @@ def _open_candidates(placed: DataFrame) -> DataFrame:
 
 
 def _able_to_link(candidates: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """The candidates for which enough of their shingles occur in some other component."""
-    size, shingle = F.size("shingles").cast("bigint"), F.explode("shingles").alias("shingle")
-    held = candidates.join(sets, "node").select("node", "component", size.alias("size"), shingle)
-    is_common = (F.min("component") < F.max("component")).alias("is_common")
-    common = held.groupBy("shingle").agg(is_common).where("is_common")
-    shares = held.join(splittable(common), "shingle", "left_semi").groupBy("node", "size").count()
-    able = shares.where(minhash.is_enough(F.col("count"), F.col("size")))
-    return candidates.join(able, "node", "left_semi")
+    """The candidates whose component has enough shingles in common with the other components.
+
+    Those are all its shingles less the ones that it alone has, which takes no join on shingles.
+    """
+    shingle = F.explode("shingles").alias("shingle")
+    held = candidates.join(sets, "node").select("component", shingle).distinct()
+    holders = held.groupBy("shingle").agg(F.min("component").alias("only"), F.count("*").alias("n"))
+    alone = holders.where(F.col("n") == 1).select("only", F.lit(-1))
+    signed = held.select("component", F.lit(1).alias("sign")).union(alone)
+    common = signed.groupBy("component").agg(F.sum("sign").alias("common"))
+    is_able = minhash.is_enough(F.col("common"), F.col("weight") - ROW_WEIGHT)
+    return candidates.join(splittable(common), "component").where(is_able).drop("common")
 
 
 def _second_seats(candidates: DataFrame, total_weight: int) -> DataFrame:
@@ -236,7 +240,7 @@ def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
     originals = materialize(
         filled.groupBy("fingerprint").agg(
             F.min("node").alias("node"),
-            F.greatest(F.max("size"), F.lit(MIN_WEIGHT)).alias("weight"),
+            (F.max("size") + ROW_WEIGHT).alias("weight"),
             F.any_value("buckets").alias("buckets"),
         )
     )
