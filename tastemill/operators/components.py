@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tastemill.functions import arrays
 from tastemill.sources.scratch import materialize, materialize_counted, materialize_measured
 
+_LINKS_AT_ONCE = 500_000
+
 
 def spanning_links(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Replace a batch of links by one from each node to the lowest node it reaches within it."""
@@ -32,18 +34,17 @@ def spanning_links(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        links = spanning_links(arrays.values(batch, "node"), arrays.values(batch, "root"))
-        yield pa.record_batch(list(links), names=["node", "root"])
+    ends = ((arrays.values(batch, "node"), arrays.values(batch, "root")) for batch in batches)
+    for nodes, roots in arrays.gathered(ends, _LINKS_AT_ONCE):
+        yield pa.record_batch(list(spanning_links(nodes, roots)), names=["node", "root"])
 
 
-def _step(links: DataFrame) -> DataFrame:
+def _step(links: DataFrame, parents: DataFrame) -> DataFrame:
     """The links after one step, and whether each `has_moved`. All links point to the lower node.
 
-    A node's link to its lowest root jumps on to that root's own. Any other link of the node hooks
-    the two roots together instead.
+    A node's link to its lowest root, its parent, jumps on to that root's own. Any other link of the
+    node hooks the two roots together instead.
     """
-    parents = materialize(links.groupBy("node").agg(F.min("root")))
     own, above = F.col("own"), F.coalesce("above", "root")
     start = F.when(F.col("root") == own, F.col("node")).otherwise(own)
     return (
@@ -64,11 +65,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     links, moves = materialize_counted(edges.toDF("a", "b").where("a <> b").select(*ends))
+    parents = links
     while moves:
-        stepped, step = materialize_measured(_step(links), moves=F.count_if("has_moved"))
-        if not (moves := step["moves"]):
-            return materialize(links.distinct())
         # Thinning depends on row order, so it is stored at once: a shuffle after it could mix
         # the outputs of a lost task and of its retry.
-        links = materialize(stepped.mapInArrow(_thin_out, "node bigint, root bigint"))
-    return links
+        thinned = materialize(links.mapInArrow(_thin_out, "node bigint, root bigint"))
+        parents = materialize(thinned.groupBy("node").agg(F.min("root").alias("root")))
+        links, step = materialize_measured(_step(thinned, parents), moves=F.count_if("has_moved"))
+        moves = step["moves"]
+    return parents
