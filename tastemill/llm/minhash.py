@@ -256,10 +256,12 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     `docs` have a whole-number `doc_id` and a `text`. Words are split at ASCII white space, and A to
     Z are lower-cased. A null text, or one without words, has no shingles and links with nothing.
     Rows that share an id are one document, for which the text that sorts last stands. A row without
-    an id is kept but not examined, so its other two results are null.
+    an id is kept but not examined, so its other two results are null. Texts of any length are taken
+    whole. An empty table gives an empty one, and other columns pass through unless a result has
+    their name.
     """
 
-    def verdict(found: Column) -> Column:
+    def outcome(found: Column) -> Column:
         return F.struct(
             found["size"].alias("n_shingles"),
             found["component"].alias("component_id"),
@@ -267,7 +269,7 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
         )
 
     docs = one_row_per_id(docs, "doc_id", "text")
-    return with_findings(docs, F.col("doc_id"), _groups(docs, minhash), verdict)
+    return with_findings(docs, F.col("doc_id"), _groups(docs, minhash), outcome)
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
