@@ -1,8 +1,6 @@
 import hashlib
 import zlib
-from pathlib import Path
 
-import duckdb
 import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
@@ -12,7 +10,7 @@ from tastemill.llm import queries, queries_sql
 from tastemill.llm.__main__ import main
 from tastemill.llm.inputs import PIECE_BPE, WORD_BPE, tokenizer_path
 from tastemill.sources.tables import table_path
-from tests.support import assert_rows, assert_same_table
+from tests.support import assert_rows, assert_same_table, run_sql
 
 
 @pytest.fixture(scope="module")
@@ -40,10 +38,7 @@ def digest(text):
     ids=["near duplicates", "substrings", "vectors"],
 )
 def test_query_equals_its_sql(spark, data_dir, query, sql):
-    with duckdb.connect() as connection:
-        for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path)).create_view(path.stem)
-        assert_same_table(query(spark, data_dir).toArrow(), connection.sql(sql).to_arrow_table())
+    assert_same_table(query(spark, data_dir).toArrow(), run_sql(data_dir, sql))
 
 
 def test_token_digests_and_counts_equal_the_libraries(spark, data_dir, column_of):
