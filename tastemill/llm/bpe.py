@@ -30,7 +30,7 @@ from tastemill.llm import words
 from tastemill.llm.frames import per_text, with_fields
 
 # The text whose distinct words make up one trie. More text shares more, and needs more memory.
-TRIE_BYTES = 6 << 20
+TRIE_BYTES = 3 << 20
 
 # How many items become Python objects at a time.
 _STEP = 1 << 15

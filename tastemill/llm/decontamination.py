@@ -135,14 +135,23 @@ class _ItemIndex:
                 yield pa.record_batch(columns).filter(is_verified)
 
 
+def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        parts = {part: arrays.list_column(*_terms(batch[part])) for part in _PARTS}
+        yield pa.record_batch({"item_id": batch["item_id"], **parts, "item": batch["item"]})
+
+
 def _indexes(items: DataFrame, rule: LeakRule) -> Iterator[_ItemIndex]:
     """The items in indexes of bounded size, all weighted by the statistics of the whole set."""
-    terms_of = per_text(lambda texts: arrays.list_column(*_terms(texts)), "array<bigint>")
+    schema = (
+        f"item_id {dict(items.dtypes)['item_id']}, question array<bigint>, answer array<bigint>,"
+        " item bigint"
+    )
     length = F.size("question") + F.size("answer")
     items = items.select("item_id", *(F.make_valid_utf8(part).alias(part) for part in _PARTS))
-    parts = [terms_of(part).alias(part) for part in _PARTS]
+    items = items.distinct().withColumn("item", F.xxhash64("item_id", *_PARTS))
     items, figures = materialize_measured(
-        items.distinct().select(F.xxhash64("item_id", *_PARTS).alias("item"), "item_id", *parts),
+        items.mapInArrow(_item_terms, schema),
         items=F.count("*"),
         terms=F.coalesce(F.sum(length), F.lit(0)),
     )

@@ -27,7 +27,9 @@ BROADCAST_ROWS = 2_000_000
 
 def chunks_of(texts: pa.Array, budget: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive slices of about `budget` bytes. A text is never cut."""
-    return arrays.chunks(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, budget)
+    yield from arrays.chunks(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_BYTES, budget)
+    # Workers outlive their tasks, and would otherwise keep the most that any of them has needed.
+    pa.default_memory_pool().release_unused()
 
 
 def text_chunks(
@@ -49,7 +51,8 @@ def per_text(
             for rows in chunks_of(texts, budget):
                 yield kernel(texts[rows].cast(pa.string()))
 
-    return F.arrow_udf(over_chunks, returns)
+    # Otherwise a filter on the result would get its own copy of the call, in a second worker.
+    return F.arrow_udf(over_chunks, returns).asNondeterministic()
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

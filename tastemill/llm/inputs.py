@@ -7,16 +7,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.session import tuned
+from tastemill.session import PLAN_SETTINGS, tuned
 from tastemill.sources.tables import table_path
 
 WORD_BPE = "word_bpe_49k.json"
 PIECE_BPE = "piece_bpe_32k.model"
 
+# A batch on its way to Python exists several times over, all of them outside the JVM's heap.
+TEXT_SETTINGS = PLAN_SETTINGS | {"spark.sql.execution.arrow.maxBytesPerBatch": "12m"}
+
+
+def tuned_for_texts(spark: SparkSession) -> SparkSession:
+    """The session, with those of the settings for long rows filled in that it has left unset."""
+    return tuned(spark, TEXT_SETTINGS)
+
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`documents`, `labels`, `embeddings` or `benchmark`, with all the columns it has."""
-    return tuned(spark).read.parquet(table_path(data_dir, name))
+    return tuned_for_texts(spark).read.parquet(table_path(data_dir, name))
 
 
 def benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
