@@ -7,6 +7,8 @@ last return exactly the columns they were given, whatever further ones there are
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +16,25 @@ from pyspark.sql import functions as F
 from tastemill.functions.keys import column_named
 from tastemill.llm import bpe
 from tastemill.llm.decontamination import drop_contaminated
-from tastemill.llm.inputs import WORD_BPE, benchmark_items, load, tokenizer_path
+from tastemill.llm.inputs import WORD_BPE, benchmark_items, load, tokenizer_path, tuned_for_texts
 from tastemill.llm.language_id import fit_languages, identify_languages
 from tastemill.llm.line_dedup import remove_common_blocks
 from tastemill.llm.minhash import drop_near_duplicates
 from tastemill.session import build_session
 from tastemill.sources.scratch import materialize
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def _stage(step: Stage) -> Stage:
+    """A stage may be run on its own, so each one tunes the session."""
+
+    @wraps(step)
+    def run_step(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        return step(tuned_for_texts(spark), docs, sf_dir)
+
+    return run_step
+
 
 def _with_row(docs: DataFrame) -> DataFrame:
     """`doc_id` and `text`, and the other columns as `row`, where no result can replace them."""
@@ -33,6 +47,7 @@ def _as_documents(rows: DataFrame, docs: DataFrame) -> DataFrame:
     return rows.select("doc_id", "text", "row.*").select(*map(column_named, docs.columns))
 
 
+@_stage
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from `lang`, and drop the texts that are far from all of them.
 
@@ -43,6 +58,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return _as_documents(judged.where(~F.col("rejected")), docs)
 
 
+@_stage
 def remove_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete the blocks of lines that an earlier document has, and bring `n_chars` up to date.
 
@@ -54,6 +70,7 @@ def remove_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return _as_documents(cut.where(is_whole | F.col("text").rlike(r"\S")), docs)
 
 
+@_stage
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of documents linked by a similarity of 0.8 or more.
 
@@ -62,11 +79,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     return drop_near_duplicates(docs)
 
 
+@_stage
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold an item of the folder's benchmark. Null texts stay."""
     return drop_contaminated(docs, benchmark_items(spark, sf_dir))
 
 
+@_stage
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `n_tokens`, `token_ids`, and a digest of the text they decode to.
 
