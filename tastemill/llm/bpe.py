@@ -27,13 +27,13 @@ from tokenizers import Tokenizer
 
 from tastemill.functions import arrays
 from tastemill.llm import words
-from tastemill.llm.frames import per_text, with_fields
+from tastemill.llm.frames import chunks_of, per_text, with_fields
 
 # The text whose distinct words make up one trie. More text shares more, and needs more memory.
 TRIE_BYTES = 3 << 20
 
 # How many items become Python objects at a time.
-_STEP = 1 << 15
+_STEP = 1 << 13
 
 # Byte-level vocabularies spell printable bytes as themselves, and the others from U+0100 on.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -64,12 +64,14 @@ class Trie(NamedTuple):
     @classmethod
     def of_sorted(cls, symbols: np.ndarray, lengths: np.ndarray) -> Trie:
         """Insert distinct words in sorted order: each adds a branch where it leaves the last."""
-        word_of = words.owners(lengths)
-        depths = arrays.places(word_of) + 1
-        above = np.append(0, lengths[:-1])[word_of]
-        differs = (depths > above) | (symbols != symbols[np.arange(len(symbols)) - above])
+        lengths = lengths.astype(np.int32)
+        ends, places = np.cumsum(lengths, dtype=np.int32), np.arange(len(symbols), dtype=np.int32)
+        word_of = np.repeat(places[: len(lengths)], lengths)
+        depths = places + 1 - np.repeat(ends - lengths, lengths)
+        above = np.repeat(np.insert(lengths, 0, 0)[:-1], lengths)
+        differs = (depths > above) | (symbols != symbols[places - above])
         is_new = np.maximum.accumulate(np.where(differs, word_of, -1)) == word_of
-        return cls(depths[is_new], symbols[is_new], np.cumsum(is_new)[np.cumsum(lengths) - 1])
+        return cls(depths[is_new], symbols[is_new], np.cumsum(is_new, dtype=np.int32)[ends - 1])
 
 
 class Merges:
@@ -220,16 +222,22 @@ class BytePairCodec:
         as_lists = pa.list_(pa.string())
         return pa.concat_arrays([pa.array(map(words_of, part), as_lists) for part in parts])
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text."""
-        segments, offsets = words.segments(texts)
-        split = self._split(segments.dictionary)
+    def _encode_segments(self, segments: pa.Array) -> pa.ListArray:
+        split = self._split(segments)
         vocabulary, word_numbers = arrays.encode(split.values)
         letters, lengths = words.code_points(vocabulary)
         is_last = np.zeros(len(letters), np.int8)
         is_last[np.cumsum(lengths) - 1] = 1
         of_words = self.merges.encode(Trie.of_sorted(self.symbols[is_last, letters], lengths))
-        return _joined(_joined(of_words, word_numbers, split.offsets), segments.indices, offsets)
+        return _joined(of_words, word_numbers, split.offsets)
+
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The token ids of each text: all from one trie, but spelled out a few texts at a time."""
+        segments, offsets = words.segments(texts)
+        encoded = self._encode_segments(segments.dictionary)
+        for rows in chunks_of(texts):
+            own = offsets[rows.start : rows.stop + 1]
+            yield _joined(encoded, segments.indices[own[0] : own[-1]], own - own[0])
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
@@ -241,10 +249,10 @@ class BytePairCodec:
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets, spelled), self.separator)
         return pa.array((raw.as_py().decode(errors="replace") for raw in joined), pa.string())
 
-    def round_trip(self, texts: pa.Array) -> pa.StructArray:
+    def round_trip(self, texts: pa.Array) -> Iterator[pa.StructArray]:
         """The token ids of each text, and what they decode to."""
-        ids = self.encode(texts)
-        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
+        for ids in self.encode(texts):
+            yield pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
 
 
 def encode(docs: DataFrame, codec: BytePairCodec, *, text: str = "text") -> DataFrame:

@@ -24,6 +24,9 @@ ROW_BYTES = 64
 # The most rows of a few numbers each that are sent to every executor.
 BROADCAST_ROWS = 2_000_000
 
+# From texts to one value for each: all at once, or a few at a time if they are large.
+Kernel = Callable[[pa.Array], pa.Array | Iterator[pa.Array]]
+
 
 def chunks_of(texts: pa.Array, budget: int = CHUNK_BYTES) -> Iterator[slice]:
     """Consecutive slices of about `budget` bytes. A text is never cut."""
@@ -42,14 +45,15 @@ def text_chunks(
 
 
 def per_text(
-    kernel: Callable[[pa.Array], pa.Array], returns: str, budget: int = CHUNK_BYTES
+    kernel: Kernel, returns: str, budget: int = CHUNK_BYTES
 ) -> Callable[[Column | str], Column]:
-    """A column function that hands chunks of texts to `kernel`, which gives one value for each."""
+    """A column function that hands chunks of texts to `kernel`."""
 
     def over_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for rows in chunks_of(texts, budget):
-                yield kernel(texts[rows].cast(pa.string()))
+                values = kernel(texts[rows].cast(pa.string()))
+                yield from [values] if isinstance(values, pa.Array) else values
 
     # Otherwise a filter on the result would get its own copy of the call, in a second worker.
     return F.arrow_udf(over_chunks, returns).asNondeterministic()
