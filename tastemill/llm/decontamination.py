@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions import arrays
 from tastemill.llm import bm25, words
-from tastemill.llm.frames import free_name, join_side, per_text, text_chunks, with_findings
+from tastemill.llm.frames import free_name, join_side, text_chunks, with_findings
 from tastemill.operators.skew import splittable
 from tastemill.sources.scratch import materialize, materialize_measured
 
