@@ -21,6 +21,9 @@ from tastemill.operators.skew import splittable
 from tastemill.session import shuffle_tasks
 from tastemill.sources.scratch import materialize
 
+# An item is never cut, so further blocks for a very heavy one would only be visited in vain.
+_MOST_BLOCKS_PER_ITEM = 4
+
 _RESULT_ROWS = 1 << 16
 
 
@@ -43,7 +46,8 @@ def find_candidates(items: DataFrame) -> DataFrame:
 
 def cut_into_blocks(candidates: DataFrame, block_weight: int) -> DataFrame:
     """Add the number of `blocks` in each item's family, and the item's own `block`."""
-    sizes = candidates.groupBy("family").agg(F.ceil(F.sum("weight") / block_weight).alias("blocks"))
+    weight = F.least("weight", F.lit(_MOST_BLOCKS_PER_ITEM * block_weight))
+    sizes = candidates.groupBy("family").agg(F.ceil(F.sum(weight) / block_weight).alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     return candidates.join(splittable(sizes), "family").withColumn("block", block)
 

@@ -89,6 +89,14 @@ def test_a_huge_bucket_is_cut_into_bounded_tiles_in_which_each_pair_meets_once(s
     assert set(met) >= {(a, b) for a, b in combinations(range(300), 2) if math.gcd(b - a, 6) > 1}
 
 
+def test_two_very_heavy_items_meet_without_being_copied_in_proportion_to_their_weight(table):
+    schema = "node bigint, weight bigint, buckets array<bigint>, family bigint, settled bigint"
+    candidates = table(schema, [(node, 10**6, [7], 0, None) for node in range(2)])
+    seats = blocking.seat_candidates(candidates, 1000).collect()
+    first, second = ({seat.tile for seat in seats if seat.node == node} for node in range(2))
+    assert len(first & second) == 1 and len(seats) <= 16
+
+
 @pytest.mark.parametrize("block_vectors", [8, 256])
 def test_vector_links_equal_those_of_comparing_all_pairs(
     table, monkeypatch, many_partitions, block_vectors
