@@ -4,23 +4,36 @@ Documents are paired through the hashes of their lines. A line pairs each of its
 earliest holder only, so the pairs are fewer than the lines, however many documents share one. Each
 pair is aligned by patience diff on the hashes, and the later document loses the aligned blocks.
 Texts are touched just twice: to hash their lines to 64 bits, and to cut them.
+
+The shorter document of a pair, the *guest*, travels to the longer one, its *host*. A *tile* holds a
+host, indexed once, and a bounded number of its guests' lines. So a page that collects its lines
+from thousands of others costs about its own length, not its length for each of them.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Sequence
-from itertools import groupby, pairwise
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastemill.llm.frames import broadcast_if_few, one_row_per_id, with_findings
+from tastemill.functions import arrays
+from tastemill.functions.keys import each_block, hash_block
+from tastemill.llm.frames import broadcast_if_few, one_row_per_id, sorted_groups, with_findings
+from tastemill.llm.words import owners
 from tastemill.operators.skew import splittable
 from tastemill.sources.scratch import materialize, materialize_measured
 
+# About the most lines of guests in one tile, unless the host itself has more.
+TILE_LINES = 1024
+
+_RESULT_ROWS = 1 << 16
+
 # A line of one sequence and the equal line of the other, by their places.
 Match = tuple[int, int]
 
@@ -76,6 +89,42 @@ def common_blocks(matches: list[Match]) -> list[list[int]]:
     return [[ours for _, (ours, _) in run] for _, run in runs]
 
 
+class Abridger:
+    """Shortens one sequence of lines for each of many others that it is to be aligned with."""
+
+    def __init__(self, lines: Sequence[int]) -> None:
+        self._length, self._places = len(lines), defaultdict(list)
+        for at, line in enumerate(lines):
+            self._places[line].append(at)
+
+    def places_for(self, others: Sequence[int]) -> list[int]:
+        """The places of the common lines, and of one line from each run of the remaining ones.
+
+        Such a run only ever keeps common lines apart, so the alignment stays the same.
+        """
+        common = [at for line in set(others) for at in self._places.get(line, ())]
+        return sorted({0, *common, *(at + 1 for at in common)} - {self._length})
+
+
+def _copied_in_tile(tile: pa.Table, min_block_bytes: int) -> arrays.Rows:
+    """The id and the number of each line to delete. The first row of the tile is its host."""
+    lengths = arrays.values(tile, "n_lines")
+    host, *guests = (range(*edges) for edges in pairwise(accumulate(lengths.tolist(), initial=0)))
+    hashes, sizes = (arrays.flat(tile, name).tolist() for name in ("hashes", "sizes"))
+    abridger, copied = Abridger(hashes[: host.stop]), set()
+    for guest, is_later in zip(guests, tile["is_later"].to_pylist()[1:]):
+        abridged = abridger.places_for(hashes[guest.start : guest.stop])
+        later, earlier = (guest, abridged) if is_later else (abridged, guest)
+        matches = patience_matches([hashes[at] for at in later], [hashes[at] for at in earlier])
+        for block in common_blocks(matches):
+            lines = [later[at] for at in block]
+            if len(lines) == len(later) or sum(sizes[at] for at in lines) >= min_block_bytes:
+                copied.update(lines)
+    at = np.fromiter(copied, np.int64)
+    doc_ids = tile["doc_id"].combine_chunks().take(owners(lengths)[at])
+    return doc_ids, arrays.flat(tile, "numbers")[at]
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
@@ -98,22 +147,58 @@ def _outlines(docs: DataFrame) -> DataFrame:
 
 
 def _overlapping_pairs(outlines: DataFrame, rare_up_to: int, min_copied_bytes: int) -> DataFrame:
-    """`doc_id` and an `earlier` document to align it with."""
+    """`doc_id` and an `earlier` document to align it with, of `n_lines` and `their_lines`."""
     each_line = F.inline(F.arrays_zip("hashes", "sizes"))
     lines = outlines.select("doc_id", "n_lines", each_line)
     holders = lines.groupBy("hashes", "sizes").agg(
-        F.min("doc_id").alias("earlier"), F.count("*").alias("occurrences")
+        F.min("doc_id").alias("earlier"),
+        F.min_by("n_lines", "doc_id").alias("their_lines"),
+        F.count("*").alias("occurrences"),
     )
     shared = lines.join(splittable(holders.where("occurrences > 1")), ["hashes", "sizes"])
     overlaps = (
         (F.min("occurrences") <= rare_up_to)
         | (F.sum("sizes") >= min_copied_bytes)
-        | (F.count("*") == F.max("n_lines"))
+        | (F.count("*") == F.col("n_lines"))
     )
-    by_pair = shared.where(F.col("earlier") < F.col("doc_id")).groupBy("doc_id", "earlier")
+    later = shared.where(F.col("earlier") < F.col("doc_id"))
+    by_pair = later.groupBy("doc_id", "n_lines", "earlier", "their_lines")
     return by_pair.agg(overlaps.alias("overlaps")).where("overlaps").drop("overlaps")
 
 
+def _seats(pairs: DataFrame) -> DataFrame:
+    """Each `doc_id` in a `tile`, and whether it `is_later` than the host; null for the host."""
+    is_later = F.col("n_lines") <= F.col("their_lines")
+    visits = materialize(
+        pairs.select(
+            F.when(is_later, F.col("earlier")).otherwise(F.col("doc_id")).alias("host"),
+            F.when(is_later, F.col("doc_id")).otherwise(F.col("earlier")).alias("guest"),
+            F.least("n_lines", "their_lines").alias("guest_lines"),
+            F.greatest("n_lines", "their_lines", F.lit(TILE_LINES)).alias("room"),
+            is_later.alias("is_later"),
+        )
+    )
+    hosts = visits.groupBy("host").agg(F.ceil(F.sum("guest_lines") / F.max("room")).alias("tiles"))
+    guests = visits.join(splittable(hosts), "host")
+    guests = guests.withColumn("number", hash_block("guest", F.col("tiles")))
+    tile = F.concat_ws(" ", "host", "number").alias("tile")
+    hosts = hosts.withColumn("number", each_block(F.col("tiles"))).select(tile, "host", F.lit(None))
+    return guests.select(tile, F.col("guest").alias("doc_id"), "is_later").union(hosts)
+
+
+def _copied_lines(pairs: DataFrame, outlines: DataFrame, min_block_bytes: int) -> DataFrame:
+    """`doc_id` and the `number` of a line that it loses, once for each tile that finds it."""
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (_copied_in_tile(tile, min_block_bytes) for tile in sorted_groups(batches, "tile"))
+        for columns in arrays.gathered(found, _RESULT_ROWS):
+            yield pa.record_batch(list(columns), ["doc_id", "number"])
+
+    seated = _seats(pairs).join(outlines, "doc_id").repartition("tile")
+    hosts_first = seated.sortWithinPartitions("tile", F.asc_nulls_first("is_later"))
+    return hosts_first.mapInArrow(align, f"doc_id {dict(pairs.dtypes)['doc_id']}, number int")
+
+
 def _without(text: Column, numbers: Column) -> Column:
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
@@ -147,16 +232,6 @@ def remove_common_blocks(
     through unless a result has their name.
     """
 
-    def aligned(numbers: pa.Array, sizes: pa.Array, ours: pa.Array, theirs: pa.Array) -> pa.Array:
-        removed = []
-        for pair in zip(numbers, sizes, ours, theirs):
-            number, size, *hashes = (cell.values.to_numpy().tolist() for cell in pair)
-            enough = min(min_block_bytes, sum(size))
-            blocks = common_blocks(patience_matches(*hashes))
-            copied = (block for block in blocks if sum(size[at] for at in block) >= enough)
-            removed.append([number[at] for block in copied for at in block])
-        return pa.array(removed, pa.list_(pa.int32()))
-
     def shortened(found: Column) -> Column:
         text = F.when(found.isNull(), F.col("text"))
         return F.struct(
@@ -166,11 +241,8 @@ def remove_common_blocks(
 
     docs = one_row_per_id(docs, "doc_id", "text")
     outlines = _outlines(docs)
-    sources = outlines.select(F.col("doc_id").alias("earlier"), F.col("hashes").alias("theirs"))
     pairs = _overlapping_pairs(outlines, rare_up_to, min_copied_bytes)
-    pairs = pairs.join(sources, "earlier").join(outlines, "doc_id")
-    numbers = F.arrow_udf(aligned, "array<int>")("numbers", "sizes", "hashes", "theirs")
-    by_document = pairs.select("doc_id", F.explode(numbers).alias("number")).groupBy("doc_id")
+    by_document = _copied_lines(pairs, outlines, min_block_bytes).groupBy("doc_id")
     removed, size = materialize_measured(
         by_document.agg(F.sort_array(F.collect_set("number")).alias("numbers")),
         lines=F.coalesce(F.sum(F.size("numbers")), F.lit(0)),
