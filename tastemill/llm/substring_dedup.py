@@ -4,11 +4,12 @@ A window is k consecutive words, and its minimizer is the lowest-hashing few wor
 windows have equal minimizers, so a minimizer's bucket sees every copy of its windows. Consecutive
 windows mostly share their minimizer, and such a *run* travels as one string: about three times the
 text is moved instead of k times. The runs that a chunk of documents sends to one bucket are packed
-and compressed together. In the bucket the windows are sorted, and equal ones confirmed by their
-bytes, so no hash collision can remove a word.
+and compressed together. In the bucket the windows are sorted, and equal ones confirmed word by
+word, so no hash collision can remove anything.
 
 A minimizer that is too common for one bucket is spread over several by document. Each of those
-settles the copies it sees, and passes the earliest on to a second, much smaller comparison.
+settles the copies it sees, and passes on one row per window, with its places in the earliest
+document. A grouped minimum, which Spark can split, then decides between those few rows.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastemill.functions import arrays
@@ -36,6 +37,7 @@ from tastemill.llm.frames import (
     text_chunks,
     with_findings,
 )
+from tastemill.operators.skew import splittable
 from tastemill.session import shuffle_tasks
 from tastemill.sources.scratch import materialize, materialize_measured
 
@@ -53,7 +55,8 @@ SCOUTED_SHARE = 1 / 32
 MIN_SIGHTINGS = 8
 MAX_COMMON_MINIMIZERS = 1 << 20
 
-_RESULT_SCHEMA = "doc_id bigint, start bigint, end bigint, undecided binary"
+_SPANS = "array<struct<start: bigint, end: bigint>>"
+_RESULT_SCHEMA = f"doc_id bigint, spans {_SPANS}, undecided binary"
 
 
 def _running_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -74,11 +77,17 @@ def find_runs(spelled: words.Words, window: int) -> arrays.Rows:
     return text_of[heads], starts[heads], np.diff(heads, append=len(starts)), minimizers[heads]
 
 
-def _merged_spans(doc_ids: np.ndarray, starts: np.ndarray, window: int) -> arrays.Rows:
-    """The word ranges of the given windows, with those that follow each other joined."""
-    heads = arrays.run_starts(doc_ids, starts - np.arange(len(starts)))
-    windows = np.diff(heads, append=len(starts))
-    return doc_ids[heads], starts[heads], starts[heads] + windows + window - 1
+def _spans_by(
+    keys: np.ndarray, starts: np.ndarray, is_taken: np.ndarray, window: int
+) -> tuple[np.ndarray, pa.ListArray]:
+    """Per key of the windows taken: one of them, and all their word ranges, neighbors joined."""
+    order = np.flatnonzero(is_taken)[np.lexsort((starts[is_taken], keys[is_taken]))]
+    keys, starts = keys[order], starts[order]
+    heads = arrays.run_starts(keys, starts - np.arange(len(starts)))
+    ends = starts[heads] + np.diff(heads, append=len(starts)) + window - 1
+    spans = pa.record_batch({"start": starts[heads], "end": ends}).to_struct_array()
+    firsts = arrays.run_starts(keys[heads])
+    return order[heads[firsts]], arrays.list_column(spans, np.diff(firsts, append=len(heads)))
 
 
 @dataclass(frozen=True)
@@ -122,14 +131,16 @@ class _Partitioning:
             runs, (doc_ids, firsts, is_common) = _unpack(bucket)
             run_of, starts = runs.windows(self.window)
             doc_ids, places = doc_ids[run_of], starts + (firsts - runs.firsts)[run_of]
-            is_later = _later_copies(runs, starts, doc_ids, self.window)
-            spans = _merged_spans(doc_ids[is_later], places[is_later], self.window)
-            names = ["doc_id", "start", "end", "undecided"]
-            yield pa.record_batch([*spans, pa.nulls(len(spans[0]), pa.binary())], names)
-            own = np.flatnonzero((is_common[run_of] > 0) & ~is_later)
-            spelled = pa.array(runs.spelled(starts[own], starts[own] + self.window), pa.binary())
-            spans = doc_ids[own], places[own], places[own] + self.window
-            yield pa.record_batch([*spans, spelled], names)
+            kinds = window_kinds(runs, starts, self.window)
+            earliest = doc_ids.copy()
+            np.minimum.at(earliest, kinds, doc_ids)
+            is_later, names = doc_ids > earliest[kinds], ["doc_id", "spans", "undecided"]
+
+            one, spans = _spans_by(doc_ids, places, is_later, self.window)
+            yield pa.record_batch([doc_ids[one], spans, pa.nulls(len(one), pa.binary())], names)
+            one, spans = _spans_by(kinds, places, (is_common[run_of] > 0) & ~is_later, self.window)
+            spelled = pa.array(runs.spelled(starts[one], starts[one] + self.window), pa.binary())
+            yield pa.record_batch([doc_ids[one], spans, spelled], names)
 
 
 def _unpack(parcels: pa.Table) -> tuple[words.Words, np.ndarray]:
@@ -142,21 +153,23 @@ def _unpack(parcels: pa.Table) -> tuple[words.Words, np.ndarray]:
     return words.split(words.strings(lines, offsets)), origins.T
 
 
-def _later_copies(
-    runs: words.Words, starts: np.ndarray, doc_ids: np.ndarray, window: int
-) -> np.ndarray:
-    """Which windows also occur in a lower document. Sorted hashes propose, and the bytes decide."""
-    hashes = words.gram_hashes(runs.hashes(), window)[starts]
-    order = np.argsort(hashes)
-    counts = np.diff(arrays.run_starts(hashes[order]), append=len(order))
-    repeated = order[np.repeat(counts > 1, counts)]
-    spelled = pa.array(runs.spelled(starts[repeated], starts[repeated] + window), pa.binary())
-    kinds = spelled.dictionary_encode().indices.to_numpy()
-    earliest = np.full(len(kinds), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, kinds, doc_ids[repeated])
-    is_later = np.zeros(len(starts), bool)
-    is_later[repeated] = doc_ids[repeated] > earliest[kinds]
-    return is_later
+def window_kinds(runs: words.Words, starts: np.ndarray, window: int) -> np.ndarray:
+    """For each window, the one that stands for all windows with the same words.
+
+    Sorted hashes propose, and the words decide: windows that merely share a hash are grouped anew.
+    """
+    numbers = runs.numbers()
+    hashes = words.gram_hashes(words.mixed(numbers.astype(np.uint64)), window)[starts]
+    kinds, waiting = np.empty(len(starts), np.int64), np.argsort(hashes)
+    while len(waiting):
+        heads = arrays.run_starts(hashes[waiting])
+        kinds[waiting] = np.repeat(waiting[heads], np.diff(heads, append=len(waiting)))
+        waiting = np.delete(waiting, heads)
+        own, theirs, differs = starts[waiting], starts[kinds[waiting]], np.zeros(len(waiting), bool)
+        for at in range(window):
+            differs |= numbers[at:][own] != numbers[at:][theirs]
+        waiting = waiting[differs]
+    return kinds
 
 
 def _partitioning(texts: DataFrame, window: int) -> _Partitioning:
@@ -184,15 +197,19 @@ def _partitioning(texts: DataFrame, window: int) -> _Partitioning:
 
 
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
-    """`doc_id`, `start` and `end` of word ranges to remove, which may overlap."""
+    """Rows of a `doc_id` and some `spans` of words to remove from it, which may overlap."""
     plan = _partitioning(texts, window)
     parcels = texts.mapInArrow(plan.pack, "bucket bigint, origins binary, strings binary")
     dealt = parcels.repartitionById(shuffle_tasks(texts.sparkSession), F.col("bucket").cast("int"))
     by_bucket = dealt.sortWithinPartitions("bucket")
     found = materialize(by_bucket.mapInArrow(plan.settle, _RESULT_SCHEMA))
-    is_later = F.col("doc_id") > F.min("doc_id").over(Window.partitionBy("undecided"))
-    second = found.dropna().withColumn("is_later", is_later).where("is_later").drop("is_later")
-    return found.where(F.col("undecided").isNull()).union(second).drop("undecided")
+    undecided = found.where(F.isnotnull("undecided"))
+    holders = undecided.groupBy("undecided").agg(
+        F.min("doc_id").alias("earliest"), F.count("*").alias("buckets")
+    )
+    contested = undecided.join(splittable(holders.where("buckets > 1")), "undecided")
+    later = contested.where(F.col("doc_id") > F.col("earliest")).select("doc_id", "spans")
+    return found.where(F.isnull("undecided")).drop("undecided").union(later)
 
 
 def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
@@ -250,14 +267,11 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
             yield from (_cut(texts[rows], spans[rows]) for rows in chunks_of(texts))
 
     def shortened(found: Column) -> Column:
-        returns = (
-            "text string, n_words bigint, n_removed bigint,"
-            " removed_spans array<struct<start: bigint, end: bigint>>"
-        )
+        returns = f"text string, n_words bigint, n_removed bigint, removed_spans {_SPANS}"
         return F.arrow_udf(cut, returns)("text", found["spans"])
 
     docs = one_row_per_id(docs, "doc_id", "text")
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
     by_document = _repeated_spans(texts, window).groupBy("doc_id")
-    spans = by_document.agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    spans = by_document.agg(F.flatten(F.collect_list("spans")).alias("spans"))
     return with_findings(docs, F.col("doc_id"), spans, shortened)

@@ -67,6 +67,10 @@ class Words(NamedTuple):
         hashes[long] += np.add.reduceat(tails, np.cumsum(more) - more)
         return hashes
 
+    def numbers(self) -> np.ndarray:
+        """A number for each word, which two words share only if their bytes are equal."""
+        return strings(self.data, self.bounds).dictionary_encode().indices.to_numpy()
+
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """The text and the first word of every run of `size` words that lies within one text."""
         each = np.maximum(self.counts - size + 1, 0)

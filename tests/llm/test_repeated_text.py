@@ -1,12 +1,14 @@
 import random
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tastemill.llm import line_dedup, substring_dedup, words
-from tastemill.llm.line_dedup import patience_matches
+from tastemill.llm.line_dedup import common_blocks, patience_matches
 from tests.llm.samples import ODD_TEXTS, made_up_words, prose, words_of
 from tests.support import assert_rows
 
@@ -22,10 +24,21 @@ def test_aligned_lines_are_equal_and_in_order(ours, theirs):
     assert len(patience_matches(ours, ours)) == len(ours)
 
 
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.integers(0, 20), max_size=40), LINES)
+def test_an_abridged_sequence_aligns_like_the_whole_one(long, short):
+    places = line_dedup.Abridger(long).places_for(short)
+    kept = [long[at] for at in places]
+    as_ours = [(places[a], b) for a, b in patience_matches(kept, short)]
+    as_theirs = [(a, places[b]) for a, b in patience_matches(short, kept)]
+    assert (as_ours, as_theirs) == (patience_matches(long, short), patience_matches(short, long))
+    assert common_blocks(patience_matches(short, kept)) == common_blocks(as_theirs)
+
+
 def test_patience_anchors_on_lone_lines_and_then_matches_their_repeated_neighbors():
     matches = patience_matches("xM.A.By", "z.A.BMw")
     assert matches == [(2, 1), (3, 2), (4, 3), (5, 4)]
-    assert line_dedup.common_blocks([(0, 0), *matches, (6, 6)]) == [[0], [2, 3, 4, 5], [6]]
+    assert common_blocks([(0, 0), *matches, (6, 6)]) == [[0], [2, 3, 4, 5], [6]]
 
 
 def test_the_later_document_loses_the_aligned_blocks(documents):
@@ -60,6 +73,31 @@ def test_a_document_of_very_many_lines_is_aligned_whole(documents):
     assert cut.first().text == f"new\n{lines[-1]}\nend"
 
 
+def test_pages_that_share_a_line_with_each_of_thousands_are_aligned_with_them_all(documents):
+    lines = [f"line number {n} of a very long made-up text" for n in range(20_000)]
+    quoted, collected = lines[:10_000], lines[10_000:]
+    texts = ["\n".join(quoted), *lines, "\n".join(["new", *collected[::-1]])]
+    cut = line_dedup.remove_common_blocks(documents(texts)).drop("removed_lines")
+    assert_rows(cut, enumerate([texts[0], *[""] * len(quoted), *collected, "new"]))
+
+
+def test_removed_lines_equal_those_of_aligning_whole_pairs(table, monkeypatch, many_partitions):
+    monkeypatch.setattr(line_dedup, "TILE_LINES", 8)
+    rng = random.Random(20)
+    stock = [f"made-up line {n:03}" for n in range(400)]
+    pages, earliest, expected = [], {}, []
+    for number in range(150):
+        starts = rng.choices(range(len(stock)), k=rng.randint(1, 6))
+        pages.append(own := [line for at in starts for line in stock[at : at + rng.randint(1, 4)]])
+        sources = {earliest.setdefault(line, number) for line in own} - {number}
+        blocks = [one for at in sources for one in common_blocks(patience_matches(own, pages[at]))]
+        lost = {at for block in blocks if len(block) >= min(2, len(own)) for at in block}
+        expected.append((f"page {number:03}", sorted(lost)))
+    rows = [(doc_id, "\n".join(own)) for (doc_id, _), own in zip(expected, pages)]
+    cut = line_dedup.remove_common_blocks(table("doc_id string, text string", rows)).drop("text")
+    assert sorted(map(tuple, cut.collect())) == expected
+
+
 def words_left(texts, window):
     earlier = set()
     for text in texts:
@@ -93,6 +131,26 @@ def test_removed_words_equal_brute_force_with_and_without_salting(
     assert found == list(words_left(texts, window))
 
 
+def test_a_salted_bucket_passes_on_one_row_per_window_however_often_a_text_repeats_it():
+    texts = pa.array(["tick tock " * 5000] * 3)
+    minimizers = substring_dedup.find_runs(words.split(texts), 13)[-1]
+    common, salts = pd.Index(np.unique(minimizers)), np.array([2, 1], np.uint64)
+    plan = substring_dedup._Partitioning(13, 1, common, salts)
+    parcels = plan.pack([pa.record_batch({"doc_id": [7, 5, 9], "text": texts})])
+    found = pa.Table.from_batches(plan.settle(parcels)).to_pylist()
+    summary = [(row["doc_id"], len(row["spans"]), row["undecided"] is None) for row in found]
+    assert summary == [(7, 1, True), (9, 1, True), (5, 4994, False), (5, 4994, False)]
+
+
+def test_windows_that_only_share_a_hash_are_told_apart(monkeypatch):
+    monkeypatch.setattr(words, "gram_hashes", lambda hashes, size: np.zeros_like(hashes))
+    letters = random.Random(21).choices("abc", k=200)
+    spelled = words.split(pa.array([" ".join(letters)]))
+    kinds = substring_dedup.window_kinds(spelled, np.arange(198), 3)
+    windows = [tuple(letters[at : at + 3]) for at in range(198)]
+    assert [windows[at] for at in kinds] == windows and len(set(kinds)) == len(set(windows))
+
+
 def test_what_stays_keeps_its_spacing(documents):
     texts = ["a b c", " x\n\ny a\tb  c\nz ", "a b", None]
     cut = substring_dedup.remove_repeated_substrings(documents(texts), 3)
