@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+Result = TypeVar("Result")
+
 # What the plans of these jobs count on. A running session accepts all of them.
 PLAN_SETTINGS = {
     # Split a hot join key even when the next step then needs a shuffle of its own.
@@ -71,6 +77,17 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(task_slots(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """The results of independent steps, run at once so that each fills the others' idle slots.
+
+    They keep the caller's job group and scratch scope. A failure is raised once all have ended.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        inheriting = (inheritable_thread_target(spark)(step) for step in steps)
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
+    return [step.result() for step in running]
+
+
 def one_row(spark: SparkSession) -> DataFrame:
     """A table of one row, with `id` 0, to select constants from."""
     return spark.range(0, 1, numPartitions=1)

@@ -1,10 +1,11 @@
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tastemill.session import PLAN_SETTINGS, tuned
+from tastemill.session import PLAN_SETTINGS, side_by_side, tuned
 from tastemill.sources import stored
 from tastemill.sources.folders import is_file
 from tastemill.sources.scratch import (
@@ -116,3 +117,19 @@ def test_tuning_fills_in_only_the_settings_that_are_unset(spark):
     session.conf.set(chosen, "3m")
     tuned(session)
     assert (session.conf.get(unset), session.conf.get(chosen)) == (PLAN_SETTINGS[unset], "3m")
+
+
+def test_steps_side_by_side_overlap_and_keep_the_scope_and_properties_of_their_caller(spark):
+    both_running, context = Barrier(2, timeout=60), spark.sparkContext
+
+    def surroundings():
+        both_running.wait()
+        return Path(scratch_path(spark, "table")).parent, context.getLocalProperty("owner")
+
+    context.setLocalProperty("owner", "caller")
+    with scratch_scope(spark):
+        own = Path(scratch_path(spark, "table")).parent, "caller"
+        assert side_by_side(spark, surroundings, surroundings) == [own, own]
+    context.setLocalProperty("owner", None)
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1, lambda: 1 / 0)
