@@ -30,7 +30,7 @@ from tastemill.operators.skew import splittable
 from tastemill.sources.scratch import materialize, materialize_measured
 
 # About the most lines of guests in one tile, unless the host itself has more.
-TILE_LINES = 1024
+TILE_LINES = 128
 
 _RESULT_ROWS = 1 << 16
 
