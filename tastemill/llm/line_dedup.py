@@ -146,7 +146,7 @@ def _outlines(docs: DataFrame) -> DataFrame:
     return materialize(outlines.select("doc_id", *columns))
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_up_to: int, min_copied_bytes: int) -> DataFrame:
+def _overlapping_pairs(outlines: DataFrame, rare_up_to: int, min_block_bytes: int) -> DataFrame:
     """`doc_id` and an `earlier` document to align it with, of `n_lines` and `their_lines`."""
     each_line = F.inline(F.arrays_zip("hashes", "sizes"))
     lines = outlines.select("doc_id", "n_lines", each_line)
@@ -158,7 +158,7 @@ def _overlapping_pairs(outlines: DataFrame, rare_up_to: int, min_copied_bytes: i
     shared = lines.join(splittable(holders.where("occurrences > 1")), ["hashes", "sizes"])
     overlaps = (
         (F.min("occurrences") <= rare_up_to)
-        | (F.sum("sizes") >= min_copied_bytes)
+        | (F.sum("sizes") >= min_block_bytes)
         | (F.count("*") == F.col("n_lines"))
     )
     later = shared.where(F.col("earlier") < F.col("doc_id"))
@@ -212,7 +212,6 @@ def remove_common_blocks(
     docs: DataFrame,
     *,
     rare_up_to: int = 100,
-    min_copied_bytes: int = 200,
     min_block_bytes: int = 30,
 ) -> DataFrame:
     """Cut from each `text` the blocks it shares with a lower `doc_id`, and add `removed_lines`.
@@ -222,9 +221,9 @@ def remove_common_blocks(
     aligned as they came in, so the earliest holder of a line always keeps it.
 
     One rare line, which occurs at most `rare_up_to` times, is reason enough to align a pair. More
-    frequent lines, such as menus and licenses, are not, unless those from one earlier document come
-    to `min_copied_bytes` or are all there is. So nothing escapes by being copied very often. Blocks
-    of less than `min_block_bytes` are put down to chance, unless they are the whole document.
+    frequent lines, such as menus and licenses, are so once those from one earlier document come to
+    `min_block_bytes` or are all there is. So nothing escapes by being copied very often. Blocks of
+    less than `min_block_bytes` are put down to chance, unless they are the whole document.
 
     Null and empty texts stay as they are. Rows that share an id are one document, for which the
     text that sorts last stands. A row without an id is neither earlier nor later, and stays whole.
@@ -241,7 +240,7 @@ def remove_common_blocks(
 
     docs = one_row_per_id(docs, "doc_id", "text")
     outlines = _outlines(docs)
-    pairs = _overlapping_pairs(outlines, rare_up_to, min_copied_bytes)
+    pairs = _overlapping_pairs(outlines, rare_up_to, min_block_bytes)
     by_document = _copied_lines(pairs, outlines, min_block_bytes).groupBy("doc_id")
     removed, size = materialize_measured(
         by_document.agg(F.sort_array(F.collect_set("number")).alias("numbers")),

@@ -57,13 +57,22 @@ def test_the_later_document_loses_the_aligned_blocks(documents):
     assert cut.where("doc_id = 1").first().removed_lines == [1, 3]
 
 
-def test_a_frequent_line_pairs_nobody_but_mass_copies_still_go(documents, many_partitions):
+def test_frequent_lines_and_mass_copies_stay_in_their_first_holder(documents, many_partitions):
     rng = random.Random(14)
     menu, passage = prose(rng, 10), f"{prose(rng, 30)}\n{prose(rng, 30)}"
     own = [f"{menu}\n{prose(rng, 10)}" for _ in range(300)]
     texts = own[:150] + [f"{text}\n{passage}".removeprefix(menu) for text in own[150:]]
     cut = line_dedup.remove_common_blocks(documents(texts), rare_up_to=20).drop("removed_lines")
-    assert_rows(cut, enumerate(texts[:151] + [text.removeprefix(menu) for text in own[151:]]))
+    without_menu = [text.removeprefix(f"{menu}\n") for text in own[1:150]]
+    without_passage = [text.removeprefix(menu) for text in own[151:]]
+    assert_rows(cut, enumerate([texts[0], *without_menu, texts[150], *without_passage]))
+
+
+def test_a_short_block_goes_whether_or_not_it_is_rare(documents):
+    blocks = ["r" * 30] * 100 + ["f" * 30] * 101 + ["s" * 29] * 101
+    cut = line_dedup.remove_common_blocks(documents([f"{n}\n{b}" for n, b in enumerate(blocks)]))
+    shortened = cut.where("size(removed_lines) > 0").drop("removed_lines")
+    assert_rows(shortened, [(n, str(n)) for n in range(1, 201) if n != 100])
 
 
 def test_a_document_of_very_many_lines_is_aligned_whole(documents):
