@@ -1,8 +1,10 @@
 """Deleting the blocks of lines that a document has in common with an earlier one.
 
-Documents are paired through the hashes of their lines. A line pairs each of its holders with its
-earliest holder only, so the pairs are fewer than the lines, however many documents share one. Each
-pair is aligned by patience diff on the hashes, and the later document loses the aligned blocks.
+A pair of documents is aligned by patience diff on the hashes of their lines, and the later one
+loses the aligned blocks. The result is that of aligning all pairs, but few of them are aligned. A
+rare line, or a shortest run of lines that makes a block, pairs each of its holders with the earliest
+one. A document that then still has lines of a copied run meets the other holders of its lines, more
+of them in each sweep, until those lines are gone or no remaining holder could take them.
 Texts are touched just twice: to hash their lines to 64 bits, and to cut them.
 
 The shorter document of a pair, the *guest*, travels to the longer one, its *host*. A *tile* holds a
@@ -15,6 +17,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import accumulate, groupby, pairwise
 
 import numpy as np
@@ -25,13 +28,16 @@ from pyspark.sql import functions as F
 from tastemill.functions import arrays
 from tastemill.functions.keys import each_block, hash_block
 from tastemill.llm.frames import broadcast_if_few, one_row_per_id, sorted_groups, with_findings
-from tastemill.llm.words import owners
+from tastemill.llm.words import mixed, owners
 from tastemill.operators.skew import splittable
-from tastemill.sources.scratch import materialize, materialize_measured
+from tastemill.sources.scratch import materialize, materialize_counted, materialize_measured
 
 # About the most lines of guests in one tile, unless the host itself has more.
 TILE_LINES = 128
 
+# Each sweep reaches this many times as many of a line's holders as the one before.
+_REACH_GROWTH = 16
+
 _RESULT_ROWS = 1 << 16
 
 # A line of one sequence and the equal line of the other, by their places.
@@ -89,6 +95,15 @@ def common_blocks(matches: list[Match]) -> list[list[int]]:
     return [[ours for _, (ours, _) in run] for _, run in runs]
 
 
+def _lost_places(
+    ours: Sequence[int], theirs: Sequence[int | None], sizes: Sequence[int], min_block_bytes: int
+) -> Iterator[int]:
+    """Our places in the aligned blocks that are large enough, or are all that we have."""
+    for block in common_blocks(patience_matches(ours, theirs)):
+        if len(block) == len(ours) or sum(sizes[at] for at in block) >= min_block_bytes:
+            yield from block
+
+
 class Abridger:
     """Shortens one sequence of lines for each of many others that it is to be aligned with."""
 
@@ -115,11 +130,9 @@ def _copied_in_tile(tile: pa.Table, min_block_bytes: int) -> arrays.Rows:
     for guest, is_later in zip(guests, tile["is_later"].to_pylist()[1:]):
         abridged = abridger.places_for(hashes[guest.start : guest.stop])
         later, earlier = (guest, abridged) if is_later else (abridged, guest)
-        matches = patience_matches([hashes[at] for at in later], [hashes[at] for at in earlier])
-        for block in common_blocks(matches):
-            lines = [later[at] for at in block]
-            if len(lines) == len(later) or sum(sizes[at] for at in lines) >= min_block_bytes:
-                copied.update(lines)
+        ours, theirs = [hashes[at] for at in later], [hashes[at] for at in earlier]
+        lost = _lost_places(ours, theirs, [sizes[at] for at in later], min_block_bytes)
+        copied.update(later[at] for at in lost)
     at = np.fromiter(copied, np.int64)
     doc_ids = tile["doc_id"].combine_chunks().take(owners(lengths)[at])
     return doc_ids, arrays.flat(tile, "numbers")[at]
@@ -166,6 +179,81 @@ def _overlapping_pairs(outlines: DataFrame, rare_up_to: int, min_block_bytes: in
     return by_pair.agg(overlaps.alias("overlaps")).where("overlaps").drop("overlaps")
 
 
+def _shortest_runs(lengths: np.ndarray, sizes: np.ndarray, least: int) -> arrays.Rows:
+    """The row, start and length of the shortest runs of `least` bytes from and up to each line.
+
+    Any block of that size is covered by those of the runs that lie within it.
+    """
+    row, at = np.append(owners(lengths), -1), np.arange(len(sizes))
+    before = np.append(0, np.cumsum(sizes, dtype=np.int64))
+    last = np.searchsorted(before, before[:-1] + least) - 1
+    first = np.searchsorted(before, before[1:] - least, "right") - 1
+    onward, back = row[last] == row[at], (row[first] == row[at]) & (last[first] != at)
+    starts, lasts = np.append(at[onward], first[back]), np.append(last[onward], at[back])
+    return row[starts], starts, lasts - starts + 1
+
+
+def _layouts(rows: np.ndarray, runs: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """A number for how often each run's document holds it, and at which of its `edges`, 1 or 2."""
+    order, layouts = np.lexsort((runs, rows)), np.empty(len(rows), np.int64)
+    starts = arrays.run_starts(rows[order], runs[order])
+    totals = np.add.reduceat(4 + edges[order], starts)
+    layouts[order] = np.repeat(totals, np.diff(starts, append=len(rows)))
+    return layouts
+
+
+def _runs(outlines: DataFrame, min_block_bytes: int) -> DataFrame:
+    """`doc_id`, `n_lines`, and the hash `run`, the `layout` and line `numbers` of shortest runs."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            (tops, n_lines), sizes = arrays.spans(batch, "sizes"), arrays.flat(batch, "sizes")
+            rows, starts, lengths = _shortest_runs(n_lines, sizes, max(min_block_bytes, 1))
+            if not len(rows):
+                continue
+            at, offsets = arrays.ranges(starts, lengths), starts - tops[rows]
+            placed = arrays.flat(batch, "hashes")[at] + at - np.repeat(starts, lengths)
+            runs = np.add.reduceat(mixed(placed.view(np.uint64)), np.cumsum(lengths) - lengths)
+            edges = (offsets == 0) + 2 * (offsets + lengths == n_lines[rows])
+            found = {
+                "run": runs.view(np.int64),
+                "layout": _layouts(rows, runs, edges),
+                "numbers": arrays.list_column(arrays.flat(batch, "numbers")[at], lengths),
+            }
+            holders = {name: batch[name].take(rows) for name in ("doc_id", "n_lines")}
+            yield pa.record_batch(holders | found)
+
+    columns = "n_lines int, run bigint, layout bigint, numbers array<int>"
+    return outlines.mapInArrow(find, f"doc_id {dict(outlines.dtypes)['doc_id']}, {columns}")
+
+
+def _copied_runs(outlines: DataFrame, min_block_bytes: int) -> DataFrame:
+    """`doc_id`, `n_lines` and `numbers` of the runs that an `earlier` one, of `their_lines`, holds.
+
+    Patience diff aligns a repeated run best with a document that repeats it alike. So `earlier` is
+    the first holder with the same layout, or failing that the first of all.
+    """
+    runs = materialize(_runs(outlines, min_block_bytes))
+    layouts = materialize(
+        runs.groupBy("run", "layout")
+        .agg(F.min("doc_id"), F.min_by("n_lines", "doc_id"), F.count("*"))
+        .toDF("run", "layout", "earlier", "their_lines", "occurrences")
+    )
+    firsts = layouts.groupBy("run").agg(
+        F.min("earlier").alias("first"),
+        F.min_by("their_lines", "earlier").alias("first_lines"),
+        F.sum("occurrences").alias("total"),
+    )
+    holders = materialize(layouts.join(firsts.where("total > 1"), "run"))
+    copied = runs.join(holders, ["run", "layout"]).where(F.col("first") < F.col("doc_id"))
+    has_like = F.col("earlier") < F.col("doc_id")
+    partner = (
+        F.when(has_like, F.col(name)).otherwise(F.col(first)).alias(name)
+        for name, first in [("earlier", "first"), ("their_lines", "first_lines")]
+    )
+    return materialize(copied.select("doc_id", "n_lines", *partner, "numbers"))
+
+
 def _seats(pairs: DataFrame) -> DataFrame:
     """Each `doc_id` in a `tile`, and whether it `is_later` than the host; null for the host."""
     is_later = F.col("n_lines") <= F.col("their_lines")
@@ -199,6 +287,83 @@ def _copied_lines(pairs: DataFrame, outlines: DataFrame, min_block_bytes: int) -
     return hosts_first.mapInArrow(align, f"doc_id {dict(pairs.dtypes)['doc_id']}, number int")
 
 
+def _still_open(waiting: DataFrame, lost: DataFrame) -> DataFrame:
+    """The documents that have `open` line numbers besides the `lost` ones, with just those."""
+    by_document = lost.groupBy("doc_id").agg(F.collect_set("number").alias("lost"))
+    rest = F.array_except("open", F.coalesce("lost", F.array()))
+    updated = waiting.join(by_document, "doc_id", "left").withColumn("open", rest)
+    return updated.where(F.size("open") > 0).drop("lost")
+
+
+def _at_risk(waiting: DataFrame, min_block_bytes: int) -> DataFrame:
+    """The outlines that could lose an `open` line to a holder of only their `unmet` lines.
+
+    No such holder aligns a line that the document's own copy, with the others blanked, does not.
+    """
+
+    def could_lose(row: dict) -> bool:
+        unmet, ours = {entry["line"] for entry in row["unmet"]}, row["hashes"]
+        ideal = [line if line in unmet else None for line in ours]
+        lost = _lost_places(ours, ideal, row["sizes"], min_block_bytes)
+        return not set(row["open"]).isdisjoint(row["numbers"][at] for at in lost)
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(map(could_lose, batch.to_pylist()), pa.bool_()))
+
+    return waiting.mapInArrow(sift, waiting.schema)
+
+
+def _sweeps(waiting: DataFrame, outlines: DataFrame, min_block_bytes: int) -> Iterator[DataFrame]:
+    """The `_copied_lines` that documents with `open` lines lose to the other earlier documents.
+
+    Each of a line's holders has a `turn` below their number, by a hash, and a sweep takes a range
+    of turns. So a much-copied line is gone through only as far as it takes to settle the document.
+    """
+    waiting, count = materialize_counted(waiting)
+    if not count:
+        return
+    waiting = materialize(outlines.join(waiting, "doc_id"))
+    each_line = F.explode(F.array_distinct("hashes")).alias("line")
+    asked = waiting.select("doc_id", each_line)
+    lines = outlines.select("doc_id", "n_lines", each_line).toDF("earlier", "their_lines", "line")
+    held = materialize(lines.join(materialize(asked.select("line").distinct()), "line"))
+    totals = held.groupBy("line").agg(F.count("*"), F.min("earlier"))
+    totals = materialize(totals.toDF("line", "holders", "first").where("holders > 1"))
+    turn = hash_block("earlier", F.col("holders")).alias("turn")
+    queue = materialize(held.join(totals, "line").select(*held.columns, turn))
+    shared = asked.join(totals, "line").where(F.col("first") < F.col("doc_id"))
+    unmet = F.collect_list(F.struct("line", "holders")).alias("unmet")
+    waiting, met = waiting.join(shared.groupBy("doc_id").agg(unmet), "doc_id"), 0
+    while True:
+        waiting, count = materialize_counted(_at_risk(waiting, min_block_bytes))
+        if not count:
+            return
+        reach = max(met, 1) * _REACH_GROWTH
+        turns = F.sequence(F.lit(met), F.least("holders", F.lit(reach)) - 1)
+        calls = waiting.select("doc_id", "n_lines", F.inline("unmet"))
+        pairs = calls.withColumn("turn", F.explode(turns)).join(queue, ["line", "turn"])
+        pairs = pairs.where("earlier < doc_id").drop("line", "turn", "holders").distinct()
+        yield (lost := materialize(_copied_lines(pairs, outlines, min_block_bytes)))
+        unmet = F.filter("unmet", lambda entry: entry["holders"] > reach)
+        waiting, met = _still_open(waiting, lost).withColumn("unmet", unmet), reach
+
+
+def _lost_lines(outlines: DataFrame, rare_up_to: int, min_block_bytes: int) -> DataFrame:
+    """`doc_id` and the `number` of each line that any earlier document takes, at least once."""
+    runs = _copied_runs(outlines, min_block_bytes)
+    pairs = _overlapping_pairs(outlines, rare_up_to, min_block_bytes)
+    pairs = pairs.unionByName(runs.drop("numbers")).distinct()
+    lost = materialize(_copied_lines(pairs, outlines, min_block_bytes))
+    # Only lines of a copied run can go, and those of a document too small to have a run.
+    size = F.aggregate("sizes", F.lit(0).cast("bigint"), lambda total, own: total + own)
+    small = outlines.where(size < min_block_bytes)
+    numbers = (rows.select("doc_id", F.explode("numbers").alias("n")) for rows in (runs, small))
+    doubtful = DataFrame.union(*numbers).groupBy("doc_id").agg(F.collect_set("n").alias("open"))
+    more = _sweeps(_still_open(doubtful, lost), outlines, min_block_bytes)
+    return reduce(DataFrame.union, more, lost)
+
+
 def _without(text: Column, numbers: Column) -> Column:
     def rest(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
@@ -220,10 +385,10 @@ def remove_common_blocks(
     without their outer blanks. Blank lines neither break a block nor are deleted. All documents are
     aligned as they came in, so the earliest holder of a line always keeps it.
 
-    One rare line, which occurs at most `rare_up_to` times, is reason enough to align a pair. More
-    frequent lines, such as menus and licenses, are so once those from one earlier document come to
-    `min_block_bytes` or are all there is. So nothing escapes by being copied very often. Blocks of
-    less than `min_block_bytes` are put down to chance, unless they are the whole document.
+    A document loses every block that patience diff aligns with any earlier document, however often
+    it was copied. Blocks of less than `min_block_bytes` are put down to chance, unless they are the
+    whole document. A line that occurs at most `rare_up_to` times pairs documents at once, whatever
+    its size; that changes the order of the work, not its result.
 
     Null and empty texts stay as they are. Rows that share an id are one document, for which the
     text that sorts last stands. A row without an id is neither earlier nor later, and stays whole.
@@ -239,9 +404,7 @@ def remove_common_blocks(
         )
 
     docs = one_row_per_id(docs, "doc_id", "text")
-    outlines = _outlines(docs)
-    pairs = _overlapping_pairs(outlines, rare_up_to, min_block_bytes)
-    by_document = _copied_lines(pairs, outlines, min_block_bytes).groupBy("doc_id")
+    by_document = _lost_lines(_outlines(docs), rare_up_to, min_block_bytes).groupBy("doc_id")
     removed, size = materialize_measured(
         by_document.agg(F.sort_array(F.collect_set("number")).alias("numbers")),
         lines=F.coalesce(F.sum(F.size("numbers")), F.lit(0)),

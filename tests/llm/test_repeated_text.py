@@ -90,18 +90,37 @@ def test_pages_that_share_a_line_with_each_of_thousands_are_aligned_with_them_al
     assert_rows(cut, enumerate([texts[0], *[""] * len(quoted), *collected, "new"]))
 
 
+def lost_to_any_earlier(pages):
+    for number, own in enumerate(pages):
+        aligned = (common_blocks(patience_matches(own, other)) for other in pages[:number])
+        large = (
+            block
+            for blocks in aligned
+            for block in blocks
+            if len(block) == len(own) or sum(len(own[at]) for at in block) >= 30
+        )
+        yield sorted({at for block in large for at in block})
+
+
+def test_a_block_goes_although_its_lines_first_appeared_apart(documents):
+    a, b, c = "a" * 20, "b" * 20, "c" * 40
+    texts = [a, b, c, "Yes.", f"{a}\n{b}\n1\n{c}\nYes.", f"2\n{a}\n{b}\n3", f"4\n{c}\nYes.\n5"]
+    cut = line_dedup.remove_common_blocks(documents(texts)).drop("removed_lines")
+    assert_rows(cut, enumerate([*texts[:4], f"{a}\n{b}\n1\nYes.", "2\n3", "4\n5"]))
+
+
 def test_removed_lines_equal_those_of_aligning_whole_pairs(table, monkeypatch, many_partitions):
     monkeypatch.setattr(line_dedup, "TILE_LINES", 8)
     rng = random.Random(20)
     stock = [f"made-up line {n:03}" for n in range(400)]
-    pages, earliest, expected = [], {}, []
-    for number in range(150):
+    pages = []
+    for _ in range(150):
         starts = rng.choices(range(len(stock)), k=rng.randint(1, 6))
-        pages.append(own := [line for at in starts for line in stock[at : at + rng.randint(1, 4)]])
-        sources = {earliest.setdefault(line, number) for line in own} - {number}
-        blocks = [one for at in sources for one in common_blocks(patience_matches(own, pages[at]))]
-        lost = {at for block in blocks if len(block) >= min(2, len(own)) for at in block}
-        expected.append((f"page {number:03}", sorted(lost)))
+        pages.append([line for at in starts for line in stock[at : at + rng.randint(1, 4)]])
+    # A few lines of all sizes, repeated and in any order, which one partner seldom settles.
+    few = ["x" * size for size in (1, 4, 9, 14, 16, 29, 30, 45)]
+    pages += [rng.choices([*few, str(n)], k=rng.randint(1, 8)) for n in range(200)]
+    expected = [(f"page {n:03}", lost) for n, lost in enumerate(lost_to_any_earlier(pages))]
     rows = [(doc_id, "\n".join(own)) for (doc_id, _), own in zip(expected, pages)]
     cut = line_dedup.remove_common_blocks(table("doc_id string, text string", rows)).drop("text")
     assert sorted(map(tuple, cut.collect())) == expected
