@@ -278,6 +278,14 @@ def test_unseen_movies_for_everybody(matrix, monkeypatch, most_in_a_tile):
     assert_rows(picks.withColumn("movie_ids", F.col("movie_ids").cast("string")), expected)
 
 
+def test_tiled_lists_of_chosen_users_equal_the_joined_ones(matrix, users):
+    columns = "user_id", "rank", "movie_id", "score"
+    joined = user_based.recommend_by_user(matrix, users, Setting(limit=4, exclude_seen=True))
+    expected = [tuple(row) for row in joined.select(*columns).collect()]
+    assert expected
+    assert_rows(unseen_movies.rank_unseen(matrix, users, 4).select(*columns), expected)
+
+
 def test_lists_are_judged_by_the_new_titles_that_known_users_later_liked(table, tiny):
     later = [(1, 4, 4.0), (1, 4, 5.0), (1, 1, 5.0), (1, 5, 3.5), (6, 2, 5.0), (99, 1, 5.0)]
     liked = comparison.newly_liked(tiny, table("ratings", later))
