@@ -1,5 +1,6 @@
 """Preparing a text corpus for language-model training: filters, deduplication, tokens and shards.
 
-Every operator takes a DataFrame and returns its rows with result columns added. Other columns pass
-through whatever their names, but one that is named like a result column is replaced.
+Those operators take a DataFrame and return its rows with result columns added. Other columns pass
+through whatever their names, but one that is named like a result column is replaced. The audit of
+sources and the two searches return tables of their own.
 """

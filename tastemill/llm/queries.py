@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastemill.llm import bpe
+from tastemill.llm import bpe, lexical_search
 from tastemill.llm.decontamination import flag_contaminated
+from tastemill.llm.divergence import audit_sources
 from tastemill.llm.embedding_dedup import find_similar_vectors
 from tastemill.llm.inputs import PIECE_BPE, WORD_BPE, benchmark_items, load, tokenizer_path
 from tastemill.llm.language_id import fit_languages, identify_languages
 from tastemill.llm.line_dedup import remove_common_blocks
 from tastemill.llm.minhash import MinHash, find_near_duplicates
+from tastemill.llm.nearest_vectors import build_graphs, find_nearest
 from tastemill.llm.quality import fit_quality, score_quality
 from tastemill.llm.sharding import assign_shards
 from tastemill.llm.substring_dedup import remove_repeated_substrings
 from tastemill.llm.token_counts import PieceModel, count_tokens
+from tastemill.sources.scratch import materialize
 
 SHARDS = 24
 CONTEXT_TOKENS = 4096
@@ -111,3 +114,21 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
     )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source is from the others of its language, and its ten most overused terms."""
+    return audit_sources(load(spark, data_dir, "documents"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every benchmark item, the twenty documents that score highest for its words."""
+    index = materialize(lexical_search.build_index(load(spark, data_dir, "documents")))
+    return lexical_search.search(index, load(spark, data_dir, "benchmark"), k=20)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the embeddings whose id is divisible by 50, the five nearest among all the others."""
+    embeddings = load(spark, data_dir, "embeddings")
+    index = materialize(build_graphs(embeddings))
+    return find_nearest(index, embeddings.where(F.col("vec_id") % 50 == 0), k=5)

@@ -34,13 +34,24 @@ def digest(text):
         (queries.near_duplicate_groups, queries_sql.NEAR_DUPLICATE_GROUPS),
         (queries.deduplicated_substrings, queries_sql.DEDUPLICATED_SUBSTRINGS),
         (queries.similar_vector_groups, queries_sql.SIMILAR_VECTOR_GROUPS),
+        (queries.source_divergence, queries_sql.SOURCE_DIVERGENCE),
+        (queries.benchmark_search, queries_sql.BENCHMARK_SEARCH),
     ],
-    ids=["near duplicates", "substrings", "vectors"],
+    ids=["near duplicates", "substrings", "vectors", "divergence", "search"],
 )
 def test_query_equals_its_sql(spark, data_dir, query, sql):
     assert_same_table(query(spark, data_dir).toArrow(), run_sql(data_dir, sql))
 
 
+def test_nearest_embeddings_are_mostly_the_truly_nearest(spark, data_dir):
+    found = queries.nearest_embeddings(spark, data_dir).toArrow()
+    true = run_sql(data_dir, queries_sql.TRULY_NEAREST_EMBEDDINGS)
+    assert found.schema.types == true.schema.types and found.num_rows == true.num_rows
+    both = found.join(true, ["query_id", "vec_id"], join_type="inner", right_suffix="_true")
+    assert both.num_rows >= 0.95 * true.num_rows > 0
+    assert both["score"].to_pylist() == pytest.approx(both["score_true"].to_pylist(), abs=1e-14)
+
+
 def test_token_digests_and_counts_equal_the_libraries(spark, data_dir, column_of):
     texts = column_of("documents", "text")
     words = Tokenizer.from_file(tokenizer_path(WORD_BPE))
