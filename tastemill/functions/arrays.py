@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -74,6 +75,17 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
+def runs_of(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """For rows sorted by a column, the batches of each of its values. No run is ever gathered."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            edges = [*run_starts(values(batch, name)), batch.num_rows]
+            yield from (batch[start:end] for start, end in pairwise(edges))
+
+    return (run for _, run in groupby(pieces(), lambda piece: piece[name][0].as_py()))
+
+
 def distinct(numbers: np.ndarray) -> np.ndarray:
     """The distinct values in rising order; on short arrays much quicker than `np.unique`."""
     ordered = np.sort(numbers)

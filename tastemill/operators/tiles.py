@@ -8,7 +8,7 @@ tasks instead of a bigger one, and only what the kernel keeps is ever turned int
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
 from typing import Any
@@ -35,6 +35,9 @@ _OUTPUT_ROWS_AT_ONCE = 50_000
 # From a tile's left and right rows, each sorted by its key, to result rows, a few at a time.
 Kernel = Callable[[pa.Table, pa.Table], Iterable[arrays.Rows]]
 
+# Likewise from the rows that a tile holds, and the batches of those that pass it.
+PassingKernel = Callable[[pa.Table, Iterator[pa.RecordBatch]], Iterable[arrays.Rows]]
+
 
 @dataclass(frozen=True)
 class Side:
@@ -191,6 +194,41 @@ def map_against(left: pa.Table, right: DataFrame, kernel: Kernel, schema: str) -
     return right.mapInArrow(run, schema)
 
 
+def map_passing(
+    held: DataFrame,
+    passing: DataFrame,
+    kernel: PassingKernel,
+    schema: str,
+    order: Sequence[Column | str],
+    tasks: int,
+) -> DataFrame:
+    """What `kernel` yields for tiles that the caller has numbered, in both tables' column `tile`.
+
+    A task gathers only a tile's `held` rows. The `passing` ones stream by, so there may be any
+    number of them, or none. Both come in the given `order`, and are read and shuffled just once.
+    """
+    held_names, passing_names = held.drop("tile").columns, passing.drop("tile").columns
+    output, tasks = to_arrow_schema(StructType.fromDDL(schema)), min(tasks, _MOST_TASKS)
+
+    def work(tile: Iterator[pa.RecordBatch]) -> Iterator[arrays.Rows]:
+        sides = arrays.runs_of(tile, "_passes")
+        first = next(own := next(sides))
+        if not first["_passes"][0].as_py():
+            rows = pa.Table.from_batches([first, *own]).select(held_names)
+            yield from kernel(rows, (batch.select(passing_names) for batch in next(sides, ())))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _as_batches(chain.from_iterable(map(work, arrays.runs_of(batches, "tile"))), output)
+
+    return (
+        held.withColumn("_passes", F.lit(False))
+        .unionByName(passing.withColumn("_passes", F.lit(True)), allowMissingColumns=True)
+        .repartitionById(tasks, (F.col("tile") % tasks).cast("int"))
+        .sortWithinPartitions("tile", "_passes", *order)
+        .mapInArrow(run, schema)
+    )
+
+
 def _as_batches(results: Iterable[arrays.Rows], output: pa.Schema) -> Iterator[pa.RecordBatch]:
     for columns in arrays.gathered(results, _OUTPUT_ROWS_AT_ONCE):
         typed = [pa.array(c, field.type, from_pandas=True) for c, field in zip(columns, output)]

@@ -79,6 +79,19 @@ def tiny(table):
     return RatingMatrix(table("movies", enumerate("ABCDEF", 1)), table("ratings", ratings), 1)
 
 
+@pytest.fixture
+def sent_to_python(monkeypatch):
+    """The rows that tiles hold and those that pass them, for each call of a passing kernel."""
+    calls, map_passing = [], tiles.map_passing
+
+    def record(held, passing, *arguments, **options):
+        calls.append((held.collect(), passing.collect()))
+        return map_passing(held, passing, *arguments, **options)
+
+    monkeypatch.setattr(tiles, "map_passing", record)
+    return calls
+
+
 def test_cells_merge_shared_titles_and_skip_unusable_rows(matrix):
     expected = [(user, title, r) for user, cells in CELLS.items() for title, r in cells.items()]
     assert_rows(matrix.titled_cells.drop("rating_count"), expected)
@@ -262,8 +275,10 @@ def test_several_settings_give_what_each_would_alone(matrix, users):
     assert_rows(user_based.recommend_under(matrix, users, settings).drop("title"), expected)
 
 
-@pytest.mark.parametrize("most_in_a_tile", [1000, 30], ids=["tiles", "hot keys apart"])
-def test_unseen_movies_for_everybody(matrix, monkeypatch, most_in_a_tile):
+@pytest.mark.parametrize(
+    "block_links, longest_list", [(20, 1000), (10_000, 30)], ids=["many blocks", "long lists apart"]
+)
+def test_unseen_movies_for_everybody(matrix, monkeypatch, block_links, longest_list):
     closeness, expected = Closeness(5, 0, 0.6), []
     for user in CELLS:
         near = brute_force.neighbors(CELLS, user, closeness)
@@ -271,9 +286,9 @@ def test_unseen_movies_for_everybody(matrix, monkeypatch, most_in_a_tile):
         best = ranked(without_rated(user, scores), 3)
         expected.append((user, len(near), str([movie for _, movie, _ in best])))
     assert 100 < sum(row[1] > 0 for row in expected) < 250
-    monkeypatch.setattr(unseen_movies, "MOST_IN_A_TILE", most_in_a_tile)
+    monkeypatch.setattr(unseen_movies, "BLOCK_LINKS", block_links)
+    monkeypatch.setattr(unseen_movies, "LONGEST_LIST", longest_list)
     monkeypatch.setattr(user_similarity, "MOST_LOOKUPS", 4)
-    monkeypatch.setattr(unseen_movies, "_WIDE_TILES", 1)
     picks = unseen_movies.recommend_unseen(matrix, 5, 0.6, 2.5, 3)
     assert_rows(picks.withColumn("movie_ids", F.col("movie_ids").cast("string")), expected)
 
@@ -286,6 +301,18 @@ def test_tiled_lists_of_chosen_users_equal_the_joined_ones(matrix, users):
     assert_rows(unseen_movies.rank_unseen(matrix, users, 4).select(*columns), expected)
 
 
+def test_a_list_travels_once_and_a_block_gets_just_its_own_histories(matrix, users, sent_to_python):
+    unseen_movies.rank_unseen(matrix, users, 4)
+    lists, histories = sent_to_python[-1]
+    links = [(row.user_id, other) for row in lists for other in row.neighbor_ids]
+    true = [(user, o) for user in ASKING for o in brute_force.neighbors(CELLS, user, Closeness())]
+    assert sorted(links) == sorted(true)
+    fetched = Counter((row.tile, row.user_id, row.slice) for row in histories)
+    assert set(fetched.values()) == {1} and len({row.slice for row in histories}) > 1
+    named = {(row.tile, user) for row in lists for user in (row.user_id, *row.neighbor_ids)}
+    assert {(tile, user) for tile, user, _ in fetched} == named
+
+
 def test_lists_are_judged_by_the_new_titles_that_known_users_later_liked(table, tiny):
     later = [(1, 4, 4.0), (1, 4, 5.0), (1, 1, 5.0), (1, 5, 3.5), (6, 2, 5.0), (99, 1, 5.0)]
     liked = comparison.newly_liked(tiny, table("ratings", later))
