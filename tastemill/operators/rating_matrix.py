@@ -49,23 +49,19 @@ def _averaged(entries: DataFrame, *carried: str) -> DataFrame:
     return entries.groupBy("user_id", "title_id", *carried).agg(F.avg("rating").alias("rating"))
 
 
-def as_profiles(cells: DataFrame, **more: Column) -> DataFrame:
+def as_profiles(cells: DataFrame) -> DataFrame:
     """One row per user: their `title_ids`, the matching `ratings`, and how many they `watched`.
 
-    A row holds at most one entry per popular title, however many ratings the user gave. `more`
-    names further aggregates.
+    A row holds at most one entry per popular title, however many ratings the user gave.
     """
-    entries = F.collect_list(F.struct("title_id", "rating")).alias("cells")
-    aggregates = (aggregate.alias(name) for name, aggregate in more.items())
     return (
         grouped_for_lists(cells, "user_id")
-        .agg(entries, *aggregates)
+        .agg(F.collect_list(F.struct("title_id", "rating")).alias("cells"))
         .select(
             "user_id",
             F.col("cells.title_id").alias("title_ids"),
             F.col("cells.rating").alias("ratings"),
             F.size("cells").cast("bigint").alias("watched"),
-            *more,
         )
     )
 
@@ -135,14 +131,20 @@ class RatingMatrix:
             F.avg("rating").alias("rating"), F.count("*").alias("rating_count")
         )
 
-    def cells_of(self, users: DataFrame) -> DataFrame:
-        """The `cells` of some users. Other ratings are dropped before they are averaged."""
-        theirs = self._entries.join(users.select("user_id"), "user_id", "left_semi")
+    def cells_of(self, users: DataFrame | None) -> DataFrame:
+        """The cells of some users, or of all, each with the `row_count` of its title.
+
+        Other users' ratings are dropped before they are averaged.
+        """
+        theirs = self._entries
+        if users is not None:
+            theirs = theirs.join(users.select("user_id"), "user_id", "left_semi")
         return _averaged(theirs, "row_count")
 
     def cells_in(self, titles: DataFrame) -> DataFrame:
         """Likewise the cells of each `title_id` in `titles`, with that table's other columns."""
-        return _averaged(self._entries.join(titles, "title_id"), *titles.drop("title_id").columns)
+        theirs = self._entries.select("user_id", "title_id", "rating").join(titles, "title_id")
+        return _averaged(theirs, *titles.drop("title_id").columns)
 
     @property
     def _entries(self) -> DataFrame:

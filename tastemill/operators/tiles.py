@@ -181,19 +181,6 @@ def map_self_tiles(side: Side, kernel: Kernel, schema: str) -> DataFrame:
     return buckets.by_tile(copies).applyInArrow(work, schema)
 
 
-def map_against(left: pa.Table, right: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-    """`map_tiles` for a left side of a single block, which goes to the rows of the other."""
-    if not left.num_rows:
-        return no_rows(right.sparkSession, schema)
-    output = to_arrow_schema(StructType.fromDDL(schema))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _as_batches(kernel(left, pa.table(batch)), output)
-
-    return right.mapInArrow(run, schema)
-
-
 def map_passing(
     held: DataFrame,
     passing: DataFrame,

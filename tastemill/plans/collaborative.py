@@ -112,7 +112,7 @@ def candidate_pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_user_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to ten users of similar taste for every user, without comparing all pairs."""
-    return user_similarity.some_neighbors(_matrix(spark, data_dir).profiles)
+    return user_similarity.some_neighbors(_matrix(spark, data_dir))
 
 
 def user_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

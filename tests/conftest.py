@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from tastemill.operators import (
     content,
     cooccurrence,
+    overlap_join,
     ranking,
     tiles,
     user_similarity,
@@ -55,7 +56,10 @@ def small_blocks(monkeypatch):
     monkeypatch.setattr(cooccurrence, "BLOCK_ITEMS", 8)
     monkeypatch.setattr(content, "COPIES_PER_KEY", 7)
     monkeypatch.setattr(ranking, "GROUP_ROWS", 10)
-    monkeypatch.setattr(user_similarity, "ACTIVE_RATERS", 2)
+    monkeypatch.setattr(overlap_join, "TARGETS_PER_BUCKET", 8)
+    monkeypatch.setattr(overlap_join, "COMMON_SHARE", 0.06)
+    monkeypatch.setattr(overlap_join, "_TARGET_ENTRIES", 30)
+    monkeypatch.setattr(user_similarity, "FIRST_BREADTH", 20)
     monkeypatch.setattr(vector_search, "LEADERS", 40)
     monkeypatch.setattr(vector_search, "CONE_SIZE", 30)
 

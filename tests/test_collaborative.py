@@ -10,6 +10,7 @@ from tastemill.jobs.correlation_store import CorrelationStore
 from tastemill.operators import (
     comparison,
     item_based,
+    overlap_join,
     rating_matrix,
     tiles,
     unseen_movies,
@@ -176,23 +177,52 @@ def test_title_correlations(table, matrix, seeds, monkeypatch):
     assert_rows(item_based.title_correlations(matrix, chosen), expected)
 
 
-@pytest.fixture(params=[400, 100_000], ids=["tiled", "one block"])
-def either_plan(request, monkeypatch, narrow_products):
-    monkeypatch.setattr(tiles, "BLOCK_ENTRIES", request.param)
+@pytest.fixture(params=[8, 100_000], ids=["many buckets", "one bucket"])
+def any_buckets(request, monkeypatch, narrow_products):
+    monkeypatch.setattr(overlap_join, "TARGETS_PER_BUCKET", request.param)
 
 
-def test_irrelevant_users_and_titles_never_reach_the_comparison(table, tiny, monkeypatch):
-    compared = []
-    monkeypatch.setattr(tiles, "map_against", lambda _, others, *rest: compared.append(others))
+def test_irrelevant_users_and_titles_never_reach_the_comparison(table, tiny, sent_to_python):
     # User 1 has A to C and user 2 has A to D, which user 5 lacks.
     for target in (1, 2):
         asking = table("user_id bigint", [(target,)])
         user_similarity.match_users(tiny, asking, F.col("watched"), None)
-    assert_rows(compared[0].select("user_id", "watched"), [(user, 3) for user in range(1, 6)])
-    assert_rows(compared[1].select("user_id", "watched"), [(2, 4), (3, 4), (4, 4)])
+    compared = [sorted((row.user_id, len(row.ratings)) for row in own) for _, own in sent_to_python]
+    assert compared == [[(user, 3) for user in range(1, 6)], [(2, 4), (3, 4), (4, 4)]]
 
 
-def test_neighbors_are_complete_and_ranked(matrix, users, either_plan):
+def test_in_a_large_catalogue_only_users_who_pass_all_filters_reach_python(
+    table, sent_to_python, monkeypatch
+):
+    monkeypatch.setattr(tiles, "BLOCK_ENTRIES", 20_000)
+    # Each club has seven titles of its own, which get more common from 0 to 6. Everybody has -1.
+    # A target needs three titles, and its telling ones are 2 and 3.
+    members = {
+        "target": [2, 3, 4, -1],
+        "match": [3, 4, 5, 6, -1],
+        "no telling title": [0, 1, 4, 5, 6, -1],
+        "too few titles": [2, -1],
+        "too few of the targets' titles": [3, 5, 6, -1],
+    }
+    clubs, rows = range(600), []
+    for club, (member, titles) in product(clubs, enumerate(members.values())):
+        rows += [(10 * club + member, t if t < 0 else 7 * club + t, 3.0) for t in titles]
+    rows += [(None, 7 * club + t, 3.0) for club in clubs for t in range(7) for _ in range(3 * t)]
+    # This user has three of the targets' titles, but too few from the second one on.
+    rows += [(-5, movie, 3.0) for movie in (2, 7 + 3, -1)]
+    movies = table("movies", [(movie, f"Title {movie}") for movie in range(-1, 7 * len(clubs))])
+    asking = table("user_id bigint", [(10 * club,) for club in clubs])
+
+    large = RatingMatrix(movies, table("ratings", rows), rare_up_to=0)
+    found = user_similarity.overlap_candidates(large, asking)
+    assert_rows(found, [(10 * club, 10 * club + 1, 4, 3) for club in clubs])
+    [(targets, candidates)] = sent_to_python
+    assert sorted(row.user_id for row in candidates) == [-5, *(10 * club + 1 for club in clubs)]
+    in_tile = Counter(row.tile for row in targets)
+    assert sum(in_tile[row.tile] for row in candidates) < 20 * len(clubs)
+
+
+def test_neighbors_are_complete_and_ranked(matrix, users, any_buckets):
     expected = []
     for user in ASKING:
         near = brute_force.neighbors(CELLS, user, Closeness())
@@ -201,7 +231,7 @@ def test_neighbors_are_complete_and_ranked(matrix, users, either_plan):
     assert_rows(user_similarity.ranked_neighbors(matrix, users), expected)
 
 
-def test_candidates_need_overlap_but_no_correlation(matrix, users, either_plan):
+def test_candidates_need_overlap_but_no_correlation(matrix, users, any_buckets):
     expected = [
         (user, other, len(CELLS[user]), shared)
         for user, other in product(ASKING, CELLS)
@@ -243,18 +273,19 @@ def test_candidates_are_correlated_over_the_titles_of_their_target(table, matrix
 @pytest.mark.parametrize("recall", [0.5, 1.0])
 def test_some_neighbors_reach_the_recall_asked_for(matrix, recall):
     true = {user: brute_force.neighbors(CELLS, user, Closeness()) for user in CELLS}
-    found = user_similarity.some_neighbors(matrix.profiles, count=3, recall=recall).collect()
+    found = user_similarity.some_neighbors(matrix, count=3, recall=recall).collect()
     assert all(row[2:] == pytest.approx(true[row.user_id][row.neighbor_id]) for row in found)
     assert len(set(found)) == len(found)
     assert len(found) >= recall * sum(min(3, len(near)) for near in true.values())
     assert max(Counter(row.user_id for row in found).values()) == 3
 
 
-def test_the_least_active_users_can_be_neighbors_in_the_first_sweep(table):
-    busy = [(user, [1, 2, 3, 4], [5.0, 1.0, 2.0, 3.0], 4) for user in range(20)]
-    quiet = [(user, [1, 2], [1.0, 5.0], 2) for user in (20, 21)]
-    schema = "user_id bigint, title_ids array<bigint>, ratings array<double>, watched bigint"
-    found = user_similarity.some_neighbors(table(schema, busy + quiet), recall=0.1)
+def test_the_least_active_users_can_be_neighbors_in_the_first_sweep(table, monkeypatch):
+    monkeypatch.setattr(user_similarity, "FIRST_BREADTH", 100)
+    busy = [(user, *cell) for user in range(20) for cell in enumerate([5.0, 1.0, 2.0, 3.0])]
+    quiet = [(user, *cell) for user in (20, 21) for cell in enumerate([1.0, 5.0])]
+    matrix = RatingMatrix(table("movies", enumerate("ABCD")), table("ratings", busy + quiet), 0)
+    found = user_similarity.some_neighbors(matrix, recall=0.1)
     assert_rows(found.where("user_id >= 20"), [(20, 21, 2, 1), (21, 20, 2, 1)])
 
 
