@@ -208,7 +208,7 @@ def test_in_a_large_catalogue_only_users_who_pass_all_filters_reach_python(
     for club, (member, titles) in product(clubs, enumerate(members.values())):
         rows += [(10 * club + member, t if t < 0 else 7 * club + t, 3.0) for t in titles]
     rows += [(None, 7 * club + t, 3.0) for club in clubs for t in range(7) for _ in range(3 * t)]
-    # This user has three of the targets' titles, but too few from the second one on.
+    # This user has two telling titles, but too few titles from the second one on.
     rows += [(-5, movie, 3.0) for movie in (2, 7 + 3, -1)]
     movies = table("movies", [(movie, f"Title {movie}") for movie in range(-1, 7 * len(clubs))])
     asking = table("user_id bigint", [(10 * club,) for club in clubs])
@@ -217,9 +217,11 @@ def test_in_a_large_catalogue_only_users_who_pass_all_filters_reach_python(
     found = user_similarity.overlap_candidates(large, asking)
     assert_rows(found, [(10 * club, 10 * club + 1, 4, 3) for club in clubs])
     [(targets, candidates)] = sent_to_python
-    assert sorted(row.user_id for row in candidates) == [-5, *(10 * club + 1 for club in clubs)]
+    copies = Counter(row.user_id for row in candidates)
+    assert copies.pop(-5) == 1
+    assert copies.keys() == {10 * club + member for club in clubs for member in (0, 1)}
     in_tile = Counter(row.tile for row in targets)
-    assert sum(in_tile[row.tile] for row in candidates) < 20 * len(clubs)
+    assert sum(in_tile[row.tile] for row in candidates) < 0.02 * len(clubs) ** 2 * len(members)
 
 
 def test_neighbors_are_complete_and_ranked(matrix, users, any_buckets):
