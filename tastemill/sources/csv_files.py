@@ -47,6 +47,7 @@ DESCRIPTION_FIELDS: Layout = {
 }
 
 OK = "ok"
+BAD_HEADER = "bad_header"
 BAD_SHAPE = "bad_shape"
 BAD_VALUE = "bad_value"
 MISSING_VALUE = "missing_value"
@@ -59,13 +60,15 @@ BOOKKEEPING = ("file_name", "record_no", "status", "record")
 
 
 def _as_loaded(records: DataFrame, values: Mapping[str, Column], problem: Column) -> DataFrame:
-    return records.select(
+    """Stored, so that the good and the faulty records come from a single reading."""
+    loaded = records.withColumn("status", problem.otherwise(OK)).select(
         "file_name",
         "record_no",
         *(value.alias(name) for name, value in values.items()),
-        problem.otherwise(OK).alias("status"),
-        F.when(problem.isNotNull(), F.col("record")).alias("record"),
+        "status",
+        F.when(F.col("status") != OK, F.col("record")).alias("record"),
     )
+    return materialize(loaded)
 
 
 def type_records(lines: DataFrame, layout: Layout, required: tuple[str, ...] = ()) -> DataFrame:
@@ -76,17 +79,24 @@ def type_records(lines: DataFrame, layout: Layout, required: tuple[str, ...] = (
     and otherwise `ok`. `record` shows the text of a record that is not ok.
     """
     well_shaped = F.array_size("fields").eqNullSafe(len(layout))
-    texts = {
-        name: F.when(well_shaped, null_if_missing(F.get("fields", at)))
-        for at, name in enumerate(layout)
-    }
-    typed = {name: parse(texts[name]) if parse else texts[name] for name, parse in layout.items()}
+    places = range(len(layout))
+    texts = {name: F.col(f"text_{at}") for at, name in enumerate(layout)}
+    typed = {name: F.col(f"value_{at}") for at, name in enumerate(layout)}
+    written = (F.when(well_shaped, null_if_missing(F.get("fields", at))) for at in places)
+    parsed = (parse(texts[name]) if parse else texts[name] for name, parse in layout.items())
+    # As columns of their own, the values are parsed once, however often the status looks at them.
+    records = (
+        split_records(lines)
+        .where(F.col("record_no") > 0)
+        .withColumns({f"text_{at}": text for at, text in enumerate(written)})
+        .withColumns({f"value_{at}": value for at, value in enumerate(parsed)})
+    )
     problem = F.when(~well_shaped, BAD_SHAPE)
     for name in filter(layout.get, layout):
         problem = problem.when(texts[name].isNotNull() & typed[name].isNull(), BAD_VALUE)
     for name in required:
         problem = problem.when(texts[name].isNull(), MISSING_VALUE)
-    return _as_loaded(split_records(lines).where(F.col("record_no") > 0), typed, problem)
+    return _as_loaded(records, typed, problem)
 
 
 def read_records(
@@ -111,8 +121,9 @@ def _all_names(headers: DataFrame) -> list[str]:
 def read_by_header(spark: SparkSession, path: str, names: Sequence[str] | None = None) -> DataFrame:
     """Like `read_records`, but as text, and with each file's fields placed by its own header.
 
-    Every file must have the columns `names`. Without them, all columns of all files are read, and
-    are null where a file lacks them. Of a name that a header repeats, the first counts.
+    A file whose header is unreadable or lacks one of the columns `names` holds up no other: all its
+    records, the header included, get the status `bad_header`. Without `names`, all columns of all
+    files are read, and are null where a file lacks them. Of a repeated name, the first counts.
     """
     records = split_records(scan_lines(spark.read, path))
     headers = materialize(
@@ -121,10 +132,10 @@ def read_by_header(spark: SparkSession, path: str, names: Sequence[str] | None =
         .agg(F.any_value("fields").alias("header"))
     )
     lacking = F.array_except(F.lit(list(names or ())), "header")
-    if unfit := headers.where(F.isnull("header") | (F.size(lacking) > 0)).first():
-        raise ValueError(f"the header of {unfit.file} is unreadable or lacks one of {names or []}")
+    headers = headers.withColumn("is_fit", F.array_size(lacking).eqNullSafe(0))
 
-    well_shaped = F.array_size("fields").eqNullSafe(F.size("header"))
+    is_fit = F.col("is_fit")
+    well_shaped = is_fit & F.array_size("fields").eqNullSafe(F.size("header"))
     names = names or _all_names(headers)
     places = F.transform(F.lit(list(names)), lambda name: F.array_position("header", name) - 1)
     headers = headers.withColumn("places", places.cast("array<int>"))
@@ -132,8 +143,8 @@ def read_by_header(spark: SparkSession, path: str, names: Sequence[str] | None =
         name: F.when(well_shaped, null_if_missing(F.get("fields", F.col("places")[at])))
         for at, name in enumerate(names)
     }
-    body = records.where(F.col("record_no") > 0).join(headers, "file")
-    return _as_loaded(body, texts, F.when(~well_shaped, BAD_SHAPE))
+    body = records.join(headers, "file").where((F.col("record_no") > 0) | ~is_fit)
+    return _as_loaded(body, texts, F.when(~is_fit, BAD_HEADER).when(~well_shaped, BAD_SHAPE))
 
 
 def accepted(records: DataFrame) -> DataFrame:

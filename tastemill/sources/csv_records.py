@@ -1,8 +1,11 @@
 """From the lines of CSV files to numbered records, by one method for files of any size.
 
 Spark's own reader gives a file with multi-line fields to a single task. Here files are read as
-lines, in pieces. What a line does depends only on whether it begins inside quotes, so every piece
-is followed under both assumptions, and a short pass over each file's pieces picks the true one.
+lines, in pieces, and twice. The first reading only counts. It cuts each piece into *stretches*, a
+new one at every line that might open a multi-line field, so most pieces are a single stretch. What
+a stretch adds to its file depends only on whether it begins inside quotes, so it is summed up under
+both assumptions, and running totals over these sums pick the true one. Only they are stored. In the
+second reading, every line works out its record's number from them. All of it stays in the JVM.
 
 A quote opens a field only at its start; anywhere else it is an ordinary character. Inside quotes,
 two quotes stand for one. Lines end in LF or CRLF, and empty ones outside quotes are no records.
@@ -10,27 +13,22 @@ two quotes stand for one. Lines end in LF or CRLF, and empty ones outside quotes
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tastemill.functions import arrays
+from tastemill.session import task_slots, tuned
 from tastemill.sources.landing import landed_name
-from tastemill.sources.scratch import materialize, materialize_measured
+from tastemill.sources.scratch import materialize_measured
+
+# The most stretches that are sent to every executor. With more, the lines are shuffled to them.
+BROADCAST_STRETCHES = 1_000_000
 
 _QUOTED = r'[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'(?:"{_QUOTED}"|(?!"))[^,]*+'
 _ENDS_IN_QUOTES = rf'\A(?:{_FIELD},)*+"{_QUOTED}\z'
 
-# What a line is like, as bits: it ends inside quotes if it begins outside, if it begins inside.
-_OPENS, _STAYS_OPEN, _IS_EMPTY = 1, 2, 4
-
-# Where a line stands in its piece: four times the records begun so far, plus these bits.
-_ENDS_INSIDE, _BEGINS_INSIDE = 1, 2
+_STRETCH = ["file_hash", "piece", "stretch"]
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -39,75 +37,141 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     return reader.text(path, lineSep="\n").select(*origin).toDF("line", "file", "piece")
 
 
-def _follow(kinds: np.ndarray, before: int) -> np.ndarray:
-    """Where each line stands, given where the line before the first one stood."""
-    opens, stays_open = kinds & _OPENS > 0, kinds & _STAYS_OPEN > 0
-    # A line either settles the state, or keeps it, or flips it.
-    flipped = np.logical_xor.accumulate(opens & ~stays_open)
-    settled = np.append(before & _ENDS_INSIDE > 0, opens ^ flipped)
-    last_settling = np.maximum.accumulate((opens == stays_open) * np.arange(1, len(kinds) + 1))
-    inside = np.append(settled[0], settled[last_settling] ^ flipped)
-    begun = (before >> 2) + np.cumsum(~inside[:-1] & (kinds & _IS_EMPTY == 0))
-    return begun << 2 | inside[:-1] * _BEGINS_INSIDE | inside[1:] * _ENDS_INSIDE
-
-
-def _follow_pieces(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """A piece is read front to back by one task, so its lines arrive together and in order."""
-    current, standings = None, ()
-    for pieces, kinds in batches:
-        pieces, found = pieces.to_numpy(), []
-        starts = arrays.run_starts(pieces)
-        for piece, own in zip(pieces[starts], np.split(kinds.to_numpy(), starts[1:])):
-            before = [standing[-1] for standing in standings] if piece == current else (0, 1)
-            current, standings = piece, [_follow(own, start) for start in before]
-            found.append(standings)
-        yield pa.StructArray.from_arrays(np.hstack(found), ["if_outside", "if_inside"])
-
-
-def _chain_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For pieces in file order, where the line before each stands, and its own last line."""
-    current, standing = None, 0
-    for batch in batches:
-        chained = []
-        for piece in batch.to_pylist():
-            current, before = piece["file"], standing if piece["file"] == current else 0
-            own = piece["if_inside" if before & _ENDS_INSIDE else "if_outside"]
-            chained.append((before, standing := (before & ~3) + own))
-        names = ["file", "piece", "before", "last"]
-        yield pa.record_batch([batch["file"], batch["piece"], *np.transpose(chained)], names)
-
-
-def _has(standing: str, bits: int) -> Column:
-    return F.col(standing).bitwiseAND(bits) > 0
+def _is_empty() -> Column:
+    return F.col("line").isin("", "\r")
 
 
-def _placed_lines(lines: DataFrame) -> tuple[DataFrame, bool]:
-    """The lines with their `record_no` and `standing`, and whether any record spans several."""
-    line, quote = F.col("line"), F.lit('"')
-    with_quotes = (
-        line.rlike(_ENDS_IN_QUOTES).cast("int") * _OPENS
-        + F.concat(quote, line).rlike(_ENDS_IN_QUOTES).cast("int") * _STAYS_OPEN
+def _with_count(lines: DataFrame, condition: Column, name: str) -> DataFrame:
+    """Add how many of a task's lines so far meet a condition, without the shuffle of a window.
+
+    Those lines are doubled for a moment, so that a new numbering runs ahead by their count.
+    """
+    copies = F.when(condition, F.lit([False, True])).otherwise(F.lit([True]))
+    ahead = F.monotonically_increasing_id() - F.col("serial")
+    doubled = lines.withColumn("is_own", F.explode(copies))
+    return doubled.withColumn(name, ahead).where("is_own").drop("is_own")
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add whether a line `opens` a field if it begins outside quotes, and three running numbers.
+
+    `serial` rises with every line of a task, `filled` with those that are not empty, and `stretch`
+    with those that open.
+    """
+    opens = F.col("line").contains('"') & F.col("line").rlike(_ENDS_IN_QUOTES)
+    lines = lines.withColumns({"serial": F.monotonically_increasing_id(), "opens": opens})
+    lines = _with_count(_with_count(lines, F.col("opens"), "stretch"), _is_empty(), "empty")
+    return lines.withColumn("filled", F.col("serial") - F.col("empty"))
+
+
+def _summed_up(numbered: DataFrame) -> DataFrame:
+    """Each stretch's `first` and `last` serial, and `filled` at its `start` and `end`.
+
+    Its first line `opens` a field if it begins outside quotes, and a field that is open already
+    `stays_open`. Either goes on to the line with the serial `closer`, whose `filled` is `closed`.
+    """
+    line, opens = F.col("line"), F.col("opens")
+    closes = line.contains('"') & ~F.concat(F.lit('"'), line).rlike(_ENDS_IN_QUOTES)
+    is_closer = F.col("closes") & ~opens
+    return (
+        numbered.withColumn("closes", closes)
+        .groupBy("file", "piece", "stretch")
+        .agg(
+            F.min("serial").alias("first"),
+            F.max("serial").alias("last"),
+            F.min(F.col("filled") - (~_is_empty()).cast("int")).alias("start"),
+            F.max("filled").alias("end"),
+            F.bool_or(opens).alias("opens"),
+            F.bool_and(~(opens & F.col("closes"))).alias("stays_open"),
+            F.min(F.when(is_closer, F.col("serial"))).alias("closer"),
+            F.min(F.when(is_closer, F.col("filled"))).alias("closed"),
+        )
     )
-    without = _STAYS_OPEN + line.isin("", "\r").cast("int") * _IS_EMPTY
-    kind = F.when(line.contains(quote), with_quotes).otherwise(without)
-    follow = F.arrow_udf(_follow_pieces, "if_outside bigint, if_inside bigint").asNondeterministic()
-    both, serial = follow(F.xxhash64("file", "piece"), kind), F.monotonically_increasing_id()
-    lines, seen = materialize_measured(
-        lines.withColumn("both", both).withColumn("serial", serial),
-        spanning=F.bool_or(_has("both.if_outside", _ENDS_INSIDE)),
+
+
+def _course(begins_inside: Column) -> tuple[Column, Column, Column]:
+    """How a stretch goes: a head that may belong to a multi-line record, and then whole records.
+
+    That is whether the head begins a record, whether it runs on to the closer, and the `filled`
+    after which every line that is not empty is a record.
+    """
+    opens = F.col("opens")
+    runs_on = F.when(begins_inside, F.col("stays_open")).otherwise(opens)
+    after_head = F.when(runs_on, F.coalesce("closed", "end"))
+    resume = after_head.otherwise(F.col("start") + opens.cast("int"))
+    return (opens & ~begins_inside).cast("int"), runs_on, resume
+
+
+def _effect(begins_inside: bool) -> Column:
+    """The `records` that a stretch begins, and 1 if it `ends` inside quotes, else 0."""
+    head, runs_on, resume = _course(F.lit(begins_inside))
+    ends = (runs_on & F.isnull("closer")).cast("bigint")
+    return F.struct((head + F.col("end") - resume).alias("records"), ends.alias("ends"))
+
+
+def _chained(steps: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Add the effects of a group's steps `before` each one, and `through` it.
+
+    Like a step's own `effects`, each is a pair: for a beginning outside quotes, and for one inside.
+    """
+    earlier = Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    if_outside, if_inside = (F.col("effects")[start]["ends"] for start in (0, 1))
+    # A step either settles the state, or keeps it, or flips it.
+    steps = steps.withColumn("flips", F.count_if(if_outside > if_inside).over(earlier))
+    settles_to = F.when(if_outside == if_inside, if_inside + F.col("flips"))
+    settled = F.last(settles_to, ignorenulls=True).over(earlier)
+    states = ((F.coalesce(settled, F.lit(start)) + F.col("flips")) % 2 for start in (0, 1))
+    before, through = [], []
+    for state in (F.col("states")[start] for start in (0, 1)):
+        own = F.col("effects")[state]
+        records = F.coalesce(F.sum(own["records"]).over(earlier), F.lit(0))
+        before.append(F.struct(records.alias("records"), state.alias("ends")))
+        through.append(own.withField("records", records + own["records"]))
+    chained = {"before": F.array(*before), "through": F.array(*through)}
+    return steps.withColumn("states", F.array(*states)).withColumns(chained)
+
+
+def _stretches(numbered: DataFrame) -> DataFrame:
+    """What the lines of each stretch need to know, chained within pieces and then within files."""
+    sums = _summed_up(numbered).withColumn("effects", F.array(_effect(False), _effect(True)))
+    within = _chained(sums, ["file", "piece"], "stretch")
+    pieces = within.groupBy("file", "piece").agg(F.max_by("through", "stretch").alias("effects"))
+    whole = F.max_by(F.col("through")[0], "piece").over(Window.partitionBy("file"))
+    pieces = _chained(pieces, ["file"], "piece").select(
+        "file", "piece", F.col("before")[0].alias("entry"), whole.alias("whole")
     )
+    before = F.col("before")[F.col("entry.ends")]
+    head, runs_on, resume = _course(before["ends"] == 1)
+    begun = F.col("entry.records") + before["records"] + head
+    return within.join(pieces, ["file", "piece"]).select(
+        F.xxhash64("file").alias("file_hash"),
+        landed_name(F.col("file")).alias("file_name"),
+        *("piece", "stretch", "first", "last"),
+        begun.alias("begun"),
+        resume.alias("resume"),
+        F.when(runs_on, F.coalesce("closer", "last")).alias("head_until"),
+        ((F.col("whole.ends") == 1) & (F.col("whole.records") == begun)).alias("never_closes"),
+    )
+
 
-    lasts = (F.max_by(f"both.{name}", "serial").alias(name) for name in ("if_outside", "if_inside"))
-    pieces = lines.groupBy("file", "piece").agg(*lasts).repartition("file")
-    pieces = pieces.sortWithinPartitions("file", "piece").mapInArrow(
-        _chain_pieces, "file string, piece bigint, before bigint, last bigint"
+def _placed_lines(lines: DataFrame) -> tuple[DataFrame, bool]:
+    """The lines with their `record_no`, and whether any of them `spans` its record with others."""
+    # Both readings must cut the files alike, even if executors come or go in between.
+    spark = lines.sparkSession
+    tuned(spark, {"spark.sql.files.minPartitionNum": str(task_slots(spark))})
+    numbered = _numbered(lines)
+    stretches, seen = materialize_measured(
+        _stretches(numbered), stretches=F.count("*"), spanning=F.count("head_until")
     )
-    at_end = F.max_by("last", "piece").over(Window.partitionBy("file"))
-    pieces = pieces.withColumns({"last": at_end, "file_name": landed_name(F.col("file"))})
-    own = F.when(_has("before", _ENDS_INSIDE), F.col("both.if_inside"))
-    standing = F.col("before").bitwiseAND(~3) + own.otherwise(F.col("both.if_outside"))
-    placed = lines.join(materialize(pieces), ["file", "piece"]).withColumn("standing", standing)
-    return placed.withColumn("record_no", F.shiftright("standing", 2) - 1), bool(seen["spanning"])
+    if seen["stretches"] <= BROADCAST_STRETCHES:
+        stretches = F.broadcast(stretches)
+    placed = numbered.withColumn("file_hash", F.xxhash64("file")).join(stretches, _STRETCH, "left")
+    serial, changed = F.col("serial"), F.format_string("%s changed while it was read", "file")
+    record_no = F.col("begun") + F.greatest(F.col("filled") - F.col("resume"), F.lit(0)) - 1
+    record_no = F.when(serial.between(F.col("first"), F.col("last")), record_no)
+    spans = F.col("opens") | (serial <= F.col("head_until")).eqNullSafe(True)
+    found = {"record_no": record_no.otherwise(F.raise_error(changed)), "spans": spans}
+    return placed.withColumns(found), seen["spanning"] > 0
 
 
 def _fields(record: Column) -> Column:
@@ -129,9 +193,9 @@ def split_records(lines: DataFrame) -> DataFrame:
     """
     placed, has_spanning = _placed_lines(lines)
     keys = ["file", "file_name", "record_no"]
-    is_unclosed = _has("last", _ENDS_INSIDE) & (F.col("record_no") + 1 == F.shiftright("last", 2))
-    is_part = _has("standing", _BEGINS_INSIDE | _ENDS_INSIDE) & ~is_unclosed
-    is_record = ~is_part & ~F.col("line").isin("", "\r")
+    is_unclosed = F.col("spans") & F.col("never_closes")
+    is_part = F.col("spans") & ~F.col("never_closes")
+    is_record = ~is_part & ~_is_empty()
     records = placed.where(is_record).select(*keys, "line", is_unclosed.alias("is_unclosed"))
     if has_spanning:
         parts = F.sort_array(F.collect_list(F.struct("piece", "serial", "line")))["line"]

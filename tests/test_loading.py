@@ -3,15 +3,17 @@
 import csv
 import io
 import random
+import re
 import zipfile
 from datetime import date, datetime
 from itertools import cycle
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tastemill.jobs import loading
 from tastemill.jobs.output import Output
-from tastemill.sources import csv_files
+from tastemill.sources import csv_files, csv_records
 from tastemill.sources.csv_records import scan_lines
 from tastemill.sources.landing import land_files
 from tastemill.sources.tables import read_descriptions, read_ratings
@@ -119,6 +121,32 @@ def test_records_equal_those_of_a_plain_reader_however_files_are_cut(
     assert_rows(records.drop("record"), expected)
 
 
+def test_plain_lines_are_numbered_without_python_a_shuffle_or_a_copy(spark, tmp_path, small_pieces):
+    lines = scan_lines(spark.read, folder_of(tmp_path, plain=long_file(ODD_LINES)))
+    records = csv_records.split_records(lines)
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Exchange hashpartitioning", plan)
+    stored = spark.read.parquet(*(file for file in records.inputFiles() if ".parquet" in file))
+    assert stored.count() == lines.select("piece").distinct().count() > 1
+
+
+def test_lines_that_are_shuffled_to_their_stretches_get_the_same_numbers(
+    spark, tmp_path, small_pieces, many_partitions, monkeypatch
+):
+    lines = scan_lines(spark.read, folder_of(tmp_path, a=garbled_file(7), b=garbled_file(8) + '"'))
+    expected = csv_records.split_records(lines).drop("fields").collect()
+    monkeypatch.setattr(csv_records, "BROADCAST_STRETCHES", 0)
+    assert_rows(csv_records.split_records(lines).drop("fields"), expected)
+
+
+def test_a_file_that_changes_between_the_two_readings_is_noticed(spark, tmp_path):
+    lines = scan_lines(spark.read, folder_of(tmp_path, a="a\n12345\n"))
+    records = csv_records.split_records(lines)
+    folder_of(tmp_path, a="a\n1\n2\n3\n")
+    with pytest.raises(PySparkException, match="a.csv changed"):
+        records.collect()
+
+
 def test_the_lines_after_an_unclosed_quote_are_quarantined_one_by_one(spark, tmp_path):
     folder = folder_of(tmp_path, a='a,b\n1,"x\r"\r\n2,"open\n3,y\n', b="a,b\n4,z\n")
     records = csv_files.read_records(spark, folder, dict.fromkeys("ab")).drop("file_name", "a")
@@ -176,8 +204,17 @@ def test_descriptions_are_found_by_the_header_of_their_own_file(spark, tmp_path)
     assert_rows(read_descriptions(spark, folder, "csv", output.quarantine), expected)
     assert output.quarantined == {"movie_metadata": 1}
     assert_rows(output["quarantine_movie_metadata"].select("record"), [("cut,short",)])
-    with pytest.raises(ValueError, match="c.csv"):
-        read_descriptions(spark, folder_of(tmp_path, c="id,title\n1,D\n"), "csv")
+
+
+def test_a_file_with_a_bad_header_is_quarantined_while_the_others_load(spark, tmp_path):
+    files = {"a": "id,title,overview\n1,A,plot\n", "b": "id,title\n2,B\n", "c": 'id,"title\n3,C\n'}
+    output = Output(spark, str(tmp_path / "out"))
+    loaded = read_descriptions(spark, folder_of(tmp_path, **files), "csv", output.quarantine)
+    assert_rows(loaded, [(1, 1, "A", "plot")])
+    assert_rows(
+        output["quarantine_movie_metadata"].select("file_name", "reason", "record"),
+        [(f"{name}.csv", "bad_header", line) for name in "bc" for line in files[name].split()],
+    )
 
 
 def test_a_reader_hands_over_every_faulty_record(spark, tmp_path):
