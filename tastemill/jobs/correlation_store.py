@@ -15,7 +15,8 @@ from tastemill.operators.item_based import correlations_of
 from tastemill.operators.rating_log import pair_totals, rows_per_movie
 from tastemill.operators.rating_matrix import RARE_UP_TO, with_title_totals
 from tastemill.sources.scratch import clears_scratch, materialize, materialize_counted
-from tastemill.sources.stored import PARTS, StoredTable
+from tastemill.sources.state import BUCKETS, KeyedState
+from tastemill.sources.stored import StoredTable
 from tastemill.sources.tables import InputFormat, read_movies, read_ratings
 
 _SUMS = ("n", *VALUE_SUMS)
@@ -29,16 +30,17 @@ class CorrelationStore:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, rare_up_to: int = RARE_UP_TO, parts: int = PARTS
+        self, spark: SparkSession, folder: str, rare_up_to: int = RARE_UP_TO, buckets: int = BUCKETS
     ):
-        def table(name: str, schema: str, parts: int = 0) -> StoredTable:
-            return StoredTable(spark, f"{folder}/{name}", schema, parts=parts)
+        def table(name: str, schema: str) -> StoredTable:
+            return StoredTable(spark, f"{folder}/{name}", schema)
 
         self.rare_up_to = rare_up_to
         self.movie_rows = table("movie_rows", "movie_id bigint, row_count bigint")
         self.popular = table("popular_movies", "movie_id bigint, title_id bigint, title string")
         totals = "user_id bigint, movie_id bigint, rating_sum double, rating_count bigint"
-        self.totals = table("pair_totals", totals, parts)
+        pair = "user_id", "movie_id"
+        self.totals = KeyedState(spark, f"{folder}/pair_totals", totals, pair, buckets)
         value_sums = ", ".join(f"{name} double" for name in VALUE_SUMS)
         self.sums = table("title_sums", f"item_1 string, item_2 string, n bigint, {value_sums}")
         self.correlations = table(
@@ -51,7 +53,8 @@ class CorrelationStore:
         if not self.correlations.awaits(batch):
             return
         popular = self._update_popular(batch, movies, ratings)
-        added = self.totals.append(pair_totals(ratings), batch)
+        added = materialize(pair_totals(ratings))
+        self.totals.add(added, batch)
         if batch == 0:
             sums = self._contributions(added, popular)
         else:
@@ -83,11 +86,9 @@ class CorrelationStore:
         changed = added.join(popular, "movie_id", "left_semi")
         if moves:
             # A movie that became popular or changed its title touches all who ever rated it.
-            earlier = self.totals.read(batch - 1)
-            changed = changed.unionByName(earlier.join(moved, "movie_id", "left_semi"))
+            changed = changed.unionByName(self.totals.rows_of(moved, batch - 1))
         touched = materialize(changed.select("user_id").distinct())
-        nearby = self.totals.read(batch - 1, near=touched)
-        theirs = materialize(nearby.join(touched, "user_id", "left_semi"))
+        theirs = materialize(self.totals.rows_of(touched, batch - 1))
         taken_back = self._contributions(theirs, was_popular)
         return (
             self.sums.read(batch - 1)
@@ -126,14 +127,14 @@ def refresh_correlations(
     batch: int,
     input_format: InputFormat = "parquet",
     rare_up_to: int = RARE_UP_TO,
-    parts: int = PARTS,
+    buckets: int = BUCKETS,
 ) -> Output:
     """Merge a numbered batch of ratings into the stored title correlations; 0 is the first load.
 
     Keeps `correlations` and the state behind it, and writes `changes` for this batch. The
-    ratings so far are kept in `parts` parts by user, and a batch reads those of its own users.
+    ratings so far are kept in `buckets` by user, and a batch reads those of its own users.
     """
-    out, store = Output(spark, output), CorrelationStore(spark, output, rare_up_to, parts)
+    out, store = Output(spark, output), CorrelationStore(spark, output, rare_up_to, buckets)
     catalogue = read_movies(spark, movies, input_format, out.quarantine)
     store.apply(batch, catalogue, read_ratings(spark, ratings, input_format, out.quarantine))
     out.write("changes", store.changes(batch))

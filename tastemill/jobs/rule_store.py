@@ -10,7 +10,8 @@ from tastemill.operators.baskets import clean_purchases, monthly_baskets
 from tastemill.operators.itemsets import MIN_SUPPORT
 from tastemill.operators.rules import METRICS, mine_rules
 from tastemill.sources.scratch import clears_scratch, materialize
-from tastemill.sources.stored import PARTS, StoredTable
+from tastemill.sources.state import BUCKETS, KeyedState
+from tastemill.sources.stored import StoredTable
 from tastemill.sources.tables import InputFormat, read_purchases
 
 _SIDES = ["antecedent", "consequent"]
@@ -24,11 +25,15 @@ class RuleStore:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, min_support: float = MIN_SUPPORT, parts: int = PARTS
+        self,
+        spark: SparkSession,
+        folder: str,
+        min_support: float = MIN_SUPPORT,
+        buckets: int = BUCKETS,
     ):
         self.min_support = min_support
-        basket = "user_id bigint, month string, items array<string>"
-        self.baskets = StoredTable(spark, f"{folder}/baskets", basket, ("user_id", "month"), parts)
+        basket, key = "user_id bigint, month string, items array<string>", ("user_id", "month")
+        self.baskets = KeyedState(spark, f"{folder}/baskets", basket, key, buckets)
         rule = [f"{side} array<string>" for side in _SIDES] + [f"{m} double" for m in METRICS]
         self.rules = StoredTable(spark, f"{folder}/rules", ", ".join(rule))
 
@@ -63,13 +68,13 @@ def refresh_rules(
     batch: int,
     input_format: InputFormat = "parquet",
     min_support: float = MIN_SUPPORT,
-    parts: int = PARTS,
+    buckets: int = BUCKETS,
 ) -> Output:
     """Merge a numbered batch of purchases into the stored baskets and rules; 0 is the first load.
 
-    Keeps `baskets`, in `parts` parts by user, and `rules`, and writes `changes` for this batch.
+    Keeps `baskets`, in `buckets` by user, and `rules`, and writes `changes` for this batch.
     """
-    out, store = Output(spark, output), RuleStore(spark, output, min_support, parts)
+    out, store = Output(spark, output), RuleStore(spark, output, min_support, buckets)
     store.apply(batch, read_purchases(spark, purchases, input_format, out.quarantine))
     out.write("changes", store.changes(batch))
     return out

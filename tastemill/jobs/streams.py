@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.itemsets import MIN_SUPPORT
 from tastemill.operators.rating_matrix import RARE_UP_TO
-from tastemill.sources.stored import PARTS, StoredTable
+from tastemill.sources.state import BUCKETS
+from tastemill.sources.stored import StoredTable
 from tastemill.sources.tables import read_movies, read_stream
 from tastemill.streaming.base import StreamJob
 from tastemill.streaming.purchases import MonthlyBaskets, PairRules, PurchaseAnswers
@@ -110,14 +111,14 @@ def stream_matrix(
     output: str,
     *,
     rare_up_to: int = RARE_UP_TO,
-    parts: int = PARTS,
+    buckets: int = BUCKETS,
     every: str | None = None,
 ) -> StreamJob:
     """Keep the user-by-title matrix current.
 
-    Keeps `cells`, in `parts` parts by user, and `movie_rows`.
+    Keeps `cells`, in `buckets` by user, and `movie_rows`.
     """
-    job = RatingCells(spark, output, read_movies(spark, movies, "parquet"), rare_up_to, parts)
+    job = RatingCells(spark, output, read_movies(spark, movies, "parquet"), rare_up_to, buckets)
     return _run(job, read_stream(spark, "ratings", ratings), every)
 
 

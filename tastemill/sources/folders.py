@@ -52,12 +52,6 @@ def finished_outputs(spark: SparkSession, path: str) -> list[str]:
     return [marker.getPath().getParent().getName() for marker in markers]
 
 
-def names_in(spark: SparkSession, path: str) -> list[str]:
-    """The names of the files and subfolders in a folder."""
-    file_system, location = _locate(spark, path)
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path names a single file rather than a folder or a pattern."""
     file_system, location = _locate(spark, path)

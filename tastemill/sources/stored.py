@@ -1,61 +1,32 @@
-"""Result tables that can be replaced, appended to and upserted into without deleting anything.
+"""Result tables that can be replaced and appended to without deleting anything.
 
-A table is a folder of numbered Parquet outputs, its commits. A commit counts once Spark has
-marked it complete, so readers never see half a write, and of several attempts at one number only
-the last is read, so repeating a write after a stop is harmless. A `full` commit holds the whole
-table and hides everything before it; a `part` commit holds added or changed rows.
-
-A large table can be kept in parts, by a hash of its first column. All of the above then holds for
-each part on its own, so a batch costs only the parts that it touches.
+A table is a folder of numbered Parquet outputs. One counts once Spark has marked it complete, so
+readers never see half a write, and of several attempts at one number only the last is read, so
+repeating a write after a stop is harmless. A `full` output hides those before it, and a `part` adds
+to them.
 """
 
 from __future__ import annotations
 
 import re
 import time
-from collections import Counter
 from dataclasses import dataclass
-from functools import reduce
-from itertools import groupby
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from tastemill.functions.keys import hash_block
 from tastemill.session import no_rows
-from tastemill.sources.folders import escape_glob, finished_outputs, names_in
-
-# Upserts are folded into a full commit once this many have piled up, which keeps reads cheap.
-COMPACT_AFTER = 16
-
-# Enough parts for some tens of gigabytes. A table keeps the number that it was started with.
-PARTS = 16
-
-_COMMIT_NAME = re.compile(r"(\d+)-(full|part)-\d+")
+from tastemill.sources.folders import escape_glob, finished_outputs
 
-
-class Commit(NamedTuple):
-    part: str
-    number: int
-    is_full: bool
-    path: str
+_OUTPUT_NAME = re.compile(r"(\d+)-(full|part)-\d+")
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """The table under `path`.
-
-    With a `key` (never null), a later row replaces the earlier one of the same key. With a
-    `schema`, a table that nothing was written to yet reads as empty. A table in `parts` grows by
-    `append` and `upsert` only.
-    """
+    """The table under `path`. With a `schema`, it reads as empty until something is written."""
 
     spark: SparkSession
     path: str
     schema: str | None = None
-    key: tuple[str, ...] = ()
-    parts: int = 0
 
     def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -65,111 +36,47 @@ class StoredTable:
         """Add `rows` as batch `number`, and return them as stored."""
         return self._write(rows, number, "part")
 
-    def upsert(self, rows: DataFrame, number: int) -> DataFrame:
-        """Store `rows`, one per key, as batch `number`, and return them as stored."""
-        changes = self._write(rows, number, "part")
-        commits = self._visible(number)
-        piled = Counter(commit.part for commit in commits)
-        if crowded := [commit for commit in commits if piled[commit.part] > COMPACT_AFTER]:
-            self._write(self._current(crowded), number, "full")
-        return changes
-
-    def read(self, as_of: int | None = None, near: DataFrame | None = None) -> DataFrame:
-        """The table now, or as it was after commit `as_of`.
-
-        With `near`, parts are left out that can hold none of the values in its first column.
-        """
-        commits = self._visible(as_of)
-        if commits and self.parts and near is not None:
-            touched = {part for (part,) in near.select(self._part_of(near)).distinct().collect()}
-            commits = [commit for commit in commits if commit.part in touched]
-        return self._current(commits)
-
-    def rows_of(self, keys: DataFrame, as_of: int) -> DataFrame:
-        """The rows with these keys after commit `as_of`. Few keys need no shuffle of the table."""
-        keys = keys.select(*self.key)
-        return self.read(as_of, near=keys).join(keys, list(self.key), "left_semi")
+    def read(self, number: int | None = None) -> DataFrame:
+        """The rows of the `folders`."""
+        if folders := self.folders(number):
+            reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+            return reader.parquet(*map(escape_glob, folders))
+        if self.schema is None:
+            raise FileNotFoundError(f"no table is stored at {self.path}")
+        return no_rows(self.spark, self.schema)
 
     def last_number(self) -> int:
-        """The number of the newest commit, or -1 before the first."""
-        return max((commit.number for commit in self._outputs()), default=-1)
+        """The number of the newest output, or -1 before the first."""
+        return max((int(name[1]) for name in self._names()), default=-1)
 
     def awaits(self, number: int) -> bool:
-        """Whether commit `number` is the next one rather than in already; a gap is an error."""
+        """Whether output `number` is the next one rather than in already; a gap is an error."""
         expected = self.last_number() + 1
         if number > expected:
             raise ValueError(f"batch {expected} has to be applied before batch {number}")
         return number == expected
 
     def exists(self) -> bool:
-        """Whether anything has been committed."""
+        """Whether anything has been written."""
         return self.last_number() >= 0
 
-    def folders(self) -> list[str]:
-        """The Parquet folders that make up the table now: just one after `replace`."""
-        return [commit.path for commit in self._visible(None)]
+    def folders(self, number: int | None = None) -> list[str]:
+        """The Parquet folders of the table, up to output `number`: just one after `replace`."""
+        last_attempts, folders = {int(name[1]): name for name in self._names()}, []
+        for own, name in last_attempts.items():
+            if number is None or own <= number:
+                folders = [*(folders if name[2] == "part" else ()), f"{self.path}/{name[0]}"]
+        return folders
 
     def superseded(self) -> list[str]:
         """Folders that the current table no longer needs, for a retention policy to clear."""
-        visible = set(self._visible(None))
-        return [commit.path for commit in self._commits() if commit not in visible]
-
-    def _part_of(self, rows: DataFrame) -> Column:
-        return F.format_string(f"%d-of-{self.parts}", hash_block(rows.columns[0], self.parts))
-
-    def _outputs(self) -> list[Commit]:
-        names = map(_COMMIT_NAME.fullmatch, finished_outputs(self.spark, self.path))
-        return [Commit("", int(n[1]), n[2] == "full", f"{self.path}/{n[0]}") for n in names if n]
-
-    def _commits(self) -> list[Commit]:
-        if not self.parts:
-            return sorted(self._outputs())
-        commits = sorted(
-            output._replace(part=name.removeprefix("part="), path=f"{output.path}/{name}")
-            for output in self._outputs()
-            for name in names_in(self.spark, output.path)
-            if name.startswith("part=")
-        )
-        if not all(commit.part.endswith(f"-of-{self.parts}") for commit in commits):
-            raise ValueError(f"{self.path} was not started with {self.parts} parts")
-        return commits
-
-    def _visible(self, as_of: int | None) -> list[Commit]:
-        visible = []
-        for _, own in groupby(self._commits(), lambda commit: commit.part):
-            latest = {one.number: one for one in own if as_of is None or one.number <= as_of}
-            start = max((number for number, one in latest.items() if one.is_full), default=0)
-            visible += [one for number, one in latest.items() if number >= start]
-        return visible
-
-    def _current(self, commits: list[Commit]) -> DataFrame:
-        if not commits:
-            if self.schema is None:
-                raise FileNotFoundError(f"no table is stored at {self.path}")
-            return no_rows(self.spark, self.schema)
-        bases = {commit.part: commit for commit in reversed(commits)}
-        later = sorted(set(commits) - set(bases.values()), key=lambda commit: commit.number)
-        if not self.key or not later:
-            return self._scan(*commits)
-        batches = groupby(later, lambda commit: commit.number)
-        changes = reduce(
-            DataFrame.unionByName,
-            (self._scan(*own).withColumn("_commit", F.lit(number)) for number, own in batches),
-        )
-        newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_commit"))
-        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        unchanged = self._scan(*bases.values()).join(changes, list(self.key), "left_anti")
-        return newest.drop("_commit", "_age").unionByName(unchanged)
-
-    def _scan(self, *commits: Commit) -> DataFrame:
-        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(*(escape_glob(commit.path) for commit in commits))
+        return sorted({f"{self.path}/{name[0]}" for name in self._names()} - set(self.folders()))
+
+    def _names(self) -> list[re.Match]:
+        names = map(_OUTPUT_NAME.fullmatch, sorted(finished_outputs(self.spark, self.path)))
+        return list(filter(None, names))
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> DataFrame:
-        path, writer = f"{self.path}/{number:08d}-{kind}-{time.time_ns()}", rows.write
-        if self.parts:
-            dealt = rows.withColumn("part", self._part_of(rows)).hint("rebalance", "part")
-            writer = dealt.write.partitionBy("part")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        reader = self.spark.read.schema(rows.schema)
-        return reader.parquet(escape_glob(path), recursiveFileLookup=bool(self.parts))
+        path = f"{self.path}/{number:08d}-{kind}-{time.time_ns()}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(escape_glob(path))

@@ -1,8 +1,8 @@
 """What the streaming jobs share.
 
 None of them sets a watermark: rows count however late they come. Spark's checkpoint replays an
-unfinished batch under its old number, and a stored table reads one commit per number, so a job
-that is stopped and started again neither loses rows nor counts them twice.
+unfinished batch under its old number, and what is stored twice under one number is read once, so a
+job that is stopped and started again neither loses rows nor counts them twice.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tastemill.session import no_rows
-from tastemill.sources.scratch import materialize, scratch_scope
+from tastemill.sources.scratch import scratch_scope
+from tastemill.sources.state import KeyedState
 from tastemill.sources.stored import StoredTable
 
 
@@ -59,20 +60,8 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
-    def _table(self, name: str, schema: str, *key: str, parts: int = 0) -> StoredTable:
-        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, parts)
+    def _table(self, name: str, schema: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema)
 
-
-def add_to(table: StoredTable, increments: DataFrame, batch: int) -> None:
-    """Upsert the keys of `increments`, adding its other columns to what the table had before."""
-    if batch > 0:
-        increments = materialize(increments)
-        amounts = [name for name in increments.columns if name not in table.key]
-        before = table.rows_of(increments, batch - 1).select(
-            *table.key, F.struct(*amounts).alias("before")
-        )
-        sums = (
-            (F.col(name) + F.coalesce(f"before.{name}", F.lit(0))).alias(name) for name in amounts
-        )
-        increments = increments.join(before, list(table.key), "left").select(*table.key, *sums)
-    table.upsert(increments, batch)
+    def _state(self, name: str, schema: str, *key: str, buckets: int = 1) -> KeyedState:
+        return KeyedState(self.spark, f"{self.folder}/{name}", schema, key, buckets)

@@ -11,7 +11,7 @@ from tastemill.operators.itemsets import MIN_SUPPORT
 from tastemill.operators.rules import pair_rules, recommend_for_items
 from tastemill.session import one_row
 from tastemill.sources.scratch import materialize_measured
-from tastemill.streaming.base import StreamJob, add_to
+from tastemill.streaming.base import StreamJob
 
 _PURCHASE = ["user_id", "service", "created_at"]
 
@@ -24,7 +24,7 @@ class MonthlyBaskets(StreamJob):
         schema = (
             "basket_id string, items array<string>, purchases bigint, last_purchase timestamp_ntz"
         )
-        self.baskets = self._table("baskets", schema, "basket_id")
+        self.baskets = self._state("baskets", schema, "basket_id")
 
     def _changes(self, stream: DataFrame) -> DataFrame:
         return (
@@ -54,10 +54,10 @@ class PairRules(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, min_support: float = MIN_SUPPORT):
         super().__init__(spark, folder)
         self.min_support = min_support
-        self.baskets = self._table(
+        self.baskets = self._state(
             "baskets", "month string, user_id bigint, items array<string>", "month", "user_id"
         )
-        self.pairs = self._table(
+        self.pairs = self._state(
             "pair_counts", "item_1 string, item_2 string, n bigint", "item_1", "item_2"
         )
         self.total = self._table("basket_total", "baskets bigint")
@@ -86,7 +86,7 @@ class PairRules(StreamJob):
 
         gains = counts("items").union(counts("before").withColumn("n", -F.col("n")))
         net_gains = gains.groupBy(*self.pairs.key).agg(F.sum("n").alias("n")).where("n != 0")
-        add_to(self.pairs, net_gains, batch)
+        self.pairs.add(net_gains, batch)
         total = F.lit(self._total(batch - 1) + size["new_baskets"]).cast("bigint")
         self.total.replace(one_row(self.spark).select(total.alias("baskets")), batch)
 

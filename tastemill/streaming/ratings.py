@@ -13,9 +13,10 @@ from tastemill.operators.skew import splittable
 from tastemill.sources import csv_files
 from tastemill.sources.csv_records import scan_lines
 from tastemill.sources.scratch import materialize
-from tastemill.sources.stored import PARTS, StoredTable
+from tastemill.sources.state import BUCKETS
+from tastemill.sources.stored import StoredTable
 from tastemill.sources.tables import SCHEMAS, stream_reader
-from tastemill.streaming.base import StreamJob, add_to
+from tastemill.streaming.base import StreamJob
 
 
 class RatingFiles(StreamJob):
@@ -58,13 +59,13 @@ class TitlePopularity(StreamJob):
     ):
         super().__init__(spark, folder)
         self.movies, self.rare_up_to = movies.select("movie_id", "title"), rare_up_to
-        self.per_movie = self._table(
+        self.per_movie = self._state(
             "movies",
             "movie_id bigint, row_count bigint, rating_sum double, rating_count bigint,"
             " last_rated_at timestamp_ntz",
             "movie_id",
         )
-        self.titles = self._table(
+        self.titles = self._state(
             "titles",
             "title string, row_count bigint, mean_rating double, last_rated_at timestamp_ntz,"
             " is_popular boolean",
@@ -105,8 +106,8 @@ class RatingCells(StreamJob):
 
     Sums are kept for rare titles too, so a title that passes the cut brings all its earlier
     ratings along. There are nearly as many cells as ratings, so they live in the stored table
-    alone rather than a second time in Spark's state store. That table is kept in `parts` parts by
-    user, and a batch reads and compacts only those of its own users.
+    alone rather than a second time in Spark's state store. That table is kept in `buckets` by
+    user, and a batch reads only those of its own users.
     """
 
     def __init__(
@@ -115,13 +116,13 @@ class RatingCells(StreamJob):
         folder: str,
         movies: DataFrame,
         rare_up_to: int = RARE_UP_TO,
-        parts: int = PARTS,
+        buckets: int = BUCKETS,
     ):
         super().__init__(spark, folder)
         self.movies, self.rare_up_to = movies.select("movie_id", "title"), rare_up_to
         schema = "user_id bigint, title string, rating_sum double, rating_count bigint"
-        self.cells = self._table("cells", schema, "user_id", "title", parts=parts)
-        self.movie_rows = self._table("movie_rows", "movie_id bigint, row_count bigint", "movie_id")
+        self.cells = self._state("cells", schema, "user_id", "title", buckets=buckets)
+        self.movie_rows = self._state("movie_rows", "movie_id bigint, row_count bigint", "movie_id")
 
     def _changes(self, stream: DataFrame) -> DataFrame:
         return stream.select("user_id", "movie_id", "rating")
@@ -134,8 +135,8 @@ class RatingCells(StreamJob):
             .groupBy("user_id", "title")
             .agg(F.sum("rating").alias("rating_sum"), F.count("*").alias("rating_count"))
         )
-        add_to(self.cells, sums, batch)
-        add_to(self.movie_rows, rows_per_movie(changes), batch)
+        self.cells.add(sums, batch)
+        self.movie_rows.add(rows_per_movie(changes), batch)
 
     def result(self) -> DataFrame:
         # The row counts are stored last, so they name the newest batch that both tables have.
@@ -153,7 +154,7 @@ class LatestFavorites(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "user_id bigint, movie_id bigint, rated_at timestamp_ntz, top_ratings bigint"
-        self.favorites = self._table("favorites", schema, "user_id")
+        self.favorites = self._state("favorites", schema, "user_id")
 
     def _changes(self, stream: DataFrame) -> DataFrame:
         # Null times compare lowest, and flipping the id's bits lets the lower id win a tie.

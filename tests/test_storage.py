@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill.session import PLAN_SETTINGS, side_by_side, tuned
-from tastemill.sources import stored
+from tastemill.sources import state
 from tastemill.sources.folders import is_file
 from tastemill.sources.scratch import (
     clears_scratch,
@@ -15,8 +15,8 @@ from tastemill.sources.scratch import (
     scratch_path,
     scratch_scope,
 )
+from tastemill.sources.state import KeyedState
 from tastemill.sources.stored import StoredTable
-from tastemill.streaming.base import add_to
 from tests.support import assert_rows
 
 SCHEMA = "id bigint, text string"
@@ -40,30 +40,38 @@ def test_unfinished_and_repeated_writes_are_not_read(spark, table, tmp_path):
     assert target.last_number() == 1
 
 
-def test_upserts_keep_the_newest_row_across_compaction(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "COMPACT_AFTER", 3)
-    target, states = StoredTable(spark, str(tmp_path), SCHEMA, key=("id",)), [{}]
+def test_upserts_keep_the_newest_row_and_reads_stop_at_a_restatement(
+    spark, table, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(state, "RESTATE_EVERY", 4)
+    target, states = KeyedState(spark, str(tmp_path / "odd [name]"), SCHEMA, ("id",)), [{}]
+    assert_rows(target.read(), [])
     for number in range(6):
         changes = {0: f"always {number}", number + 1: None, number % 2 + 1: f"often {number}"}
         target.upsert(table(SCHEMA, changes.items()), number)
         states.append(states[-1] | changes)
+    target.upsert(table(SCHEMA, []), 6)
+    assert target.last_number() == 6
     assert_rows(target.read(), states[-1].items())
-    assert_rows(target.read(as_of=2), states[3].items())
-    assert len(target.superseded()) == 4
+    assert_rows(target.read(2), states[3].items())
+    assert {Path(file).parts[-3] for file in target.read().inputFiles()} == {"batch=4", "batch=5"}
 
 
-def test_a_small_batch_reads_and_compacts_only_its_own_part(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "COMPACT_AFTER", 2)
+def test_a_small_batch_reads_only_its_own_bucket_and_may_be_repeated(spark, table, tmp_path):
     schema = "id bigint, amount bigint"
-    target, one = StoredTable(spark, str(tmp_path), schema, ("id",), 8), table(schema, [(7, 1)])
-    add_to(target, table(schema, [(n, n) for n in range(100)]), 0)
+    target, one = KeyedState(spark, str(tmp_path), schema, ("id",), 8), table(schema, [(7, 1)])
+    target.add(table(schema, [(n, n) for n in range(100)]), 0)
     for batch in (1, 2, 2, 3):
-        add_to(target, one, batch)
+        target.add(one, batch)
     assert_rows(target.read(), [(n, n + 3 * (n == 7)) for n in range(100)])
-    [part] = {Path(file).parent.name for file in target.rows_of(one, 3).inputFiles()}
-    assert {folder.name for folder in tmp_path.glob("*-full-*/part=*")} == {part}
-    with pytest.raises(ValueError, match="4 parts"):
-        StoredTable(spark, str(tmp_path), schema, ("id",), 4).read()
+    assert_rows(KeyedState(spark, str(tmp_path), schema, ("id",), 5).rows_of(one, 3), [(7, 10)])
+
+    # The files of all other buckets are garbled for the test, so reading one would fail.
+    [own] = tmp_path.glob("batch=3/bucket=*")
+    for file in tmp_path.glob("batch=0/*/*.parquet"):
+        if file.parent.name != own.name:
+            file.write_bytes(b"garbled")
+    assert_rows(target.rows_of(one, 3), [(7, 10)])
 
 
 def test_a_missing_table_is_empty_only_if_its_schema_is_known(spark, tmp_path):
