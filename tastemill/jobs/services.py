@@ -17,6 +17,7 @@ from tastemill.operators.rules import (
     association_rules,
     recommend_for_items,
 )
+from tastemill.operators.sequences import sequence_rules
 from tastemill.sources.scratch import clears_scratch, materialize_measured
 from tastemill.sources.stored import StoredTable
 from tastemill.sources.tables import InputFormat, read_purchases, text_list
@@ -97,6 +98,25 @@ def recommend_services(
     return out
 
 
+@clears_scratch
+def mine_sequence_rules(
+    spark: SparkSession,
+    purchases: str,
+    output: str,
+    *,
+    input_format: InputFormat = "parquet",
+    min_support: float = MIN_SUPPORT,
+) -> Output:
+    """Mine rules on which service customers go on to buy in a later month.
+
+    Writes `rules`.
+    """
+    out = Output(spark, output)
+    raw = read_purchases(spark, purchases, input_format, out.quarantine)
+    out.write("rules", sequence_rules(clean_purchases(raw), min_support))
+    return out
+
+
 @clears_scratch
 def export_basket_matrix(
     spark: SparkSession,

@@ -52,6 +52,12 @@ def requested_title_recommendations(spark: SparkSession, data_dir: str) -> DataF
     return _recommendations(jobs.recommend_by_item, spark, data_dir, titles=titles)
 
 
+def neighborhood_rating_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested rating, estimated from correlated titles, and the one that explains it."""
+    paths = (table_path(data_dir, name) for name in ("movies", "ratings", "pair_requests"))
+    return jobs.estimate_by_item(spark, *paths, scratch_path(spark, "estimates"))["estimates"]
+
+
 def favorite_based_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every user, the five titles rated most like their latest five-star movie."""
     return item_based.recommend_from_favorite(_matrix(spark, data_dir))

@@ -205,3 +205,24 @@ FROM (SELECT DISTINCT user_id FROM cells)
 LEFT JOIN neighbors USING (user_id) LEFT JOIN picks USING (user_id)
 GROUP BY user_id, ids
 """
+
+NEIGHBORHOOD_RATING_ESTIMATES = f"""{WITH_MATRIX}{_TITLE_SIDE}
+, averages AS (
+    SELECT title, avg(rating) AS average FROM cells GROUP BY title
+), asked AS (
+    FROM pair_requests LEFT JOIN movies USING (movie_id) LEFT JOIN averages USING (title)
+), evidence AS (
+    SELECT request_id, count(*) AS titles,
+           sum(correlation * (rating - a.average)) / sum(correlation) AS shift,
+           first(c.title ORDER BY correlation DESC, c.title) AS because_of
+    FROM asked
+    JOIN cells c USING (user_id)
+    JOIN title_pairs p ON p.seed_title = asked.title AND p.title = c.title
+    JOIN averages a ON a.title = c.title
+    WHERE correlation > 0 AND c.title <> asked.title GROUP BY request_id
+)
+SELECT request_id, user_id, movie_id, coalesce(titles, 0) AS evidence_titles,
+       if(average IS NULL, NULL, least(greatest(average + coalesce(shift, 0), 1), 5)) AS estimate,
+       because_of
+FROM asked LEFT JOIN evidence USING (request_id)
+"""

@@ -136,3 +136,10 @@ def invoice_pair_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bought-together rules between shop products, with invoices as baskets."""
     lines = load(spark, data_dir, "retail_lines").where(F.col("sheet") == RETAIL_SHEET)
     return rules.pair_rules(*itemsets.frequent_pair_counts(baskets.invoice_items(lines)))
+
+
+def service_sequence_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which service customers go on to buy in a later month, which monthly baskets cannot show."""
+    source, folder = table_path(data_dir, "service_purchases"), scratch_path(spark, "sequences")
+    found = jobs.mine_sequence_rules(spark, source, folder)["rules"]
+    return found.withColumn("earlier", F.array_join("earlier", ","))

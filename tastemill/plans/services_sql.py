@@ -186,3 +186,22 @@ FROM ({WITH_RULES}{_SELECT_RULES}) is_now
 FULL JOIN ({WITH_BASKETS}, learned AS ({_FIRST_LOAD}){_MINING}{_SELECT_RULES}) was
 USING (antecedent, consequent)
 """
+
+SERVICE_SEQUENCE_RULES = f"""{WITH_BASKETS}
+, total AS (
+    SELECT count(DISTINCT user_id) AS n FROM members
+), followers(services, user_id, since) AS (
+    SELECT DISTINCT []::VARCHAR[], user_id, '' FROM members
+    UNION ALL
+    SELECT list_append(services, service), user_id, min(month)
+    FROM followers JOIN members USING (user_id) WHERE month > since
+    GROUP BY services, service, user_id
+    QUALIFY count(*) OVER (PARTITION BY services, service) * 100
+            >= (SELECT greatest(n, 200) FROM total)
+), lists AS (
+    SELECT services, count(*) AS customers FROM followers GROUP BY services
+)
+SELECT array_to_string(e.services, ',') AS earlier, l.services[-1] AS next_service, l.customers,
+       l.customers / (SELECT n FROM total) AS support, l.customers / e.customers AS confidence
+FROM lists l JOIN lists e ON e.services = array_pop_back(l.services) WHERE len(l.services) > 1
+"""

@@ -1,6 +1,7 @@
 from collections import Counter
 from datetime import datetime
 from itertools import combinations, combinations_with_replacement, product
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -177,6 +178,28 @@ def test_title_correlations(table, matrix, seeds, monkeypatch):
     assert_rows(item_based.title_correlations(matrix, chosen), expected)
 
 
+def test_estimates_weigh_the_users_other_titles_by_their_correlation(table, matrix):
+    columns, title_of = brute_force.transposed(CELLS), {movie: title for movie, title, _ in MOVIES}
+    average = {title: fmean(own.values()) for title, own in columns.items()}
+
+    def answer(cells, title):
+        if title not in columns:
+            return 0, None, None
+        pearsons = {t: overlap_and_pearson(columns[title], columns[t])[1] for t in cells}
+        weights = {t: round(r, 9) for t, r in pearsons.items() if t != title and (r or 0) > 1e-9}
+        if not weights:
+            return 0, average[title], None
+        shift = fmean([cells[other] - average[other] for other in weights], weights.values())
+        return len(weights), min(max(average[title] + shift, 1), 5), ranked(weights)[0][1]
+
+    pairs = list(product([*ASKING, 6, 8, None, 424242], [0, 2, 2, 7, 24, 100, 9999, None]))
+    expected = [
+        (n, user, movie, *answer(CELLS.get(user, {}), title_of.get(movie)))
+        for n, (user, movie) in enumerate(pairs)
+    ]
+    assert_rows(item_based.estimate_from_titles(matrix, table("pair_requests", expected)), expected)
+
+
 @pytest.fixture(params=[8, 100_000], ids=["many buckets", "one bucket"])
 def any_buckets(request, monkeypatch, narrow_products):
     monkeypatch.setattr(overlap_join, "TARGETS_PER_BUCKET", request.param)
