@@ -1,14 +1,16 @@
 """Shards of near equal size, by sampled splitters (as in sample sort; Blelloch et al., 1991).
 
-Records are ordered by a hash of their text and then of their id. That mixes the sources, keeps
-equal texts side by side, and still lets a huge group of copies be cut. Splitters are quantiles of a
-size-weighted sample of these positions. The ranges between them are then measured exactly, and one
-that is overfull is sampled and cut again. A shard is a run of many ranges, so no task ever holds a
-whole shard; only the samples and one line per range are collected.
+Records are ordered by a hash of their text and then of their id. That mixes the sources and keeps
+equal texts side by side. Splitters are quantiles of a size-weighted sample of these positions. The
+ranges between them are then measured exactly, and one that is overfull is sampled and cut again. A
+large group of copies ends up in ranges of its own, which all go to the same shard. Slots are
+numbered range by range, so no task ever holds a whole shard or a whole large group; only the
+samples and one line per range are collected.
 """
 
 from __future__ import annotations
 
+import heapq
 from typing import NamedTuple
 
 import numpy as np
@@ -24,12 +26,11 @@ from tastemill.sources.scratch import materialize
 # What a record takes up besides its text.
 RECORD_OVERHEAD = 8
 
-RANGES_PER_SHARD = 32
 MAX_RANGE_BYTES = 512 << 20
 
 # An overfull range is cut into at least this many, with this many sampled records for each.
 MIN_PIECES = 16
-SAMPLES_PER_PIECE = 16
+SAMPLES_PER_PIECE = 8
 
 # The low bits of a position come from the id, and all others from the text.
 _ID_BITS = (1 << 22) - 1
@@ -65,18 +66,11 @@ def _measure(records: DataFrame, range_of: Column) -> _Ranges:
     return _Ranges(*(arrays.values(ordered, name) for name in _Ranges._fields))
 
 
-def _pieces_needed(ranges: _Ranges, shards: int, tolerance: float) -> np.ndarray:
-    """Into how many pieces each range is to be cut; 0 if it may stay, or is a single position.
-
-    A range is overfull if it has twice the intended size, or if it lies across the ideal end of a
-    shard and would overfill the shard on either side.
-    """
-    shard_size = max(ranges.size.sum(), 1) / shards
-    intended = min(shard_size / RANGES_PER_SHARD, MAX_RANGE_BYTES)
-    room = -(np.cumsum(ranges.size) - ranges.size) % shard_size
-    overfills = np.minimum(room, ranges.size - room) > tolerance * shard_size / 2
-    is_overfull = (overfills | (ranges.size > 2 * intended)) & (ranges.lowest < ranges.highest)
-    return is_overfull * np.maximum(np.ceil(ranges.size / intended), MIN_PIECES).astype(np.int64)
+def _pieces_needed(ranges: _Ranges, limit: float) -> np.ndarray:
+    """Into how many pieces of half the `limit` each range is cut; 0 if it may or must stay."""
+    is_overfull = (ranges.size > limit) & (ranges.lowest < ranges.highest)
+    pieces = np.minimum(np.ceil(2 * ranges.size / limit), ranges.rows)
+    return is_overfull * np.maximum(pieces, MIN_PIECES).astype(np.int64)
 
 
 def _draw_splitters(
@@ -115,15 +109,43 @@ def _between_texts(quantiles: np.ndarray) -> np.ndarray:
     return np.append(groups, groups[hits > 1] + _ID_BITS + 1)
 
 
-def _balanced_ranges(records: DataFrame, shards: int, tolerance: float) -> _Ranges:
-    ranges, attempt = _measure(records, F.lit(0)), 0
-    while (pieces := _pieces_needed(ranges, shards, tolerance)).any():
+def _fine_ranges(records: DataFrame, whole: _Ranges, limit: float) -> _Ranges:
+    """The `whole`, cut until no range that could be cut is larger than `limit`."""
+    ranges, attempt = whole, 0
+    while (pieces := _pieces_needed(ranges, limit)).any():
         splitters = _draw_splitters(records, ranges, pieces, attempt := attempt + 1)
         starts = arrays.distinct(np.concatenate((ranges.lowest, *splitters)))
         ranges = _measure(records, _by_range(F.col("position"), starts, start=starts)["start"])
     return ranges
 
 
+def _shards_of(ranges: _Ranges, shards: int, margin: float) -> np.ndarray:
+    """The shard of each range. The ranges of one text count as one lot.
+
+    Lots beyond the `margin` go first, the largest to the emptiest shard. The others then fill all
+    shards to one level, in their order, so that a shard ends at a quantile of what is left.
+    """
+    starts = arrays.run_starts(ranges.highest | _ID_BITS)
+    sizes = np.add.reduceat(ranges.size, starts)
+    is_bulky, shard = sizes > margin, np.zeros(len(sizes), np.int64)
+    loads = [(0, number) for number in range(shards)]
+    for lot in np.argsort(-sizes, kind="stable")[: is_bulky.sum()]:
+        load, shard[lot] = loads[0]
+        heapq.heapreplace(loads, (load + sizes[lot], shard[lot]))
+    taken, rest = np.bincount(shard[is_bulky], sizes[is_bulky], shards), sizes[~is_bulky]
+    level = np.min((np.cumsum(np.sort(taken)) + rest.sum()) / np.arange(1, shards + 1))
+    ends = np.cumsum(np.maximum(level - taken, 0))
+    shard[~is_bulky] = ends.searchsorted(np.cumsum(rest) - rest / 2)
+    return np.repeat(shard, np.diff(starts, append=len(ranges.size)))
+
+
+def _first_slots(rows: np.ndarray, shard: np.ndarray) -> np.ndarray:
+    """For ranges of so many `rows`, how many rows of the same `shard` come before each."""
+    order = np.argsort(shard, kind="stable")
+    before = np.cumsum(rows[order]) - rows[order]
+    return (before - before[shard[order].searchsorted(shard[order])])[np.argsort(order)]
+
+
 def assign_shards(
     docs: DataFrame,
     shards: int,
@@ -134,8 +156,9 @@ def assign_shards(
 ) -> DataFrame:
     """Add each row's `size` in bytes, its `shard`, and its `slot` there, gapless from 0.
 
-    A shard's size differs from the mean by at most the share `tolerance`, or by the largest record
-    if that is more. Equal texts share a shard unless their group alone exceeds that margin.
+    Equal texts always share a shard. A shard's size differs from the mean by at most the share
+    `tolerance`, unless whole records and groups that exceed this margin overfill one by themselves.
+    Such a shard gets nothing else, and the rest are even among each other, within the same margin.
 
     Every row gets a slot of its own. A null text has no bytes, and a null id is an id like any
     other. Rows equal in both id and text stay together, as if they were one record. With fewer
@@ -148,12 +171,11 @@ def assign_shards(
     of_id = F.xxhash64(key).bitwiseAND(_ID_BITS)
     position = F.xxhash64(text).bitwiseAND(~_ID_BITS).bitwiseOR(of_id)
     records = materialize(docs.select(position.alias("position"), size.alias("size")))
-    ranges = _balanced_ranges(records, shards, tolerance)
-
-    middles = np.cumsum(ranges.size) - ranges.size / 2
-    shard = (middles * shards / max(ranges.size.sum(), 1)).astype(np.int64)
-    before = np.cumsum(ranges.rows) - ranges.rows
-    first_slot = before - before[shard.searchsorted(shard)]
+    whole = _measure(records, F.lit(0))
+    margin = max(tolerance * whole.size.sum() / shards, 1)
+    ranges = _fine_ranges(records, whole, min(margin, MAX_RANGE_BYTES))
+    shard = _shards_of(ranges, shards, margin)
+    first_slot = _first_slots(ranges.rows, shard)
 
     record = free_name(docs)
     docs = docs.withColumn(record, F.struct(position.alias("position"), size.alias("size")))

@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastemill.llm import sharding
 from tests.llm.samples import prose
@@ -26,15 +27,37 @@ def skewed(documents):
     return documents(varied + varied[:500] + [prose(rng, 20)] * 4000 + [None, ""] * 100)
 
 
-def test_shards_are_even_although_a_third_of_the_rows_are_copies(skewed, many_partitions):
-    rows = sharding.assign_shards(skewed, 7).collect()
-    sizes = sizes_of_shards(rows)
-    mean = sizes.total() / 7
-    assert sorted(sizes) == list(range(7))
-    assert all(abs(size - mean) <= 0.01 * mean for size in sizes.values())
-    copies = Counter(row.text for row in rows)
-    homes = Counter(text for text, _ in {(row.text, row.shard) for row in rows})
-    assert all(homes[text] == 1 for text in copies if copies[text] < 4)
+@pytest.mark.parametrize("shards, overfull", [(2, 0), (7, 1)])
+def test_equal_texts_share_a_shard_although_a_third_of_the_rows_are_copies(
+    skewed, many_partitions, shards, overfull
+):
+    assigned = sharding.assign_shards(skewed, shards)
+    rows = assigned.withColumn("task", F.spark_partition_id()).collect()
+    sizes, [(huge, _)] = sizes_of_shards(rows), Counter(row.text for row in rows).most_common(1)
+    assert sorted(sizes) == list(range(shards))
+    assert len({(row.text, row.shard) for row in rows}) == len({row.text for row in rows})
+    assert len({row.task for row in rows if row.text == huge}) > 4
+
+    margin, even = 0.01 * sizes.total() / shards, sorted(sizes.values())[: shards - overfull]
+    assert all(abs(size - sum(even) / len(even)) <= margin for size in even)
+    assert not overfull or max(sizes.values()) == sum(row.size for row in rows if row.text == huge)
+
+
+def test_pairs_stay_together_however_large_they_are_beside_a_shard(documents):
+    texts = [f"{n} " * (50 + n) for n in range(60)]
+    rows = sharding.assign_shards(documents(texts * 2), 24).collect()
+    assert len({(row.text, row.shard) for row in rows}) == 60
+    assert len(sizes_of_shards(rows)) == 24
+
+
+def test_shards_equal_those_of_a_full_sort_but_for_the_margin_at_their_ends(documents):
+    docs = documents([f"{n} " * (1 + n % 3) for n in range(9000)])
+    rows = sharding.assign_shards(docs, 5).orderBy(F.xxhash64("text")).collect()
+    assert [row[-2:] for row in rows] == sorted(row[-2:] for row in rows)
+    mean, reached = sizes_of_shards(rows).total() / 5, 0.0
+    for row in rows:
+        middle, reached = reached + row.size / mean / 2, reached + row.size / mean
+        assert row.shard == int(middle) or abs(middle - round(middle)) <= 0.005
 
 
 def test_the_assignment_does_not_depend_on_partitioning(skewed):
