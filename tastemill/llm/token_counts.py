@@ -2,12 +2,16 @@
 
 The distinct pre-tokens of a chunk of texts lie end to end in one array. In every round each of them
 applies its own lowest-ranked pair, and those without a pair leave with their number of symbols.
-The `sentencepiece` package only reads the model file.
+
+A round costs a sequence's whole length. So a long pre-token is first cut wherever no piece holds
+two of its letters side by side, since no merge crosses such a place. The `sentencepiece` package
+only reads the model file.
 """
 
 from __future__ import annotations
 
 import heapq
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -23,7 +27,10 @@ from tastemill.llm.frames import chunks_of, per_text
 # The text within which a repeated pre-token is merged only once.
 BATCH_BYTES = 12 << 20
 
-# A round costs a pre-token's whole length, so longer ones keep their pairs in a heap instead.
+# A pre-token of up to this many symbols is done in a few rounds, and not worth cutting.
+WHOLE_SYMBOLS = 24
+
+# A longer run than this that cannot be cut keeps its pairs in a heap: rounds would be quadratic.
 LOCKSTEP_SYMBOLS = 512
 
 _SPACE_MARK = "▁"
@@ -56,6 +63,8 @@ class PieceModel:
             for cut in range(1, len(piece))
             if piece[:cut] in ids and piece[cut:] in ids
         }
+        adjacent = {ids.get(a, -1) << 32 | ids.get(b, -1) for own in ids for a, b in pairwise(own)}
+        self.adjacent = pd.Index(sorted(adjacent))
         self.letters, self.pairs = pd.Index(list(letters)), pd.Index(list(pairs))
         self.of_letter = np.array([*letters.values(), self.none])
         self.of_pair = np.array([*pairs.values(), self.none])
@@ -108,14 +117,28 @@ class PieceModel:
                 offer(at)
         return survivors
 
+    def _part_starts(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Where the sequences begin, and the parts of the long ones that merge on their own."""
+        begins, long = np.zeros(len(symbols), bool), np.repeat(lengths > WHOLE_SYMBOLS, lengths)
+        side_by_side = np.roll(symbols, 1)[long] << 32 | symbols[long]
+        begins[long] = self.adjacent.get_indexer(side_by_side) < 0
+        begins[np.cumsum(lengths) - lengths] = True
+        return np.flatnonzero(begins)
+
+    def _count_parts(self, symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        lengths = np.diff(starts, append=len(symbols))
+        counts, is_short = np.zeros_like(lengths), lengths <= LOCKSTEP_SYMBOLS
+        counts[is_short] = self._survivors(symbols[np.repeat(is_short, lengths)], lengths[is_short])
+        for at in np.flatnonzero(~is_short):
+            counts[at] = self._survivors_of_long(symbols[starts[at] : starts[at] + lengths[at]])
+        return counts
+
     def _count_pre_tokens(self, pre_tokens: pa.Array) -> np.ndarray:
         letters, lengths = words.code_points(pre_tokens)
         symbols = self.of_letter[self.letters.get_indexer(letters.astype(np.int64))]
-        ends, is_short = np.cumsum(lengths), lengths <= LOCKSTEP_SYMBOLS
-        counts = np.zeros_like(lengths)
-        counts[is_short] = self._survivors(symbols[np.repeat(is_short, lengths)], lengths[is_short])
-        for at in np.flatnonzero(~is_short):
-            counts[at] = self._survivors_of_long(symbols[ends[at] - lengths[at] : ends[at]])
+        starts, ends = self._part_starts(symbols, lengths), np.cumsum(lengths)
+        first_parts = starts.searchsorted(ends - lengths)
+        counts = np.add.reduceat(self._count_parts(symbols, starts), first_parts)
         # An unknown letter has survived as one symbol, but takes a token for each of its bytes.
         unknown = np.flatnonzero(symbols == self.none)
         more_bytes = np.searchsorted([0x80, 0x800, 0x10000], letters[unknown], "right")

@@ -1,4 +1,5 @@
 import json
+import random
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,7 @@ from tokenizers import Tokenizer
 
 from tastemill.llm import bpe, token_counts
 from tastemill.llm.inputs import PIECE_BPE, WORD_BPE, tokenizer_path
-from tests.llm.samples import ODD_TEXTS, scrambles
+from tests.llm.samples import ODD_TEXTS, made_up_words, scrambles
 from tests.support import assert_rows
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -65,3 +66,18 @@ def test_long_pre_tokens_merge_exactly_like_short_ones(piece_model, monkeypatch)
     in_lockstep = piece_model.count(texts)
     monkeypatch.setattr(token_counts, "LOCKSTEP_SYMBOLS", 0)
     assert piece_model.count(texts) == in_lockstep
+
+
+def test_cutting_every_pre_token_changes_no_count(piece_model, monkeypatch):
+    texts = pa.array(scrambles(2000))
+    uncut = piece_model.count(texts)
+    monkeypatch.setattr(token_counts, "WHOLE_SYMBOLS", 0)
+    assert piece_model.count(texts) == uncut
+
+
+@pytest.mark.parametrize("separator", ["\t", ",", "世界"])
+def test_long_texts_without_spaces_are_counted_in_the_arrays(piece_model, monkeypatch, separator):
+    monkeypatch.delattr(token_counts.PieceModel, "_survivors_of_long")
+    text = separator.join(made_up_words(random.Random(26), 50_000, "bb"))
+    library = SentencePieceProcessor(model_file=tokenizer_path(PIECE_BPE))
+    assert piece_model.count(pa.array([text])).to_pylist() == [len(library.encode(text))]
