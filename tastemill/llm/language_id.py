@@ -27,6 +27,7 @@ from tastemill.functions.keys import uniform
 from tastemill.llm import words
 from tastemill.llm.frames import per_text, text_chunks, with_fields
 from tastemill.operators.ranking import top_k
+from tastemill.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -60,8 +61,8 @@ def _gram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return features[: offsets[-1]], counts[: offsets[-1]], offsets
 
 
-def _vectors(texts: pa.Array, idf: np.ndarray) -> Iterator[Vector]:
-    features, counts, offsets = _gram_counts(texts)
+def _vectors(gram_counts: arrays.Rows, idf: np.ndarray) -> Iterator[Vector]:
+    features, counts, offsets = gram_counts
     weights = (1 + np.log(counts, dtype=np.float32)) * idf[features]
     for start, end in pairwise(offsets.tolist()):
         own = weights[start:end]
@@ -111,7 +112,7 @@ class LanguageModel:
 
     def nearest(self, texts: pa.Array) -> pa.StructArray:
         """For each text the nearest `language`, the `cosine` with it, and the text's `band`."""
-        vectors = list(_vectors(texts, self.idf))
+        vectors = list(_vectors(_gram_counts(texts), self.idf))
         cosines = _cosines(vectors, self.centroids)
         columns = {
             "language": self.language_of[cosines.argmax(axis=1)],
@@ -137,36 +138,52 @@ class LanguageModel:
         return pa.record_batch(columns).to_struct_array()
 
 
-def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    holders = np.zeros(FEATURES, np.int64)
-    for _, texts in text_chunks(batches):
+def _census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's `lang` and `draw`, and then one more row with the `holders` of every feature."""
+    holders, as_list = np.zeros(FEATURES, np.int64), pa.list_(pa.int64())
+    schema = pa.schema({"lang": pa.string(), "draw": pa.float64(), "holders": as_list})
+    for chunk, texts in text_chunks(batches):
         holders += np.bincount(_gram_counts(texts)[0], minlength=FEATURES)
-    yield pa.record_batch({"feature": np.flatnonzero(holders), "holders": holders[holders > 0]})
+        columns = [chunk["lang"], chunk["draw"], pa.nulls(chunk.num_rows, as_list)]
+        yield pa.record_batch(columns, schema=schema)
+    yield pa.record_batch({"lang": [None], "draw": [None], "holders": [holders]}, schema=schema)
 
 
-def _inverse_frequencies(examples: DataFrame, total: int) -> np.ndarray:
-    by_task = examples.select("text").mapInArrow(_count_holders, "feature bigint, holders bigint")
+def _inverse_frequencies(census: DataFrame, total: int) -> np.ndarray:
+    by_task = census.select(F.posexplode("holders")).toDF("feature", "holders").where("holders > 0")
     counted = by_task.groupBy("feature").agg(F.sum("holders").alias("holders")).toArrow()
     holders = np.zeros(FEATURES)
     holders[arrays.values(counted, "feature")] = arrays.values(counted, "holders")
     return (1 + np.log((1 + total) / (1 + holders))).astype(np.float32)
 
 
+def _gram_lists(texts: pa.Array) -> pa.StructArray:
+    *columns, offsets = _gram_counts(texts)
+    lists = [arrays.list_column(own.astype(np.int32), np.diff(offsets)) for own in columns]
+    return pa.StructArray.from_arrays(lists, ["features", "counts"])
+
+
 def _cluster_languages(
     examples: DataFrame, sizes: dict[str, int], idf: np.ndarray, clusters: int, sample_size: int
 ) -> pa.Table:
-    """The `lang` and `centroid` of all clusters. Each language's sample is clustered by a task."""
+    """The `lang` and `centroid` of all clusters. Each language's sample is clustered by a task.
+
+    Only trigram counts travel there, of which no text has more than there are features.
+    """
 
     def cluster(sample: pa.Table) -> pa.Table:
-        chunks = text_chunks(sample.sort_by("rank").to_batches())
-        vectors = [vector for _, texts in chunks for vector in _vectors(texts, idf)]
+        sample = sample.sort_by("rank")
+        features, counts = arrays.flat(sample, "features"), arrays.flat(sample, "counts")
+        offsets = np.append(arrays.spans(sample, "counts")[0], len(counts))
+        vectors = list(_vectors((features, counts, offsets), idf))
         centroids = arrays.matrix_column(spherical_k_means(vectors, clusters).T)
         return pa.table({"lang": sample["lang"][: len(centroids)], "centroid": centroids})
 
     size_of = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))
-    draw = uniform(0, "clustering", "text")
-    drawn = examples.where(draw * size_of[F.col("lang")] < 2 * sample_size).distinct()
-    sample = top_k(drawn, ["lang"], [draw], sample_size)
+    drawn = examples.where(F.col("draw") * size_of[F.col("lang")] < 2 * sample_size)
+    grams = per_text(_gram_lists, "features array<int>, counts array<int>")("text")
+    counted = with_fields(drawn, grams).drop("text").distinct()
+    sample = top_k(counted, ["lang"], ["draw"], sample_size)
     found = sample.groupBy("lang").applyInArrow(cluster, "lang string, centroid array<float>")
     return found.toArrow().sort_by("lang")
 
@@ -197,19 +214,23 @@ def fit_languages(
     """Learn the languages of the rows that have both a label and a letter.
 
     Document frequencies and rejection distances come from all those rows. Only the clustering runs
-    on a sample: at most `sample_size` distinct whole texts per language.
+    on a sample: at most `sample_size` distinct whole texts per language. So a repeated row counts
+    each time in the former, and once in the latter. Without such rows, the model knows no language.
     """
     examples = docs.select(
         F.col(label).cast("string").alias("lang"), F.make_valid_utf8(text).alias("text")
     ).where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    variety = F.approx_count_distinct("text").alias("distinct")
-    sizes = examples.groupBy("lang").agg(F.count("*").alias("rows"), variety)
+    examples = examples.withColumn("draw", uniform(0, "clustering", "text"))
+    schema = "lang string, draw double, holders array<bigint>"
+    census = materialize(examples.mapInArrow(_census, schema))
+    variety = F.approx_count_distinct("draw").alias("distinct")
+    sizes = census.dropna(subset="lang").groupBy("lang").agg(F.count("*").alias("rows"), variety)
     sizes = sizes.orderBy("lang").take(MAX_CENTROIDS + 1)
     if len(sizes) * clusters > MAX_CENTROIDS:
         raise ValueError(f"languages times clusters must not exceed {MAX_CENTROIDS}")
     if not sizes:
         return LanguageModel([], *np.zeros((4, 0)))
-    idf = _inverse_frequencies(examples, sum(size.rows for size in sizes))
+    idf = _inverse_frequencies(census, sum(size.rows for size in sizes))
     distinct = {size.lang: size.distinct for size in sizes}
     found = _cluster_languages(examples, distinct, idf, clusters, sample_size)
     languages, language_of = arrays.encode(found["lang"])

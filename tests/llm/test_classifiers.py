@@ -1,4 +1,6 @@
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +52,45 @@ def test_without_labels_nothing_is_learned_or_rejected(table):
     assert_rows(judged, [("some words", "und", 0.0, False), (None, "und", 0.0, True)])
 
 
+def unit(vector):
+    return {key: value / math.hypot(*vector.values()) for key, value in vector.items()}
+
+
+def test_predictions_equal_those_of_plain_centroids(table, documents):
+    def trigrams(text):
+        data = f" {text} ".encode()
+        numbers = (int.from_bytes(data[at : at + 3], "little") for at in range(len(data) - 2))
+        return Counter(number * 0x9E3779B1 % 2**32 >> 16 for number in numbers)
+
+    def vector(text):
+        rarity = {g: 1 + math.log((1 + len(rows)) / (1 + holders[g])) for g in trigrams(text)}
+        return unit({g: (1 + math.log(count)) * rarity[g] for g, count in trigrams(text).items()})
+
+    rng, names = random.Random(27), ["aa", "bb", "cc"]
+    rows = [(prose(rng, rng.randint(1, 30), name), name) for name in names * 15]
+    rows += rows[:4] * 9
+    holders = Counter(gram for text, _ in rows for gram in trigrams(text))
+    sums = {name: Counter() for name in names}
+    for text, name in set(rows):
+        sums[name].update(vector(text))
+    centroids = {name: unit(own) for name, own in sums.items()}
+    texts = [" ".join(prose(rng, 3, rng.choice(names)) for _ in range(3)) for _ in range(50)]
+    expected = []
+    for number, own in enumerate(map(vector, texts)):
+        cosines = {n: sum(w * centroids[n].get(g, 0) for g, w in own.items()) for n in names}
+        nearest = max(names, key=cosines.get)
+        expected.append((number, nearest, pytest.approx(cosines[nearest], 1e-5)))
+    model = language_id.fit_languages(table(LABELED, rows), clusters=1)
+    judged = language_id.identify_languages(documents(texts), model).orderBy("doc_id")
+    assert list(map(tuple, judged.select("doc_id", "lang_pred", "score").collect())) == expected
+
+
+def test_of_equally_near_languages_the_first_in_order_wins(table):
+    docs = table(LABELED, [("x", "later"), ("x", "first")])
+    judged = language_id.identify_languages(docs, language_id.fit_languages(docs))
+    assert_rows(judged.select("lang_pred"), [("first",)] * 2)
+
+
 def spam(rng):
     words = made_up_words(rng, 30)
     return rng.choice([" !! ".join(words).upper(), " ".join(sorted(words[:3] * 15))])
@@ -76,6 +117,30 @@ def test_quality_without_one_or_both_classes(table, documents, labels, low, high
     assert all(low <= row.score <= high for row in quality.score_quality(docs, model).collect())
 
 
+def test_margins_equal_those_of_a_plain_dense_model(table, documents, monkeypatch):
+    monkeypatch.setattr(quality, "_GRADIENT_TOLERANCE", 1e-9)
+    monkeypatch.setattr(quality, "_MAX_EPOCHS", 5000)
+    rng = random.Random(28)
+    texts = [spam(rng) if n % 3 == 0 else prose(rng, rng.randint(2, 20)) for n in range(45)]
+    labels = np.array([(n % 3 > 0) != (n % 10 == 0) for n in range(30)], int)
+    features, offsets = quality.indicators(pa.array(texts))
+    known = np.unique(features[: offsets[len(labels)]])
+    present = np.array([np.isin(known, own) for own in np.split(features, offsets[1:-1])])
+
+    bad, good = (1 + present[: len(labels)][labels == label].sum(axis=0) for label in (0, 1))
+    scaled = present * np.log(good / good.sum() / (bad / bad.sum()))
+    inputs = np.column_stack((scaled / np.linalg.norm(scaled, axis=1)[:, None], [1] * len(texts)))
+    signed, multipliers = inputs[: len(labels)] * (2 * labels - 1)[:, None], np.zeros(len(labels))
+    products = signed @ signed.T
+    for _ in range(100_000):
+        multipliers = np.clip(multipliers + (1 - products @ multipliers) / np.trace(products), 0, 1)
+
+    given = table("doc_id bigint, quality int", enumerate(labels.tolist()))
+    model = quality.fit_quality(documents(texts).repartition(3), given)
+    expected = inputs @ (multipliers @ signed)
+    np.testing.assert_allclose(model.margins(features, offsets), expected, atol=1e-4)
+
+
 def test_log_count_ratios_of_a_worked_example():
     ratios = quality.log_count_ratios(np.array([[3, 1, 0], [0, 4, 0]]), smoothing=1)
     np.testing.assert_allclose(ratios, [np.log(1 / 4), np.log(5 / 2), 0])
