@@ -90,9 +90,47 @@ def test_pages_that_share_a_line_with_each_of_thousands_are_aligned_with_them_al
     assert_rows(cut, enumerate([texts[0], *[""] * len(quoted), *collected, "new"]))
 
 
+def plain_patience(ours, theirs):
+    """The matches between two lists of place and line, by recursion and without piles."""
+    if not ours or not theirs:
+        return []
+    if ours[0][1] == theirs[0][1]:
+        return [(ours[0][0], theirs[0][0]), *plain_patience(ours[1:], theirs[1:])]
+    if ours[-1][1] == theirs[-1][1]:
+        return [*plain_patience(ours[:-1], theirs[:-1]), (ours[-1][0], theirs[-1][0])]
+    left, right = ([line for _, line in side] for side in (ours, theirs))
+    chains = [[]]
+    for a, line in enumerate(left):
+        if left.count(line) == right.count(line) == 1:
+            b = right.index(line)
+            rising = [chain for chain in chains if not chain or chain[-1][1] < b]
+            chains.append([*max(reversed(rising), key=len), (a, b)])
+    anchors, matches, start, their_start = max(reversed(chains), key=len), [], 0, 0
+    for a, b in anchors:
+        matches += plain_patience(ours[start:a], theirs[their_start:b])
+        matches.append((ours[a][0], theirs[b][0]))
+        start, their_start = a + 1, b + 1
+    return matches and matches + plain_patience(ours[start:], theirs[their_start:])
+
+
+def plain_blocks(ours, theirs):
+    matches, blocks = plain_patience(list(enumerate(ours)), list(enumerate(theirs))), []
+    for a, b in matches:
+        if (a - 1, b - 1) not in matches:
+            blocks.append([])
+        blocks[-1].append(a)
+    return blocks
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.integers(0, 20), max_size=25), st.lists(st.integers(0, 20), max_size=25))
+def test_blocks_equal_those_of_a_plain_patience_diff(ours, theirs):
+    assert common_blocks(patience_matches(ours, theirs)) == plain_blocks(ours, theirs)
+
+
 def lost_to_any_earlier(pages):
     for number, own in enumerate(pages):
-        aligned = (common_blocks(patience_matches(own, other)) for other in pages[:number])
+        aligned = (plain_blocks(own, other) for other in pages[:number])
         large = (
             block
             for blocks in aligned
