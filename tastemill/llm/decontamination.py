@@ -6,20 +6,23 @@ threshold, and each of those is verified by how much of its question and of its
 holds. An item's threshold is the lowest score that a passage could have and still pass the
 verification, so retrieval loses nothing.
 
-The search shuffles no text, since the index goes to the documents. A benchmark too large for one
-index is cut into several, each of which takes a pass over the corpus.
+The corpus is read once and no text is shuffled: a bitset of all the items' terms goes to the
+documents, and only the *sightings* of those terms are kept. A benchmark too large for one index is
+cut into several, each of which searches the sightings.
 """
 
 from __future__ import annotations
 
+import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,37 +40,105 @@ PASSAGE_STRIDE = 128
 # About the most postings in one index, which every task holds.
 INDEX_POSTINGS = 1_000_000
 
-# How many terms of retrieved items are verified at once.
-_VERIFIED_TERMS = 1 << 20
+# The bitset has about this many bits for each term, and at most two to this power.
+_BITS_PER_TERM, _MOST_ADDRESS_BITS = 64, 28
+
+# How many sightings are searched at once, and how many terms of retrieved items verified.
+_SEARCHED_TERMS, _VERIFIED_TERMS = 1 << 17, 1 << 20
 
 _PARTS = ("question", "answer")
+_ROW = ("doc_id", "row_hash")
+
+# The scripts that put no spaces between words, and the full-width signs that go with them.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+_WIDE_SIGNS = r"[\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}\x{FF3B}-\x{FF40}\x{FF5B}-\x{FF65}]"
 
 
 @dataclass(frozen=True)
 class LeakRule:
-    """How much of a question, or of an answer, a passage must hold.
+    """How much of an item a passage must hold.
 
-    That is the `share` of its distinct terms, but no fewer terms than a run of `min_words` words
-    has, and no more than a run of `enough_words` has. A part with fewer than `min_words` words,
-    such as the answer "42", is no evidence on its own.
+    Of a question or an answer, that is the `share` of its distinct terms, but no fewer than a run
+    of `min_words` words has, and no more than a run of `enough_words` has. A shorter one must be
+    there whole. The question is needed, and a short one needs its answer beside it. Only with
+    `answer_alone` is a long answer evidence by itself, since many are stock phrases.
+
+    An item of fewer than `shortest_item` words in all would match by chance, and is not sought.
     """
 
     share: float = 0.5
     min_words: int = 8
     enough_words: int = 13
+    answer_alone: bool = False
+    shortest_item: int = 4
+
+    def is_long(self, terms: np.ndarray) -> np.ndarray:
+        """Whether parts that have so many `terms` can be evidence by themselves."""
+        return terms >= _terms_in(self.min_words)
 
     def terms_needed(self, terms: np.ndarray) -> np.ndarray:
         """The number of terms to be matched, for parts that have so many `terms`."""
-        least, most = (max(run - TERM_WORDS + 1, 1) for run in (self.min_words, self.enough_words))
-        return np.ceil(self.share * terms).clip(least, most)
+        least, most = _terms_in(self.min_words), _terms_in(self.enough_words)
+        return np.minimum(np.ceil(self.share * terms).clip(least, most), terms)
+
+    def least_cost(self, terms: np.ndarray, costs: np.ndarray) -> np.ndarray:
+        """Over all ways to leak each item, the least of the highest cost among the parts needed.
+
+        Both arguments have a row for the questions and one for the answers.
+        """
+        (question, answer), (long_question, long_answer) = costs, self.is_long(terms)
+        usual = np.where(long_question, question, np.maximum(question, answer))
+        return np.where(long_answer & self.answer_alone, np.minimum(usual, answer), usual)
+
+
+def _terms_in(run: int) -> int:
+    return max(run - TERM_WORDS + 1, 1)
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashed terms of all texts, in reading order, and how many each text has."""
-    spelled = words.split(words.folded(texts), words.ALPHANUMERIC)
-    each = np.maximum(spelled.counts - TERM_WORDS + 1, 0)
-    terms = words.gram_hashes(spelled.hashes(), TERM_WORDS)[arrays.ranges(spelled.firsts, each)]
-    return terms.view(np.int64), each
+def _spelled(texts: pa.Array) -> words.Words:
+    """The words without case or signs. In a script without spaces, each character is a word."""
+    texts = words.folded(texts)
+    # All those scripts take three bytes or more for a character.
+    if words.buffers(texts)[0].max(initial=0) >= 0xE0:
+        texts = pc.replace_substring_regex(texts, f"({_UNSPACED})|{_WIDE_SIGNS}", r" \1 ")
+    return words.split(texts, words.ALPHANUMERIC)
+
+
+def _terms(hashes: np.ndarray, size: int) -> np.ndarray:
+    return words.gram_hashes(hashes, size).view(np.int64)
+
+
+class _Sieve:
+    """A bitset that has every term of the items, which are runs of one of the `sizes`."""
+
+    def __init__(self, postings: DataFrame, count: int, sizes: Sequence[int]) -> None:
+        address_bits = min(((count + 1) * _BITS_PER_TERM).bit_length(), _MOST_ADDRESS_BITS)
+        self.shift, self.sizes = 64 - address_bits, sizes
+        addresses = postings.select(F.shiftrightunsigned("term", self.shift).alias("address"))
+        flags = F.bit_or(F.expr("shiftleft(1L, INT(address % 64))")).alias("flags")
+        filled = addresses.groupBy(F.expr("address DIV 64").alias("word")).agg(flags).toArrow()
+        self.bits = np.zeros(1 << address_bits - 6, np.int64)
+        self.bits[arrays.values(filled, "word")] = arrays.values(filled, "flags")
+
+    def _passing(self, spelled: words.Words) -> Iterator[arrays.Rows]:
+        """Text, place and term of the runs that might be a term of an item, size by size."""
+        hashes, ends = spelled.hashes(), np.cumsum(spelled.counts)
+        for size in self.sizes:
+            terms = _terms(hashes, size)
+            address = (terms.view(np.uint64) >> self.shift).view(np.int64)
+            at = np.flatnonzero(self.bits.take(address >> 6) >> (address & 63) & 1)
+            at = at[at + size <= ends[ends.searchsorted(at, "right")]]
+            text = ends.searchsorted(at, "right")
+            yield text, at - spelled.firsts[text], terms[at]
+
+    def sightings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The documents that have such runs, with their `terms` and `places` instead of a text."""
+        for chunk, texts in text_chunks(batches):
+            text, places, terms = map(np.concatenate, zip(*self._passing(_spelled(texts))))
+            order, (rows, counts) = np.argsort(text), np.unique(text, return_counts=True)
+            found = {"terms": terms[order], "places": places[order]}
+            lists = {name: arrays.list_column(own, counts) for name, own in found.items()}
+            yield pa.record_batch({name: chunk[name].take(rows) for name in _ROW} | lists)
 
 
 class _ItemIndex:
@@ -88,13 +159,13 @@ class _ItemIndex:
         items, count = words.owners(self.sizes), len(self.sizes)
         self.in_part = np.array([arrays.values(postings, part) for part in _PARTS], bool)
         self.part_sizes = np.array([np.bincount(items[own], None, count) for own in self.in_part])
-        self.needed = rule.terms_needed(self.part_sizes)
-        thresholds, by_weight = np.full(count, np.inf), np.lexsort((weights, items))
-        for own, size, needed in zip(self.in_part, self.part_sizes, self.needed):
+        self.rule, self.needed = rule, rule.terms_needed(self.part_sizes)
+        least_scores, by_weight = [], np.lexsort((weights, items))
+        for own, needed in zip(self.in_part, self.needed):
             rising = by_weight[own[by_weight]]
             lightest = rising[arrays.places(items[rising]) < needed[items[rising]]]
-            least = np.bincount(items[lightest], weights[lightest], count)
-            thresholds = np.minimum(thresholds, np.where(size >= needed, least, np.inf))
+            least_scores.append(np.bincount(items[lightest], weights[lightest], count))
+        thresholds = rule.least_cost(self.part_sizes, np.array(least_scores, float))
         self.index = bm25.BlockMaxIndex(self.terms, items, weights, thresholds)
 
     def _matched(self, held: np.ndarray, passages: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -105,57 +176,86 @@ class _ItemIndex:
         is_held = held.take(held.searchsorted(sought), mode="clip") == sought
         return np.array([np.bincount(pair_of, is_held & own[postings]) for own in self.in_part])
 
+    def _leaks_in(self, sightings: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        terms = self.vocabulary.get_indexer(arrays.flat(sightings, "terms"))
+        known = np.flatnonzero(terms >= 0)
+        rows = words.owners(arrays.spans(sightings, "terms")[1])[known]
+        # A term lies in the passage that starts in its own stride, and in the one before.
+        later = arrays.flat(sightings, "places")[known] // PASSAGE_STRIDE
+        both = rows << 32 | np.array([later, np.maximum(later - 1, 0)])
+        starts = arrays.distinct(both.ravel())
+        held = arrays.distinct((starts.searchsorted(both) << 32 | terms[known]).ravel())
+        retrieved = self.index.search(held >> 32, held & 0xFFFFFFFF)
+        for part in arrays.chunks(self.sizes[retrieved[1]], _VERIFIED_TERMS):
+            passages, items, scores = (column[part] for column in retrieved)
+            matched, sizes = self._matched(held, passages, items), self.part_sizes[:, items]
+            overlaps = matched / np.maximum(sizes, 1)
+            columns = {name: sightings[name].take(starts[passages] >> 32) for name in _ROW} | {
+                "first_word": (starts[passages] & 0xFFFFFFFF) * PASSAGE_STRIDE,
+                "item_id": self.item_ids.take(items),
+                "bm25": scores,
+                "question_overlap": overlaps[0],
+                "answer_overlap": overlaps[1],
+            }
+            missing = self.rule.least_cost(sizes, self.needed[:, items] - matched)
+            yield pa.record_batch(columns).filter(missing <= 0)
+
     def leaks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The rows of `find_leaks` for the documents of a task."""
-        for chunk, texts in text_chunks(batches):
-            hashes, each = _terms(texts)
-            terms = self.vocabulary.get_indexer(hashes)
-            known, firsts = np.flatnonzero(terms >= 0), np.cumsum(each) - each
-            first = firsts[firsts.searchsorted(known, "right") - 1]
-            # A passage goes by the place of its first term, and a term lies in up to two.
-            later = known - (known - first) % PASSAGE_STRIDE
-            both = np.array([later, np.maximum(later - PASSAGE_STRIDE, first)])
-            held = arrays.distinct((both << 32 | terms[known]).ravel())
-            retrieved = self.index.search(held >> 32, held & 0xFFFFFFFF)
-            for part in arrays.chunks(self.sizes[retrieved[1]], _VERIFIED_TERMS):
-                passages, items, scores = (column[part] for column in retrieved)
-                matched = self._matched(held, passages, items)
-                overlaps = matched / np.maximum(self.part_sizes[:, items], 1)
-                rows = firsts.searchsorted(passages, "right") - 1
-                columns = {
-                    "doc_id": chunk["doc_id"].take(rows),
-                    "row_hash": chunk["row_hash"].take(rows),
-                    "first_word": passages - firsts[rows],
-                    "item_id": self.item_ids.take(items),
-                    "bm25": scores,
-                    "question_overlap": overlaps[0],
-                    "answer_overlap": overlaps[1],
-                }
-                is_verified = (matched >= self.needed[:, items]).any(axis=0)
-                yield pa.record_batch(columns).filter(is_verified)
+        """The rows of `find_leaks` for the sightings of a task."""
+        for batch in batches:
+            for rows in arrays.chunks(arrays.spans(batch, "terms")[1], _SEARCHED_TERMS):
+                yield from self._leaks_in(batch[rows])
+
+
+def _terms_of_parts(spelled: words.Words) -> pa.ListArray:
+    """Each part's terms in reading order. One that is shorter than a term is a term itself."""
+    sizes, hashes = np.minimum(spelled.counts, TERM_WORDS), spelled.hashes()
+    each = (spelled.counts - sizes + 1) * (sizes > 0)
+    starts, sizes = arrays.ranges(spelled.firsts, each), np.repeat(sizes, each)
+    terms = np.empty(len(starts), np.int64)
+    for size in arrays.distinct(sizes):
+        terms[sizes == size] = _terms(hashes, size)[starts[sizes == size]]
+    return arrays.list_column(terms, each)
 
 
 def _item_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts = {part: arrays.list_column(*_terms(batch[part])) for part in _PARTS}
-        yield pa.record_batch({"item_id": batch["item_id"], **parts, "item": batch["item"]})
+        spelled = [_spelled(batch[part]) for part in _PARTS]
+        counts = arrays.matrix_column(np.column_stack([part.counts for part in spelled]))
+        columns = [batch["item_id"], batch["item"], *map(_terms_of_parts, spelled), counts]
+        yield pa.record_batch(columns, ["item_id", "item", *_PARTS, "words"])
 
 
-def _indexes(items: DataFrame, rule: LeakRule) -> Iterator[_ItemIndex]:
-    """The items in indexes of bounded size, all weighted by the statistics of the whole set."""
+def _as_terms(items: DataFrame, rule: LeakRule) -> DataFrame:
+    """The distinct items, their parts as terms, their `words`, and whether they are `sought`."""
     schema = (
-        f"item_id {dict(items.dtypes)['item_id']}, question array<bigint>, answer array<bigint>,"
-        " item bigint"
+        f"item_id {dict(items.dtypes)['item_id']}, item bigint, question array<bigint>,"
+        " answer array<bigint>, words array<bigint>"
     )
-    length = F.size("question") + F.size("answer")
     items = items.select("item_id", *(F.make_valid_utf8(part).alias(part) for part in _PARTS))
     items = items.distinct().withColumn("item", F.xxhash64("item_id", *_PARTS))
+    is_sought = F.col("words")[0] + F.col("words")[1] >= rule.shortest_item
+    return items.mapInArrow(_item_terms, schema).withColumn("sought", is_sought)
+
+
+def unsearchable_items(items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
+    """The `item_id` of each distinct item that is too short to be sought."""
+    return _as_terms(items, rule).where(~F.col("sought")).select("item_id")
+
+
+def _indexed(items: DataFrame, rule: LeakRule) -> tuple[_Sieve, Iterator[_ItemIndex]]:
+    """The items in indexes of bounded size, all weighted by the statistics of the whole set."""
+    length, is_sought = F.size("question") + F.size("answer"), F.col("sought")
     items, figures = materialize_measured(
-        items.mapInArrow(_item_terms, schema),
-        items=F.count("*"),
-        terms=F.coalesce(F.sum(length), F.lit(0)),
+        _as_terms(items, rule),
+        items=F.count_if(is_sought),
+        too_short=F.count_if(~is_sought),
+        terms=F.coalesce(F.sum(F.when(is_sought, length)), F.lit(0)),
+        has_size=F.array(*(F.bool_or(F.array_contains("words", n)) for n in range(TERM_WORDS))),
     )
-    occurrences = items.select(
+    if figures["too_short"]:
+        logging.getLogger("tastemill").warning("%(too_short)d items are too short to seek", figures)
+    occurrences = items.where(is_sought).select(
         "item",
         "item_id",
         length.alias("length"),
@@ -172,9 +272,13 @@ def _indexes(items: DataFrame, rule: LeakRule) -> Iterator[_ItemIndex]:
     holders = splittable(postings.groupBy("term").agg(F.count("*").alias("holders")))
     count = max(1, math.ceil(figures["terms"] / INDEX_POSTINGS))
     mean_length = figures["terms"] / max(figures["items"], 1)
-    for number in range(count):
+
+    def index(number: int) -> _ItemIndex:
         own = postings.where(F.pmod("item", F.lit(count)) == number).join(holders, "term")
-        yield _ItemIndex(own.toArrow(), figures["items"], mean_length, rule)
+        return _ItemIndex(own.toArrow(), figures["items"], mean_length, rule)
+
+    sizes = [size for size in range(1, TERM_WORDS) if figures["has_size"][size]]
+    return _Sieve(postings, figures["terms"], [*sizes, TERM_WORDS]), map(index, range(count))
 
 
 def _row_hash() -> Column:
@@ -189,18 +293,23 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     score, and the shares of the item's terms found: `question_overlap` and `answer_overlap`.
 
     A null text, question or answer is an empty one, and null ids are carried along. Each row of
-    `docs` is searched on its own, while repeated items count once.
+    `docs` is searched on its own, while repeated items count once. The `unsearchable_items` are
+    counted in the log.
     """
     texts = docs.select(
         "doc_id", _row_hash().alias("row_hash"), F.make_valid_utf8("text").alias("text")
     )
+    row = f"doc_id {dict(docs.dtypes)['doc_id']}, row_hash bigint"
     schema = (
-        f"doc_id {dict(docs.dtypes)['doc_id']}, row_hash bigint, first_word bigint,"
-        f" item_id {dict(items.dtypes)['item_id']}, bm25 double,"
+        f"{row}, first_word bigint, item_id {dict(items.dtypes)['item_id']}, bm25 double,"
         " question_overlap double, answer_overlap double"
     )
-    passes = (materialize(texts.mapInArrow(index.leaks, schema)) for index in _indexes(items, rule))
-    return reduce(lambda found, more: found.union(more), passes)
+    sieve, indexes = _indexed(items, rule)
+    sightings = materialize(
+        texts.mapInArrow(sieve.sightings, f"{row}, terms array<bigint>, places array<bigint>")
+    )
+    found = (materialize(sightings.mapInArrow(index.leaks, schema)) for index in indexes)
+    return reduce(DataFrame.union, found)
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:

@@ -1,6 +1,7 @@
 """The questions and answers here are made up."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -36,37 +37,75 @@ def test_leaks_are_found_anywhere_and_in_any_case_but_chance_overlap_is_not(tabl
     items = table(ITEMS, [item, item, *others])
     docs = documents([*texts, None, ""])
 
-    flagged = decontamination.flag_contaminated(docs, items).orderBy("doc_id").collect()
+    either = decontamination.LeakRule(answer_alone=True)
+    flagged = decontamination.flag_contaminated(docs, items, either).orderBy("doc_id").collect()
     assert [(row.n_items, row.item_id) for row in flagged] == [(1, 7)] * 5 + [(0, None)] * 4
     assert [row.contaminated for row in flagged] == [True] * 5 + [False] * 4
     assert [row[-2:] for row in flagged[:3]] == [(1, 1), (1, 0), (0, 1)]
-    assert_rows(decontamination.drop_contaminated(docs, items).drop("text"), zip(range(5, 9)))
+    assert_rows(decontamination.drop_contaminated(docs, items).drop("text"), zip([2, 5, 6, 7, 8]))
 
 
-@pytest.mark.parametrize("index_postings", [150, 10**6])
-def test_retrieval_loses_nothing_however_the_index_is_cut(
-    table, documents, monkeypatch, index_postings
+def test_short_and_unspaced_items_are_found_but_stock_answers_are_not(table, documents, caplog):
+    stock = "none of the above statements can be said to be correct"
+    items = [
+        (0, "What is the capital city of Australia?", "The capital of Australia is Canberra."),
+        (1, "Who wrote Hamlet?", "Shakespeare"),
+        (2, "澳大利亚的首都是哪座城市？", "堪培拉"),
+        (3, "Which of these claims about the tides of the made-up sea holds?", stock),
+        (4, "Why?", "Because."),
+        (5, None, None),
+    ]
+    texts = [f"测验{question} {answer}，以上" for _, question, answer in items]
+    texts[3] = f"In tax law, {stock}."
+    texts += ["Who wrote Hamlet? Nobody knows.", "Shakespeare wrote Hamlet.", "澳大利亚的海岸很长。"]
+    items = table(ITEMS, items)
+    flagged = decontamination.flag_contaminated(documents(texts), items).where("contaminated")
+    expected = [(n, n, 1) for n in range(3)]
+    assert_rows(flagged.select("doc_id", "item_id", "answer_overlap"), expected)
+    assert_rows(decontamination.unsearchable_items(items), [(4,), (5,)])
+    assert "2 items are too short" in caplog.text
+
+
+def test_of_items_that_score_alike_the_lower_id_is_named(table, documents):
+    question = prose(random.Random(29), 20)
+    items = table(ITEMS, [(item_id, question, None) for item_id in (9, 3, 5)])
+    flagged = decontamination.flag_contaminated(documents([question]), items)
+    assert_rows(flagged.select("n_items", "item_id"), [(3, 3)])
+
+
+@pytest.mark.parametrize("index_postings, answer_alone", [(250, False), (10**6, True)])
+def test_retrieval_loses_nothing_and_reads_the_corpus_once_however_the_index_is_cut(
+    spark, table, documents, monkeypatch, index_postings, answer_alone
 ):
     monkeypatch.setattr(decontamination, "INDEX_POSTINGS", index_postings)
     rng = random.Random(9)
-    questions = [rng.choices("abcde", k=rng.randint(3, 25)) for _ in range(40)]
+    items = [[rng.choices("abcde", k=rng.randint(0, most)) for most in (25, 14)] for _ in range(60)]
     texts = [rng.choices("abcde", k=rng.randint(0, 400)) for _ in range(60)]
 
-    def terms(words):
-        return list(zip(words, words[1:], words[2:], words[3:]))
+    def runs(words, size):
+        return list(zip(*(words[at:] for at in range(size))))
 
-    def needed(own):
-        """Half of the terms, but between those of 8 and of 13 words."""
-        return np.clip(len(own) / 2, len(terms(range(8))), len(terms(range(13))))
+    def judged(part, text, first):
+        """Whether a part is long, whether enough of it is there, and which share of it."""
+        size = min(len(part), 4)
+        own = set(runs(part, size))
+        shared = own & set(runs(text, size)[first : first + 256])
+        # Half of the terms, but between those of 8 and of 13 words.
+        is_held = shared == own or len(shared) >= np.clip(len(own) / 2, 5, 10)
+        return len(own) >= 5, is_held, len(shared) / max(len(own), 1)
 
-    expected = [
-        (doc_id, first, item_id, len(shared) / len(own))
-        for doc_id, text in enumerate(texts)
-        for first in range(0, len(text), 128)
-        for item_id, own in enumerate(set(terms(question)) for question in questions)
-        if len(shared := own & set(terms(text)[first : first + 256])) >= needed(own)
-    ]
-    items = table(ITEMS, [(n, " ".join(own), None) for n, own in enumerate(questions)])
-    leaks = decontamination.find_leaks(documents([" ".join(own) for own in texts]), items)
+    expected = []
+    for (doc_id, text), (item_id, item) in product(enumerate(texts), enumerate(items)):
+        for first in range(0, len(text), 128):
+            long, held, overlaps = zip(*(judged(part, text, first) for part in item))
+            leaks = held[0] and (long[0] or held[1]) or answer_alone and long[1] and held[1]
+            if leaks and sum(map(len, item)) >= 4:
+                expected.append((doc_id, first, item_id, *overlaps))
+
+    read, docs = spark.sparkContext.accumulator(0), documents([" ".join(own) for own in texts])
+    docs = docs.mapInArrow(lambda rows: (read.add(len(own)) or own for own in rows), docs.schema)
+    items = table(ITEMS, [(n, *map(" ".join, item)) for n, item in enumerate(items)])
+    rule = decontamination.LeakRule(answer_alone=answer_alone)
     assert len(expected) > 50
-    assert_rows(leaks.select("doc_id", "first_word", "item_id", "question_overlap"), expected)
+    assert_rows(decontamination.find_leaks(docs, items, rule).drop("row_hash", "bm25"), expected)
+    assert read.value == len(texts)
