@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable
-from functools import wraps
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from tastemill.functions.keys import column_named
 from tastemill.llm import bpe
 from tastemill.llm.decontamination import drop_contaminated
+from tastemill.llm.frames import by_ids
 from tastemill.llm.inputs import WORD_BPE, benchmark_items, load, tokenizer_path, tuned_for_texts
 from tastemill.llm.language_id import fit_languages, identify_languages
 from tastemill.llm.line_dedup import remove_common_blocks
-from tastemill.llm.minhash import drop_near_duplicates
+from tastemill.llm.minhash import copy_ids, drop_near_duplicates
 from tastemill.session import build_session
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import scratch_path, scratch_scope
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -36,6 +37,14 @@ def _stage(step: Stage) -> Stage:
     return run_step
 
 
+def _stored(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The result, written as Parquet and reread. The scratch tables behind it are removed."""
+    path = scratch_path(spark, "result")
+    with scratch_scope(spark):
+        (rows := compute()).write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _with_row(docs: DataFrame) -> DataFrame:
     """`doc_id` and `text`, and the other columns as `row`, where no result can replace them."""
     others = [column_named(name) for name in docs.columns if name not in ("doc_id", "text")]
@@ -52,7 +61,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from `lang`, and drop the texts that are far from all of them.
 
     Texts that are null or have no letter go too. A document with a null `lang` is judged like any
-    other.
+    other. Each row is judged on its own, so repeated rows all stay or all go. A text equally near
+    to two languages is held to the usual distance of the one that sorts first.
     """
     judged = identify_languages(_with_row(docs), fit_languages(docs))
     return _as_documents(judged.where(~F.col("rejected")), docs)
@@ -60,13 +70,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 @_stage
 def remove_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the blocks of lines that an earlier document has, and bring `n_chars` up to date.
+    """Delete the blocks of lines that an earlier document has, and bring any `n_chars` up to date.
 
     A document that loses all its lines goes, and rows that share an id become one.
     """
     cut, is_whole = remove_common_blocks(_with_row(docs)), F.size("removed_lines") == 0
-    n_chars = F.when(is_whole, F.col("row.n_chars")).otherwise(F.char_length("text"))
-    cut = cut.withColumn("row", F.col("row").withField("n_chars", n_chars))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(is_whole, F.col("row.n_chars")).otherwise(F.char_length("text"))
+        cut = cut.withColumn("row", F.col("row").withField("n_chars", n_chars))
     return _as_documents(cut.where(is_whole | F.col("text").rlike(r"\S")), docs)
 
 
@@ -74,14 +85,24 @@ def remove_copied_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of documents linked by a similarity of 0.8 or more.
 
-    Texts without words, and rows without an id, all stay.
+    A near copy that has just lost its unchanged lines no longer resembles its original. So the
+    documents are first compared by the uncut texts that the folder has under their ids, and those
+    that remain by the texts that they have now.
+
+    Texts without words, and rows without an id, all stay. Rows that share an id become one, that
+    whose text sorts last.
     """
-    return drop_near_duplicates(docs)
+    uncut = load(spark, sf_dir, "documents").select("doc_id", "text")
+    copies = _stored(spark, lambda: copy_ids(by_ids(uncut, docs.select("doc_id"), "left_semi")))
+    return drop_near_duplicates(by_ids(docs, copies, "left_anti"))
 
 
 @_stage
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark. Null texts stay."""
+    """Drop the documents that hold any item of the folder's benchmark. Null texts stay.
+
+    Each row is judged on its own, so repeated rows all stay or all go.
+    """
     return drop_contaminated(docs, benchmark_items(spark, sf_dir))
 
 
@@ -89,7 +110,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `doc_id`, `n_tokens`, `token_ids`, and a digest of the text they decode to.
 
-    A null text has no tokens.
+    A null text has no tokens, and a repeated row is encoded each time.
     """
     return bpe.round_trip(docs, bpe.BytePairCodec(tokenizer_path(WORD_BPE))).select(
         "doc_id",
@@ -112,7 +133,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written as Parquet and reread."""
     docs = load(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = _stored(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 

@@ -115,6 +115,12 @@ def join_side(numbers: DataFrame) -> DataFrame:
     return broadcast_if_few(*materialize_counted(numbers))
 
 
+def by_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """The rows whose `doc_id` is (`left_semi`) or is not (`left_anti`) among the `ids`."""
+    name = free_name(docs)
+    return docs.join(join_side(ids.toDF(name)), F.col("doc_id") == F.col(name), how)
+
+
 def one_row_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """Of rows that share an id, the one whose `content` sorts last. Rows without an id all stay."""
     name = free_name(rows)

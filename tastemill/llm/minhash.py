@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from tastemill.functions import arrays
 from tastemill.llm import blocking, words
 from tastemill.llm.frames import (
-    free_name,
+    by_ids,
     join_side,
     one_row_per_id,
     per_text,
@@ -272,9 +272,16 @@ def find_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     return with_findings(docs, F.col("doc_id"), _groups(docs, minhash), outcome)
 
 
+def copy_ids(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+    """The `doc_id` of each document that `find_near_duplicates` would not mark as kept."""
+    return _copy_ids(one_row_per_id(docs, "doc_id", "text"), minhash)
+
+
+def _copy_ids(docs: DataFrame, minhash: MinHash) -> DataFrame:
+    return _groups(docs, minhash).where("node != component").select(F.col("node").alias("doc_id"))
+
+
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows, unchanged, that `find_near_duplicates` would mark as kept."""
-    docs, name = one_row_per_id(docs, "doc_id", "text"), free_name(docs)
-    copies = _groups(docs, minhash).where(F.col("node") != F.col("component"))
-    copies = join_side(copies.select(F.col("node").alias(name)))
-    return docs.join(copies, F.col("doc_id") == F.col(name), "left_anti")
+    docs = one_row_per_id(docs, "doc_id", "text")
+    return by_ids(docs, _copy_ids(docs, minhash), "left_anti")

@@ -1,4 +1,6 @@
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +8,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tastemill.llm.inputs import WORD_BPE, tokenizer_path
+from tastemill.sources.scratch import scratch_path, scratch_scope
 from tests.llm.samples import ODD_TEXTS, prose
+from tests.support import assert_rows
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM = prose(random.Random(17), 30)
@@ -22,14 +26,20 @@ def folder(table, tmp_path):
 def test_each_stage_removes_what_it_is_for_and_clean_documents_arrive(spark, table, folder):
     rng = random.Random(18)
     clean = [prose(rng, 150) for _ in range(40)]
-    own_line = prose(rng, 100)
+    own_line, lines = prose(rng, 100), [prose(rng, 60) for _ in range(8)]
+    clean.append("\n".join(lines))
     unwanted = [None, "1 2 3", clean[0], f"{clean[1]} more", f"{prose(rng, 100)} {ITEM}"]
+    # This near copy loses half of its lines to its original before the two are compared.
+    unwanted.append("\n".join(line + " more" * (at % 2) for at, line in enumerate(lines)))
     texts = [*clean, f"{clean[2]}\n{own_line}", *unwanted]
     rows = [(n, text, "aa", "web", len(text or "")) for n, text in enumerate(texts)]
     rows.append((99, prose(rng, 150, "cc"), None, None, None))
     table(DOCUMENTS, rows).write.parquet(f"{folder}/documents.parquet")
 
-    result = corpus_pipeline.run(spark, folder).orderBy("doc_id").collect()
+    with scratch_scope(spark):
+        result = corpus_pipeline.run(spark, folder).orderBy("doc_id").collect()
+        scratch = Path(urlparse(scratch_path(spark, "any")).path).parent
+        assert len(list(scratch.iterdir())) == len(corpus_pipeline.STAGES)
     library = Tokenizer.from_file(tokenizer_path(WORD_BPE))
     expected = [library.encode(text, add_special_tokens=False).ids for text in [*clean, own_line]]
     assert [(row.doc_id, row.token_ids) for row in result] == list(enumerate(expected))
@@ -39,6 +49,7 @@ def test_each_stage_removes_what_it_is_for_and_clean_documents_arrive(spark, tab
 def test_stages_take_odd_rows_foreign_columns_and_empty_tables(spark, table, folder, name, stage):
     rows = [(n, text, "aa", None, len(text or "")) for n, text in enumerate(ODD_TEXTS * 2)]
     docs = table(DOCUMENTS, [*rows, *rows[-3:], (None,) * 5])
+    docs.write.parquet(f"{folder}/documents.parquet")
     docs = docs.withColumns(dict.fromkeys(["rejected", "removed_lines", "row", "a.b"], F.lit("x")))
     result = stage(spark, docs, folder)
     kept = result.collect()
@@ -47,3 +58,8 @@ def test_stages_take_odd_rows_foreign_columns_and_empty_tables(spark, table, fol
         assert result.dtypes == docs.dtypes
         assert all(row[5:] == ("x",) * 4 for row in kept)
         assert all(row.n_chars == len(row.text) for row in kept if row.text)
+
+
+def test_lines_are_removed_from_a_table_of_only_ids_and_texts(spark, documents, folder):
+    cut = corpus_pipeline.remove_copied_lines(spark, documents([ITEM, f"own\n{ITEM}"]), folder)
+    assert_rows(cut, [(0, ITEM), (1, "own")])
