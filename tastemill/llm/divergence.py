@@ -156,8 +156,12 @@ class SourceProfiles:
             .agg(F.sum(F.col("count")[F.col("place")]).alias("count"))
         )
         vocabulary = counts.groupBy("term", "lang").agg(F.sum("count").alias("lang_count"))
-        vocabulary = rank_rows(vocabulary, ["lang"], [F.desc("lang_count"), "term"], "term_id")
-        vocabulary = materialize(vocabulary.withColumn("term_id", F.col("term_id") - 1))
+        # All languages are ranked together, so that even a single one spans many tasks.
+        vocabulary = rank_rows(vocabulary, [], ["lang", F.desc("lang_count"), "term"])
+        extent = F.count("*").alias("terms"), F.min("rank").alias("start")
+        sizes = materialize(vocabulary.groupBy("lang").agg(*extent))
+        term_id = (F.col("rank") - F.col("start")).alias("term_id")
+        vocabulary = vocabulary.join(sizes, "lang").select("term", "lang", "lang_count", term_id)
 
         amounts = counts.select(*_GROUP, "count").union(docs.select(*_GROUP, F.lit(0)))
         groups = amounts.groupBy(_GROUP).agg(F.sum("count").alias("total"))
@@ -165,8 +169,7 @@ class SourceProfiles:
         languages = groups.groupBy("lang").agg(
             F.min("group_id").alias("lang_id"), F.sum("total").alias("lang_total")
         )
-        sizes = vocabulary.groupBy("lang").agg(F.count("*").alias("terms"))
-        languages = splittable(languages.join(sizes, "lang", "left").fillna({"terms": 0}))
+        languages = splittable(languages.join(sizes.drop("start"), "lang", "left").fillna(0))
         cells = counts.join(vocabulary, ["term", "lang"])
         return cls(cells, materialize(groups.join(languages, "lang")), smoothing)
 
