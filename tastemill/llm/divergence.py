@@ -49,8 +49,9 @@ _CELLS_AT_ONCE = 1 << 17
 # A group weighs this many array elements besides its bitsets, which bounds the pairs in a tile.
 _GROUP_ENTRIES = 2048
 
-# The low bits of a bucket number the slabs of a language.
-_SLAB_BITS = 28
+# The buckets of two languages lie this far apart. It is prime, so that their first slabs, which
+# have by far the most levels, go to different tasks.
+_LANGUAGE_STRIDE = (1 << 28) + 3
 
 _GROUP = ["lang", "source"]
 
@@ -197,7 +198,7 @@ class SourceProfiles:
             F.lit(bytes(SLAB_TERMS // 8)).alias("bits"),
             (F.col("terms") - F.col("slab") * SLAB_TERMS).alias("slab_terms"),
         )
-        bucket = (F.shiftleft("lang_id", _SLAB_BITS) + F.col("slab")).alias("bucket")
+        bucket = (F.col("lang_id") * _LANGUAGE_STRIDE + F.col("slab")).alias("bucket")
         share = self._share("count", "total").alias("share")
         levels = materialize(
             absent.unionByName(self.levels(), allowMissingColumns=True)
