@@ -9,8 +9,8 @@ often form a *level*, stored as a bitset of term ids, and those that it lacks ar
 all its levels. For two levels, AND and popcount give the number of terms in both, and each of those
 adds the same amount. Two groups are thus compared without joining their terms.
 
-Term ids follow the terms' frequency, so that neighboring terms share few levels. The bitsets are cut
-into slabs of ids, and a slab with many groups into tiles.
+Term ids follow the terms' frequency, so that neighboring terms share few levels. The bitsets are
+cut into slabs of ids, and a slab with many groups into tiles.
 """
 
 from __future__ import annotations
@@ -207,7 +207,8 @@ class SourceProfiles:
         )
         weight = F.when(F.col("count") == 0, _GROUP_ENTRIES).otherwise(SLAB_TERMS // 64)
         schema = "group_id bigint, other_id bigint, value bigint"
-        parts = tiles.map_self_tiles(tiles.Side(levels, "group_id", weight), _compare_levels, schema)
+        side = tiles.Side(levels, "group_id", weight)
+        parts = tiles.map_self_tiles(side, _compare_levels, schema)
         ends = F.struct("group_id", "other_id")
         turned = F.struct(F.col("other_id").alias("group_id"), F.col("group_id").alias("other_id"))
         return (
@@ -220,7 +221,7 @@ class SourceProfiles:
         )
 
     def overused_terms(self) -> DataFrame:
-        """`lang`, `source`, each `term` with a larger share than in the language, and its `value`."""
+        """`lang`, `source`, each `term` with a larger share than in the language, and `value`."""
         shares = {"p": self._share("count", "total"), "q": self._share("lang_count", "lang_total")}
         overused = self.cells.join(self.groups, _GROUP).withColumns(shares).where("p > q")
         value = F.expr("(p - q) * (p - q) DIV (p + q)").alias("value")
@@ -236,12 +237,13 @@ def audit_sources(
     the part "term" the `top_terms` most overused terms. Each has its `value`, and a `rank` within
     its part, from the highest value down, with ties going to the item that sorts first.
 
-    A term is a run of ASCII letters and characters beyond ASCII, with A to Z lower-cased. A language
-    keeps those in at least `min_documents` of its rows, and `smoothing` is added to every count.
+    A term is a run of ASCII letters and characters beyond ASCII, with A to Z lower-cased. A
+    language keeps those in at least `min_documents` of its rows, and `smoothing` is added to every
+    count.
 
     A null `text`, `lang` or `source` is an empty one, and a source without terms is compared like
-    any other. Repeated rows count each time, and texts of any length are taken whole. An empty table
-    gives an empty one. Other columns are ignored.
+    any other. Repeated rows count each time, and texts of any length are taken whole. An empty
+    table gives an empty one. Other columns are ignored.
     """
     profiles, order = SourceProfiles.of(docs, min_documents, smoothing), [F.desc("value"), "item"]
     pairs = rank_rows(profiles.divergences().withColumnRenamed("other", "item"), _GROUP, order)

@@ -1,11 +1,11 @@
 """A hierarchical navigable small-world graph (Malkov and Yashunin, 2018) in one flat array.
 
 A node has twice `degree` places for neighbors in layer 0, followed by `degree` places for each
-higher layer that it is in. An unused place holds the node itself. Nodes are numbered from the highest
-down, so node 0 is the entry point.
+higher layer that it is in. An unused place holds the node itself. Nodes are numbered from the
+highest down, so node 0 is the entry point.
 
-Many searches walk the graph in lockstep, and nodes are inserted in batches that are small beside the
-graph so far (Manohar et al., 2024), so that a step is a few array operations for all of them.
+Many searches walk the graph in lockstep, and nodes are inserted in batches that are small beside
+the graph so far (Manohar et al., 2024), so that a step is a few array operations for all of them.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ class Graph:
 
     @classmethod
     def build(cls, points: np.ndarray, degree: int, breadth: int) -> Graph:
-        """The graph of points that come in random order. Each layer has 1 in `degree` of the last."""
+        """The graph of points in random order. Each layer has 1 in `degree` of the last."""
         count = len(points)
         levels = (np.log(count / np.arange(1, count + 1)) / np.log(degree)).astype(np.int64)
         sizes = (levels + 2) * degree

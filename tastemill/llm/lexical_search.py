@@ -90,8 +90,8 @@ def build_index(docs: DataFrame, *, key: str = "doc_id", text: str = "text") ->
 
     A term is a run of ASCII letters, digits and characters beyond ASCII, with A to Z lower-cased.
     Texts of any length are taken whole. Rows without a term, or without a whole-number `key`, take
-    no part. Every other row is a document, repeated or not. An empty table gives an empty index, and
-    other columns are ignored.
+    no part. Every other row is a document, repeated or not. An empty table gives an empty index,
+    and other columns are ignored.
     """
     texts = docs.select(
         F.col(key).cast("bigint").alias("doc_id"), F.make_valid_utf8(text).alias("text")
@@ -145,8 +145,8 @@ def search(
     """Each query's `key`, and `rank`, `doc_id` and `score` of its `k` best in a stored `index`.
 
     A term weighs 1000 ln((2N + 2) / (2n + 1)), rounded down, if n of N documents hold it. A score
-    sums weight times `maxscore.impact` over the query's terms, repeats included. Only scores above 0
-    are listed, and ties go to the lower id.
+    sums weight times `maxscore.impact` over the query's terms, repeats included. Only scores above
+    0 are listed, and ties go to the lower id.
 
     Queries of any length are taken whole, and one that is null or has no known term gets no rows.
     Rows equal in key and text are one query, and a null key is a key like any other. Other columns

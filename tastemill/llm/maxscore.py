@@ -5,8 +5,8 @@ cannot reach the query's k-th best score so far, are non-essential, and only the
 candidates. A candidate then tries the non-essential lists from the strongest down. It is dropped as
 soon as the maximum of the block that would hold it is too low, and that block stays compressed.
 
-A shard's documents are taken a window at a time, by many queries in lockstep. They are numbered from
-the longest to the shortest, so the last document of a block is the one with the least damping.
+A shard's documents are taken a window at a time, by many queries in lockstep. They are numbered
+from the longest to the shortest, so the last document of a block is the one with the least damping.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ _DOCUMENT = 0xFFFFFFFF
 
 
 def _packed(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numbers at seven bits a byte, with the eighth set if more follow, and the size of each."""
+    """The numbers at seven bits a byte, with the eighth set if more follow, and their sizes."""
     sizes = 1 + sum((numbers >= 1 << bits).view(np.uint8) for bits in range(7, 31, 7))
     data, at = np.empty(sizes.sum(), np.uint8), np.cumsum(sizes, dtype=np.int64) - sizes
     while len(at):

@@ -1,9 +1,10 @@
 """Approximate nearest neighbors by cosine, from one small-world graph for each shard of vectors.
 
-Vectors are dealt to shards by their id, so the shards are even however the vectors cluster. Within a
-shard, copies of a vector are one node, since they would otherwise crowd out each other's links. The
-index is a table of nodes with their flat arrays of neighbors. Blocks of queries walk every shard's
-graph, what they find is scored exactly on the original vectors, and the shards' lists are merged.
+Vectors are dealt to shards by their id, so the shards are even however the vectors cluster. Within
+a shard, copies of a vector are one node, since they would otherwise crowd out each other's links.
+The index is a table of nodes with their flat arrays of neighbors. Blocks of queries walk every
+shard's graph, what they find is scored exactly on the original vectors, and the shards' lists are
+merged.
 """
 
 from __future__ import annotations
@@ -77,7 +78,8 @@ def _index_shards(batches: Iterator[pa.RecordBatch], shape: GraphShape) -> Itera
     for rows in sorted_groups(batches, "shard"):
         vectors, copy_of = np.unique(arrays.matrix(rows, "vector"), axis=0, return_inverse=True)
         order = np.random.default_rng(shape.seed).permutation(len(vectors))
-        vectors, node_of, ids = vectors[order], np.argsort(order)[copy_of], arrays.values(rows, "id")
+        vectors, node_of = vectors[order], np.argsort(order)[copy_of]
+        ids = arrays.values(rows, "id")
         graph = hnsw.Graph.build(_points(*_scaled(vectors)), shape.degree, shape.breadth)
         columns = {
             "shard": pa.repeat(rows["shard"][0], len(vectors)),
@@ -103,10 +105,10 @@ def build_graphs(
 ) -> DataFrame:
     """The index of all vectors: `shard`, `node`, its `ids`, its `vector` and its flat `links`.
 
-    Store it, and ask `find_nearest` many times. A row takes no part if it lacks a whole-number `key`,
-    or if its vector is null, empty or zero, or has a component that is null or not finite. Of the
-    other rows that share a key, the one whose vector sorts last counts. Vectors of different lengths
-    are indexed apart. An empty table gives an empty index, and other columns are ignored.
+    Store it, and ask `find_nearest` many times. A row takes no part if it lacks a whole-number
+    `key`, or if its vector is null, empty or zero, or has a component that is null or not finite.
+    Of the other rows that share a key, the one whose vector sorts last counts. Vectors of different
+    lengths are indexed apart. An empty table gives an empty index, and other columns are ignored.
     """
     vectors = _usable(rows, key, vector)
     shards = F.ceil(F.count("*") / shape.shard_vectors).alias("shards")
@@ -167,8 +169,8 @@ def find_nearest(
     `breadth` nearest nodes in view, and misses fewer the more those are. With `besides_itself`, the
     indexed row that has the query's own id is passed over.
 
-    Queries are read as in `build_graphs`, so one that takes no part gets no rows, and each meets only
-    the vectors of its own length.
+    Queries are read as in `build_graphs`, so one that takes no part gets no rows, and each meets
+    only the vectors of its own length.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
