@@ -18,7 +18,12 @@ from tastemill.functions import arrays
 WALKERS = 256
 _GROWTH = 1 / 8
 
-_CELLS_AT_ONCE = 1 << 20
+# A search tries one more node at each step for every so many places in its beam.
+_PLACES_PER_TRY = 24
+
+# Few enough for the processor's cache.
+_CELLS_AT_ONCE = 1 << 16
+_SELECTION_CELLS = 1 << 19
 
 # A place in a beam is one number that sorts by distance: the distance's bits, the node, and a last
 # bit that is set until the node's neighbors have been tried.
@@ -68,37 +73,48 @@ class Graph:
             entries = self._walk(queries, entries, above, 1)[:, 0]
         return entries
 
-    def _measured(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+    def _measured(self, queries: np.ndarray, askers: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Beam places. Unlike dot products, differences keep their precision among near copies."""
-        offsets = self.points.take(nodes, axis=0)
-        offsets -= queries
-        distances = np.einsum("ij,ij->i", offsets, offsets)
+        distances = np.empty(len(nodes), np.float32)
+        for part in arrays.even_chunks(len(nodes), queries.shape[1], _CELLS_AT_ONCE):
+            offsets = self.points.take(nodes[part], axis=0)
+            offsets -= queries.take(askers[part], axis=0)
+            np.vecdot(offsets, offsets, out=distances[part])
         return distances.view(np.int32).astype(np.int64) << 32 | nodes << 1 | _UNTRIED
 
     def _walk(
         self, queries: np.ndarray, entries: np.ndarray, layer: int, breadth: int
     ) -> np.ndarray:
         """Best-first search in one layer, until all of the `breadth` nearest nodes are tried."""
-        walking = np.arange(len(queries))
+        walking, count = np.arange(len(queries)), len(self.points)
         beams = np.full((len(queries), breadth), _VACANT)
-        beams[:, 0] = self._measured(queries, entries)
-        is_seen = np.zeros(len(queries) * len(self.points), bool)
-        is_seen[walking * len(self.points) + entries] = True
-        nearest = np.zeros_like(walking)
+        beams[:, 0] = self._measured(queries, walking, entries)
+        is_new = np.ones(len(queries) * count, bool)
+        is_new[walking * count + entries] = False
+        found = np.empty_like(beams)
         while len(walking):
-            beams[walking, nearest] -= _UNTRIED
-            neighbors = self.links[self.places(_nodes(beams[walking, nearest]), layer)]
-            cells = walking[:, None] * len(self.points) + neighbors
-            new = np.flatnonzero(~is_seen[cells])
-            is_seen[cells] = True
-            met = np.full(neighbors.shape, _VACANT)
-            askers = queries.take(walking[new // neighbors.shape[1]], axis=0)
-            met.put(new, self._measured(askers, neighbors.take(new)))
-            beams[walking] = merged = np.sort(np.hstack((beams[walking], met)))[:, :breadth]
-            is_untried = (merged & _UNTRIED).astype(bool)
-            goes_on = is_untried.any(axis=1)
-            walking, nearest = walking[goes_on], is_untried.argmax(axis=1)[goes_on]
-        return np.where(beams == _VACANT, -1, _nodes(beams))
+            is_untried, rows = (beams & _UNTRIED).astype(bool), np.arange(len(walking))
+            sides = [beams]
+            for _ in range(1 + breadth // _PLACES_PER_TRY):
+                # A beam with nothing left to try repeats its first node, which brings nothing new.
+                nearest = is_untried.argmax(axis=1)
+                is_untried[rows, nearest] = False
+                beams[rows, nearest] = tried = beams[rows, nearest] & ~_UNTRIED
+                neighbors = self.links.take(self.places(_nodes(tried), layer))
+                cells = walking[:, None] * count + neighbors
+                new = np.flatnonzero(is_new.take(cells))
+                is_new[cells.take(new)] = False
+                askers, met = walking.take(new // cells.shape[1]), np.full(cells.size, _VACANT)
+                met[new] = self._measured(queries, askers, neighbors.take(new))
+                sides.append(met.reshape(cells.shape))
+            merged = np.hstack(sides)
+            merged.sort()
+            beams = merged[:, :breadth]
+            goes_on = (np.bitwise_or.reduce(beams, axis=1) & _UNTRIED).astype(bool)
+            if not goes_on.all():
+                found[walking[~goes_on]] = beams[~goes_on]
+                walking, beams = walking[goes_on], beams[goes_on]
+        return np.where(found == _VACANT, -1, _nodes(found))
 
     def _select(self, nodes: np.ndarray, offered: np.ndarray, count: int) -> np.ndarray:
         """For each node, `count` of the neighbors in its row of `offered`.
@@ -108,19 +124,20 @@ class Graph:
         """
         chosen, width = np.empty((len(nodes), count), np.int32), offered.shape[1]
         cells = width * (width + self.points.shape[1])
-        for part in arrays.even_chunks(len(nodes), cells, _CELLS_AT_ONCE):
-            own, rows = nodes[part, None], np.arange(len(nodes[part]))[:, None]
-            offsets = self.points[offered[part]] - self.points[own]
-            lengths = np.einsum("ijk,ijk->ij", offsets, offsets)
+        for part in arrays.even_chunks(len(nodes), cells, _SELECTION_CELLS):
+            own, rows = nodes[part, None], np.arange(len(nodes[part]))
+            offsets = self.points.take(offered[part], axis=0)
+            offsets -= self.points[own]
+            lengths = np.vecdot(offsets, offsets)
             lengths[offered[part] == own] = np.inf
-            order = np.argsort(lengths)
-            offsets, lengths = offsets[rows, order], lengths[rows, order]
-            shadows = offsets @ offsets.transpose(0, 2, 1) > lengths[:, :, None] / 2
-            waits = np.isinf(lengths)
-            for place in range(width - 1):
-                waits[:, place + 1 :] |= shadows[:, place, place + 1 :] & ~waits[:, place, None]
-            best = np.argsort(waits, kind="stable")[:, :count]
-            chosen[part] = offered[part][rows, order[rows, best]]
+            shadows = offsets @ offsets.transpose(0, 2, 1).copy() > lengths[:, :, None] / 2
+            order, is_shadowed = np.argsort(lengths), np.isinf(lengths)
+            waits = np.empty_like(is_shadowed)
+            for place, column in enumerate(order.T):
+                waits[:, place] = is_shadowed[rows, column]
+                is_shadowed |= shadows[rows, column] & ~waits[:, place, None]
+            best = np.take_along_axis(order, np.argsort(waits, kind="stable")[:, :count], 1)
+            chosen[part] = np.take_along_axis(offered[part], best, 1)
         return chosen
 
     def _insert(self, nodes: np.ndarray, level: int, breadth: int) -> None:
