@@ -27,6 +27,9 @@ from tastemill.operators import tiles
 from tastemill.operators.ranking import top_k
 from tastemill.sources.scratch import materialize, materialize_measured
 
+# How many of the nearest nodes a search keeps in view.
+SEARCH_BREADTH = 240
+
 # The low bits of a shard number the shards of one dimension, and the others are that dimension.
 _SHARD_BITS = 28
 
@@ -127,8 +130,14 @@ def build_graphs(
     )
 
 
+def _scanned(asked: np.ndarray, vectors: np.ndarray, lengths: np.ndarray, count: int) -> np.ndarray:
+    """The `count` nearest nodes of each query, from comparing it with all of them."""
+    count = min(count, len(vectors))
+    return np.argpartition(asked @ vectors.T / lengths, -count)[:, -count:]
+
+
 def _search_shard(
-    queries: pa.Table, nodes: pa.Table, k: int, breadth: int, besides_itself: bool
+    queries: pa.Table, nodes: pa.Table, k: int, breadth: int, besides_itself: bool, scans: bool
 ) -> Iterator[arrays.Rows]:
     """Query id, id and cosine of the `k` nearest that each query finds in one shard."""
     nodes = nodes.sort_by("node")
@@ -139,7 +148,10 @@ def _search_shard(
     cells = max(breadth * vectors.shape[1], _CELLS_AT_ONCE // hnsw.WALKERS)
     for part in arrays.even_chunks(queries.num_rows, cells, _CELLS_AT_ONCE):
         asked, own_lengths = _scaled(arrays.matrix(queries[part], "vector"))
-        found = graph.search(_points(asked, own_lengths), breadth)
+        if scans:
+            found = _scanned(asked, vectors, lengths, breadth)
+        else:
+            found = graph.search(_points(asked, own_lengths), breadth)
         row, node = np.nonzero(found >= 0)[0], found[found >= 0]
         cosine = (asked[row] * vectors[node]).sum(axis=1) / (own_lengths[row] * lengths[node])
         # Copies tie, so only a node's lowest ids can be listed, one of which may be the query's.
@@ -153,12 +165,40 @@ def _search_shard(
         yield asker[best], other[best], cosine[best]
 
 
+def _nearest(
+    index: DataFrame,
+    queries: DataFrame,
+    k: int,
+    breadth: int,
+    besides_itself: bool,
+    scans: bool = False,
+) -> DataFrame:
+    """The merged lists of all shards for `_usable` queries, from their graphs or from `scans`."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    dimension = F.shiftright("shard", _SHARD_BITS).cast("int").alias("dimension")
+    shards = (F.max("shard") % (1 << _SHARD_BITS) + 1).alias("shards")
+    sizes = materialize(index.groupBy(dimension).agg(shards))
+    asking = materialize(queries.join(sizes, "dimension"))
+    asking = _in_shard(asking.withColumn("number", each_block(F.col("shards"))), "number")
+    breadth = max(breadth, k + 1)
+    found = tiles.map_tiles(
+        tiles.Side(asking.withColumnRenamed("shard", "bucket"), "id", F.size("vector") + k),
+        # The shards are sized already, and must stay whole.
+        tiles.Side(index.withColumnRenamed("shard", "bucket"), "bucket", F.lit(0)),
+        partial(_search_shard, k=k, breadth=breadth, besides_itself=besides_itself, scans=scans),
+        "query_id bigint, vec_id bigint, score double",
+    )
+    best = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
 def find_nearest(
     index: DataFrame,
     queries: DataFrame,
     k: int = 5,
     *,
-    breadth: int = 240,
+    breadth: int = SEARCH_BREADTH,
     besides_itself: bool = True,
     key: str = "vec_id",
     vector: str = "embedding",
@@ -172,19 +212,27 @@ def find_nearest(
     Queries are read as in `build_graphs`, so one that takes no part gets no rows, and each meets
     only the vectors of its own length.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
-    dimension = F.shiftright("shard", _SHARD_BITS).cast("int").alias("dimension")
-    shards = (F.max("shard") % (1 << _SHARD_BITS) + 1).alias("shards")
-    sizes = materialize(index.groupBy(dimension).agg(shards))
-    asking = materialize(_usable(queries, key, vector).join(sizes, "dimension"))
-    asking = _in_shard(asking.withColumn("number", each_block(F.col("shards"))), "number")
-    found = tiles.map_tiles(
-        tiles.Side(asking.withColumnRenamed("shard", "bucket"), "id", F.size("vector") + k),
-        # The shards are sized already, and must stay whole.
-        tiles.Side(index.withColumnRenamed("shard", "bucket"), "bucket", F.lit(0)),
-        partial(_search_shard, k=k, breadth=max(breadth, k + 1), besides_itself=besides_itself),
-        "query_id bigint, vec_id bigint, score double",
-    )
-    best = top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", "rank", "vec_id", "score")
+    return _nearest(index, _usable(queries, key, vector), k, breadth, besides_itself)
+
+
+def measure_recall(
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 5,
+    *,
+    breadth: int = SEARCH_BREADTH,
+    besides_itself: bool = True,
+    key: str = "vec_id",
+    vector: str = "embedding",
+) -> DataFrame:
+    """Per `query_id`: how many true neighbors are `possible`, and the `hits` of `find_nearest`.
+
+    Use it to choose a `breadth`. The true neighbors come from scanning every shard, and a vector
+    that ties with the last of them is a hit too. A query without any candidate gets no row.
+    """
+    asking = _usable(queries, key, vector)
+    true = _nearest(index, asking, k, breadth, besides_itself, scans=True)
+    bars = true.groupBy("query_id").agg(F.count("*").alias("possible"), F.min("score").alias("bar"))
+    found = bars.join(_nearest(index, asking, k, breadth, besides_itself), "query_id", "left")
+    hits = F.count_if(F.col("score") >= F.col("bar")).alias("hits")
+    return found.groupBy("query_id", "possible").agg(hits)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tastemill.llm import hnsw
-from tastemill.llm.nearest_vectors import GraphShape, build_graphs, find_nearest
+from tastemill.llm.nearest_vectors import GraphShape, build_graphs, find_nearest, measure_recall
 from tastemill.operators import tiles
 from tastemill.sources.scratch import materialize
 from tests.support import assert_rows
@@ -58,6 +58,18 @@ def test_merged_shards_equal_brute_force_although_a_third_are_copies(
     assert_rows(find_nearest(index, rows.where("vec_id % 10 = 0")), expected)
 
 
+def test_measured_recall_counts_what_a_poor_search_misses(table):
+    vectors = np.random.default_rng(26).normal(size=(800, 24))
+    rows = table(EMBEDDINGS, enumerate(vectors))
+    index = materialize(build_graphs(rows, GraphShape(shard_vectors=400, degree=3, breadth=6)))
+    queries, cosines = rows.where("vec_id % 20 = 0"), on_sphere(vectors) @ on_sphere(vectors).T
+    hits = dict.fromkeys(range(0, 800, 20), 0)
+    for row in find_nearest(index, queries, breadth=6).collect():
+        hits[row.query_id] += row.vec_id in np.argsort(-cosines[row.query_id])[1:6]
+    assert 0 < sum(hits.values()) < 5 * len(hits)
+    assert_rows(measure_recall(index, queries, breadth=6), [(n, 5, own) for n, own in hits.items()])
+
+
 def test_odd_vectors_ids_and_columns(table):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1], [1, -math.inf]]
     rows = [*enumerate(unusable, 10), (None, [1, 0]), (1, [1e-300, 0]), (2, [0, 1e300])]
