@@ -5,8 +5,9 @@ number of hyperplanes grows with the logarithm of the input, so that chance meet
 the number of tables follows, so that recall is the same at every size. The links are counted in the
 tiles that find them, and only a spanning subset goes on to the connected components.
 
-Groups of copies cost no pairs. Equal vectors are folded into one first. In a large family, the
-vectors within half the linking angle of its center form a *core*, in which all link to each other.
+Groups of copies cost no pairs. Equal vectors are folded into one first, by a digest of 128 bits. In
+a large family, the vectors within half the linking angle of its center form a *core*, in which all
+link to each other.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from pyspark.sql import functions as F
 
 from tastemill.functions import arrays
 from tastemill.llm import blocking, words
-from tastemill.llm.frames import one_row_per_id, with_findings
+from tastemill.llm.frames import broadcast_if_few, one_row_per_id, with_findings
 from tastemill.operators.components import connected_components, spanning_links
+from tastemill.operators.skew import splittable
 from tastemill.session import no_rows
 from tastemill.sources.scratch import materialize, materialize_counted
 
@@ -39,6 +41,8 @@ _PROJECTIONS = 1 << 21
 # More than rounding can move a cosine.
 _ROUNDING = 1e-12
 
+_DIGEST = ["high", "low"]
+
 
 @dataclass(frozen=True)
 class SignHash:
@@ -140,6 +144,21 @@ def _links(originals: DataFrame, hashing: SignHash, min_cosine: float) -> DataFr
     return materialize(blocking.in_tiles(seated, compare, cores.columns)).union(cores)
 
 
+def _folded(usable: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The first of equal vectors with their number of `copies`, and the others' `original`."""
+    halves = (F.xxhash64(F.lit(half), "scope", "vector").alias(half) for half in _DIGEST)
+    digests = materialize(usable.select("node", *halves))
+    groups = digests.groupBy(_DIGEST).agg(
+        F.min("node").alias("original"), F.count("*").alias("copies")
+    )
+    repeated, count = materialize_counted(
+        digests.join(splittable(groups.where("copies > 1")), _DIGEST).drop(*_DIGEST)
+    )
+    marked = usable.join(broadcast_if_few(repeated, count), "node", "left")
+    originals = marked.where("original IS NULL OR original = node").fillna({"copies": 1})
+    return originals.drop("original"), repeated.where("original < node").drop("copies")
+
+
 def find_similar_vectors(
     rows: DataFrame,
     min_cosine: float,
@@ -169,19 +188,17 @@ def find_similar_vectors(
         F.concat(F.size(vector).cast("string"), F.lit(" "), label).alias("scope"),
         F.col(vector).alias("vector"),
     )
-    usable = usable.dropna()
-    by_value = usable.groupBy("scope", "vector")
-    originals, count = materialize_counted(
-        by_value.agg(F.min("node").alias("node"), F.count("*").alias("copies"))
-    )
+    originals, others = _folded(usable.dropna())
+    originals, count = materialize_counted(originals)
 
     found = _links(originals, SignHash.sized_for(count, min_cosine, miss_rate, seed), min_cosine)
     components = connected_components(found.select("node", "root"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = blocking.with_component(originals, "node", components).join(degrees, "node", "left")
     links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
-    groups = groups.select("scope", "vector", links.alias("links"), "component")
-    results = usable.join(groups, ["scope", "vector"]).select("node", "links", "component")
+    groups = materialize(groups.where(links > 0).select("node", links.alias("links"), "component"))
+    inherited = others.join(groups.withColumnRenamed("node", "original"), "original")
+    results = groups.unionByName(inherited.drop("original"))
 
     def outcome(result: Column) -> Column:
         component = F.coalesce(result["component"], F.col(key).cast("bigint"))
