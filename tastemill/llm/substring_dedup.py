@@ -7,6 +7,9 @@ text is moved instead of k times. The runs that a chunk of documents sends to on
 and compressed together. In the bucket the windows are sorted, and equal ones confirmed word by
 word, so no hash collision can remove anything.
 
+With very many buckets such parcels would be too small to compress. They are then packed for each
+receiving task, which has only its own few buckets to split them into.
+
 A minimizer that is too common for one bucket is spread over several by document. Each of those
 settles the copies it sees, and passes on one row per window, with its places in the earliest
 document. A grouped minimum, which Spark can split, then decides between those few rows.
@@ -15,7 +18,7 @@ document. A grouped minimum, which Spark can split, then decides between those f
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -31,6 +34,7 @@ from tastemill.functions import arrays
 from tastemill.functions.keys import uniform
 from tastemill.llm import words
 from tastemill.llm.frames import (
+    broadcast_if_few,
     chunks_of,
     one_row_per_id,
     sorted_groups,
@@ -50,11 +54,15 @@ MIN_BUCKETS_PER_TASK = 4
 # How many runs are gathered before they are dealt out to their buckets.
 PARCEL_RUNS = 200_000
 
+# If a bucket would get fewer of those, the runs are packed by task and split up on arrival.
+FEWEST_RUNS = 64
+
 # The share of the documents from which common minimizers are told. It only steers the load.
 SCOUTED_SHARE = 1 / 32
 MIN_SIGHTINGS = 8
 MAX_COMMON_MINIMIZERS = 1 << 20
 
+_PARCEL_SCHEMA = "bucket bigint, origins binary, strings binary"
 _SPANS = "array<struct<start: bigint, end: bigint>>"
 _RESULT_SCHEMA = f"doc_id bigint, spans {_SPANS}, undecided binary"
 
@@ -107,28 +115,32 @@ class _Partitioning:
         salt = words.mixed(doc_ids.view(np.uint64)) % salts
         buckets = (words.mixed(minimizers.view(np.uint64)) % self.buckets + salt) % self.buckets
         strings = np.array(spelled.spelled(starts, starts + windows + self.window - 1), object)
-        return buckets, doc_ids, starts - spelled.firsts[text_of], salts > 1, strings
+        places = starts - spelled.firsts[text_of]
+        return buckets.astype(np.int64), doc_ids, places, salts > 1, strings
 
-    def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Parcels of runs: their `strings`, a line each, and their `origins` in byte planes."""
-        compress = zstandard.ZstdCompressor(level=1).compress
+    def pack(
+        self, batches: Iterator[pa.RecordBatch], tasks: int | None = None
+    ) -> Iterator[pa.RecordBatch]:
+        """The runs of the texts, in parcels for each bucket or for each of so many `tasks`."""
         routed = (self._routed(*chunk) for chunk in text_chunks(batches))
-        for buckets, *origins, strings in arrays.gathered(routed, PARCEL_RUNS):
-            order = np.argsort(buckets, kind="stable")
-            heads = arrays.run_starts(buckets[order])
-            origins, strings = np.column_stack(origins)[order].view(np.uint8), strings[order]
-            parcels = [slice(*edges) for edges in pairwise([*heads, len(order)])]
-            columns = {
-                "bucket": buckets[order[heads]].astype(np.int64),
-                "origins": [compress(origins[own].T.tobytes()) for own in parcels],
-                "strings": [compress(b"\n".join(strings[own]) + b"\n") for own in parcels],
-            }
-            yield pa.record_batch(columns)
+        return _parcels(routed, tasks or self.buckets)
+
+    def split_up(self, batches: Iterator[pa.RecordBatch], tasks: int) -> Iterator[pa.RecordBatch]:
+        """Parcels for each bucket, from those that were packed for so many `tasks`."""
+        expand = zstandard.ZstdDecompressor().decompress
+
+        def opened(parcel: dict) -> arrays.Rows:
+            laps, *origins = _numbers([expand(parcel["origins"])])
+            strings = np.array(expand(parcel["strings"]).split(b"\n")[:-1], object)
+            return laps * tasks + parcel["bucket"], *origins, strings
+
+        runs = (opened(parcel) for batch in batches for parcel in batch.to_pylist())
+        return _parcels(runs, self.buckets)
 
     def settle(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The spans to remove, and the earliest windows of common minimizers as `undecided`."""
         for bucket in sorted_groups(batches, "bucket"):
-            runs, (doc_ids, firsts, is_common) = _unpack(bucket)
+            runs, (_, doc_ids, firsts, is_common) = _unpack(bucket)
             run_of, starts = runs.windows(self.window)
             doc_ids, places = doc_ids[run_of], starts + (firsts - runs.firsts)[run_of]
             kinds = window_kinds(runs, starts, self.window)
@@ -143,14 +155,39 @@ class _Partitioning:
             yield pa.record_batch([doc_ids[one], spans, spelled], names)
 
 
+def _parcels(runs: Iterable[arrays.Rows], addresses: int) -> Iterator[pa.RecordBatch]:
+    """Parcels of runs: their `strings`, a line each, and their `origins` in byte planes.
+
+    The buckets go round the `addresses`, and a run's origin begins with the lap of its bucket.
+    """
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for buckets, *origins, strings in arrays.gathered(runs, PARCEL_RUNS):
+        laps, address = np.divmod(buckets, addresses)
+        order = np.argsort(address, kind="stable")
+        heads = arrays.run_starts(address[order])
+        origins, strings = np.column_stack((laps, *origins))[order].view(np.uint8), strings[order]
+        parcels = [slice(*edges) for edges in pairwise([*heads, len(order)])]
+        columns = {
+            "bucket": address[order[heads]],
+            "origins": [compress(origins[own].T.tobytes()) for own in parcels],
+            "strings": [compress(b"\n".join(strings[own]) + b"\n") for own in parcels],
+        }
+        yield pa.record_batch(columns)
+
+
+def _numbers(origins: Iterable[bytes]) -> np.ndarray:
+    """As rows: the runs' laps, ids, first words and whether they are common."""
+    planes = [np.frombuffer(own, np.uint8).reshape(4 * 8, -1) for own in origins]
+    return np.hstack(planes).T.copy().view(np.int64).T
+
+
 def _unpack(parcels: pa.Table) -> tuple[words.Words, np.ndarray]:
-    """The words of all runs, and as rows their ids, first words and whether they are common."""
+    """The words of all runs, and the `_numbers` of their origins."""
     expand = zstandard.ZstdDecompressor().decompress
-    planes = [np.frombuffer(expand(own), np.uint8) for own in parcels["origins"].to_pylist()]
-    origins = np.hstack([own.reshape(3 * 8, -1) for own in planes]).T.copy().view(np.int64)
+    origins = _numbers(map(expand, parcels["origins"].to_pylist()))
     lines = np.frombuffer(b"".join(map(expand, parcels["strings"].to_pylist())), np.uint8)
     offsets = np.append(0, np.flatnonzero(lines == ord("\n")) + 1)
-    return words.split(words.strings(lines, offsets)), origins.T
+    return words.split(words.strings(lines, offsets)), origins
 
 
 def window_kinds(runs: words.Words, starts: np.ndarray, window: int) -> np.ndarray:
@@ -196,13 +233,21 @@ def _partitioning(texts: DataFrame, window: int) -> _Partitioning:
     return _Partitioning(window, buckets, pd.Index(arrays.values(common, "minimizer")), salts)
 
 
+def _delivered(texts: DataFrame, plan: _Partitioning) -> DataFrame:
+    """The parcels of all runs, with those of a bucket side by side in one task."""
+    tasks = shuffle_tasks(texts.sparkSession)
+    by_task = tasks if plan.buckets * FEWEST_RUNS > PARCEL_RUNS else None
+    parcels = texts.mapInArrow(lambda batches: plan.pack(batches, by_task), _PARCEL_SCHEMA)
+    dealt = parcels.repartitionById(tasks, F.col("bucket").cast("int"))
+    if by_task:
+        dealt = dealt.mapInArrow(lambda batches: plan.split_up(batches, tasks), _PARCEL_SCHEMA)
+    return dealt.sortWithinPartitions("bucket")
+
+
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     """Rows of a `doc_id` and some `spans` of words to remove from it, which may overlap."""
     plan = _partitioning(texts, window)
-    parcels = texts.mapInArrow(plan.pack, "bucket bigint, origins binary, strings binary")
-    dealt = parcels.repartitionById(shuffle_tasks(texts.sparkSession), F.col("bucket").cast("int"))
-    by_bucket = dealt.sortWithinPartitions("bucket")
-    found = materialize(by_bucket.mapInArrow(plan.settle, _RESULT_SCHEMA))
+    found = materialize(_delivered(texts, plan).mapInArrow(plan.settle, _RESULT_SCHEMA))
     undecided = found.where(F.isnotnull("undecided"))
     holders = undecided.groupBy("undecided").agg(
         F.min("doc_id").alias("earliest"), F.count("*").alias("buckets")
@@ -212,8 +257,22 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
     return found.where(F.isnull("undecided")).drop("undecided").union(later)
 
 
+def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each document's `spans` in order, with those that touch or overlap as one."""
+    for batch in batches:
+        owner = words.owners(arrays.spans(batch, "spans")[1])
+        # No text has 2 ** 32 words, so one sort serves all documents.
+        base, given = owner << 32, batch["spans"].flatten()
+        starts, ends = (np.sort(base + given.field(edge).to_numpy()) for edge in ("start", "end"))
+        heads = np.flatnonzero(starts > np.append(-1, ends)[:-1])
+        merged = {"start": (starts - base)[heads], "end": np.maximum.reduceat(ends - base, heads)}
+        sizes = np.bincount(owner[heads], None, batch.num_rows)
+        spans = arrays.list_column(pa.record_batch(merged).to_struct_array(), sizes)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "spans": spans})
+
+
 def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
-    """The columns of `remove_repeated_substrings`, for texts and their spans."""
+    """The columns of `remove_repeated_substrings`, for texts and their `_merged` spans."""
     data, offsets = words.buffers(texts)
     is_word = np.frombuffer(data.tobytes().translate(words.AS_WRITTEN), np.uint8) != words.SPACE
     follows_word = np.append(False, is_word)
@@ -223,10 +282,6 @@ def _cut(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
 
     text_of = words.owners(pc.list_value_length(spans).fill_null(0).to_numpy())
     starts, ends = (firsts[text_of] + edge.to_numpy() for edge in spans.flatten().flatten())
-    order = np.argsort(starts)
-    starts, ends, text_of = starts[order], np.maximum.accumulate(ends[order]), text_of[order]
-    heads = np.flatnonzero((starts > np.roll(ends, 1)) | (np.diff(text_of, prepend=-1) > 0))
-    starts, ends, text_of = starts[heads], np.maximum.reduceat(ends, heads), text_of[heads]
 
     # A word goes together with the white space after it.
     cut_from = begins[starts]
@@ -274,4 +329,8 @@ def remove_repeated_substrings(docs: DataFrame, window: int = 50) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint"), "text").dropna()
     by_document = _repeated_spans(texts, window).groupBy("doc_id")
     spans = by_document.agg(F.flatten(F.collect_list("spans")).alias("spans"))
-    return with_findings(docs, F.col("doc_id"), spans, shortened)
+    spans, size = materialize_measured(
+        spans.mapInArrow(_merged, f"doc_id bigint, spans {_SPANS}"),
+        spans=F.coalesce(F.sum(F.size("spans")), F.lit(0)),
+    )
+    return with_findings(docs, F.col("doc_id"), broadcast_if_few(spans, size["spans"]), shortened)

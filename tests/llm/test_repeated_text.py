@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tastemill.llm import line_dedup, substring_dedup, words
+from tastemill.llm import frames, line_dedup, substring_dedup, words
 from tastemill.llm.line_dedup import common_blocks, patience_matches
 from tests.llm.samples import ODD_TEXTS, made_up_words, prose, words_of
 from tests.support import assert_rows
@@ -208,6 +208,36 @@ def test_a_salted_bucket_passes_on_one_row_per_window_however_often_a_text_repea
     assert summary == [(7, 1, True), (9, 1, True), (5, 4994, False), (5, 4994, False)]
 
 
+def test_parcels_packed_by_task_are_smaller_and_split_into_the_same_buckets():
+    rng = random.Random(26)
+    texts = [prose(rng, 400) for _ in range(40)]
+    batch = pa.record_batch({"doc_id": range(-20, 20), "text": texts})
+    plan = substring_dedup._Partitioning(13, 1_000_000, pd.Index([]), np.ones(1, np.uint64))
+    direct, by_task = (list(plan.pack([batch], tasks)) for tasks in (None, 7))
+
+    def contents(parcels):
+        return pa.Table.from_batches(parcels).sort_by("bucket")
+
+    assert contents(plan.split_up(by_task, 7)) == contents(direct)
+    assert contents(by_task).num_rows == 7
+    assert contents(by_task).nbytes < 0.6 * contents(direct).nbytes
+
+
+def test_spans_merge_within_a_document_and_never_across_two():
+    def batch(*documents):
+        spans = [[{"start": start, "end": end} for start, end in own] for own in documents]
+        return pa.record_batch({"doc_id": range(len(spans)), "spans": spans})
+
+    (merged,) = substring_dedup._merged([batch([(9, 12), (0, 6), (1, 3), (6, 8)], [(0, 10)])])
+    assert merged.to_pylist() == batch([(0, 8), (9, 12)], [(0, 10)]).to_pylist()
+
+
+def test_spans_too_many_to_broadcast_cut_the_same_words(documents, monkeypatch, many_partitions):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    cut = substring_dedup.remove_repeated_substrings(documents(["a b c", "x a b c y", None]), 3)
+    assert_rows(cut.select("doc_id", "text"), enumerate(["a b c", "x y", None]))
+
+
 def test_windows_that_only_share_a_hash_are_told_apart(monkeypatch):
     monkeypatch.setattr(words, "gram_hashes", lambda hashes, size: np.zeros_like(hashes))
     letters = random.Random(21).choices("abc", k=200)
