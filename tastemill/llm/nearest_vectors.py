@@ -34,6 +34,7 @@ SEARCH_BREADTH = 240
 _SHARD_BITS = 28
 
 _CELLS_AT_ONCE = 1 << 22
+_PRODUCTS_AT_ONCE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -153,7 +154,9 @@ def _search_shard(
         else:
             found = graph.search(_points(asked, own_lengths), breadth)
         row, node = np.nonzero(found >= 0)[0], found[found >= 0]
-        cosine = (asked[row] * vectors[node]).sum(axis=1) / (own_lengths[row] * lengths[node])
+        pairs = arrays.even_chunks(len(row), vectors.shape[1], _PRODUCTS_AT_ONCE)
+        dots = [(asked[row[some]] * vectors[node[some]]).sum(axis=1) for some in pairs]
+        cosine = np.concatenate(dots) / (own_lengths[row] * lengths[node])
         # Copies tie, so only a node's lowest ids can be listed, one of which may be the query's.
         taken = np.minimum(copies[node], k + 1)
         asker, cosine = arrays.values(queries[part], "id")[row].repeat(taken), cosine.repeat(taken)
