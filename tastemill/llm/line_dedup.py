@@ -159,26 +159,6 @@ def _outlines(docs: DataFrame) -> DataFrame:
     return materialize(outlines.select("doc_id", *columns))
 
 
-def _overlapping_pairs(outlines: DataFrame, rare_up_to: int, min_block_bytes: int) -> DataFrame:
-    """`doc_id` and an `earlier` document to align it with, of `n_lines` and `their_lines`."""
-    each_line = F.inline(F.arrays_zip("hashes", "sizes"))
-    lines = outlines.select("doc_id", "n_lines", each_line)
-    holders = lines.groupBy("hashes", "sizes").agg(
-        F.min("doc_id").alias("earlier"),
-        F.min_by("n_lines", "doc_id").alias("their_lines"),
-        F.count("*").alias("occurrences"),
-    )
-    shared = lines.join(splittable(holders.where("occurrences > 1")), ["hashes", "sizes"])
-    overlaps = (
-        (F.min("occurrences") <= rare_up_to)
-        | (F.sum("sizes") >= min_block_bytes)
-        | (F.count("*") == F.col("n_lines"))
-    )
-    later = shared.where(F.col("earlier") < F.col("doc_id"))
-    by_pair = later.groupBy("doc_id", "n_lines", "earlier", "their_lines")
-    return by_pair.agg(overlaps.alias("overlaps")).where("overlaps").drop("overlaps")
-
-
 def _shortest_runs(lengths: np.ndarray, sizes: np.ndarray, least: int) -> arrays.Rows:
     """The row, start and length of the shortest runs of `least` bytes from and up to each line.
 
@@ -193,6 +173,18 @@ def _shortest_runs(lengths: np.ndarray, sizes: np.ndarray, least: int) -> arrays
     return row[starts], starts, lasts - starts + 1
 
 
+def _pairing_runs(lengths: np.ndarray, sizes: np.ndarray, least: int) -> arrays.Rows:
+    """The `_shortest_runs`, and each smaller line as a run of its own, with the lines at stake.
+
+    A small line alone is at stake only in a document that is too small to have any other run.
+    """
+    row, small = owners(lengths), np.flatnonzero(sizes < least)
+    rows, starts, spans = _shortest_runs(lengths, sizes, least)
+    at_stake = np.append(spans, ~np.isin(row[small], rows))
+    spans = np.append(spans, np.ones_like(small))
+    return np.append(rows, row[small]), np.append(starts, small), spans, at_stake
+
+
 def _layouts(rows: np.ndarray, runs: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """A number for how often each run's document holds it, and at which of its `edges`, 1 or 2."""
     order, layouts = np.lexsort((runs, rows)), np.empty(len(rows), np.int64)
@@ -203,22 +195,23 @@ def _layouts(rows: np.ndarray, runs: np.ndarray, edges: np.ndarray) -> np.ndarra
 
 
 def _runs(outlines: DataFrame, min_block_bytes: int) -> DataFrame:
-    """`doc_id`, `n_lines`, and the hash `run`, the `layout` and line `numbers` of shortest runs."""
+    """`doc_id`, `n_lines`, and each pairing run's hash `run`, `layout` and `numbers` at stake."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             (tops, n_lines), sizes = arrays.spans(batch, "sizes"), arrays.flat(batch, "sizes")
-            rows, starts, lengths = _shortest_runs(n_lines, sizes, max(min_block_bytes, 1))
+            rows, starts, lengths, at_stake = _pairing_runs(n_lines, sizes, max(min_block_bytes, 1))
             if not len(rows):
                 continue
             at, offsets = arrays.ranges(starts, lengths), starts - tops[rows]
             placed = arrays.flat(batch, "hashes")[at] + at - np.repeat(starts, lengths)
             runs = np.add.reduceat(mixed(placed.view(np.uint64)), np.cumsum(lengths) - lengths)
             edges = (offsets == 0) + 2 * (offsets + lengths == n_lines[rows])
+            numbers = arrays.flat(batch, "numbers")[arrays.ranges(starts, at_stake)]
             found = {
                 "run": runs.view(np.int64),
                 "layout": _layouts(rows, runs, edges),
-                "numbers": arrays.list_column(arrays.flat(batch, "numbers")[at], lengths),
+                "numbers": arrays.list_column(numbers, at_stake),
             }
             holders = {name: batch[name].take(rows) for name in ("doc_id", "n_lines")}
             yield pa.record_batch(holders | found)
@@ -227,25 +220,23 @@ def _runs(outlines: DataFrame, min_block_bytes: int) -> DataFrame:
     return outlines.mapInArrow(find, f"doc_id {dict(outlines.dtypes)['doc_id']}, {columns}")
 
 
-def _copied_runs(outlines: DataFrame, min_block_bytes: int) -> DataFrame:
+def _earliest_holder(name: str, lines: str) -> tuple[Column, Column]:
+    return F.min("doc_id").alias(name), F.min_by("n_lines", "doc_id").alias(lines)
+
+
+def _copied_runs(outlines: DataFrame, rare_up_to: int, min_block_bytes: int) -> DataFrame:
     """`doc_id`, `n_lines` and `numbers` of the runs that an `earlier` one, of `their_lines`, holds.
 
+    One count serves lines and longer runs alike. A line with nothing at stake pairs only if rare.
     Patience diff aligns a repeated run best with a document that repeats it alike. So `earlier` is
     the first holder with the same layout, or failing that the first of all.
     """
-    runs = materialize(_runs(outlines, min_block_bytes))
-    layouts = materialize(
-        runs.groupBy("run", "layout")
-        .agg(F.min("doc_id"), F.min_by("n_lines", "doc_id"), F.count("*"))
-        .toDF("run", "layout", "earlier", "their_lines", "occurrences")
-    )
-    firsts = layouts.groupBy("run").agg(
-        F.min("earlier").alias("first"),
-        F.min_by("their_lines", "earlier").alias("first_lines"),
-        F.sum("occurrences").alias("total"),
-    )
-    holders = materialize(layouts.join(firsts.where("total > 1"), "run"))
-    copied = runs.join(holders, ["run", "layout"]).where(F.col("first") < F.col("doc_id"))
+    runs, total = materialize(_runs(outlines, min_block_bytes)), F.count("*").alias("total")
+    firsts = runs.groupBy("run").agg(*_earliest_holder("first", "first_lines"), total)
+    pairs_up = (F.col("total") <= rare_up_to) | (F.size("numbers") > 0)
+    shared = materialize(runs.join(materialize(firsts.where("total > 1")), "run").where(pairs_up))
+    alike = shared.groupBy("run", "layout").agg(*_earliest_holder("earlier", "their_lines"))
+    copied = shared.where("first < doc_id").join(materialize(alike), ["run", "layout"])
     has_like = F.col("earlier") < F.col("doc_id")
     partner = (
         F.when(has_like, F.col(name)).otherwise(F.col(first)).alias(name)
@@ -351,15 +342,10 @@ def _sweeps(waiting: DataFrame, outlines: DataFrame, min_block_bytes: int) -> It
 
 def _lost_lines(outlines: DataFrame, rare_up_to: int, min_block_bytes: int) -> DataFrame:
     """`doc_id` and the `number` of each line that any earlier document takes, at least once."""
-    runs = _copied_runs(outlines, min_block_bytes)
-    pairs = _overlapping_pairs(outlines, rare_up_to, min_block_bytes)
-    pairs = pairs.unionByName(runs.drop("numbers")).distinct()
-    lost = materialize(_copied_lines(pairs, outlines, min_block_bytes))
-    # Only lines of a copied run can go, and those of a document too small to have a run.
-    size = F.aggregate("sizes", F.lit(0).cast("bigint"), lambda total, own: total + own)
-    small = outlines.where(size < min_block_bytes)
-    numbers = (rows.select("doc_id", F.explode("numbers").alias("n")) for rows in (runs, small))
-    doubtful = DataFrame.union(*numbers).groupBy("doc_id").agg(F.collect_set("n").alias("open"))
+    runs = _copied_runs(outlines, rare_up_to, min_block_bytes)
+    lost = materialize(_copied_lines(runs.drop("numbers").distinct(), outlines, min_block_bytes))
+    at_stake = runs.select("doc_id", F.explode("numbers").alias("number"))
+    doubtful = at_stake.groupBy("doc_id").agg(F.collect_set("number").alias("open"))
     more = _sweeps(_still_open(doubtful, lost), outlines, min_block_bytes)
     return reduce(DataFrame.union, more, lost)
 

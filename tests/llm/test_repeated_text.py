@@ -147,6 +147,20 @@ def test_a_block_goes_although_its_lines_first_appeared_apart(documents):
     assert_rows(cut, enumerate([*texts[:4], f"{a}\n{b}\n1\nYes.", "2\n3", "4\n5"]))
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from([1, 4, 14, 16, 29, 30, 45]), max_size=6), max_size=8))
+def test_every_line_that_can_go_is_at_stake_in_a_run_of_an_earlier_document(pages):
+    sizes = np.array([size for own in pages for size in own], np.int32)
+    lengths = np.array([len(own) for own in pages], np.int64)
+    runs, firsts, doubted = sorted(zip(*line_dedup._pairing_runs(lengths, sizes, 30))), {}, set()
+    for row, start, span, at_stake in runs:
+        if firsts.setdefault(tuple(sizes[start : start + span]), row) < row:
+            doubted.update(range(start, start + at_stake))
+    lost = lost_to_any_earlier([["x" * size for size in own] for own in pages])
+    assert {top + at for top, own in zip(lengths.cumsum() - lengths, lost) for at in own} <= doubted
+    assert [start for _, start, span, _ in runs if span == 1] == list(range(len(sizes)))
+
+
 def test_removed_lines_equal_those_of_aligning_whole_pairs(table, monkeypatch, many_partitions):
     monkeypatch.setattr(line_dedup, "TILE_LINES", 8)
     rng = random.Random(20)
