@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions import arrays
 from tastemill.llm import blocking, words
+from tastemill.llm.collisions import shared_buckets
 from tastemill.llm.frames import broadcast_if_few, one_row_per_id, with_findings
 from tastemill.operators.components import connected_components, spanning_links
 from tastemill.operators.skew import splittable
@@ -131,11 +132,11 @@ def _cores(candidates: DataFrame, originals: DataFrame, min_cosine: float) -> Da
     return materialize(inside.join(materialize(totals), group).select("node", "root", links))
 
 
-def _links(originals: DataFrame, hashing: SignHash, min_cosine: float) -> DataFrame:
+def _links(originals: DataFrame, count: int, hashing: SignHash, min_cosine: float) -> DataFrame:
     """Rows of a `node`, a `root` that it is connected to, and some of its `links`, each once."""
-    hashed = originals.select("node", F.xxhash64("scope").alias("scope"), "vector")
-    hashed = materialize(hashed.mapInArrow(hashing.buckets, "node bigint, buckets array<bigint>"))
-    candidates = blocking.find_candidates(hashed.withColumn("weight", F.lit(1)))
+    scoped = originals.select("node", F.xxhash64("scope").alias("scope"), "vector")
+    shared = shared_buckets(scoped, hashing.buckets, count * hashing.tables)
+    candidates = blocking.find_candidates(shared.withColumn("weight", F.lit(1)))
     cores = _cores(candidates, originals, min_cosine)
     candidates = candidates.join(cores.drop("links").toDF("node", "settled"), "node", "left")
     seated = blocking.seat_candidates(candidates, BLOCK_VECTORS).join(originals, "node")
@@ -191,7 +192,8 @@ def find_similar_vectors(
     originals, others = _folded(usable.dropna())
     originals, count = materialize_counted(originals)
 
-    found = _links(originals, SignHash.sized_for(count, min_cosine, miss_rate, seed), min_cosine)
+    hashing = SignHash.sized_for(count, min_cosine, miss_rate, seed)
+    found = _links(originals, count, hashing, min_cosine)
     components = connected_components(found.select("node", "root"))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = blocking.with_component(originals, "node", components).join(degrees, "node", "left")
