@@ -7,6 +7,7 @@ or deleted, but a repeat must have the input of the first attempt.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tastemill.functions.keys import hash_block
 from tastemill.operators.ranking import first_per_group
+from tastemill.operators.skew import dealt, tasks_for
 from tastemill.session import no_rows
 from tastemill.sources.folders import escape_glob, finished_outputs
 from tastemill.sources.scratch import materialize
@@ -43,11 +45,8 @@ class KeyedState:
         if batch and batch % RESTATE_EVERY == 0:
             rows = materialize(rows)
             rows = rows.unionByName(self.read(batch - 1).join(rows, list(self.key), "left_anti"))
-        dealt = rows.withColumn("bucket", self._bucket())
-        if self.buckets > 1:
-            dealt = dealt.hint("rebalance", "bucket")
-        writer = dealt.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/batch={batch}", mode="append", partitionBy="bucket")
+        placed = rows.withColumn("bucket", self._bucket())
+        self._write(placed.hint("rebalance", "bucket") if self.buckets > 1 else placed, batch)
         return self._latest(self._scan(range(batch, batch + 1)))
 
     def add(self, increments: DataFrame, batch: int) -> None:
@@ -59,21 +58,48 @@ class KeyedState:
             increments = both.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in amounts))
         self.upsert(increments, batch)
 
+    def add_up(self, amounts: DataFrame, batch: int, count: int) -> None:
+        """`add` for up to `count` rows whose keys may repeat, summed in the tasks that write them.
+
+        Where keys repeat little, that saves the shuffle of summing them beforehand.
+        """
+        if batch and batch % RESTATE_EVERY == 0:
+            count += (stored := self._up_to(batch - 1).count())
+            amounts = amounts.unionByName(self._latest(self._up_to(batch - 1), stored))
+        elif batch:
+            amounts = materialize(amounts)
+            amounts, count = amounts.unionByName(self.rows_of(amounts, batch - 1)), 2 * count
+        parts = math.ceil(tasks_for(count) / self.buckets)
+        task = hash_block(self.key[0], self.buckets * parts)
+        sums = (F.sum(name).alias(name) for name in amounts.drop(*self.key).columns)
+        rows = (
+            amounts.withColumn("task", task)
+            .repartitionById(self.buckets * parts, "task")
+            .groupBy("task", *self.key)
+            .agg(*sums)
+            .drop("task")
+            .withColumn("bucket", self._bucket())
+        )
+        # Runs of the later key columns compress, here and in the shuffles of whoever reads them.
+        self._write(rows.sortWithinPartitions("bucket", *self.key[1:]), batch)
+
     def read(self, batch: int | None = None) -> DataFrame:
         """All rows after a batch, by default the last."""
         return self._latest(self._up_to(self.last_number() if batch is None else batch))
 
-    def rows_of(self, keys: DataFrame, batch: int) -> DataFrame:
+    def rows_of(self, keys: DataFrame, batch: int, count: int | None = None) -> DataFrame:
         """The rows after a batch that match `keys` in the key columns that it has.
 
-        If the first is among them, Spark leaves all other buckets unread.
+        If the first is among them, Spark leaves all other buckets unread. A `count` of about how
+        many match keeps the tasks small where those are very many.
         """
         rows, given = self._up_to(batch), [name for name in self.key if name in keys.columns]
         if self.buckets > 1 and self.key[0] in given:
             touched = [bucket for (bucket,) in keys.select(self._bucket()).distinct().collect()]
             dealt_otherwise = ~F.col("bucket").endswith(f"-of-{self.buckets}")
             rows = rows.where(F.col("bucket").isin(touched) | dealt_otherwise)
-        return self._latest(rows.join(keys.select(given), given, "left_semi").select(rows.columns))
+        matching = rows.join(keys.select(given), given, "left_semi")
+        return self._latest(matching.select(rows.columns), count)
 
     def last_number(self) -> int:
         """The last batch that was stored completely, or -1 before the first."""
@@ -85,6 +111,10 @@ class KeyedState:
             return F.lit("0-of-1")
         return F.concat(hash_block(self.key[0], self.buckets), F.lit(f"-of-{self.buckets}"))
 
+    def _write(self, rows: DataFrame, batch: int) -> None:
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/batch={batch}", mode="append", partitionBy="bucket")
+
     def _up_to(self, batch: int) -> DataFrame:
         return self._scan(range(max(0, batch - batch % RESTATE_EVERY), batch + 1))
 
@@ -95,5 +125,7 @@ class KeyedState:
         folders = (f"{escape_glob(self.path)}/batch={batch}" for batch in batches)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
+    def _latest(self, rows: DataFrame, count: int | None = None) -> DataFrame:
+        if count:
+            rows = dealt(rows, count, *self.key)
         return first_per_group(rows, self.key, [F.desc("batch")]).drop("batch", "bucket")

@@ -9,10 +9,10 @@ from tastemill.functions.stats import nan_to_null
 from tastemill.operators.factor_model import FactorModel
 from tastemill.operators.rating_log import favorite_ratings, rows_per_movie, usable
 from tastemill.operators.rating_matrix import RARE_UP_TO, title_totals
-from tastemill.operators.skew import splittable
+from tastemill.operators.skew import broadcast_if_few, splittable
 from tastemill.sources import csv_files
 from tastemill.sources.csv_records import scan_lines
-from tastemill.sources.scratch import materialize
+from tastemill.sources.scratch import materialize_counted, materialize_measured
 from tastemill.sources.state import BUCKETS
 from tastemill.sources.stored import StoredTable
 from tastemill.sources.tables import SCHEMAS, stream_reader
@@ -128,23 +128,23 @@ class RatingCells(StreamJob):
         return stream.select("user_id", "movie_id", "rating")
 
     def _store(self, changes: DataFrame, batch: int) -> None:
-        changes = materialize(changes)
-        sums = (
-            usable(changes)
-            .join(self.movies, "movie_id")
-            .groupBy("user_id", "title")
-            .agg(F.sum("rating").alias("rating_sum"), F.count("*").alias("rating_count"))
-        )
-        self.cells.add(sums, batch)
+        changes, count = materialize_counted(changes)
+        amounts = F.col("rating").alias("rating_sum"), F.lit(1).cast("bigint").alias("rating_count")
+        titled = usable(changes).join(self.movies, "movie_id")
+        self.cells.add_up(titled.select("user_id", "title", *amounts), batch, count)
         self.movie_rows.add(rows_per_movie(changes), batch)
 
     def result(self) -> DataFrame:
         # The row counts are stored last, so they name the newest batch that both tables have.
         batch = self.movie_rows.last_number()
         totals = title_totals(self.movies, self.movie_rows.read(batch))
-        popular = materialize(totals.where(F.col("row_count") > self.rare_up_to).select("title"))
+        popular, size = materialize_measured(
+            totals.where(F.col("row_count") > self.rare_up_to).select("title", "row_count"),
+            titles=F.count("*"),
+            rows=F.sum("row_count"),
+        )
         mean = (F.col("rating_sum") / F.col("rating_count")).alias("rating")
-        cells = self.cells.read(batch).join(popular, "title", "left_semi")
+        cells = self.cells.rows_of(broadcast_if_few(popular, size["titles"]), batch, size["rows"])
         return cells.select("user_id", "title", mean, "rating_count")
 
 
