@@ -1,54 +1,91 @@
 """Services that customers buy one after the other, in different months.
 
 A customer *follows* a list of services if they bought them in that order, in strictly rising
-months, whatever else they bought. Lists grow one service at a time (Pei et al., 2004). All that is
-kept of a follower is the earliest month in which they completed the list, since that leaves the
+months, whatever else they bought. Lists grow one service at a time (Pei et al., 2004). All that
+matters of a follower is the earliest month in which they completed the list, since that leaves the
 most time to go on.
+
+The purchases are gathered once, into one timeline per customer. Followers far outnumber customers,
+so they are neither stored nor shuffled: the frequent lists go to the timelines, and counts return.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastemill.operators.itemsets import MIN_SUPPORT, min_baskets
-from tastemill.sources.scratch import materialize, materialize_counted
+from tastemill.operators.skew import broadcast_if_few
+from tastemill.session import one_row
+from tastemill.sources.scratch import materialize_counted
 
 # What a single customer does is no rule, however few customers there are.
 MIN_CUSTOMERS = 2
 
 
+def _timelines(purchases: DataFrame) -> DataFrame:
+    """Each user's `timeline`: every `service` and `month`, with the `previous` month of it."""
+    bought = purchases.select("user_id", "service", "month").distinct().repartition("user_id")
+    previous = F.lag("month").over(Window.partitionBy("user_id", "service").orderBy("month"))
+    return (
+        bought.withColumn("previous", F.coalesce(previous, F.lit("")))
+        .groupBy("user_id")
+        .agg(F.collect_list(F.struct("service", "month", "previous")).alias("timeline"))
+    )
+
+
+def _going_on(followers: DataFrame) -> DataFrame:
+    """Each follower of a `list` with every `service` bought `since`, and its first such `month`."""
+    entries = followers.select("*", F.inline("timeline"))
+    return entries.where("previous <= since AND since < month")
+
+
+def _followers(timelines: DataFrame, lists: DataFrame, count: int, length: int) -> DataFrame:
+    """Each `timeline` once for every `list` of these that it follows, and `since` when.
+
+    The `count` many `lists` have this `length`, and the numbers of their beginnings as `path`.
+    """
+    followers = timelines.select("timeline", "list", "since")
+    for at in range(length):
+        steps = lists.select(F.col("path")[at], F.col("services")[at], F.col("path")[at + 1])
+        steps = broadcast_if_few(steps.toDF("list", "service", "longer").distinct(), count)
+        taken = _going_on(followers).join(steps, ["list", "service"])
+        followers = taken.select("timeline", "longer", "month").toDF(*followers.columns)
+    return followers
+
+
 def frequent_sequences(purchases: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Every list of `services`, of any length, that at least `min_support` of the users follow.
 
     `customers` counts its followers, `earlier_customers` those of the list without its last
-    service, and `total` all users. However much a user buys, they have one row for each service and
-    one for each frequent list that they follow.
+    service, and `total` all users. However much a user buys, their timeline has one entry for each
+    service and month.
     """
-    bought = purchases.groupBy("user_id", "service").agg(
-        F.collect_set("month").alias("months"), F.max("month").alias("last_month")
-    )
-    bought = materialize(bought)
-    users, total = materialize_counted(bought.select("user_id").distinct())
+    at_the_start = {"list": F.lit(0).cast("bigint"), "since": F.lit("")}
+    timelines, total = materialize_counted(_timelines(purchases).withColumns(at_the_start))
+    timelines = timelines.dropna(subset="user_id")
     least = max(min_baskets(total, min_support), MIN_CUSTOMERS)
-    nothing, everybody = F.array().cast("array<string>"), F.lit(total).cast("bigint").alias("total")
-    followers = users.withColumns({"earlier": nothing, "since": F.lit(""), "customers": everybody})
-    services = F.array_append("earlier", F.col("service")).alias("services")
-    step, levels = ["earlier", "earlier_customers", "service"], []
-    while True:
-        followers = followers.withColumnRenamed("customers", "earlier_customers")
-        going_on = followers.join(bought, "user_id").where("last_month > since")
-        counts = going_on.groupBy(step).agg(F.count("*").alias("customers"))
-        frequent, found = materialize_counted(counts.where(F.col("customers") >= least))
-        levels.append(frequent)
-        if not found:
-            lists = reduce(DataFrame.union, levels)
-            return lists.select(services, "customers", "earlier_customers", everybody)
-        since = F.array_min(F.filter("months", lambda month: month > F.col("since")))
-        followers = going_on.join(frequent, step).select("user_id", services, since, "customers")
-        followers = materialize(followers.toDF("user_id", "earlier", "since", "customers"))
+    everybody = F.lit(total).cast("bigint")
+    lists = one_row(purchases.sparkSession).select(
+        F.array().cast("array<string>").alias("services"),
+        F.array("id").alias("path"),
+        everybody.alias("customers"),
+    )
+    found, levels = 1, []
+    while found:
+        going_on = _going_on(_followers(timelines, lists, found, len(levels)))
+        frequent = going_on.groupBy("list", "service").count().where(F.col("count") >= least)
+        longer = frequent.join(lists.withColumn("list", F.element_at("path", -1)), "list").select(
+            F.array_append("services", F.col("service")).alias("services"),
+            F.concat("path", F.array(F.monotonically_increasing_id())).alias("path"),
+            F.col("count").alias("customers"),
+            F.col("customers").alias("earlier_customers"),
+        )
+        lists, found = materialize_counted(longer)
+        levels.append(lists)
+    return reduce(DataFrame.union, levels).drop("path").withColumn("total", everybody)
 
 
 def sequence_rules(purchases: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:

@@ -2,6 +2,7 @@ from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tastemill.operators.baskets import clean_purchases
 from tastemill.operators.sequences import sequence_rules
@@ -50,3 +51,17 @@ def test_rules_equal_those_of_listing_every_sequence(table, many_partitions):
 @pytest.mark.parametrize("rows", [[], [(1, "a", "2023-01"), (1, "b", "2023-02")]])
 def test_no_rules_come_from_fewer_than_two_customers(table, rows):
     assert_rows(as_text(sequence_rules(table(BOUGHT, rows))), [])
+
+
+def test_no_row_is_stored_for_each_list_that_a_customer_follows(spark, table, monkeypatch):
+    write, stored = DataFrameWriter.parquet, []
+
+    def write_and_count(writer, path):
+        write(writer, path)
+        stored.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_count)
+    rows = product(range(50), "abc", ["2023-01", "2023-02", "2023-03"])
+    rules = sequence_rules(table(BOUGHT, rows))
+    assert [rule.customers for rule in rules.collect()] == [50] * (9 + 27)
+    assert max(stored) == 50
